@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from shiftlake.functions.arithmetic import or_zero
+from shiftlake.functions.dates import month_of
 from shiftlake.functions.parsing import FACILITY_NUMBER_LENGTH, facility_number
 from shiftlake.sources.schemas import RAW_QUALITY, TEXT, literal_column
 from shiftlake.warehouse.register import numbered_rows
@@ -105,6 +106,31 @@ def reconcile_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(staffing: DataFrame) -> DataFrame:
+    """Per month and load: the facility-days that it was first to bring, and how late they came.
+
+    ``share_known`` is the part of the month's eventual facility-days that was in after that load.
+    It tells how long to wait before treating a month's figures as final.
+    """
+    month = Window.partitionBy("year_month")
+    first_load = F.min(F.col("load_date").cast("date"))
+    known = F.sum("new_days").over(month.orderBy("load_date"))
+    return (
+        dated_records(staffing)
+        .groupBy("ccn", "work_date")
+        .agg(first_load.alias("first_load"))
+        .groupBy(
+            month_of(F.col("work_date")).alias("year_month"),
+            F.col("first_load").cast("string").alias("load_date"),
+        )
+        .agg(
+            F.count("*").alias("new_days"),
+            F.avg(F.datediff("first_load", "work_date")).alias("avg_lag_days"),
+        )
+        .withColumn("share_known", known / F.sum("new_days").over(month))
+    )
+
+
 def heavy_keys(staffing: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The facility numbers that hold about ``min_share`` or more of a load's records.
 

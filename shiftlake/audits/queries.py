@@ -65,6 +65,11 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.reconcile_fact(read_staffing(spark, data_dir), read_register(spark, data_dir))
 
 
+def staffing_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's facility-days first came in, and how complete each load left it."""
+    return loads.first_deliveries(read_staffing(spark, data_dir))
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, the facility numbers with so many records that they dominate the averages."""
     return loads.heavy_keys(read_staffing(spark, data_dir))

@@ -9,6 +9,7 @@ FACILITY_NUMBER_LENGTH = 6
 
 # Casts alone are too lenient: they take "1/5/2024 ", "90d", "NaN" and "Infinity".
 _US_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+_DAY_IN_EVERY_MONTH = r"\A(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])/(?!0000)[0-9]{4}\z"
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
 
@@ -27,6 +28,16 @@ def us_date(text: Column) -> Column:
     return F.when(text.rlike(_US_DATE), iso.try_cast("date"))
 
 
+def is_us_date(text: Column) -> Column:
+    """Whether ``us_date`` gives a date. Only the last days of a month need the calendar."""
+    return text.rlike(_DAY_IN_EVERY_MONTH) | us_date(text).isNotNull()
+
+
+def us_month(text: Column) -> Column:
+    """The month of ``us_date`` as yyyy-MM text, taken without building the date."""
+    return F.when(is_us_date(text), F.concat_ws("-", text.substr(7, 4), text.substr(1, 2)))
+
+
 def whole_number(text: Column) -> Column:
     """Signed digits as bigint, ignoring surrounding spaces."""
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))

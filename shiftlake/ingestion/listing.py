@@ -10,19 +10,20 @@ from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.scratch import materialize
 
 
+def _untrashed(listing: DataFrame) -> DataFrame:
+    return listing.where(~F.col("trashed"))
+
+
 def _folder_entries(listing: DataFrame) -> DataFrame:
-    """Each untrashed file once per folder that holds it."""
-    return (
-        listing.where(~F.col("trashed"))
-        .withColumn("folder_id", F.explode(F.array_distinct("parents")))
-        .where(F.col("folder_id").isNotNull())
-    )
+    """Each file once per folder that holds it."""
+    entries = listing.withColumn("folder_id", F.explode(F.array_distinct("parents")))
+    return entries.where(F.col("folder_id").isNotNull())
 
 
 def resolve_listing(listing: DataFrame) -> DataFrame:
     """Of several files of one name in a folder the last listed counts, whatever its stamp."""
     return (
-        _folder_entries(listing)
+        _folder_entries(_untrashed(listing))
         .groupBy("folder_id", "file_name")
         .agg(
             F.max_by(F.struct("file_id", "modified_time"), "list_pos").alias("last"),
@@ -34,7 +35,8 @@ def resolve_listing(listing: DataFrame) -> DataFrame:
 
 def counted_listing(listing: DataFrame) -> DataFrame:
     """The resolved listing, with the number of entries in each file's folder."""
-    sizes = _folder_entries(listing).groupBy("folder_id").agg(F.count("*").alias("folder_records"))
+    entries = _folder_entries(_untrashed(listing))
+    sizes = entries.groupBy("folder_id").agg(F.count("*").alias("folder_records"))
     return join_lookup(resolve_listing(listing), sizes, ["folder_id"])
 
 
@@ -54,3 +56,24 @@ def delivered_files(store: FileStore) -> DataFrame:
     # Stored first, so that the join knows which side is small and leaves the content in place.
     files = materialize(current_files(store.expected, store.listing), "current-files")
     return fetch(store, files)
+
+
+def explain_missing(expected: DataFrame, listing: DataFrame) -> DataFrame:
+    """The likeliest ``cause`` for each expected file that its folder does not list.
+
+    In this order: it is in the folder but ``trashed``, it is there but ``misnamed`` in case or
+    spacing, it is ``elsewhere`` in the store, or it was ``not_delivered``.
+    """
+    loose_name = F.replace(F.lower("file_name"), F.lit(" ")).alias("loose_name")
+    in_folder = ["folder_id", "file_name"]
+    clues = {
+        "trashed": _folder_entries(listing.where("trashed")).select(in_folder),
+        "misnamed": _folder_entries(_untrashed(listing)).select("folder_id", loose_name),
+        "elsewhere": _untrashed(listing).select("file_name"),
+    }
+    listed = _folder_entries(_untrashed(listing)).select(in_folder).distinct()
+    missing = expected.join(listed, in_folder, "left_anti").select(*in_folder, loose_name)
+    for cause, found in clues.items():
+        missing = missing.join(found.distinct().withColumn(cause, F.lit(cause)), found.columns, "left")
+    cause = F.coalesce(*clues, F.lit("not_delivered"))
+    return missing.select("file_name", "folder_id", cause.alias("cause"))

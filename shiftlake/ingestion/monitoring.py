@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftlake.functions.arithmetic import or_zero
@@ -10,12 +10,12 @@ from shiftlake.functions.dates import utc_date_of
 from shiftlake.operators.running import with_preceding_sum
 from shiftlake.sources.raw_zone import landed_key
 
-SUCCEEDED = "SUCCEEDED"
+RUNNING, SUCCEEDED, STOPPED = "RUNNING", "SUCCEEDED", "STOPPED"
 # The states in which a refresh run has failed and somebody must be told.
 FAILURE_STATES = ("FAILED", "TIMEOUT")
 
 
-def _by_run() -> Window:
+def _by_run() -> WindowSpec:
     """Safe once a name has one row per run: the schedule bounds the number of runs."""
     return Window.partitionBy("file_name").orderBy("polled_at")
 
@@ -113,3 +113,25 @@ def find_outages(events: DataFrame) -> DataFrame:
         "timeouts",
         "recovered_at",
     )
+
+
+def run_durations(events: DataFrame) -> DataFrame:
+    """Each run's start, end, outcome and duration, from events that may be repeated or lost.
+
+    A run without an end event has the outcome ``UNFINISHED``; one without a start has no duration.
+    """
+    has_ended = F.col("run_state").isin(SUCCEEDED, STOPPED, *FAILURE_STATES)
+    ending = F.when(has_ended, F.struct("event_time", "event_id", "run_state"))
+    runs = events.groupBy("job_name", "job_run_id").agg(
+        F.min(F.when(F.col("run_state") == RUNNING, F.col("event_time"))).alias("started_at"),
+        F.max(ending).alias("end"),
+    )
+    elapsed = F.unix_micros("end.event_time") - F.unix_micros("started_at")
+    return runs.select(
+        "job_name",
+        "job_run_id",
+        "started_at",
+        F.col("end.event_time").alias("ended_at"),
+        F.coalesce("end.run_state", F.lit("UNFINISHED")).alias("outcome"),
+        (elapsed / 1e6).alias("seconds"),
+    )

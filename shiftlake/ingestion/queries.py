@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from shiftlake.ingestion.csv_files import read_feed, validate_files
 from shiftlake.ingestion.discovery import register_raw_tables
-from shiftlake.ingestion.listing import counted_listing, current_files, delivered_files
+from shiftlake.ingestion.listing import (
+    counted_listing,
+    current_files,
+    delivered_files,
+    explain_missing,
+)
 from shiftlake.ingestion.manifest import (
     UPLOADED,
     build_manifest,
@@ -19,7 +24,12 @@ from shiftlake.ingestion.manifest import (
     plan_run,
     write_run_results,
 )
-from shiftlake.ingestion.monitoring import file_freshness, find_outages, replay_uploads
+from shiftlake.ingestion.monitoring import (
+    file_freshness,
+    find_outages,
+    replay_uploads,
+    run_durations,
+)
 from shiftlake.ingestion.state import IngestionState, stamp_changes
 from shiftlake.sources.csv_loads import read_csv_loads, write_csv_loads
 from shiftlake.sources.file_store import FileStore
@@ -73,6 +83,12 @@ def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_folders(manifest, has_status(UPLOADED), "refresh_due")
 
 
+def missing_file_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each missing file is missing: trashed, misnamed, in another folder or not delivered."""
+    store = FileStore.from_tables(spark, data_dir)
+    return explain_missing(store.expected, store.listing)
+
+
 def ingest_control_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the listed stamps into the saved JSON state, and say what became of each name."""
     state = IngestionState(spark, scratch_folder(spark, "state"))
@@ -172,3 +188,8 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's consecutive refresh failures as outages, with the time of recovery."""
     return find_outages(read_input(spark, data_dir, JOB_EVENTS))
+
+
+def refresh_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refresh run's start, end, outcome and duration, showing slow and unfinished runs."""
+    return run_durations(read_input(spark, data_dir, JOB_EVENTS))

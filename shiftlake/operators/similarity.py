@@ -10,11 +10,11 @@ selective: near texts become equal once a few characters are deleted from each (
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import join_lookup
-from shiftlake.sources.scratch import materialize
+from shiftlake.sources.scratch import materialize, materialize_observing
 
 # A segment shared by more texts than this is left to the second filter.
 CROWDED_SEGMENT = 32
@@ -32,12 +32,15 @@ def near_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
         .where(F.col("is_owned") & (F.col("sharers") > 1))
         .select("signature", (F.col("sharers") > CROWDED_SEGMENT).alias("crowded"))
     )
-    meeting = materialize(
-        join_lookup(segments, shared, ["signature"]).where(F.col("crowded").isNotNull()), "segments"
+    meeting, found = materialize_observing(
+        join_lookup(segments, shared, ["signature"]).where(F.col("crowded").isNotNull()),
+        "segments",
+        crowded=F.count_if("crowded"),
     )
-    in_crowds = meeting.where("crowded").select("block", "text").distinct()
     signatures = meeting.where(~F.col("crowded")).select("block", "text", "signature")
-    return _verified_pairs(signatures.unionByName(_deletions(in_crowds, max_edits)), max_edits)
+    if found["crowded"]:
+        signatures = signatures.unionByName(_shared_deletions(meeting.where("crowded"), max_edits))
+    return _verified_pairs(signatures, max_edits)
 
 
 def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -64,30 +67,39 @@ def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
     return texts.select("block", "text", F.inline(F.array(*pieces)))
 
 
-def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
-    """A signature for everything that is left of each text after up to ``max_edits`` deletions."""
-    variants = texts.withColumns({"rest": F.col("text"), "cut": F.lit(1)})
+def _shared_deletions(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Signatures of what is left after up to ``max_edits`` deletions, where two texts have one."""
+    # Few bytes turn into hundreds of rows here, so the work is spread by count and not by size.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    variants = (
+        texts.select("block", "text")
+        .repartition(tasks, "block", "text")
+        .distinct()
+        .withColumns({"rest": F.col("text"), "cut": F.lit(1)})
+    )
     for _ in range(max_edits):
         # Cuts go from left to right; a cut past the end deletes nothing.
         variants = variants.withColumn(
             "cut", F.explode(F.sequence("cut", F.length("rest") + 1))
         ).withColumn("rest", F.overlay("rest", F.lit(""), "cut", 1))
-    return variants.select("block", "text", F.xxhash64("block", "rest").alias("signature"))
+    # Only texts that are within twice the edits of each other can share a signature.
+    bucket = Window.partitionBy("signature")
+    shared = (
+        variants.select("block", "text", F.xxhash64("block", "rest").alias("signature"))
+        .withColumn("is_shared", F.min("text").over(bucket) < F.max("text").over(bucket))
+        .where("is_shared")
+        .drop("is_shared")
+    )
+    return materialize(shared.distinct(), "deletions")
 
 
 def _verified_pairs(signatures: DataFrame, max_edits: int) -> DataFrame:
-    # Both sides of the self-join reuse this one shuffle.
-    spread = signatures.repartition("signature").distinct()
-    first = spread.withColumnRenamed("text", "text_a")
-    second = spread.withColumnRenamed("text", "text_b")
-    same_bucket = first.alias("a").join(
-        second.alias("b").hint("merge"),
-        (F.col("a.signature") == F.col("b.signature")) & (F.col("text_a") < F.col("text_b")),
-    )
-    edits = F.levenshtein("text_a", "text_b", max_edits)
+    one, other = (signatures.withColumnRenamed("text", name) for name in ("text_a", "text_b"))
     return (
-        same_bucket.where(F.col("a.block") == F.col("b.block"))
-        .select("a.block", "text_a", "text_b", edits.alias("edits"))
-        .where(F.col("edits") >= 0)
+        one.join(other, ["signature", "block"])
+        .where(F.col("text_a") < F.col("text_b"))
+        .select("block", "text_a", "text_b")
         .distinct()
+        .withColumn("edits", F.levenshtein("text_a", "text_b", max_edits))
+        .where(F.col("edits") >= 0)
     )

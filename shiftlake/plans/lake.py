@@ -23,7 +23,7 @@ class Lake:
     ``raw/``         delivered files, unchanged, by feed and load date
     ``loads/``       their good records as typed Parquet, so that CSV is parsed only once
     ``processed/``   fact, dimension and quality table
-    ``control/``     ingestion state, run results and job events
+    ``control/``     ingestion state, run results, job events and alerts
     """
 
     spark: SparkSession
@@ -49,6 +49,10 @@ class Lake:
     def events_folder(self) -> str:
         return join_path(self.root, "control/job_events")
 
+    @property
+    def alerts_folder(self) -> str:
+        return join_path(self.root, "control/alerts")
+
     def _loads_folder(self, feed: Feed) -> str:
         return join_path(self.root, "loads", feed.name)
 

@@ -6,13 +6,19 @@ import datetime as dt
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.sources.inputs import RawTables
-from shiftlake.sources.schemas import RAW_QUALITY, RAW_REGISTER, conform, require_columns
+from shiftlake.sources.schemas import (
+    RAW_QUALITY,
+    RAW_REGISTER,
+    conform,
+    literal_column,
+    require_columns,
+)
 from shiftlake.sources.tables import write_partition
-from shiftlake.warehouse.fact import build_dimension, build_fact
+from shiftlake.warehouse.fact import build_dimension, build_fact, build_latest_fact
 from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY, ProcessedZone
 from shiftlake.warehouse.register import standardize_register
 from shiftlake.warehouse.staffing import standardize_staffing
@@ -20,35 +26,51 @@ from shiftlake.warehouse.staffing import standardize_staffing
 log = logging.getLogger(__name__)
 
 
-def run_refresh(spark: SparkSession, data_dir: str, processed_dir: str) -> ProcessedZone:
+def run_refresh(
+    spark: SparkSession, data_dir: str, processed_dir: str, *, latest_only: bool = False
+) -> ProcessedZone:
     """Refresh the tables in ``processed_dir`` from the raw tables in ``data_dir``."""
     zone = ProcessedZone(spark, processed_dir)
-    refresh(RawTables.read(spark, data_dir), zone)
+    refresh(RawTables.read(spark, data_dir), zone, latest_only=latest_only)
     return zone
 
 
-def refresh(raw: RawTables, zone: ProcessedZone) -> None:
+def refresh(raw: RawTables, zone: ProcessedZone, *, latest_only: bool = False) -> None:
     """Replace all three tables. Missing columns are reported before anything is written.
 
     Nothing depends on what the zone held before, so a stopped refresh is just run again. Readers
     can meet a mix of old and new tables meanwhile; ``ReleasedZone`` prevents that.
+
+    With ``latest_only`` the fact counts no redelivered record and no register snapshot twice.
     """
     require_columns(conform(raw.quality, RAW_QUALITY), [RAW_QUALITY.key_column], RAW_QUALITY.name)
-    refresh_staffing(raw.staffing, raw.register, zone)
+    refresh_staffing(raw.staffing, raw.register, zone, latest_only=latest_only)
     zone.write(QUALITY, raw.quality)
     log.info("refreshed %s", zone.root)
 
 
-def refresh_staffing(raw_staffing: DataFrame, raw_register: DataFrame, zone: ProcessedZone) -> None:
+def refresh_staffing(
+    raw_staffing: DataFrame,
+    raw_register: DataFrame,
+    zone: ProcessedZone,
+    *,
+    latest_only: bool = False,
+) -> None:
     """Replace the fact and the dimension. The register may lack its name, state or beds."""
-    staffing, register = standardize_staffing(raw_staffing), standardize_register(raw_register)
+    register = standardize_register(raw_register)
     require_columns(register, ["load_date"], RAW_REGISTER.name)
-    stored_fact = zone.write(FACT, build_fact(staffing, register))
+    build = build_latest_fact if latest_only else build_fact
+    stored_fact = zone.write(FACT, build(standardize_staffing(raw_staffing), register))
     zone.write(DIMENSION, build_dimension(stored_fact, register))
 
 
 def reprocess_month(
-    raw_staffing: DataFrame, raw_register: DataFrame, zone: ProcessedZone, year_month: str
+    raw_staffing: DataFrame,
+    raw_register: DataFrame,
+    zone: ProcessedZone,
+    year_month: str,
+    *,
+    latest_only: bool = False,
 ) -> None:
     """Rebuild one yyyy-MM folder of the stored fact from all loads; leave the rest as it is."""
     month = dt.date.fromisoformat(f"{year_month}-01")
@@ -58,14 +80,16 @@ def reprocess_month(
     staffing = standardize_staffing(raw_staffing).where(
         raw_month & (F.col("year_month") == year_month)
     )
-    fact = build_fact(staffing, standardize_register(raw_register)).select(stored_columns)
+    build = build_latest_fact if latest_only else build_fact
+    fact = build(staffing, standardize_register(raw_register))
+    fact = fact.select([literal_column(name) for name in stored_columns])
     write_partition(fact, zone.path(FACT), "year_month", year_month)
 
 
 def summarize(zone: ProcessedZone) -> DataFrame:
     """Count what is stored: a row per month of the fact, and one for each other table."""
 
-    def counts(table: str, key: str) -> list:
+    def counts(table: str, key: str) -> list[Column]:
         return [
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),

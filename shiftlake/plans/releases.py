@@ -29,17 +29,20 @@ class ReleasedZone:
         self._root = root
         self._log = CommitLog(spark, join_path(root, "_commits"))
 
+    def exists(self) -> bool:
+        return self._log.latest().number > 0
+
     def current(self) -> Release:
         commit = self._log.latest()
         if commit.number == 0:
             raise FileNotFoundError(f"nothing has been published in {self._root}")
         return self._release(commit)
 
-    def publish(self, raw: RawTables) -> Release:
+    def publish(self, raw: RawTables, *, latest_only: bool = False) -> Release:
         """Refresh into a new folder and make it current. A stop before that changes nothing."""
         previous = self._log.latest()
         folder = unique_name("release")
-        refresh(raw, self._zone(folder))
+        refresh(raw, self._zone(folder), latest_only=latest_only)
         replaced = previous.details.get("folder")
         return self._release(self._log.append(previous, folder=folder, replaced=replaced))
 
@@ -56,3 +59,9 @@ class ReleasedZone:
 
     def _release(self, commit: Commit) -> Release:
         return Release(commit.number, self._zone(commit.details["folder"]))
+
+
+def open_processed(spark: SparkSession, root: str) -> ProcessedZone:
+    """The tables to read in a folder: its current release if it has one, else its own."""
+    releases = ReleasedZone(spark, root)
+    return releases.current().zone if releases.exists() else ProcessedZone(spark, root)

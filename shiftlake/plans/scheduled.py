@@ -31,6 +31,8 @@ def run_scheduled(
     database: str,
     history: RawTables | None = None,
     load_date: str | dt.date | None = None,
+    *,
+    latest_only: bool = False,
 ) -> ScheduledRun:
     """Ingest, write each folder's result, refresh if that is due, and publish the views.
 
@@ -39,12 +41,14 @@ def run_scheduled(
     ingestion = ingest(store, lake, load_date)
     results_path = join_path(lake.results_folder, unique_name(ingestion.load_date))
     write_run_results(ingestion.plan, results_path)
-    refresh_run_id = refresh_if_due(lake, history)
+    refresh_run_id = refresh_if_due(lake, history, latest_only=latest_only)
     publish_views(lake.processed, database)
     return ScheduledRun(ingestion, results_path, refresh_run_id)
 
 
-def refresh_if_due(lake: Lake, history: RawTables | None = None) -> str | None:
+def refresh_if_due(
+    lake: Lake, history: RawTables | None = None, *, latest_only: bool = False
+) -> str | None:
     """Refresh if files have landed since the last refresh, or if a processed table is absent.
 
     A failure is recorded as a job event and raised. The request stays pending, so the next run
@@ -57,7 +61,7 @@ def refresh_if_due(lake: Lake, history: RawTables | None = None) -> str | None:
     with recorded_run(lake.spark, lake.events_folder, "refresh") as run_id:
         for load_date in request.load_dates if request else ():
             lake.take_in(load_date)
-        refresh(lake.raw_tables(history), lake.processed)
+        refresh(lake.raw_tables(history), lake.processed, latest_only=latest_only)
         if request:
             state.mark_refreshed(request)
     return run_id

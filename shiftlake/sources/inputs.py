@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,6 @@ class RawTables:
             *(conform(spark.read.parquet(input_path(data_dir, feed)), feed) for feed in FEEDS)
         )
 
-    def __iter__(self):
+    def __iter__(self) -> Iterator[DataFrame]:
         """The tables in the order of ``FEEDS``."""
         return iter((self.staffing, self.register, self.quality))

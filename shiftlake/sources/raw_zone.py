@@ -27,7 +27,8 @@ _FILES = schema_of(path=TEXT, content=BinaryType())
 # Files are drafted beside the raw zone, so that a lost task leaves nothing inside it.
 _DRAFTS = "_drafts"
 # File names that Spark hides, or that Hadoop's paths cannot hold.
-_AWKWARD_NAME = r"^[._]|:"
+_AWKWARD_NAME = r"^[._]|:|\._COPYING_$"
+_BYTES_PER_TASK = 64 * 1024**2
 
 
 def checked_load_date(load_date: str | dt.date | None) -> str:
@@ -93,21 +94,20 @@ def _files_under(files: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
 
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's own file source reads the folder; tasks fetch the few files that it cannot."""
-    storage = Storage(spark)
-    if not storage.exists(folder):
+    folder_uri = Storage(spark).uri(folder)
+    entries = [entry for entry in _files_under(*file_tasks.open_location(folder_uri)) if entry.size]
+    if not entries:
         return empty_table(spark, _FILES)
+    # Spark would start a task, and later write a file, for every few dozen small files.
+    tasks = sum(entry.size for entry in entries) // _BYTES_PER_TASK
     files = (
         spark.read.format("binaryFile")
         .load(folder, recursiveFileLookup=True)
         .where(~F.col("_metadata.file_name").rlike(_AWKWARD_NAME))
         .select(_FILES.names)
+        .coalesce(max(tasks, 2 * spark.sparkContext.defaultParallelism))
     )
-    folder_uri = storage.uri(folder)
-    awkward = [
-        entry.path
-        for entry in _files_under(*file_tasks.open_location(folder_uri))
-        if entry.size and re.search(_AWKWARD_NAME, entry.base_name)
-    ]
+    awkward = [entry.path for entry in entries if re.search(_AWKWARD_NAME, entry.base_name)]
     if not awkward:
         return files
     get = partial(file_tasks.get_files, root_uri=folder_uri)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shiftlake.sources.storage import join_path, unique_name
+from shiftlake.sources.storage import Storage, join_path, unique_name
 
-_RUN_FOLDER = unique_name("shiftlake")
+# Scratch data made outside any scope stays, since nothing tells when its results are last used.
+_scopes = [unique_name("shiftlake")]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,8 +26,22 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet. All of a process's paths share one parent folder."""
-    return join_path(_shared_folder(spark), _RUN_FOLDER, unique_name(label))
+    """A path that nothing has used yet, inside the innermost ``scratch_scope``."""
+    return join_path(_shared_folder(spark), _scopes[-1], unique_name(label))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch data in a new folder, and remove that folder when the block ends.
+
+    Results are lazy and may read scratch data, so write or collect them inside the block.
+    """
+    with Storage(spark).temporary_folder(_shared_folder(spark)) as name:
+        _scopes.append(name)
+        try:
+            yield
+        finally:
+            _scopes.remove(name)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,9 +54,16 @@ class Storage:
         files, location = self._locate(pattern)
         return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
-    def make_folder(self, path: str) -> None:
-        files, location = self._locate(path)
-        files.mkdirs(location)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder inside ``parent`` and yield its name; remove it again afterwards."""
+        name = unique_name("shiftlake")
+        files, made = self._locate(join_path(parent, name))
+        files.mkdirs(made)
+        try:
+            yield name
+        finally:
+            files.delete(made, True)
 
     def read_text(self, path: str) -> str:
         files, location = self._locate(path)

@@ -61,7 +61,7 @@ def build_latest_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     facility's current register row.
     """
     current = current_register(register).select("ccn", *attributes_of(register))
-    return _with_register(_latest_records(staffing).select(*MEASURE_COLUMNS), current)
+    return _with_register(_latest_records(staffing), current)
 
 
 def _latest_records(staffing: DataFrame) -> DataFrame:

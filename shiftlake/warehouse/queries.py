@@ -9,13 +9,19 @@ from shiftlake.sources.schemas import RAW_QUALITY
 from shiftlake.sources.scratch import scratch_folder
 from shiftlake.sources.tables import write_table
 from shiftlake.warehouse.fact import (
+    MEASURE_COLUMNS,
     build_as_of_fact,
     build_dimension,
     build_fact,
     build_latest_fact,
 )
 from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY, ProcessedZone
-from shiftlake.warehouse.register import read_register, register_history, snapshot_changes
+from shiftlake.warehouse.register import (
+    ATTRIBUTES,
+    read_register,
+    register_history,
+    snapshot_changes,
+)
 from shiftlake.warehouse.staffing import read_staffing
 
 
@@ -72,7 +78,8 @@ def preview_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact without double counting, written by month: latest deliveries, current register."""
     fact = build_latest_fact(read_staffing(spark, data_dir), read_register(spark, data_dir))
-    return _new_zone(spark).write(FACT, fact)
+    narrow = fact.select(*MEASURE_COLUMNS, *ATTRIBUTES, "bed_utilization_rate")
+    return _new_zone(spark).write(FACT, narrow)
 
 
 def fact_as_of_provider(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftlake.functions.parsing import decimal_number
@@ -96,7 +96,7 @@ def register_snapshots(register: DataFrame) -> DataFrame:
     )
 
 
-def _by_load() -> Window:
+def _by_load() -> WindowSpec:
     return Window.partitionBy("ccn").orderBy("load_date")
 
 

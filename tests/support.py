@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -30,6 +31,15 @@ def as_arrow(table: Table, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))
 
 
+def write_input(folder: Path, table: Table, rows: Iterable[dict], files: int = 1) -> None:
+    """Add the rows to an input table, which is a folder of Parquet files."""
+    target = folder / f"{table.name}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    rows, present = list(rows), len(list(target.iterdir()))
+    for part in range(files):
+        pq.write_table(as_arrow(table, rows[part::files]), target / f"{present + part}.parquet")
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with nulls first."""
     rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
