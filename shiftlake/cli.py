@@ -108,6 +108,18 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     state.request_refresh(args.loads)
 
 
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Check the files of one load, and quarantine the files and records that cannot be read."""
+    verdicts = Lake(spark, args.lake).validate(checked_load_date(args.load_date))
+    _deliver(verdicts.orderBy("verdict", "bad_records", ascending=False), args)
+
+
+def _discover(spark: SparkSession, args: Namespace) -> None:
+    """Find the columns and types of all landed files, and register a raw table per feed."""
+    columns = Lake(spark, args.lake).discover(args.database)
+    _deliver(columns.orderBy("raw_prefix", "column_name"), args)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the processed tables from raw tables, and count what was written."""
     if args.atomic:
@@ -179,6 +191,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], Sequ
     "run": (_run, (*_SOURCE, "--history", "--database", "--latest-only")),
     "ingest": (_ingest, _SOURCE),
     "adopt": (_adopt, ("--lake", "--stamps", "--loads")),
+    "validate": (_validate, ("--lake", "--load-date", *_RESULT)),
+    "discover": (_discover, ("--lake", "--database", *_RESULT)),
     "refresh": (_refresh, ("--input", "--processed", "--atomic", "--latest-only", *_RESULT)),
     "roll-back": (_roll_back, ("--processed",)),
     "reprocess": (_reprocess, ("--input", "--processed", "--month", "--latest-only")),

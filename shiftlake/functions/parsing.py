@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 FACILITY_NUMBER_LENGTH = 6
 
-# Casts alone are too lenient: they take "1/5/2024 ", "90d", "NaN" and "Infinity".
-_US_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
-_DAY_IN_EVERY_MONTH = r"\A(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])/(?!0000)[0-9]{4}\z"
+# Casts alone are too lenient: they take "90d", "NaN" and "Infinity".
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
 
@@ -22,20 +20,23 @@ def facility_number(provnum: Column) -> Column:
 def us_date(text: Column) -> Column:
     """The date, if the text is exactly a real MM/dd/yyyy date.
 
-    Twice as fast as a date formatter, and independent of the session's parser policy.
+    Twice as fast as a date formatter, and independent of the session's parser policy. The cast
+    checks the digits and the calendar, but would let a day such as "5 " and the year 0 through.
     """
+    has_shape = (
+        (F.octet_length(text) == len("MM/dd/yyyy"))
+        & (text.substr(3, 1) == "/")
+        & (text.substr(6, 1) == "/")
+        & text.substr(5, 1).between("0", "9")
+        & ~text.endswith("0000")
+    )
     iso = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
-    return F.when(text.rlike(_US_DATE), iso.try_cast("date"))
-
-
-def is_us_date(text: Column) -> Column:
-    """Whether ``us_date`` gives a date. Only the last days of a month need the calendar."""
-    return text.rlike(_DAY_IN_EVERY_MONTH) | us_date(text).isNotNull()
+    return F.when(has_shape, iso.try_cast("date"))
 
 
 def us_month(text: Column) -> Column:
-    """The month of ``us_date`` as yyyy-MM text, taken without building the date."""
-    return F.when(is_us_date(text), F.concat_ws("-", text.substr(7, 4), text.substr(1, 2)))
+    """The yyyy-MM of text that ``us_date`` accepts; much faster than formatting the date."""
+    return F.concat_ws("-", text.substr(7, 4), text.substr(1, 2))
 
 
 def whole_number(text: Column) -> Column:

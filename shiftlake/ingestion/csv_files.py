@@ -1,6 +1,7 @@
 """Validate delivered CSV files and read their records, finding columns by header name.
 
-The functions take rows with a ``raw_prefix``, a ``file_name`` and the file's ``content``.
+The functions take rows with a ``raw_prefix``, a ``file_name`` and a ``content``: the whole file,
+or its header and the records from the byte ``offset`` on.
 """
 
 from __future__ import annotations
@@ -120,6 +121,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .withColumn("bad", F.array_compact(F.transform("records", if_bad)))
         .select(
             "file_name",
+            "offset",
             "verdict",
             (F.array_size("records") - 1 - F.array_size("bad")).cast("long").alias("good_records"),
             "bad",
@@ -130,19 +132,20 @@ def inspect_files(files: DataFrame) -> DataFrame:
 def validate_files(expected: DataFrame, files: DataFrame, quarantine: str) -> DataFrame:
     """Give every expected file a verdict, and set aside what cannot be loaded.
 
-    Writes the tables ``bad_records`` and ``rejected_files`` in the quarantine folder. Each file
-    is read once.
+    Writes the tables ``bad_records`` and ``rejected_files`` in the quarantine folder. A bad
+    record's ``record_no`` counts from its ``offset``. Each file is read once.
     """
     inspected = materialize(inspect_files(files), "inspected-files")
-    write_table(inspected.select("file_name", F.inline("bad")), join_path(quarantine, "bad_records"))
-    counts = inspected.withColumn("bad_records", F.array_size("bad").cast("long")).drop("bad")
+    bad_records = inspected.select("file_name", "offset", F.inline("bad"))
+    write_table(bad_records, join_path(quarantine, "bad_records"))
+    counts = inspected.groupBy("file_name", "verdict").agg(
+        F.sum("good_records").alias("good_records"), F.sum(F.array_size("bad")).alias("bad_records")
+    )
     verdicts = (
         expected.select("file_name", "raw_prefix")
         .join(counts, "file_name", "left")
         .fillna({"verdict": ABSENT})
     )
-    rejected = verdicts.where(F.col("verdict") != ACCEPTED).select(
-        "file_name", "raw_prefix", "verdict"
-    )
+    rejected = verdicts.where(F.col("verdict") != ACCEPTED).drop("good_records", "bad_records")
     write_table(rejected, join_path(quarantine, "rejected_files"))
     return verdicts

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftlake.functions import csv_text
@@ -15,7 +13,7 @@ from shiftlake.ingestion.csv_files import (
     well_formed_records,
 )
 from shiftlake.sources.catalog import ensure_database, qualified, register_table
-from shiftlake.sources.raw_zone import read_landed
+from shiftlake.sources.raw_zone import LandedFiles
 from shiftlake.sources.schemas import FEEDS, Feed
 from shiftlake.sources.scratch import materialize
 from shiftlake.sources.storage import join_path
@@ -34,10 +32,11 @@ def discover_columns(files: DataFrame) -> DataFrame:
     )
     named = accepted_files(files).withColumn("names", first_names)
     values = (
-        well_formed_records(named, ["raw_prefix", "names"])
-        .select("raw_prefix", "names", "record_no", F.posexplode("fields").alias("index", "field"))
+        well_formed_records(named, ["raw_prefix", "offset", "names"])
+        .select("*", F.posexplode("fields").alias("index", "field"))
         .select(
             "raw_prefix",
+            "offset",
             F.get("names", "index").alias("column_name"),
             (F.col("record_no") == 0).alias("is_header"),
             F.trim(csv_text.unquoted(F.col("field"))).alias("value"),
@@ -52,35 +51,34 @@ def discover_columns(files: DataFrame) -> DataFrame:
     widest = F.get(F.lit(list(_TYPES)), F.when(~is_key, F.max(F.when(is_filled, needed))))
     return values.groupBy("raw_prefix", "column_name").agg(
         F.coalesce(widest, F.lit("string")).alias("data_type"),
-        F.count_if("is_header").alias("files"),
+        F.count_if(F.col("is_header") & (F.col("offset") == 0)).alias("files"),
         F.count_if(is_filled).alias("filled"),
     )
 
 
 def _table_columns(feed: Feed, discovered: list[Row]) -> dict[str, CsvColumn]:
-    """The key, then the other columns by name. Headers that cannot be a column's name get a tail."""
+    """The key, then the other columns by name. Headers that cannot name a column get a tail."""
     columns = {feed.key_header: CsvColumn(feed.key_header, "string")}
-    headers = {row.column_name: row.data_type for row in discovered if row.raw_prefix == feed.prefix}
-    for header, data_type in sorted(headers.items()):
+    types = {row.column_name: row.data_type for row in discovered if row.raw_prefix == feed.prefix}
+    for header, data_type in sorted(types.items()):
         name = header
-        while name in ("", "load_date") or (name != header and name in headers):
+        while name in ("", "load_date") or (name != header and name in types):
             name += "_in_file"
         columns[name] = CsvColumn(header, data_type)
     return columns
 
 
-def register_raw_tables(spark: SparkSession, root: str, tables: str, database: str) -> DataFrame:
-    """Discover the raw zone under ``root``, register its feeds, and return the columns found.
+def register_raw_tables(landed: LandedFiles, tables: str, database: str) -> DataFrame:
+    """Discover the landed files' columns, register a table per feed, and return the columns.
 
     The records are stored as Parquet under ``tables``, because a table straight over the files
     would bind their varying columns by position. Running again replaces tables and registration.
     """
-    landed = {feed: read_landed(spark, root, feed) for feed in FEEDS}
-    columns = materialize(discover_columns(reduce(DataFrame.union, landed.values())), "columns")
-    discovered = columns.collect()
+    columns = materialize(discover_columns(landed.read(*FEEDS)), "columns")
+    spark, discovered = columns.sparkSession, columns.collect()
     ensure_database(spark, database, tables)
-    for feed, files in landed.items():
-        rows = read_columns(files, _table_columns(feed, discovered), keep=["load_date"])
+    for feed in FEEDS:
+        rows = read_columns(landed.read(feed), _table_columns(feed, discovered), ["load_date"])
         path = join_path(tables, feed.name)
         write_table(rows, path, ["load_date"])
         register_table(spark, qualified(database, feed.name), path, rows.schema, ["load_date"])

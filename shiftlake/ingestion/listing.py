@@ -52,10 +52,10 @@ def fetch(store: FileStore, files: DataFrame) -> DataFrame:
 
 
 def delivered_files(store: FileStore) -> DataFrame:
-    """The current content of every expected file that has one."""
+    """The current content of every expected file that has one, each as a single piece."""
     # Stored first, so that the join knows which side is small and leaves the content in place.
     files = materialize(current_files(store.expected, store.listing), "current-files")
-    return fetch(store, files)
+    return fetch(store, files).withColumn("offset", F.lit(0).cast("long"))
 
 
 def explain_missing(expected: DataFrame, listing: DataFrame) -> DataFrame:
@@ -74,6 +74,7 @@ def explain_missing(expected: DataFrame, listing: DataFrame) -> DataFrame:
     listed = _folder_entries(_untrashed(listing)).select(in_folder).distinct()
     missing = expected.join(listed, in_folder, "left_anti").select(*in_folder, loose_name)
     for cause, found in clues.items():
-        missing = missing.join(found.distinct().withColumn(cause, F.lit(cause)), found.columns, "left")
+        marked = found.distinct().withColumn(cause, F.lit(cause))
+        missing = missing.join(marked, found.columns, "left")
     cause = F.coalesce(*clues, F.lit("not_delivered"))
     return missing.select("file_name", "folder_id", cause.alias("cause"))

@@ -12,6 +12,7 @@ from shiftlake.sources.raw_zone import landed_key
 from shiftlake.sources.scratch import materialize
 
 UPLOADED, SKIPPED, MISSING, FAILED = "uploaded", "skipped", "missing", "failed"
+STATUSES = (UPLOADED, SKIPPED, MISSING, FAILED)
 
 # A folder's result carries a status code in the manner of HTTP.
 _SUCCESS_CODE, _FAILURE_CODE = 200, 500

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ from shiftlake.ingestion.state import IngestionState, stamp_changes
 from shiftlake.sources.csv_loads import read_csv_loads, write_csv_loads
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.inputs import read_input
-from shiftlake.sources.raw_zone import land_files, landed_key, read_landed
+from shiftlake.sources.raw_zone import LandedFiles, land_files, landed_key
 from shiftlake.sources.schemas import (
     EXPECTED_FILES,
     FEEDS,
@@ -55,17 +54,17 @@ from shiftlake.warehouse.staffing import REQUIRED_COLUMNS
 LISTING_DATE = "2024-11-05"
 
 
-def _land_deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], date: str) -> str:
-    """Land the feeds' current files, changed or not, in a new raw zone and return its root."""
+def _land_deliveries(spark: SparkSession, data_dir: str, date: str, *feeds: Feed) -> LandedFiles:
+    """Land the feeds' current files, changed or not, in a new raw zone."""
     files = delivered_files(FileStore.from_tables(spark, data_dir))
     wanted = files.where(F.col("raw_prefix").isin([feed.prefix for feed in feeds]))
     root = scratch_folder(spark, "raw-zone")
     land_files(wanted.withColumn("landed_key", landed_key(F.lit(date))), root)
-    return root
+    return LandedFiles(spark, root)
 
 
 def _read_deliveries(spark: SparkSession, data_dir: str, feed: Feed, date: str) -> DataFrame:
-    return read_feed(read_landed(spark, _land_deliveries(spark, data_dir, [feed], date), feed), feed)
+    return read_feed(_land_deliveries(spark, data_dir, date, feed).read(feed), feed)
 
 
 def ingest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +143,8 @@ def raw_schema_discovery(
     spark: SparkSession, data_dir: str, load_date: str = LISTING_DATE, database: str = "raw_zone"
 ) -> DataFrame:
     """Land all deliveries, discover their columns and types, and register a table per feed."""
-    root = _land_deliveries(spark, data_dir, FEEDS, load_date)
-    return register_raw_tables(spark, root, scratch_folder(spark, "raw-tables"), database)
+    landed = _land_deliveries(spark, data_dir, load_date, *FEEDS)
+    return register_raw_tables(landed, scratch_folder(spark, "raw-tables"), database)
 
 
 def raw_zone_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

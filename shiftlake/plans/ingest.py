@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.ingestion.listing import fetch
-from shiftlake.ingestion.manifest import FAILED, MISSING, SKIPPED, UPLOADED, has_status, plan_run
+from shiftlake.ingestion.manifest import STATUSES, UPLOADED, has_status, plan_run
 from shiftlake.plans.lake import Lake
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.raw_zone import RECEIPTS, checked_load_date, land_files
@@ -45,14 +45,15 @@ def ingest(store: FileStore, lake: Lake, load_date: str | dt.date | None = None)
     plan, counts = materialize_observing(
         plan_run(store, state.read(), load_date),
         "plan",
-        **{status: F.count_if(has_status(status)) for status in (UPLOADED, SKIPPED, MISSING, FAILED)},
+        **{status: F.count_if(has_status(status)) for status in STATUSES},
     )
     log.info("load %s: %s", load_date, counts)
     if not counts[UPLOADED]:
         return Ingestion(load_date, plan, empty_table(lake.spark, RECEIPTS), counts)
 
     uploads = plan.where(has_status(UPLOADED))
-    receipts = land_files(fetch(store, uploads.select("file_id", "landed_key")), lake.root)
+    fetched = fetch(store, uploads.select("file_id", "landed_key"))
+    receipts = land_files(fetched, lake.root, store.root)
     # Only files with a receipt are stamped; one that vanished meanwhile is sought again next time.
     state.upsert(uploads.join(receipts, "landed_key", "left_semi"), landed_on=load_date)
     return Ingestion(load_date, plan, receipts, counts)

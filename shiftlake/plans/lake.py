@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlake.ingestion.csv_files import read_feed
+from shiftlake.ingestion.csv_files import read_feed, validate_files
+from shiftlake.ingestion.discovery import register_raw_tables
 from shiftlake.ingestion.state import IngestionState
 from shiftlake.sources.inputs import RawTables
-from shiftlake.sources.raw_zone import read_landed
+from shiftlake.sources.raw_zone import LandedFiles
 from shiftlake.sources.schemas import FEEDS, Feed
 from shiftlake.sources.storage import Storage, join_path
 from shiftlake.sources.tables import read_parquet, write_partition
@@ -22,6 +23,8 @@ class Lake:
 
     ``raw/``         delivered files, unchanged, by feed and load date
     ``loads/``       their good records as typed Parquet, so that CSV is parsed only once
+    ``quarantine/``  the rejected files and bad records of each validated load
+    ``discovered/``  the good records with every column that was delivered, declared or not
     ``processed/``   fact, dimension and quality table
     ``control/``     ingestion state, run results, job events and alerts
     """
@@ -58,11 +61,22 @@ class Lake:
 
     def take_in(self, load_date: str) -> None:
         """Make the files landed on a date a load of the raw tables, replacing that load only."""
+        landed = LandedFiles(self.spark, self.root, load_date)
         for feed in FEEDS:
-            records = read_feed(read_landed(self.spark, self.root, feed, load_date), feed)
-            load = records.select(feed.schema.names)
+            load = read_feed(landed.read(feed), feed).drop("file_name")
             write_partition(load, self._loads_folder(feed), "load_date", load_date)
 
+    def validate(self, load_date: str) -> DataFrame:
+        """Give each file landed on a date a verdict, and quarantine what ``take_in`` leaves out."""
+        landed = LandedFiles(self.spark, self.root, load_date)
+        quarantine = join_path(self.root, "quarantine", load_date)
+        return validate_files(landed.listing(), landed.read(*FEEDS), quarantine)
+
+    def discover(self, database: str) -> DataFrame:
+        """Register a table per feed with all columns found in the raw zone, and return those."""
+        landed = LandedFiles(self.spark, self.root)
+        return register_raw_tables(landed, join_path(self.root, "discovered"), database)
+
     def raw_tables(self, history: RawTables | None = None) -> RawTables:
         """All loads taken in, after those of ``history``, which is read where it lies."""
         tables = map(self._read_loads, FEEDS)

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from shiftlake.sources.inputs import read_input
 from shiftlake.sources.schemas import EXPECTED_FILES, SOURCE_FILES, SOURCE_LISTING
+from shiftlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class FileStore:
-    """Which files are sought, which are listed, and the ``content`` of each ``file_id``."""
+    """Which files are sought, which are listed, and which can be fetched.
+
+    ``contents`` has each fetchable ``file_id`` with its ``content``. In a store with a ``root``
+    it needs no content, as the id is the file's path under that folder.
+    """
 
     expected: DataFrame
     listing: DataFrame
     contents: DataFrame
+    root: str | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> FileStore:
@@ -33,23 +39,21 @@ class FileStore:
 
     @classmethod
     def from_folders(cls, expected: DataFrame, root: str) -> FileStore:
-        """A store of real files at ``<root>/<folder_id>/<file_name>``.
+        """A store of real files at ``<root>/<folder_id>/<file_name>``, as it is listed now.
 
         The stamp is the time of modification. Listing opens no file.
         """
-        files = (
-            expected.sparkSession.read.format("binaryFile")
-            .load(root, recursiveFileLookup=True)
-            .withColumnRenamed("path", "file_id")
-        )
-        parts = F.split("file_id", "/")
-        modified = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime"))
-        listing = files.select(
-            F.xxhash64("file_id").alias("list_pos"),
-            "file_id",
-            F.element_at(parts, -1).alias("file_name"),
+        tasks = expected.sparkSession.sparkContext.defaultParallelism
+        folders = expected.select(F.col("folder_id").alias("folder")).distinct().repartition(tasks)
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        modified = F.timestamp_add("MILLISECOND", "modified_ms", epoch)
+        listing = list_files(folders, root).select(
+            F.xxhash64("path").alias("list_pos"),
+            F.col("path").alias("file_id"),
+            "file_name",
             F.date_format(modified, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("modified_time"),
-            F.array(F.element_at(parts, -2)).alias("parents"),
+            F.array("folder").alias("parents"),
             F.lit(False).alias("trashed"),
         )
-        return cls(expected, listing, files.select("file_id", "content"))
+        listing = materialize(listing, "listing")
+        return cls(expected, listing, listing.select("file_id"), root)

@@ -1,23 +1,32 @@
-"""The only Python that runs inside tasks: put and get whole files under exact names.
+"""The only Python that runs inside tasks: list, put and get files under exact names.
 
-Spark's writers choose their own file names, and its readers skip some. This module imports
-nothing from the library and is shipped with the tasks, so executors need only PyArrow.
+Spark's writers choose their own file names, and its readers skip some names and gather the whole
+listing in one process. This module imports nothing from the library and is shipped with the
+tasks, so executors need only PyArrow. Paths in the rows are relative to a root folder.
 """
 
 from __future__ import annotations
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyarrow import fs
 
+Batches = Iterator[pa.RecordBatch]
+
 # An object store answers one request slowly but many at once.
 _PARALLEL_REQUESTS = 8
+_BYTES_PER_BATCH = 16 * 1024**2
 _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
+# Files are drafted here, beside their folders, so that a lost task leaves nothing inside those.
+_DRAFTS = "_drafts"
+_HADOOP_CHECKSUM = re.compile(r"\..+\.crc")
 
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
@@ -25,45 +34,79 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def put_files(
-    batches: Iterator[pa.RecordBatch], root_uri: str, drafts: str
-) -> Iterator[pa.RecordBatch]:
-    """Write each ``content`` to ``<root>/<landed_key>``, and yield the keys with the stored sizes.
+def _inside(root: str, path: str) -> str:
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"not a plain path inside {root}: {path!r}")
+    return posixpath.join(root, path)
+
+
+def list_folders(batches: Batches, root_uri: str) -> Batches:
+    """Yield the files that lie directly in each ``folder``; an absent folder has none."""
+    files, root = open_location(root_uri)
+    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+        found = files.get_file_info(fs.FileSelector(_inside(root, folder), allow_not_found=True))
+        found = [f for f in found if f.is_file and not _HADOOP_CHECKSUM.fullmatch(f.base_name)]
+        yield pa.record_batch(
+            {
+                "folder": pa.array([folder] * len(found), pa.string()),
+                "file_name": pa.array([file.base_name for file in found], pa.string()),
+                "size": pa.array([file.size for file in found], pa.int64()),
+                "modified_ms": pa.array([file.mtime_ns // 10**6 for file in found], pa.int64()),
+            }
+        )
 
+
+def put_files(batches: Batches, root_uri: str, source_uri: str | None) -> Batches:
+    """Write each ``source`` to its ``path``, and yield the paths with the stored sizes.
+
+    A source is the content itself or, given ``source_uri``, the path of a file to stream from.
     A file appears whole or not at all, and writing it again gives the same file, so a task may
     be lost, retried or run twice. Object stores promise that for a single upload; elsewhere the
-    file is written under ``<root>/<drafts>`` and then renamed.
+    file is drafted and then renamed.
     """
     files, root = open_location(root_uri)
+    source_files, source_root = open_location(source_uri) if source_uri else (None, None)
     renames = files.type_name in _RENAMING_FILE_SYSTEMS
+    drafts = posixpath.join(root, _DRAFTS)
+
+    def opened(source: pa.Scalar) -> pa.NativeFile:
+        if source_files is None:
+            return pa.BufferReader(source.as_buffer())
+        return source_files.open_input_file(_inside(source_root, source.as_py()))
 
-    def put(key: str, content: pa.Scalar) -> int:
-        target = posixpath.join(root, key)
-        first = posixpath.join(root, drafts, uuid.uuid4().hex) if renames else target
-        with files.open_output_stream(first, compression=None) as stream:
-            stream.write(content.as_buffer())
+    def put(target: str, source: pa.Scalar) -> int:
+        first = posixpath.join(drafts, uuid.uuid4().hex) if renames else target
+        with opened(source) as reader, files.open_output_stream(first, compression=None) as writer:
+            shutil.copyfileobj(reader, writer, min(reader.size() + 1, _BYTES_PER_BATCH))
         if renames:
             files.move(first, target)
         return files.get_file_info(target).size
 
     with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
         for batch in batches:
-            keys = batch["landed_key"].to_pylist()
-            for key in keys:
-                if {"", ".", ".."} & set(key.split("/")):
-                    raise ValueError(f"not a plain path inside the lake: {key!r}")
+            targets = [_inside(root, path) for path in batch["path"].to_pylist()]
             if renames:
-                for folder in {drafts, *map(posixpath.dirname, keys)}:
-                    files.create_dir(posixpath.join(root, folder))
-            sizes = pa.array(pool.map(put, keys, batch["content"]), pa.int64())
-            yield pa.record_batch({"landed_key": batch["landed_key"], "landed_bytes": sizes})
-
-
-def get_files(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:
-    """Yield each ``path``, which lies on the root's file system, with the file's ``content``."""
-    files, _ = open_location(root_uri)
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            with files.open_input_stream(path, compression=None) as stream:
-                content = pa.array([stream.read()], pa.binary())
-            yield pa.record_batch({"path": [path], "content": content})
+                for folder in {drafts, *map(posixpath.dirname, targets)}:
+                    files.create_dir(folder)
+            sizes = pa.array(pool.map(put, targets, batch["source"]), pa.int64())
+            yield pa.record_batch({"path": batch["path"], "size": sizes})
+
+
+def get_ranges(batches: Batches, root_uri: str) -> Batches:
+    """Add ``content`` to each row: the bytes from ``start`` to ``end`` of the file at ``path``."""
+    files, root = open_location(root_uri)
+
+    def get(row: dict) -> bytes:
+        with files.open_input_file(_inside(root, row["path"])) as file:
+            if file.size() != row["size"]:
+                raise OSError(f"{row['path']} was replaced after it had been listed")
+            return file.read_at(row["end"] - row["start"], row["start"])
+
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        for batch in batches:
+            rows = batch.select(["path", "size", "start", "end"]).to_pylist()
+            totals = list(accumulate(row["end"] - row["start"] for row in rows))
+            for _, group in groupby(range(len(rows)), lambda i: totals[i] // _BYTES_PER_BATCH):
+                indices = list(group)
+                content = pa.array(pool.map(get, (rows[i] for i in indices)), pa.binary())
+                yield batch.take(indices).append_column("content", content)

@@ -3,32 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
-import posixpath
-import re
-from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from shiftlake.sources import file_tasks
+from shiftlake.functions.arithmetic import or_zero
+from shiftlake.sources import csv_pieces
+from shiftlake.sources.files import list_files, write_files
 from shiftlake.sources.schemas import FEEDS, TEXT, WHOLE, Feed, schema_of
-from shiftlake.sources.scratch import materialize
+from shiftlake.sources.scratch import materialize, materialize_observing
 from shiftlake.sources.storage import Storage, join_path
-from shiftlake.sources.tables import empty_table
-
-cloudpickle.register_pickle_by_value(file_tasks)
 
 RECEIPTS = schema_of(landed_key=TEXT, landed_bytes=WHOLE)
-_FILES = schema_of(path=TEXT, content=BinaryType())
-# Files are drafted beside the raw zone, so that a lost task leaves nothing inside it.
-_DRAFTS = "_drafts"
-# File names that Spark hides, or that Hadoop's paths cannot hold.
-_AWKWARD_NAME = r"^[._]|:|\._COPYING_$"
-_BYTES_PER_TASK = 64 * 1024**2
+
+_LOAD_FOLDER = "load_date="
+_KEY_PATTERN = rf"(?s)\A(.*/){_LOAD_FOLDER}([^/]*)/([^/]*)\z"
+_KEY_PARTS = ("raw_prefix", "load_date", "file_name")
 
 
 def checked_load_date(load_date: str | dt.date | None) -> str:
@@ -40,76 +31,62 @@ def checked_load_date(load_date: str | dt.date | None) -> str:
 
 def landed_key(load_date: Column) -> Column:
     """Where a row's file lands, from its ``raw_prefix`` and ``file_name``."""
-    return F.concat("raw_prefix", F.lit("load_date="), load_date, F.lit("/"), "file_name")
+    return F.concat("raw_prefix", F.lit(_LOAD_FOLDER), load_date, F.lit("/"), "file_name")
 
 
-def land_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's ``content`` at its ``landed_key`` under the root; return the receipts."""
-    root_uri = Storage(files.sparkSession).uri(root)
-    put = partial(file_tasks.put_files, root_uri=root_uri, drafts=_DRAFTS)
-    return materialize(files.select("landed_key", "content").mapInArrow(put, RECEIPTS), "receipts")
+def _parts_of_path() -> list[Column]:
+    numbered = enumerate(_KEY_PARTS, start=1)
+    return [F.regexp_extract("path", _KEY_PATTERN, group).alias(name) for group, name in numbered]
 
 
-def read_landed(
-    spark: SparkSession, root: str, feed: Feed, load_date: str | None = None
-) -> DataFrame:
-    """``(raw_prefix, load_date, file_name, content)`` of a feed's files, of one load or all.
+def land_files(files: DataFrame, root: str, source_root: str | None = None) -> DataFrame:
+    """Write each row's ``content`` at its ``landed_key`` under the root; return the receipts.
 
-    Files of zero bytes may be left out; they hold no record.
+    Given ``source_root``, the file at the row's ``file_id`` under that is copied instead.
     """
-    folder = join_path(root, feed.prefix, *([f"load_date={load_date}"] if load_date else []))
-    load_folder = r"/load_date=([^/]+)/[^/]+\z"
-    return (
-        _read_files(spark, folder)
-        .select(
-            F.lit(feed.prefix).alias("raw_prefix"),
-            F.regexp_extract("path", load_folder, 1).alias("load_date"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            "content",
+    source = F.col("file_id" if source_root else "content").alias("source")
+    wanted = files.select(F.col("landed_key").alias("path"), source)
+    return materialize(write_files(wanted, root, source_root).toDF(*RECEIPTS.names), "receipts")
+
+
+class LandedFiles:
+    """The files of one load or of all loads, as they were when this object was made."""
+
+    def __init__(self, spark: SparkSession, root: str, load_date: str | None = None):
+        def cost(of_files: Column) -> Column:
+            return or_zero(F.sum(F.when(of_files, csv_pieces.reading_cost())))
+
+        self._root = root
+        self._files, self._costs = materialize_observing(
+            list_files(_load_folders(spark, root, load_date), root),
+            "landed",
+            large=cost(F.col("size") > csv_pieces.PIECE_BYTES),
+            **{feed.name: cost(F.col("path").startswith(feed.prefix)) for feed in FEEDS},
         )
-        .where(F.col("load_date") != "")
-    )
+        if self._costs["large"]:
+            self._pieces = csv_pieces.cut_pieces(self._files, root, self._costs["large"])
+        else:
+            self._pieces = csv_pieces.whole_pieces(self._files)
+
+    def listing(self) -> DataFrame:
+        """``(raw_prefix, load_date, file_name, landed_bytes)`` of every file."""
+        return self._files.select(*_parts_of_path(), F.col("size").alias("landed_bytes"))
+
+    def read(self, *feeds: Feed) -> DataFrame:
+        """``(raw_prefix, load_date, file_name, offset, content)`` of the feeds' pieces."""
+        raw_prefix, *_ = parts = _parts_of_path()
+        pieces = self._pieces.where(raw_prefix.isin([feed.prefix for feed in feeds]))
+        cost = sum(self._costs[feed.name] for feed in feeds)
+        return csv_pieces.read_pieces(pieces, self._root, cost).select(*parts, "offset", "content")
 
 
-def list_landed(spark: SparkSession, root: str) -> DataFrame:
-    """``(landed_key, file_name, landed_bytes)`` of every file in the raw zone, empty ones too."""
+def _load_folders(spark: SparkSession, root: str, load_date: str | None) -> DataFrame:
+    """At most one per feed and calendar day."""
     storage = Storage(spark)
-    files, lake = file_tasks.open_location(storage.uri(root))
-    entries = [
-        entry for feed in FEEDS for entry in _files_under(files, join_path(lake, feed.prefix))
+    folders = [
+        feed.prefix + name
+        for feed in FEEDS
+        for name in storage.names_in(join_path(root, feed.prefix))
+        if name.startswith(_LOAD_FOLDER) and load_date in (None, name.removeprefix(_LOAD_FOLDER))
     ]
-    listing = {
-        "landed_key": pa.array((posixpath.relpath(e.path, lake) for e in entries), pa.string()),
-        "file_name": pa.array((e.base_name for e in entries), pa.string()),
-        "landed_bytes": pa.array((e.size for e in entries), pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing))
-
-
-def _files_under(files: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
-    """Without the checksum files that Hadoop leaves on a local disk."""
-    entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
-    return [entry for entry in entries if entry.is_file and entry.extension != "crc"]
-
-
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's own file source reads the folder; tasks fetch the few files that it cannot."""
-    folder_uri = Storage(spark).uri(folder)
-    entries = [entry for entry in _files_under(*file_tasks.open_location(folder_uri)) if entry.size]
-    if not entries:
-        return empty_table(spark, _FILES)
-    # Spark would start a task, and later write a file, for every few dozen small files.
-    tasks = sum(entry.size for entry in entries) // _BYTES_PER_TASK
-    files = (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .where(~F.col("_metadata.file_name").rlike(_AWKWARD_NAME))
-        .select(_FILES.names)
-        .coalesce(max(tasks, 2 * spark.sparkContext.defaultParallelism))
-    )
-    awkward = [entry.path for entry in entries if re.search(_AWKWARD_NAME, entry.base_name)]
-    if not awkward:
-        return files
-    get = partial(file_tasks.get_files, root_uri=folder_uri)
-    paths = spark.createDataFrame(pa.table({"path": awkward}))
-    return files.unionByName(paths.mapInArrow(get, _FILES))
+    return spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.arithmetic import or_zero, per
 from shiftlake.functions.dates import week_start_of
-from shiftlake.functions.parsing import facility_number, is_us_date, us_date, us_month
+from shiftlake.functions.parsing import facility_number, us_date, us_month
 from shiftlake.sources.inputs import read_input
 from shiftlake.sources.schemas import RAW_STAFFING, conform, literal_column, require_columns
 
@@ -37,7 +37,7 @@ def standardize_staffing(raw: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "nurse_to_patient_ratio": per(F.col("total_nurse_hours"), F.col("mds_census")),
-            "year_month": us_month(F.col("workdate")),
+            "year_month": F.when(F.col("work_date").isNotNull(), us_month(F.col("workdate"))),
         }
     )
 
@@ -48,7 +48,7 @@ def read_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_records(staffing: DataFrame) -> DataFrame:
     """The records that can be put on a facility's calendar."""
-    return staffing.where(F.col("ccn").isNotNull() & is_us_date(F.col("workdate")))
+    return staffing.where(F.col("ccn").isNotNull() & F.col("work_date").isNotNull())
 
 
 def occupied_records(staffing: DataFrame) -> DataFrame:
