@@ -79,7 +79,8 @@ def site_groups(register: DataFrame) -> DataFrame:
     members = connected_components(join_lookup(marks, anchors, mark), "ccn", "anchor")
 
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("site_size"))
-    sites = join_lookup(members, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
+    roots = sizes.withColumn("node", F.col("root"))
+    sites = join_lookup(members, sizes, ["root"]).unionByName(roots)
     return (
         rows.select("ccn")
         .distinct()

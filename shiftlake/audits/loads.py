@@ -16,7 +16,7 @@ from shiftlake.warehouse.register import numbered_rows
 from shiftlake.warehouse.staffing import dated_records
 
 # With 2**14 buckets a distinct count has a standard error of 0.8%.
-_HLL_BUCKETS_LOG2 = 14
+_HLL_LOG2 = 14
 # Tracking this many keys, a count is off by less than 0.1% of its load.
 _TRACKED_KEYS = 4096
 
@@ -153,14 +153,9 @@ def reporting_coverage(staffing: DataFrame) -> DataFrame:
     The records are sketched once per month; the longer periods are unions of those sketches.
     """
     distinct = {"facilities": F.xxhash64("ccn"), "facility_days": F.xxhash64("ccn", "work_date")}
-    months = (
-        dated_records(staffing)
-        .groupBy("year_month")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.hll_sketch_agg(key, _HLL_BUCKETS_LOG2).alias(name) for name, key in distinct.items()),
-        )
-    )
+    sketches = [F.hll_sketch_agg(key, _HLL_LOG2).alias(name) for name, key in distinct.items()]
+    row_count = F.count("*").alias("row_count")
+    months = dated_records(staffing).groupBy("year_month").agg(row_count, *sketches)
     month = F.col("year_month")
     quarter = F.concat(month.substr(1, 5), F.lit("Q"), F.quarter(month.cast("date")))
     return (

@@ -47,7 +47,9 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty values and ranges of every column of every raw load."""
-    profiles = [loads.profile_columns(read_input(spark, data_dir, feed), feed.name) for feed in FEEDS]
+    profiles = [
+        loads.profile_columns(read_input(spark, data_dir, feed), feed.name) for feed in FEEDS
+    ]
     return reduce(DataFrame.union, profiles)
 
 

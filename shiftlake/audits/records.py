@@ -46,9 +46,10 @@ def with_faults(raw: DataFrame, register: DataFrame) -> DataFrame:
 def split_off_faults(raw: DataFrame, register: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write the accepted and the quarantined rows in one pass, a folder each, and return both."""
     verdict = F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
-    stored = write_table(with_faults(raw, register).withColumn("verdict", verdict), path, ["verdict"])
-    accepted = F.col("verdict") == "accepted"
-    return stored.where(accepted).drop("verdict", "reasons"), stored.where(~accepted).drop("verdict")
+    checked = with_faults(raw, register).withColumn("verdict", verdict)
+    stored = write_table(checked, path, ["verdict"])
+    accepted = stored.where(F.col("verdict") == "accepted").drop("verdict", "reasons")
+    return accepted, stored.where(F.col("verdict") == "quarantined").drop("verdict")
 
 
 def restatements(staffing: DataFrame) -> DataFrame:

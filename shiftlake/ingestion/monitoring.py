@@ -34,6 +34,7 @@ def replay_uploads(expected: DataFrame, polls: DataFrame, saved: DataFrame) -> D
         .join(saved.withColumnRenamed("modified_time", "saved_time"), "file_name", "left")
     )
     known = F.coalesce(F.lag("modified_time").over(_by_run()), "saved_time")
+    next_key = F.lead("landed_key").over(_by_run())
     return (
         listed.withColumn("is_upload", ~F.col("modified_time").eqNullSafe(known))
         .where("is_upload")
@@ -44,7 +45,7 @@ def replay_uploads(expected: DataFrame, polls: DataFrame, saved: DataFrame) -> D
             "file_id",
             "modified_time",
             "landed_key",
-            F.lead("landed_key").over(_by_run()).eqNullSafe(F.col("landed_key")).alias("overwritten"),
+            next_key.eqNullSafe(F.col("landed_key")).alias("overwritten"),
         )
     )
 
@@ -92,9 +93,8 @@ def find_outages(events: DataFrame) -> DataFrame:
     outcomes = events.where(failed | succeeded).select(
         "job_name", "event_time", "event_id", "run_state"
     )
-    numbered = with_preceding_sum(
-        outcomes.distinct(), ["job_name"], ["event_time", "event_id"], succeeded.cast("int"), "episode"
-    )
+    order, success = ["event_time", "event_id"], succeeded.cast("int")
+    numbered = with_preceding_sum(outcomes.distinct(), ["job_name"], order, success, "episode")
     outages = (
         numbered.groupBy("job_name", "episode")
         .agg(

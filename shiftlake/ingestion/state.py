@@ -29,7 +29,8 @@ def stamp_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     previous = before.withColumnRenamed("modified_time", "previous_time")
-    return after.join(previous, "file_name", "left").select(*after.columns, outcome.alias("outcome"))
+    compared = after.join(previous, "file_name", "left")
+    return compared.select(*after.columns, outcome.alias("outcome"))
 
 
 @dataclass(frozen=True)

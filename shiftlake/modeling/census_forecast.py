@@ -9,6 +9,7 @@ answers are known.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 from itertools import product
 
@@ -52,17 +53,15 @@ def _between(days: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 def _levels(days: DataFrame, start: dt.date) -> DataFrame:
     """What is known before ``start`` of each facility that reported in the month before it."""
     age = F.datediff(F.lit(start), "work_date")
-    weights = [F.exp(age * (-0.693147 / half_life)) for half_life in _HALF_LIVES_IN_DAYS]
+    weights = [F.exp(age * (-math.log(2) / half_life)) for half_life in _HALF_LIVES_IN_DAYS]
+    smoothed = [F.try_divide(F.sum(weight * F.col("census")), F.sum(weight)) for weight in weights]
     return (
         _between(days, start - dt.timedelta(days=_HISTORY_DAYS), start)
         .groupBy("ccn")
         .agg(
             F.max("work_date").alias("last_day"),
             F.avg("census").alias("usual"),
-            *(
-                F.try_divide(F.sum(weight * F.col("census")), F.sum(weight)).alias(f"recent_{index}")
-                for index, weight in enumerate(weights)
-            ),
+            *(mean.alias(f"recent_{index}") for index, mean in enumerate(smoothed)),
         )
         .where(F.col("last_day") >= _month_before(start))
     )
@@ -86,10 +85,8 @@ def forecast_census(staffing: DataFrame, year_month: str) -> DataFrame:
     """A forecast for each day of a yyyy-MM month, beside the census reported for it, if any."""
     start = dt.date.fromisoformat(f"{year_month}-01")
     end = _month_after(start)
-    days = materialize(
-        occupied_records(staffing).groupBy("ccn", "work_date").agg(F.avg("mdscensus").alias("census")),
-        "daily-census",
-    )
+    by_day = occupied_records(staffing).groupBy("ccn", "work_date")
+    days = materialize(by_day.agg(F.avg("mdscensus").alias("census")), "daily-census")
     model = _choose_model(days, start)
     month = F.sequence(F.lit(start), F.lit(end - dt.timedelta(days=1)))
     actual = _between(days, start, end).withColumnRenamed("census", "actual_census")

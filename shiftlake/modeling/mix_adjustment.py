@@ -70,6 +70,7 @@ def _overlap_matrix(facilities: DataFrame, months: list[str]) -> np.ndarray:
     and most have the same.
     """
     patterns = facilities.groupBy(F.col("cells.year_month").alias("months")).count()
+    has_month = [F.array_contains("months", month).cast("int") for month in months]
     entries = (
         patterns.select(
             (F.col("count") / F.size("months")).alias("weight"),
@@ -77,11 +78,7 @@ def _overlap_matrix(facilities: DataFrame, months: list[str]) -> np.ndarray:
             F.explode("months").alias("row"),
         )
         .groupBy("row")
-        .agg(
-            F.array(
-                *(F.sum(F.col("weight") * F.array_contains("months", m).cast("int")) for m in months)
-            ).alias("entries")
-        )
+        .agg(F.array(*(F.sum(F.col("weight") * has) for has in has_month)).alias("entries"))
     )
     rows = dict(entries.collect())
     return np.array([rows[month] for month in months]).reshape(len(months), len(months))

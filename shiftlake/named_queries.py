@@ -44,7 +44,10 @@ def defining_sql(query: Query) -> str | None:
     """The query's SQL over views named like the input tables; None if it has none."""
     package = query.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_terms(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_shared_terms(statement: str) -> str:
+    """The statement after the definitions of terms such as ``staffing`` and ``fact``."""
     shared = (resources.files("shiftlake") / "sql" / "shared_terms.sql").read_text("utf-8")
-    return f"{shared}\nSELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{shared}\nSELECT * FROM (\n{statement})"

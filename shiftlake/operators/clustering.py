@@ -44,7 +44,8 @@ def fit_centres(points: DataFrame, features: Sequence[str], k: int) -> np.ndarra
         if previous is not None:
             moved, size = (sum(cluster[name] for cluster in clusters) for name in ("moved", "size"))
             if moved <= _SETTLED_SHARE * size:
-                return np.array(sorted(previous.tolist()))
+                # While points still move, only the earlier centres are known to be that stable.
+                return np.array(sorted((previous if moved else means).tolist()))
         centres, previous = means, centres[[cluster.number for cluster in clusters]]
     return centres
 

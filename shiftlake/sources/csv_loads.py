@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.sources.schemas import Feed
-from shiftlake.sources.storage import join_path
+from shiftlake.sources.storage import join_path, unique_name
 
 _DIALECT = {
     "header": "true",
@@ -37,8 +37,9 @@ def read_csv_loads(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
 
     Columns are bound by position. Delivered files, whose columns vary, need ``read_feed``.
     """
+    # An empty field is null whatever the marker. The default marker would make "" null as well.
     return (
         spark.read.schema(feed.schema)
-        .options(multiLine="true", mode="FAILFAST", **_DIALECT)
+        .options(multiLine="true", mode="FAILFAST", nullValue=unique_name("null"), **_DIALECT)
         .csv(join_path(root, feed.prefix))
     )

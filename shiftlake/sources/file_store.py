@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlake.sources.files import list_files
 from shiftlake.sources.inputs import read_input
 from shiftlake.sources.schemas import EXPECTED_FILES, SOURCE_FILES, SOURCE_LISTING
 from shiftlake.sources.scratch import materialize

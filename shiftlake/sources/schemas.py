@@ -148,6 +148,15 @@ JOB_EVENTS = Table(
         message=TEXT,
     ),
 )
+INPUT_TABLES = (
+    *FEEDS,
+    EXPECTED_FILES,
+    SOURCE_LISTING,
+    SOURCE_FILES,
+    INGEST_CONTROL,
+    LISTING_POLLS,
+    JOB_EVENTS,
+)
 
 
 def column_slug(header: str) -> str:

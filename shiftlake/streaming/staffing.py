@@ -51,7 +51,8 @@ def append_fact(staffing: DataFrame, register: DataFrame, path: str) -> DataFram
     fact = build_fact(
         staffing.select(*MEASURE_COLUMNS), register.select("ccn", *attributes_of(register))
     )
-    catch_up(fact.writeStream.format("parquet").partitionBy("year_month").option("path", path), path)
+    writer = fact.writeStream.format("parquet").partitionBy("year_month")
+    catch_up(writer.option("path", path), path)
     return read_parquet(register.sparkSession, fact.schema, path)
 
 

@@ -23,11 +23,11 @@ def kpis_by_load(staffing: DataFrame) -> DataFrame:
     A delivery is in force from its load until the next delivery of its facility-day. Deliveries
     are summed per month and such span first, so only those few sums are repeated for each load.
     """
-    replaced_on = F.lead("load_date").over(Window.partitionBy("ccn", "work_date").orderBy("load_date"))
+    by_load = Window.partitionBy("ccn", "work_date").orderBy("load_date")
     sums = [F.sum(name).alias(name) for name in ("days", "hours", "ratio_sum", "ratio_rows")]
     spans = (
         deliveries(staffing)
-        .withColumns({"replaced_on": replaced_on, "days": F.lit(1)})
+        .withColumns({"replaced_on": F.lead("load_date").over(by_load), "days": F.lit(1)})
         .groupBy(month_of(F.col("work_date")).alias("year_month"), "load_date", "replaced_on")
         .agg(*sums)
     )
@@ -62,7 +62,7 @@ def ratio_percentiles(staffing: DataFrame) -> DataFrame:
 
 
 def quality_correlation(staffing: DataFrame, raw_quality: DataFrame) -> DataFrame:
-    """Per measure, how the facilities' current adjusted scores go with their mean staffing ratio."""
+    """Per measure, how the facilities' current adjusted scores go with their mean ratio."""
     ratios = staffing.groupBy("ccn").agg(F.avg("nurse_to_patient_ratio").alias("ratio"))
     # Rows without a facility number stay, so that their measure is at least listed.
     scores = (

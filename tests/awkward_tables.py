@@ -27,6 +27,7 @@ _ODD_DATES = [None, "", "4/1/2024", "04/01/2024 ", "04/01/2024\n", "2024-04-01",
 _ODD_DATES += ["02/29/2023", "02/29/2024", "13/01/2024", "01/01/1900", "12/31/2099", "01/01/0000"]
 _NAMES = ["Oak Manor", "oak  manor ", "OAK MANOR", "Oak Manors", "Óak Manor", "Elm", "El", "😀 Elm"]
 _NAMES += ['The "Pines", Inc.', "Ｚ Home", "", " ", None]
+_CITIES = ["Big", " BIG", "big", "Évry", "Far", "", None]
 _BEDS = ["90", "100", " 80 ", "60.0", "0", "-1", "N/A", "90 beds", "90d", "NaN", "", None]
 _FILE_NAMES = ["{} & Co (East).csv", "_{}.csv", ".{}.csv", "{} 10:30.csv", "{}%20[1]*.csv"]
 _FILE_NAMES += ["{}é+.csv.gz", "{}.csv", "{}=x.csv"]
@@ -67,17 +68,20 @@ def _staffing(draw: random.Random) -> Iterator[dict]:
             if draw.random() < 0.05 or (index % 5 == 0 and 30 <= offset < 34 + index // 2):
                 continue
             for _ in range(15 if facility == HOT_FACILITY else draw.choice([1, 1, 1, 2])):
+                workdate = f"{day:%m/%d/%Y}" if draw.random() > 0.03 else draw.choice(_ODD_DATES)
+                census = draw.choices([40 + 2 * index, 90, 0, -1, None], [80, 9, 4, 2, 5])[0]
+                loads_late = draw.choices([0, 1, 3], [8, 1, 1])[0]
                 row = {
                     "provnum": facility if draw.random() > 0.03 else draw.choice(_ODD_NUMBERS),
-                    "workdate": f"{day:%m/%d/%Y}" if draw.random() > 0.03 else draw.choice(_ODD_DATES),
-                    "mdscensus": draw.choices([40 + 2 * index, 90, 0, -1, None], [80, 9, 4, 2, 5])[0],
+                    "workdate": workdate,
+                    "mdscensus": census,
                     "hrs_rn": _hours(draw, 30),
                     "hrs_lpn": _hours(draw, 50),
                     "hrs_cna": _hours(draw, 130 + 40 * (offset > 45)),
                     "hrs_rn_ctr": _hours(draw, 3),
                     "hrs_cna_ctr": _hours(draw, 9),
                     "hrs_admin": _hours(draw, 8),
-                    "load_date": STAFFING_LOADS[day.month - 3 + draw.choices([0, 1, 3], [8, 1, 1])[0]],
+                    "load_date": STAFFING_LOADS[day.month - 3 + loads_late],
                 }
                 if index % 8 == 1:
                     row |= {"mdscensus": 50, "hrs_rn": 0.0, "hrs_lpn": 25.0, "hrs_cna": 100.0}
@@ -94,7 +98,7 @@ def _register(draw: random.Random) -> Iterator[dict]:
                     row = {
                         "provider_name": draw.choice([*_NAMES, *[f"Home {number}"] * 12]),
                         "provider_address": draw.choice([f"{draw.randrange(150)} Rd", " ", None]),
-                        "provider_city": draw.choice(["Big", " BIG", "big", "Évry", "Far", "", None]),
+                        "provider_city": draw.choice(_CITIES),
                         "provider_state": draw.choice(["QB", "QB", "QB", "QD", "qb", "", None]),
                         "number_of_certified_beds": draw.choice(_BEDS),
                         "remarks": draw.choice([None, 'a, "b"\r\nc\\', "x\ry", "\n", "#" * 5000]),
@@ -183,7 +187,8 @@ def _csv_text(draw: random.Random, feed: Feed) -> str:
     writer.writerow(draw.choice([name, name.upper(), f" {name.title()} "]) for name in headers)
     for _ in range(draw.choice([0, 3, 12])):
         record = [value(header) for header in headers]
-        writer.writerow(draw.choices([record, record[1:], [*record, ""], [], [" "]], [9, 1, 1, 1, 1])[0])
+        shapes = [record, record[1:], [*record, ""], [], [" "]]
+        writer.writerow(draw.choices(shapes, [9, 1, 1, 1, 1])[0])
     return text.getvalue().removesuffix(draw.choice(["", ending]))
 
 
@@ -209,7 +214,8 @@ def _polls(draw: random.Random, expected: list[dict]) -> Iterator[dict]:
 
 
 def _events(draw: random.Random) -> Iterator[dict]:
-    states = ["RUNNING", "SUCCEEDED", "SUCCEEDED", "FAILED", "FAILED", "TIMEOUT", "failed", "FAILED "]
+    states = ["RUNNING", "SUCCEEDED", "SUCCEEDED", "FAILED", "FAILED", "TIMEOUT"]
+    states += ["failed", "FAILED "]
     for event_id in range(400):
         event = {
             "event_id": event_id,

@@ -4,7 +4,9 @@ import pytest
 
 from shiftlake.operators import joins
 from shiftlake.session import build_session
+from shiftlake.sources.schemas import INPUT_TABLES
 from tests.awkward_tables import write_awkward_tables
+from tests.support import write_input
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +58,11 @@ def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        write_input(folder, table, [])
+    return str(folder)

@@ -2,26 +2,59 @@
 
 from __future__ import annotations
 
+import io
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shiftlake.named_queries import Query, defining_sql
+from shiftlake.named_queries import Query, defining_sql, with_shared_terms
 from shiftlake.sources.schemas import Table
 
 
+class Stop(Exception):
+    """Stands for a job's process being ended."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1, *, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped before, or just after, that call of a function."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop("stopped by the test")
+
+    stop = pytest.raises((Stop, StreamingQueryException), match="stopped by the test")
+    with mock.patch.object(owner, name, stopping), stop:
+        yield
+
+
 def sample_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame(spark: SparkSession, columns: str, rows: Sequence[Sequence]) -> DataFrame:
+    """Rows under space-separated column names; the types follow from the values."""
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=columns.split()))
+
+
 def make_rows(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
     """Rows of an input table; columns that a row leaves out are null."""
     return spark.createDataFrame(as_arrow(table, rows), table.schema)
@@ -40,12 +73,30 @@ def write_input(folder: Path, table: Table, rows: Iterable[dict], files: int = 1
         pq.write_table(as_arrow(table, rows[part::files]), target / f"{present + part}.parquet")
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with nulls first."""
-    rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
+    rows = [tuple(row) for row in (table.select(*columns) if columns else table).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def put_files(root: Path, texts: Mapping[str, str]) -> None:
+    for path, text in texts.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(text.encode("utf-8"))
+
+
+def files_in(root: Path) -> dict[str, bytes]:
+    """The content of every file under a folder, by relative path."""
+    files = (path for path in root.rglob("*") if path.is_file())
+    return {str(path.relative_to(root)): path.read_bytes() for path in files}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -54,6 +105,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_frame(statement: str, data_dir: str) -> pd.DataFrame:
+    """The result of a statement that may use the terms shared by the queries' defining SQL."""
+    return run_sql(with_shared_terms(statement), data_dir).to_pandas()
+
+
 def assert_matches_sql(spark: SparkSession, query: Query, data_dir: str) -> None:
     assert_same_rows(query(spark, data_dir).toArrow(), run_sql(defining_sql(query), data_dir))
 
