@@ -16,8 +16,8 @@ from shiftlake.named_queries import all_queries
 from shiftlake.plans import incremental
 from shiftlake.plans.ingest import Ingestion, ingest
 from shiftlake.plans.lake import Lake
-from shiftlake.plans.refresh import reprocess_month, run_refresh, summarize
-from shiftlake.plans.releases import ReleasedZone, open_processed
+from shiftlake.plans.refresh import refresh_dimension, reprocess_month, summarize
+from shiftlake.plans.releases import ReleasedZone, open_processed, refresh_folder
 from shiftlake.plans.scheduled import run_scheduled
 from shiftlake.reporting.dashboard import all_panels
 from shiftlake.reporting.views import publish_views
@@ -89,6 +89,7 @@ def _run(spark: SparkSession, args: Namespace) -> int:
         args.database,
         RawTables.read(spark, args.history) if args.history else None,
         args.load_date,
+        atomic=args.atomic,
         latest_only=args.latest_only,
     )
     return _report(run.ingestion, refresh_run_id=run.refresh_run_id, results=run.results_path)
@@ -122,11 +123,8 @@ def _discover(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the processed tables from raw tables, and count what was written."""
-    if args.atomic:
-        raw = RawTables.read(spark, args.input)
-        zone = ReleasedZone(spark, args.processed).publish(raw, latest_only=args.latest_only).zone
-    else:
-        zone = run_refresh(spark, args.input, args.processed, latest_only=args.latest_only)
+    raw = RawTables.read(spark, args.input)
+    zone = refresh_folder(raw, args.processed, atomic=args.atomic, latest_only=args.latest_only)
     _deliver(summarize(zone).orderBy("table_name", "year_month"), args)
 
 
@@ -136,9 +134,12 @@ def _roll_back(spark: SparkSession, args: Namespace) -> None:
 
 
 def _reprocess(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one month of the stored fact."""
+    """Rebuild one month of the stored fact, and bring the dimension in line with it."""
+    if ReleasedZone(spark, args.processed).exists():
+        raise SystemExit("releases never change; publish a new one with the refresh command")
     raw, zone = RawTables.read(spark, args.input), ProcessedZone(spark, args.processed)
     reprocess_month(raw.staffing, raw.register, zone, args.month, latest_only=args.latest_only)
+    refresh_dimension(raw.register, zone)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +189,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 _SOURCE = ("--source", "--expected", "--lake", "--load-date")
 _RESULT = ("--output", "--rows")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], Sequence[str]]] = {
-    "run": (_run, (*_SOURCE, "--history", "--database", "--latest-only")),
+    "run": (_run, (*_SOURCE, "--history", "--database", "--atomic", "--latest-only")),
     "ingest": (_ingest, _SOURCE),
     "adopt": (_adopt, ("--lake", "--stamps", "--loads")),
     "validate": (_validate, ("--lake", "--load-date", *_RESULT)),

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftlake.ingestion.csv_files import read_feed, validate_files
 from shiftlake.ingestion.discovery import register_raw_tables
 from shiftlake.ingestion.state import IngestionState
+from shiftlake.plans.releases import open_processed
 from shiftlake.sources.inputs import RawTables
 from shiftlake.sources.raw_zone import LandedFiles
 from shiftlake.sources.schemas import FEEDS, Feed
 from shiftlake.sources.storage import Storage, join_path
-from shiftlake.sources.tables import read_parquet, write_partition
+from shiftlake.sources.tables import read_parquet, write_partitions
 from shiftlake.warehouse.processed import ProcessedZone
 
 
@@ -38,7 +39,11 @@ class Lake:
 
     @property
     def processed(self) -> ProcessedZone:
-        return ProcessedZone(self.spark, join_path(self.root, "processed"))
+        return open_processed(self.spark, self.processed_folder)
+
+    @property
+    def processed_folder(self) -> str:
+        return join_path(self.root, "processed")
 
     @property
     def state_folder(self) -> str:
@@ -64,7 +69,7 @@ class Lake:
         landed = LandedFiles(self.spark, self.root, load_date)
         for feed in FEEDS:
             load = read_feed(landed.read(feed), feed).drop("file_name")
-            write_partition(load, self._loads_folder(feed), "load_date", load_date)
+            write_partitions(load, self._loads_folder(feed), "load_date", [load_date])
 
     def validate(self, load_date: str) -> DataFrame:
         """Give each file landed on a date a verdict, and quarantine what ``take_in`` leaves out."""

@@ -57,11 +57,13 @@ def refresh_staffing(
     latest_only: bool = False,
 ) -> None:
     """Replace the fact and the dimension. The register may lack its name, state or beds."""
-    register = standardize_register(raw_register)
-    require_columns(register, ["load_date"], RAW_REGISTER.name)
-    build = build_latest_fact if latest_only else build_fact
-    stored_fact = zone.write(FACT, build(standardize_staffing(raw_staffing), register))
-    zone.write(DIMENSION, build_dimension(stored_fact, register))
+    zone.write(FACT, _fact_of(standardize_staffing(raw_staffing), raw_register, latest_only))
+    refresh_dimension(raw_register, zone)
+
+
+def refresh_dimension(raw_register: DataFrame, zone: ProcessedZone) -> None:
+    """Replace the dimension by that of the facilities in the stored fact."""
+    zone.write(DIMENSION, build_dimension(zone.read(FACT), standardize_register(raw_register)))
 
 
 def reprocess_month(
@@ -72,18 +74,23 @@ def reprocess_month(
     *,
     latest_only: bool = False,
 ) -> None:
-    """Rebuild one yyyy-MM folder of the stored fact from all loads; leave the rest as it is."""
+    """Rebuild one yyyy-MM folder of the stored fact from all loads; leave the rest as it is.
+
+    If the month may have new facilities, follow up with ``refresh_dimension``.
+    """
     month = dt.date.fromisoformat(f"{year_month}-01")
-    stored_columns = zone.read(FACT).columns
-    # The same condition on the raw text reaches the scan, which then skips other months' data.
-    raw_month = F.col("workdate").startswith(f"{month.month:02d}/")
-    staffing = standardize_staffing(raw_staffing).where(
-        raw_month & (F.col("year_month") == year_month)
-    )
-    build = build_latest_fact if latest_only else build_fact
-    fact = build(staffing, standardize_register(raw_register))
-    fact = fact.select([literal_column(name) for name in stored_columns])
-    write_partition(fact, zone.path(FACT), "year_month", year_month)
+    # A condition on the raw text reaches the scan, which then skips other months' data.
+    may_belong = F.col("workdate").startswith(f"{month:%m}/")
+    staffing = standardize_staffing(raw_staffing).where(may_belong)
+    stored_columns = map(literal_column, zone.read(FACT).columns)
+    fact = _fact_of(staffing, raw_register, latest_only).select(*stored_columns)
+    write_partitions(fact, zone.path(FACT), "year_month", [year_month])
+
+
+def _fact_of(staffing: DataFrame, raw_register: DataFrame, latest_only: bool) -> DataFrame:
+    register = standardize_register(raw_register)
+    require_columns(register, ["load_date"], RAW_REGISTER.name)
+    return (build_latest_fact if latest_only else build_fact)(staffing, register)
 
 
 def summarize(zone: ProcessedZone) -> DataFrame:

@@ -65,3 +65,19 @@ def open_processed(spark: SparkSession, root: str) -> ProcessedZone:
     """The tables to read in a folder: its current release if it has one, else its own."""
     releases = ReleasedZone(spark, root)
     return releases.current().zone if releases.exists() else ProcessedZone(spark, root)
+
+
+def refresh_folder(
+    raw: RawTables, root: str, *, atomic: bool = False, latest_only: bool = False
+) -> ProcessedZone:
+    """Refresh what ``open_processed`` reads: in place, or as a release if ``atomic``.
+
+    A folder that already has releases always gets another, as its readers look nowhere else.
+    """
+    spark = raw.staffing.sparkSession
+    releases = ReleasedZone(spark, root)
+    if atomic or releases.exists():
+        return releases.publish(raw, latest_only=latest_only).zone
+    zone = ProcessedZone(spark, root)
+    refresh(raw, zone, latest_only=latest_only)
+    return zone

@@ -9,7 +9,7 @@ from shiftlake.ingestion.manifest import write_run_results
 from shiftlake.plans.ingest import Ingestion, ingest
 from shiftlake.plans.job_events import recorded_run
 from shiftlake.plans.lake import Lake
-from shiftlake.plans.refresh import refresh
+from shiftlake.plans.releases import refresh_folder
 from shiftlake.reporting.views import publish_views
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.inputs import RawTables
@@ -32,6 +32,7 @@ def run_scheduled(
     history: RawTables | None = None,
     load_date: str | dt.date | None = None,
     *,
+    atomic: bool = False,
     latest_only: bool = False,
 ) -> ScheduledRun:
     """Ingest, write each folder's result, refresh if that is due, and publish the views.
@@ -41,13 +42,13 @@ def run_scheduled(
     ingestion = ingest(store, lake, load_date)
     results_path = join_path(lake.results_folder, unique_name(ingestion.load_date))
     write_run_results(ingestion.plan, results_path)
-    refresh_run_id = refresh_if_due(lake, history, latest_only=latest_only)
+    refresh_run_id = refresh_if_due(lake, history, atomic=atomic, latest_only=latest_only)
     publish_views(lake.processed, database)
     return ScheduledRun(ingestion, results_path, refresh_run_id)
 
 
 def refresh_if_due(
-    lake: Lake, history: RawTables | None = None, *, latest_only: bool = False
+    lake: Lake, history: RawTables | None = None, *, atomic: bool = False, latest_only: bool = False
 ) -> str | None:
     """Refresh if files have landed since the last refresh, or if a processed table is absent.
 
@@ -61,7 +62,8 @@ def refresh_if_due(
     with recorded_run(lake.spark, lake.events_folder, "refresh") as run_id:
         for load_date in request.load_dates if request else ():
             lake.take_in(load_date)
-        refresh(lake.raw_tables(history), lake.processed, latest_only=latest_only)
+        raw = lake.raw_tables(history)
+        refresh_folder(raw, lake.processed_folder, atomic=atomic, latest_only=latest_only)
         if request:
             state.mark_refreshed(request)
     return run_id

@@ -1,28 +1,59 @@
-"""The Spark session that the command line and the tests run in."""
+"""Spark settings. The library gives the same results in any session; these make it faster."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Deliveries are many small files; the default of 4 MB would put only 32 of them in a task.
+WRITE_SETTINGS = {
+    # This is also the least that a task reads. Staffing records compress to about ten bytes, so
+    # with the default of 4 MB a whole load would be left to one or two tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # A task meets about a dozen months, so it can write them all without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
+SESSION_SETTINGS = {
+    **WRITE_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    # The totals per facility-week never expire, so they are kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every expression takes most of the time of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. The library gives the same results in any other session."""
+    """Start or join a session. The cluster's own SQL settings win over ``SESSION_SETTINGS``."""
     builder = SparkSession.builder.appName("shiftlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, SESSION_SETTINGS)
+    return spark
+
+
+@contextmanager
+def tuned_for_writing(spark: SparkSession) -> Iterator[None]:
+    """Lend a session the ``WRITE_SETTINGS`` that it has no value for, until the block ends."""
+    lent = _set_where_unset(spark, WRITE_SETTINGS)
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

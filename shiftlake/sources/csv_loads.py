@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlake.session import tuned_for_writing
 from shiftlake.sources.schemas import Feed
 from shiftlake.sources.storage import join_path, unique_name
 
@@ -22,14 +23,15 @@ _MAX_RECORDS_PER_FILE = 1_000_000
 def write_csv_loads(rows: DataFrame, root: str, feed: Feed) -> None:
     """Write the rows' loads, replacing the folders of those load dates and no others."""
     headed = [F.col(f.name).alias(feed.header_of(f.name)) for f in feed.delivered_fields]
-    (
+    writer = (
         rows.select(*headed, "load_date")
         .write.mode("overwrite")
         .partitionBy("load_date")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
         .options(**_DIALECT)
-        .csv(join_path(root, feed.prefix))
     )
+    with tuned_for_writing(rows.sparkSession):
+        writer.csv(join_path(root, feed.prefix))
 
 
 def read_csv_loads(spark: SparkSession, root: str, feed: Feed) -> DataFrame:

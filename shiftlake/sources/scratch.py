@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shiftlake.session import tuned_for_writing
 from shiftlake.sources.storage import Storage, join_path, unique_name
 
 # Scratch data made outside any scope stays, since nothing tells when its results are last used.
@@ -52,7 +53,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    with tuned_for_writing(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,11 +7,13 @@ one, and keeps the types and the column order of tables that are partitioned or
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftlake.session import tuned_for_writing
 from shiftlake.sources.schemas import literal_column
 from shiftlake.sources.storage import Storage, join_path
 
@@ -22,14 +24,25 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Replace the table, dropping partitions that the rows lack, and return it as stored."""
     spark = rows.sparkSession
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    with tuned_for_writing(spark):
+        writer.partitionBy(*partition_by).parquet(path)
     Storage(spark).create_text(join_path(path, _SCHEMA_FILE), rows.schema.json())
     return read_parquet(spark, rows.schema, path)
 
 
-def write_partition(rows: DataFrame, path: str, column: str, value: str) -> None:
-    """Replace one folder of a partitioned table, even with no rows; the others are not touched."""
-    rows.drop(column).write.mode("overwrite").parquet(join_path(path, f"{column}={value}"))
+def write_partitions(rows: DataFrame, path: str, column: str, values: Collection[str]) -> None:
+    """Replace the table's folders of those values by their rows; the others are not touched.
+
+    The old files stay until the new ones are complete. A folder that gets no rows is emptied.
+    """
+    written = Observation()
+    wanted = rows.where(F.col(column).isin(*values))
+    writer = wanted.observe(written, F.collect_set(column).alias("values")).write.mode("overwrite")
+    with tuned_for_writing(rows.sparkSession):
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for value in set(values) - set(written.get["values"]):
+        emptied = rows.drop(column).limit(0).write.mode("overwrite")
+        emptied.parquet(join_path(path, f"{column}={value}"))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

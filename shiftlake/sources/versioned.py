@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftlake.session import tuned_for_writing
 from shiftlake.sources.commits import Commit, CommitLog
 from shiftlake.sources.storage import Storage, join_path, unique_name
 from shiftlake.sources.tables import read_parquet
@@ -61,7 +62,8 @@ class VersionedTable:
             for partition, version in versions.items()
             if partitions is None or partition in partitions
         }
-        written = self._write(change(self._read(replaced)).select(self._schema.names))
+        with tuned_for_writing(self.spark):
+            written = self._write(change(self._read(replaced)).select(self._schema.names))
         if partitions is not None and not set(written) <= set(partitions):
             raise ValueError(f"update wrote {sorted(written)}, not only {sorted(partitions)}")
         kept = {partition: versions[partition] for partition in versions.keys() - replaced.keys()}

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shiftlake.session import tuned_for_writing
 from shiftlake.sources.schemas import Table
 from shiftlake.sources.storage import Storage, join_path
 
@@ -28,10 +29,11 @@ def read_arrivals(
     return reader.format(file_format).load(str(path))
 
 
-def catch_up(writer: DataStreamWriter, target: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
     """Process all that has arrived. The progress is kept with the target, which it belongs to."""
     checkpoint = join_path(target, "_checkpoint")
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with tuned_for_writing(spark):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -43,4 +45,4 @@ def catch_up_by_batch(
 ) -> None:
     """``catch_up`` through a function. A stop replays the last batch, so it must be idempotent."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: apply(batch))
-    catch_up(writer, target)
+    catch_up(stream.sparkSession, writer, target)

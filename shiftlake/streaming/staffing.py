@@ -52,7 +52,7 @@ def append_fact(staffing: DataFrame, register: DataFrame, path: str) -> DataFram
         staffing.select(*MEASURE_COLUMNS), register.select("ccn", *attributes_of(register))
     )
     writer = fact.writeStream.format("parquet").partitionBy("year_month")
-    catch_up(writer.option("path", path), path)
+    catch_up(register.sparkSession, writer.option("path", path), path)
     return read_parquet(register.sparkSession, fact.schema, path)
 
 

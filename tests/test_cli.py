@@ -10,7 +10,7 @@ import pytest
 
 from shiftlake.cli import SOME_FOLDERS_FAILED, main
 from shiftlake.named_queries import all_queries
-from shiftlake.sources.schemas import FEEDS
+from shiftlake.sources.schemas import FEEDS, RAW_STAFFING
 from shiftlake.warehouse.processed import ProcessedZone
 from tests.records import APRIL, JANUARY, entry, record, score
 from tests.support import files_in, put_files, stopped_at, write_input
@@ -84,7 +84,9 @@ def test_jobs_on_raw_tables(run, tmp_path):
         write_input(tmp_path, feed, [row])
     places = {"input": tmp_path, "processed": tmp_path / "processed"}
     assert "2024-03" in run("refresh", "--latest-only", **places)
+    write_input(tmp_path, RAW_STAFFING, [record("OPENED")])
     run("reprocess", "--latest-only", month="2024-03", **places)
+    assert "OPENED" in pq.read_table(tmp_path / "processed/dim_facility")["ccn"].to_pylist()
     assert json.loads(run("merge", input=tmp_path, tables=tmp_path / "tables")) == {
         "facility_days": {"merged_loads": [APRIL]},
         "current_scores": {"merged_loads": [JANUARY]},
@@ -93,6 +95,20 @@ def test_jobs_on_raw_tables(run, tmp_path):
     assert "2024-04-30" in forecast
 
 
+def test_a_folder_of_releases_keeps_getting_releases(run, tmp_path):
+    for feed, row in zip(FEEDS, (record(), entry(), score())):
+        write_input(tmp_path, feed, [row])
+    processed = tmp_path / "processed"
+    run("refresh", "--atomic", input=tmp_path, processed=processed)
+    write_input(tmp_path, RAW_STAFFING, [record("OPENED")])
+    run("refresh", input=tmp_path, processed=processed)
+    assert "OPENED" in run("preview", processed=processed)
+    run("roll-back", processed=processed)
+    assert "OPENED" not in run("preview", processed=processed)
+    with pytest.raises(SystemExit, match="releases never change"):
+        run("reprocess", input=tmp_path, processed=processed, month="2024-03")
+
+
 def test_list_describes_every_query(run):
     described = dict(line.split(maxsplit=1) for line in run("list").splitlines())
     assert described == {name: query.__doc__ for name, query in all_queries().items()}

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shiftlake.session import WRITE_SETTINGS
 from shiftlake.sources.catalog import register_table
 from shiftlake.sources.commits import CommitLog
 from shiftlake.sources.csv_loads import read_csv_loads, write_csv_loads
 from shiftlake.sources.inputs import read_input
 from shiftlake.sources.schemas import RAW_REGISTER, RAW_STAFFING, TEXT, WHOLE, conform, schema_of
 from shiftlake.sources.scratch import materialize, scratch_scope
-from shiftlake.sources.tables import read_table, write_table
+from shiftlake.sources.tables import read_table, write_partitions, write_table
 from shiftlake.sources.versioned import VersionedTable
 from tests.support import files_in, frame, make_rows, rows_of
 
@@ -30,6 +31,28 @@ def test_rewriting_a_table_drops_stale_partitions_in_any_session(spark, tmp_path
     assert rows_of(stored) == rows
 
 
+def test_partitions_are_replaced_or_emptied_but_not_lost_to_a_failure(spark, tmp_path):
+    old = [("2024-01", 1), ("2024-02", 2), ("2024-03", 3)]
+    path, new = str(tmp_path), frame(spark, "month value", [("2024-01", 10), ("2024-03", 30)])
+    write_table(frame(spark, "month value", old), path, ["month"])
+    failing = spark.range(1).select(
+        F.lit("2024-01").alias("month"), F.raise_error("lost").cast("long").alias("value")
+    )
+    with pytest.raises(PySparkException, match="lost"):
+        write_partitions(failing, path, "month", ["2024-01"])
+    assert rows_of(read_table(spark, path)) == old
+    write_partitions(new, path, "month", ["2024-01", "2024-02"])
+    assert rows_of(read_table(spark, path)) == [("2024-01", 10), ("2024-03", 3)]
+
+
+def test_writing_leaves_the_settings_of_a_foreign_session_as_they_were(spark, tmp_path):
+    foreign = spark.newSession()
+    own, lent = WRITE_SETTINGS
+    foreign.conf.set(own, "1m")
+    write_table(foreign.range(1), str(tmp_path))
+    assert (foreign.conf.get(own), foreign.conf.get(lent, None)) == ("1m", None)
+
+
 def test_an_unfinished_table_cannot_be_read(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "half"))
     for name in ("half", "absent"):
