@@ -17,7 +17,7 @@ from shiftlake.sources.schemas import (
     literal_column,
     require_columns,
 )
-from shiftlake.sources.tables import write_partition
+from shiftlake.sources.tables import write_partitions
 from shiftlake.warehouse.fact import build_dimension, build_fact, build_latest_fact
 from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY, ProcessedZone
 from shiftlake.warehouse.register import standardize_register
