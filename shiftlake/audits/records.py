@@ -23,6 +23,7 @@ from shiftlake.warehouse.staffing import (
 _VALID_KEY = rf"\A[0-9A-Z]{{1,{FACILITY_NUMBER_LENGTH}}}\z"
 # Hours that differ by no more than this were only summed or rounded differently.
 _HOURS_TOLERANCE = 0.001
+_DAYS_PER_MASK = 64
 
 
 def with_faults(raw: DataFrame, register: DataFrame) -> DataFrame:
@@ -69,18 +70,37 @@ def restatements(staffing: DataFrame) -> DataFrame:
     return compared.where(hours_differ | (F.col("new_census") != F.col("previous_census")))
 
 
-def _reported_days(staffing: DataFrame) -> DataFrame:
-    return dated_records(staffing).select("ccn", "work_date").distinct()
+def _ends_of_runs(staffing: DataFrame) -> DataFrame:
+    """The first and the last day of each run of reported days, and whether it ``starts_run``.
+
+    Days are shuffled as bit masks of 64 days, not one by one. A run also ends where its mask does.
+    """
+    day, mask, bit = F.unix_date("work_date"), F.col("mask"), F.col("bit")
+    place = F.pmod(day, F.lit(_DAYS_PER_MASK))
+    day_before, day_after = F.shiftleft(mask, 1), F.shiftrightunsigned(mask, 1)
+    inside_run = F.bit_get(day_before.bitwiseAND(day_after), bit) == 1
+    return (
+        dated_records(staffing)
+        .groupBy("ccn", (day - place).alias("first_day"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("mask"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK - 1))))
+        .where((F.bit_get(mask, bit) == 1) & ~inside_run)
+        .select(
+            "ccn",
+            F.date_from_unix_date(F.col("first_day") + bit).alias("work_date"),
+            (F.bit_get(day_before, bit) == 0).alias("starts_run"),
+        )
+    )
 
 
 def unreported_stretches(staffing: DataFrame) -> DataFrame:
     """The runs of days without any record that lie between two of a facility's reported days."""
     previous = F.lag("work_date").over(Window.partitionBy("ccn").orderBy("work_date"))
     return (
-        _reported_days(staffing)
+        _ends_of_runs(staffing)
         .select(
             "ccn",
-            F.date_add(previous, 1).alias("gap_start"),
+            F.when(F.col("starts_run"), F.date_add(previous, 1)).alias("gap_start"),
             F.date_sub("work_date", 1).alias("gap_end"),
         )
         .withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
@@ -119,7 +139,9 @@ def sample_days(staffing: DataFrame, days: int = 5) -> DataFrame:
     facility = Window.partitionBy("ccn")
     ticket = F.sha2(F.concat_ws("|", "ccn", F.col("work_date").cast("string")), 256)
     return (
-        _reported_days(staffing)
+        dated_records(staffing)
+        .select("ccn", "work_date")
+        .distinct()
         .select(
             "ccn",
             F.row_number().over(facility.orderBy(ticket)).alias("draw_no"),

@@ -43,10 +43,12 @@ _OPTIONS = {
     "--load-date": {"type": checked_load_date, "help": "yyyy-MM-dd; default: today in UTC"},
     "--history": {"help": "raw tables from before the lake, to be refreshed with it"},
     "--input": {"required": True, "help": "the folder of input tables"},
+    "--from-catalog": {"action": "store_true", "help": "--input is a database of raw tables"},
     "--processed": {"required": True, "help": "the folder of the processed tables"},
     "--database": {"default": "staffing", "help": "where tables and views are registered"},
     "--latest-only": {"action": "store_true", "help": "count no redelivery or snapshot twice"},
     "--atomic": {"action": "store_true", "help": "switch all three tables at once, as a release"},
+    "--append": {"action": "store_true", "help": "add new loads to the fact where that is enough"},
     "--month": {"required": True, "help": "yyyy-MM"},
     "--tables": {"required": True, "help": "the folder of the incrementally kept tables"},
     "--again": {"nargs": "+", "default": [], "help": "load dates to merge once more"},
@@ -68,6 +70,11 @@ def _store(spark: SparkSession, args: Namespace) -> FileStore:
     return FileStore.from_folders(expected, args.source)
 
 
+def _raw_tables(spark: SparkSession, args: Namespace) -> RawTables:
+    read = RawTables.from_catalog if args.from_catalog else RawTables.read
+    return read(spark, args.input)
+
+
 def _report(run: Ingestion, **details: object) -> int:
     outcome = {"load_date": run.load_date, **run.files_by_status, **details}
     print(json.dumps(outcome))
@@ -91,6 +98,7 @@ def _run(spark: SparkSession, args: Namespace) -> int:
         args.load_date,
         atomic=args.atomic,
         latest_only=args.latest_only,
+        append=args.append,
     )
     return _report(run.ingestion, refresh_run_id=run.refresh_run_id, results=run.results_path)
 
@@ -123,7 +131,7 @@ def _discover(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the processed tables from raw tables, and count what was written."""
-    raw = RawTables.read(spark, args.input)
+    raw = _raw_tables(spark, args)
     zone = refresh_folder(raw, args.processed, atomic=args.atomic, latest_only=args.latest_only)
     _deliver(summarize(zone).orderBy("table_name", "year_month"), args)
 
@@ -137,14 +145,14 @@ def _reprocess(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one month of the stored fact, and bring the dimension in line with it."""
     if ReleasedZone(spark, args.processed).exists():
         raise SystemExit("releases never change; publish a new one with the refresh command")
-    raw, zone = RawTables.read(spark, args.input), ProcessedZone(spark, args.processed)
+    raw, zone = _raw_tables(spark, args), ProcessedZone(spark, args.processed)
     reprocess_month(raw.staffing, raw.register, zone, args.month, latest_only=args.latest_only)
     refresh_dimension(raw.register, zone)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge new loads into the stored facility-days and current quality scores."""
-    raw = RawTables.read(spark, args.input)
+    raw = _raw_tables(spark, args)
     days = incremental.facility_day_table(spark, join_path(args.tables, "facility_days"))
     scores = incremental.score_table(spark, join_path(args.tables, "current_scores"))
     incremental.merge_staffing_loads(standardize_staffing(raw.staffing), days, args.again)
@@ -187,17 +195,18 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _SOURCE = ("--source", "--expected", "--lake", "--load-date")
+_RAW = ("--input", "--from-catalog")
 _RESULT = ("--output", "--rows")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], Sequence[str]]] = {
-    "run": (_run, (*_SOURCE, "--history", "--database", "--atomic", "--latest-only")),
+    "run": (_run, (*_SOURCE, "--history", "--database", "--atomic", "--latest-only", "--append")),
     "ingest": (_ingest, _SOURCE),
     "adopt": (_adopt, ("--lake", "--stamps", "--loads")),
     "validate": (_validate, ("--lake", "--load-date", *_RESULT)),
     "discover": (_discover, ("--lake", "--database", *_RESULT)),
-    "refresh": (_refresh, ("--input", "--processed", "--atomic", "--latest-only", *_RESULT)),
+    "refresh": (_refresh, (*_RAW, "--processed", "--atomic", "--latest-only", *_RESULT)),
     "roll-back": (_roll_back, ("--processed",)),
-    "reprocess": (_reprocess, ("--input", "--processed", "--month", "--latest-only")),
-    "merge": (_merge, ("--input", "--tables", "--again")),
+    "reprocess": (_reprocess, (*_RAW, "--processed", "--month", "--latest-only")),
+    "merge": (_merge, (*_RAW, "--tables", "--again")),
     "preview": (_preview, ("--processed",)),
     "publish": (_publish, ("statement", "--processed", "--database", *_RESULT)),
     "dashboard": (_dashboard, ("--processed", *_RESULT)),

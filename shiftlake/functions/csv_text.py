@@ -16,7 +16,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f"(?:{_QUOTED})?+{_BARE}"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# A quote opens a field only at its start. Up to the next quote, commas need no attention.
+_RECORD = rf'(?!\r?\n|\z)(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n))*+'
 
 
 def _without_mark(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,26 +19,37 @@ def facility_number(provnum: Column) -> Column:
     return F.lpad(provnum, FACILITY_NUMBER_LENGTH, "0")
 
 
+def _bytes_at(text: Column, position: int, length: int) -> Column:
+    """Dates are taken apart as bytes, which Spark slices and joins much faster than text."""
+    return text.cast("binary").substr(position, length)
+
+
+def _year_and_month(text: Column) -> list[Column]:
+    return [_bytes_at(text, 7, 4), F.lit(b"-"), _bytes_at(text, 1, 2)]
+
+
 def us_date(text: Column) -> Column:
     """The date, if the text is exactly a real MM/dd/yyyy date.
 
-    Twice as fast as a date formatter, and independent of the session's parser policy. The cast
-    checks the digits and the calendar, but would let a day such as "5 " and the year 0 through.
+    Faster than a date formatter, and independent of the session's parser policy. The cast checks
+    the digits and the calendar, but would let a day such as "5 " and the year 0 through.
     """
+    last_of_day = _bytes_at(text, 5, 1)
     has_shape = (
         (F.octet_length(text) == len("MM/dd/yyyy"))
-        & (text.substr(3, 1) == "/")
-        & (text.substr(6, 1) == "/")
-        & text.substr(5, 1).between("0", "9")
+        & (_bytes_at(text, 3, 1) == b"/")
+        & (_bytes_at(text, 6, 1) == b"/")
+        & (last_of_day >= b"0")
+        & (last_of_day <= b"9")
         & ~text.endswith("0000")
     )
-    iso = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
-    return F.when(has_shape, iso.try_cast("date"))
+    iso = F.concat(*_year_and_month(text), F.lit(b"-"), _bytes_at(text, 4, 2))
+    return F.when(has_shape, iso.cast("string").try_cast("date"))
 
 
 def us_month(text: Column) -> Column:
     """The yyyy-MM of text that ``us_date`` accepts; much faster than formatting the date."""
-    return F.concat_ws("-", text.substr(7, 4), text.substr(1, 2))
+    return F.concat(*_year_and_month(text)).cast("string")
 
 
 def whole_number(text: Column) -> Column:
@@ -58,3 +71,11 @@ def parse_as(text: Column, data_type: str) -> Column:
 def folded(text: Column) -> Column:
     """Text in lower case without outer spaces, for comparing names; null if nothing is left."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
+
+
+def computed_once(parsed: Column) -> Column:
+    """The same value out of a generator, for a column that is filtered on afterwards.
+
+    Spark would otherwise move the filter below the projection, and parse the text again there.
+    """
+    return F.explode(F.array(parsed))

@@ -6,14 +6,14 @@ or its header and the records from the byte ``offset`` on.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.functions import csv_text
-from shiftlake.functions.parsing import parse_as
+from shiftlake.functions.parsing import computed_once, parse_as
 from shiftlake.sources.schemas import FEEDS, Feed
 from shiftlake.sources.scratch import materialize
 from shiftlake.sources.storage import join_path
@@ -29,10 +29,16 @@ class CsvColumn:
     header: str
     data_type: str
 
+    def value_of(self, text: Column) -> Column:
+        """An unquoted field as this column's type; null if it is empty or no such number."""
+        if self.data_type == "string":
+            return F.nullif(text, F.lit(""))
+        return parse_as(text, self.data_type)
 
-def key_header() -> Column:
-    """The header of the facility number in a row's feed."""
-    pairs = [F.lit(text) for feed in FEEDS for text in (feed.prefix, feed.key_header)]
+
+def _of_feed(value: Callable[[Feed], object]) -> Column:
+    """The value for the feed that a row's file belongs to."""
+    pairs = [F.lit(item) for feed in FEEDS for item in (feed.prefix, value(feed))]
     return F.create_map(*pairs)[F.col("raw_prefix")]
 
 
@@ -43,10 +49,11 @@ def _text() -> Column:
 def _with_verdict(files: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("header").isNull(), EMPTY)
-        .when(F.array_contains("header", key_header()), ACCEPTED)
+        .when(F.array_contains("header", _of_feed(lambda feed: feed.key_header)), ACCEPTED)
         .otherwise(NO_KEY)
     )
-    return files.withColumn("header", csv_text.header(_text())).withColumn("verdict", verdict)
+    header = computed_once(csv_text.header(_text()))
+    return files.withColumn("header", header).withColumn("verdict", verdict)
 
 
 def accepted_files(files: DataFrame) -> DataFrame:
@@ -61,9 +68,8 @@ def well_formed_records(accepted: DataFrame, keep: Sequence[Column | str]) -> Da
         F.size("header").alias("_width"),
         F.posexplode(csv_text.records(_text())).alias("record_no", "_record"),
     )
-    # The fields come out of a generator so that the filter below does not split the record again.
     return (
-        records.withColumn("fields", F.explode(F.array(csv_text.fields(F.col("_record")))))
+        records.withColumn("fields", computed_once(csv_text.fields(F.col("_record"))))
         .where(F.size("fields") == F.col("_width"))
         .drop("_width", "_record")
     )
@@ -91,7 +97,7 @@ def read_columns(
     return texts.select(
         *keep,
         *(
-            parse_as(F.nullif(F.col(slot), F.lit("")), column.data_type).alias(name)
+            column.value_of(F.col(slot)).alias(name)
             for slot, (name, column) in zip(slots, columns.items())
         ),
     )
@@ -107,6 +113,26 @@ def read_feed(landed: DataFrame, feed: Feed) -> DataFrame:
     return records.select("file_name", *feed.schema.names)
 
 
+def header_drift(files: DataFrame) -> DataFrame:
+    """How accepted files' headers differ from their feed's declared ones; no row if they do not.
+
+    Such files load without an error, but absent hours then count as 0 and unknown ones are lost.
+    """
+    declared = _of_feed(lambda feed: [feed.header_of(f.name) for f in feed.delivered_fields])
+    repeats = F.filter("header", lambda name, index: F.array_position("header", name) <= index)
+    differences = {
+        "absent_columns": F.array_sort(F.array_except(declared, "header")),
+        "unknown_columns": F.array_sort(F.array_except("header", declared)),
+        "repeated_columns": F.array_sort(F.array_distinct(repeats)),
+    }
+    return (
+        accepted_files(files.where(F.col("offset") == 0))
+        .withColumns(differences)
+        .where(F.size(F.concat(*differences)) > 0)
+        .select("file_name", "raw_prefix", *differences)
+    )
+
+
 def inspect_files(files: DataFrame) -> DataFrame:
     """Each file's ``verdict`` and, if accepted, its ``good_records`` and its ``bad`` ones."""
     records = F.when(F.col("verdict") == ACCEPTED, csv_text.records(_text()))

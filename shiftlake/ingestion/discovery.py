@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from shiftlake.ingestion.csv_files import (
     read_columns,
     well_formed_records,
 )
+from shiftlake.session import write_side_by_side
 from shiftlake.sources.catalog import ensure_database, qualified, register_table
 from shiftlake.sources.raw_zone import LandedFiles
 from shiftlake.sources.schemas import FEEDS, Feed
@@ -77,9 +80,12 @@ def register_raw_tables(landed: LandedFiles, tables: str, database: str) -> Data
     columns = materialize(discover_columns(landed.read(*FEEDS)), "columns")
     spark, discovered = columns.sparkSession, columns.collect()
     ensure_database(spark, database, tables)
-    for feed in FEEDS:
+
+    def register(feed: Feed) -> None:
         rows = read_columns(landed.read(feed), _table_columns(feed, discovered), ["load_date"])
         path = join_path(tables, feed.name)
         write_table(rows, path, ["load_date"])
         register_table(spark, qualified(database, feed.name), path, rows.schema, ["load_date"])
+
+    write_side_by_side(spark, [partial(register, feed) for feed in FEEDS])
     return columns

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.operators.joins import join_lookup
+from shiftlake.operators.running import with_group_total
 from shiftlake.sources.file_store import FileStore
+from shiftlake.sources.raw_zone import checked_load_date, land_files, landed_key
+from shiftlake.sources.schemas import FEEDS, Feed
 from shiftlake.sources.scratch import materialize
 
 
@@ -35,9 +39,8 @@ def resolve_listing(listing: DataFrame) -> DataFrame:
 
 def counted_listing(listing: DataFrame) -> DataFrame:
     """The resolved listing, with the number of entries in each file's folder."""
-    entries = _folder_entries(_untrashed(listing))
-    sizes = entries.groupBy("folder_id").agg(F.count("*").alias("folder_records"))
-    return join_lookup(resolve_listing(listing), sizes, ["folder_id"])
+    resolved, records = resolve_listing(listing), F.col("name_records")
+    return with_group_total(resolved, "folder_id", "file_name", F.sum, records, "folder_records")
 
 
 def current_files(expected: DataFrame, listing: DataFrame) -> DataFrame:
@@ -58,6 +61,15 @@ def delivered_files(store: FileStore) -> DataFrame:
     return fetch(store, files).withColumn("offset", F.lit(0).cast("long"))
 
 
+def land_current_files(
+    store: FileStore, root: str, load_date: str, feeds: Iterable[Feed] = FEEDS
+) -> None:
+    """Land the feeds' current files, changed or not, to fill a new raw zone. No stamp is saved."""
+    files = delivered_files(store).where(F.col("raw_prefix").isin([feed.prefix for feed in feeds]))
+    key = landed_key(F.lit(checked_load_date(load_date)))
+    land_files(files.withColumn("landed_key", key), root)
+
+
 def explain_missing(expected: DataFrame, listing: DataFrame) -> DataFrame:
     """The likeliest ``cause`` for each expected file that its folder does not list.
 

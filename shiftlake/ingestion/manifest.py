@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.ingestion.listing import current_files
-from shiftlake.operators.joins import join_lookup
+from shiftlake.operators.running import with_group_total
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.raw_zone import landed_key
-from shiftlake.sources.scratch import materialize
 
 UPLOADED, SKIPPED, MISSING, FAILED = "uploaded", "skipped", "missing", "failed"
 STATUSES = (UPLOADED, SKIPPED, MISSING, FAILED)
@@ -39,9 +38,7 @@ def build_manifest(expected: DataFrame, listing: DataFrame, saved: DataFrame) ->
 
 def flag_folders(files: DataFrame, condition: Column, name: str) -> DataFrame:
     """Add ``name``: whether any file of the row's folder meets the condition."""
-    files = materialize(files, "manifest")
-    flagged = files.where(condition).select("folder_id").distinct().withColumn(name, F.lit(True))
-    return join_lookup(files, flagged, ["folder_id"]).fillna({name: False})
+    return with_group_total(files, "folder_id", "file_name", F.bool_or, condition, name)
 
 
 def plan_run(store: FileStore, saved: DataFrame, load_date: str) -> DataFrame:

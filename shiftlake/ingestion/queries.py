@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlake.ingestion.csv_files import read_feed, validate_files
+from shiftlake.ingestion.csv_files import header_drift, read_feed, validate_files
 from shiftlake.ingestion.discovery import register_raw_tables
 from shiftlake.ingestion.listing import (
     counted_listing,
     current_files,
     delivered_files,
     explain_missing,
+    land_current_files,
 )
 from shiftlake.ingestion.manifest import (
     UPLOADED,
@@ -30,10 +31,11 @@ from shiftlake.ingestion.monitoring import (
     run_durations,
 )
 from shiftlake.ingestion.state import IngestionState, stamp_changes
-from shiftlake.sources.csv_loads import read_csv_loads, write_csv_loads
+from shiftlake.session import write_side_by_side
+from shiftlake.sources.csv_loads import count_csv_loads, write_csv_loads
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.inputs import read_input
-from shiftlake.sources.raw_zone import LandedFiles, land_files, landed_key
+from shiftlake.sources.raw_zone import LandedFiles
 from shiftlake.sources.schemas import (
     EXPECTED_FILES,
     FEEDS,
@@ -55,11 +57,8 @@ LISTING_DATE = "2024-11-05"
 
 
 def _land_deliveries(spark: SparkSession, data_dir: str, date: str, *feeds: Feed) -> LandedFiles:
-    """Land the feeds' current files, changed or not, in a new raw zone."""
-    files = delivered_files(FileStore.from_tables(spark, data_dir))
-    wanted = files.where(F.col("raw_prefix").isin([feed.prefix for feed in feeds]))
     root = scratch_folder(spark, "raw-zone")
-    land_files(wanted.withColumn("landed_key", landed_key(F.lit(date))), root)
+    land_current_files(FileStore.from_tables(spark, data_dir), root, date, feeds)
     return LandedFiles(spark, root)
 
 
@@ -115,6 +114,11 @@ def source_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_files(store.expected, delivered_files(store), quarantine)
 
 
+def source_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted files whose headers lack declared columns, or have unknown or repeated ones."""
+    return header_drift(delivered_files(FileStore.from_tables(spark, data_dir)))
+
+
 def read_staffing_csv(
     spark: SparkSession, data_dir: str, load_date: str = LISTING_DATE
 ) -> DataFrame:
@@ -150,25 +154,11 @@ def raw_schema_discovery(
 def raw_zone_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw history as CSV by load date, and count what the folders give back."""
     root = scratch_folder(spark, "raw-zone")
-    keys = []
-    for feed in FEEDS:
-        write_csv_loads(read_input(spark, data_dir, feed), root, feed)
-        keys.append(
-            read_csv_loads(spark, root, feed).select(
-                F.lit(feed.prefix).alias("raw_prefix"),
-                "load_date",
-                F.nullif(F.col(feed.key_column), F.lit("")).alias("key"),
-            )
-        )
-    return (
-        reduce(DataFrame.union, keys)
-        .groupBy("raw_prefix", "load_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("key").isNull()).alias("null_keys"),
-            F.count_distinct("key").alias("distinct_keys"),
-        )
-    )
+    writes = [
+        partial(write_csv_loads, read_input(spark, data_dir, feed), root, feed) for feed in FEEDS
+    ]
+    write_side_by_side(spark, writes)
+    return count_csv_loads(spark, root)
 
 
 def ingest_replay_polls(spark: SparkSession, data_dir: str) -> DataFrame:

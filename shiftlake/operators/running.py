@@ -1,8 +1,8 @@
-"""Running sums and ranks within groups that are too large for one window partition."""
+"""Totals, running sums and ranks within groups that are too large for one window partition."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,31 @@ from shiftlake.functions.arithmetic import or_zero
 from shiftlake.operators.joins import join_lookup
 from shiftlake.sources.scratch import materialize
 
+# A group is spread over at most this many tasks, and its partial totals meet in one.
+_SLICES_PER_GROUP = 1024
+
+
+def with_group_total(
+    rows: DataFrame,
+    group: str,
+    member: str,
+    total: Callable[[Column], Column],
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the ``total``, such as sum or maximum, of ``value`` over the row's group.
+
+    The rows are sliced by a hash of ``member``, which tells a group's rows apart. Only the
+    slices' totals pass through a window. ``group`` is never null, and ``rows`` is read twice.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(member), F.lit(_SLICES_PER_GROUP)))
+    totals = (
+        sliced.groupBy(group, "_slice")
+        .agg(total(value).alias(name))
+        .withColumn(name, total(F.col(name)).over(Window.partitionBy(group)))
+    )
+    return sliced.join(totals, [group, "_slice"], "left").select(*rows.columns, name)
+
 
 def with_preceding_sum(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlake.functions.dates import month_of
@@ -95,13 +95,21 @@ def _merge_days(arriving: DataFrame, stored: DataFrame) -> DataFrame:
         F.lit(True).alias("is_new"),
     )
     old = stored.drop("year_month").withColumn("is_new", F.lit(False))
-    # A load that is merged again takes the place of its earlier self.
-    version = F.struct("last_load_date", "is_new", "row_count", "total_nurse_hours", "mds_census")
+    # A day has one row per load here. A load that is merged again replaces its earlier self.
+    newest_first = Window.partitionBy("work_date", "ccn").orderBy(
+        F.desc("last_load_date"), F.desc("is_new")
+    )
+    whole_day = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         old.unionByName(new)
-        .groupBy("ccn", "work_date")
-        .agg(F.min("first_load_date").alias("first_load_date"), F.max(version).alias("latest"))
-        .select("*", "latest.*", month_of(F.col("work_date")).alias("year_month"))
+        .withColumns(
+            {
+                "first_load_date": F.min("first_load_date").over(whole_day),
+                "recency": F.row_number().over(newest_first),
+            }
+        )
+        .where(F.col("recency") == 1)
+        .withColumn("year_month", month_of(F.col("work_date")))
     )
 
 

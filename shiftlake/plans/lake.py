@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +11,9 @@ from shiftlake.ingestion.csv_files import read_feed, validate_files
 from shiftlake.ingestion.discovery import register_raw_tables
 from shiftlake.ingestion.state import IngestionState
 from shiftlake.plans.releases import open_processed
+from shiftlake.session import write_side_by_side
 from shiftlake.sources.inputs import RawTables
-from shiftlake.sources.raw_zone import LandedFiles
+from shiftlake.sources.raw_zone import LandedFiles, load_folder
 from shiftlake.sources.schemas import FEEDS, Feed
 from shiftlake.sources.storage import Storage, join_path
 from shiftlake.sources.tables import read_parquet, write_partitions
@@ -64,13 +66,19 @@ class Lake:
     def _loads_folder(self, feed: Feed) -> str:
         return join_path(self.root, "loads", feed.name)
 
+    def has_landed(self, feed: Feed, load_date: str) -> bool:
+        return Storage(self.spark).exists(load_folder(self.root, feed, load_date))
+
     def take_in(self, load_date: str) -> None:
         """Make the files landed on a date a load of the raw tables, replacing that load only."""
         landed = LandedFiles(self.spark, self.root, load_date)
-        for feed in FEEDS:
+
+        def store(feed: Feed) -> None:
             load = read_feed(landed.read(feed), feed).drop("file_name")
             write_partitions(load, self._loads_folder(feed), "load_date", [load_date])
 
+        write_side_by_side(self.spark, [partial(store, feed) for feed in FEEDS])
+
     def validate(self, load_date: str) -> DataFrame:
         """Give each file landed on a date a verdict, and quarantine what ``take_in`` leaves out."""
         landed = LandedFiles(self.spark, self.root, load_date)

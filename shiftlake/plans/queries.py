@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlake.ingestion.listing import land_current_files
 from shiftlake.ingestion.queries import LISTING_DATE
 from shiftlake.plans import incremental
 from shiftlake.plans.ingest import file_outcomes, ingest
 from shiftlake.plans.lake import Lake
 from shiftlake.plans.refresh import refresh_staffing, run_refresh, summarize
-from shiftlake.plans.releases import ReleasedZone
+from shiftlake.plans.releases import ReleasedZone, refresh_folder
 from shiftlake.plans.scheduled import run_scheduled
 from shiftlake.reporting.dashboard import all_panels
 from shiftlake.reporting.views import MONTHLY_VIEW, describe_views, publish_views
@@ -42,6 +43,16 @@ def etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(run_refresh(spark, data_dir, scratch_folder(spark, "processed")))
 
 
+def etl_from_deliveries(
+    spark: SparkSession, data_dir: str, load_date: str = LISTING_DATE, database: str = "raw_zone"
+) -> DataFrame:
+    """Land all deliveries, discover their columns, and refresh from the catalog, keeping all."""
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    land_current_files(FileStore.from_tables(spark, data_dir), lake.root, load_date)
+    lake.discover(database)
+    return summarize(refresh_folder(RawTables.from_catalog(spark, database), lake.processed_folder))
+
+
 def processed_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three tables as one release, and count what a reader of it then finds."""
     releases = ReleasedZone(spark, scratch_folder(spark, "releases"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,9 @@ from shiftlake.sources.schemas import (
     literal_column,
     require_columns,
 )
-from shiftlake.sources.tables import write_partitions
+from shiftlake.sources.tables import append_rows, write_partitions
 from shiftlake.warehouse.fact import build_dimension, build_fact, build_latest_fact
-from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY, ProcessedZone
+from shiftlake.warehouse.processed import DIMENSION, FACT, PARTITIONING, QUALITY, ProcessedZone
 from shiftlake.warehouse.register import standardize_register
 from shiftlake.warehouse.staffing import standardize_staffing
 
@@ -49,6 +50,30 @@ def refresh(raw: RawTables, zone: ProcessedZone, *, latest_only: bool = False) -
     log.info("refreshed %s", zone.root)
 
 
+def add_loads(raw: RawTables, zone: ProcessedZone, load_dates: Collection[str]) -> None:
+    """Give the result of ``refresh`` to a zone that was refreshed from all loads but these.
+
+    Their fact rows are appended, so the work grows with the new loads and not with the history.
+    A full refresh is run where that would be wrong: a new register snapshot changes every month,
+    and a load that the fact already has rows of was landed again or stopped while being added.
+    """
+    is_new = F.col("load_date").isin(*load_dates)
+    new_rows = _fact_of(standardize_staffing(raw.staffing).where(is_new), raw.register)
+    can_append = (
+        zone.is_complete()
+        and zone.read(FACT).dtypes == new_rows.dtypes
+        and raw.register.where(is_new).isEmpty()
+        and zone.read(FACT).where(is_new).isEmpty()
+    )
+    if not can_append:
+        refresh(raw, zone)
+        return
+    append_rows(new_rows, zone.path(FACT), PARTITIONING[FACT])
+    refresh_dimension(raw.register, zone)
+    zone.write(QUALITY, raw.quality)
+    log.info("added %s to %s", sorted(load_dates), zone.root)
+
+
 def refresh_staffing(
     raw_staffing: DataFrame,
     raw_register: DataFrame,
@@ -87,7 +112,7 @@ def reprocess_month(
     write_partitions(fact, zone.path(FACT), "year_month", [year_month])
 
 
-def _fact_of(staffing: DataFrame, raw_register: DataFrame, latest_only: bool) -> DataFrame:
+def _fact_of(staffing: DataFrame, raw_register: DataFrame, latest_only: bool = False) -> DataFrame:
     register = standardize_register(raw_register)
     require_columns(register, ["load_date"], RAW_REGISTER.name)
     return (build_latest_fact if latest_only else build_fact)(staffing, register)

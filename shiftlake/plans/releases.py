@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from shiftlake.plans.refresh import refresh
+from shiftlake.plans.refresh import add_loads, refresh
 from shiftlake.sources.commits import Commit, CommitLog
 from shiftlake.sources.inputs import RawTables
 from shiftlake.sources.storage import join_path, unique_name
@@ -68,16 +69,26 @@ def open_processed(spark: SparkSession, root: str) -> ProcessedZone:
 
 
 def refresh_folder(
-    raw: RawTables, root: str, *, atomic: bool = False, latest_only: bool = False
+    raw: RawTables,
+    root: str,
+    *,
+    atomic: bool = False,
+    latest_only: bool = False,
+    new_loads: Collection[str] = (),
 ) -> ProcessedZone:
     """Refresh what ``open_processed`` reads: in place, or as a release if ``atomic``.
 
     A folder that already has releases always gets another, as its readers look nowhere else.
+    ``new_loads`` names the only loads that the tables lack, which lets ``add_loads`` do the work.
+    That is no use to a release, or to a fact in which a new load displaces older rows.
     """
     spark = raw.staffing.sparkSession
     releases = ReleasedZone(spark, root)
     if atomic or releases.exists():
         return releases.publish(raw, latest_only=latest_only).zone
     zone = ProcessedZone(spark, root)
-    refresh(raw, zone, latest_only=latest_only)
+    if new_loads and not latest_only:
+        add_loads(raw, zone, new_loads)
+    else:
+        refresh(raw, zone, latest_only=latest_only)
     return zone

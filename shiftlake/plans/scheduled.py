@@ -13,6 +13,7 @@ from shiftlake.plans.releases import refresh_folder
 from shiftlake.reporting.views import publish_views
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.inputs import RawTables
+from shiftlake.sources.schemas import RAW_REGISTER
 from shiftlake.sources.storage import join_path, unique_name
 
 
@@ -34,21 +35,31 @@ def run_scheduled(
     *,
     atomic: bool = False,
     latest_only: bool = False,
+    append: bool = False,
 ) -> ScheduledRun:
     """Ingest, write each folder's result, refresh if that is due, and publish the views.
 
-    ``history`` holds loads from before the lake, to be refreshed along with the lake's own.
+    ``history`` holds loads from before the lake, to be refreshed along with the lake's own. With
+    ``append``, new loads are added to the stored fact where that equals rebuilding it, provided
+    that the history and the options are those of the run before.
     """
     ingestion = ingest(store, lake, load_date)
     results_path = join_path(lake.results_folder, unique_name(ingestion.load_date))
     write_run_results(ingestion.plan, results_path)
-    refresh_run_id = refresh_if_due(lake, history, atomic=atomic, latest_only=latest_only)
+    refresh_run_id = refresh_if_due(
+        lake, history, atomic=atomic, latest_only=latest_only, append=append
+    )
     publish_views(lake.processed, database)
     return ScheduledRun(ingestion, results_path, refresh_run_id)
 
 
 def refresh_if_due(
-    lake: Lake, history: RawTables | None = None, *, atomic: bool = False, latest_only: bool = False
+    lake: Lake,
+    history: RawTables | None = None,
+    *,
+    atomic: bool = False,
+    latest_only: bool = False,
+    append: bool = False,
 ) -> str | None:
     """Refresh if files have landed since the last refresh, or if a processed table is absent.
 
@@ -59,11 +70,19 @@ def refresh_if_due(
     request = state.pending_refresh()
     if request is None and lake.processed.is_complete():
         return None
+    load_dates = request.load_dates if request else ()
+    # A register file may have replaced one of the same day, even if it has no good record itself.
+    append = append and not any(lake.has_landed(RAW_REGISTER, date) for date in load_dates)
     with recorded_run(lake.spark, lake.events_folder, "refresh") as run_id:
-        for load_date in request.load_dates if request else ():
+        for load_date in load_dates:
             lake.take_in(load_date)
-        raw = lake.raw_tables(history)
-        refresh_folder(raw, lake.processed_folder, atomic=atomic, latest_only=latest_only)
+        refresh_folder(
+            lake.raw_tables(history),
+            lake.processed_folder,
+            atomic=atomic,
+            latest_only=latest_only,
+            new_loads=load_dates if append else (),
+        )
         if request:
             state.mark_refreshed(request)
     return run_id

@@ -2,17 +2,11 @@ WITH landed AS (SELECT file_name FROM ingested WHERE status = 'uploaded'),
 records AS (
     SELECT ccn, year_month, total_nurse_hours AS hours, mds_census AS census FROM staffing
     UNION ALL
-    SELECT lpad(provnum, 6, '0'),
-           CASE WHEN regexp_full_match(workdate, '\d\d/\d\d/\d{4}') AND workdate NOT LIKE '%0000'
-                THEN strftime(try_strptime(workdate, '%m/%d/%Y'), '%Y-%m') END,
-           coalesce(hrs_rn, 0) + coalesce(hrs_lpn, 0) + coalesce(hrs_cna, 0), coalesce(mdscensus, 0)
-    FROM delivered_staffing JOIN landed USING (file_name)),
+    SELECT ccn, year_month, hours, census FROM delivered_records JOIN landed USING (file_name)),
 register_rows AS (
     SELECT ccn, beds FROM register
     UNION ALL
-    SELECT ccn, CASE WHEN regexp_full_match(certified_beds, ' *[+-]?(\d+\.?\d*|\.\d+) *')
-                     THEN certified_beds::DOUBLE END
-    FROM delivered_register JOIN landed USING (file_name))
+    SELECT ccn, beds FROM delivered_beds JOIN landed USING (file_name))
 SELECT year_month, count(*) AS fact_rows,
        avg(hours / census) FILTER (census > 0) AS avg_nurse_to_patient_ratio,
        avg(census / beds) FILTER (beds > 0) AS avg_bed_utilization_rate,

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 WRITE_SETTINGS = {
@@ -13,6 +15,8 @@ WRITE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A task meets about a dozen months, so it can write them all without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The JVM compiles no longer method. Parsing a wide CSV record in one would be far slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 SESSION_SETTINGS = {
     **WRITE_SETTINGS,
@@ -52,6 +56,17 @@ def tuned_for_writing(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def write_side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
+    """Run independent writes at once, so that small ones use the cores that a large one leaves.
+
+    A failure is raised only after all have ended, so a restart meets no write still under way.
+    """
+    with tuned_for_writing(spark), ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

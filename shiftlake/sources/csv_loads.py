@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.session import tuned_for_writing
-from shiftlake.sources.schemas import Feed
+from shiftlake.sources.schemas import FEEDS, Feed
 from shiftlake.sources.storage import join_path, unique_name
 
 _DIALECT = {
@@ -45,3 +47,24 @@ def read_csv_loads(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
         .options(multiLine="true", mode="FAILFAST", nullValue=unique_name("null"), **_DIALECT)
         .csv(join_path(root, feed.prefix))
     )
+
+
+def count_csv_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and load folder: its rows, those without a facility number, and its numbers."""
+    keys = [
+        read_csv_loads(spark, root, feed).select(
+            F.lit(feed.prefix).alias("raw_prefix"),
+            "load_date",
+            F.nullif(F.col(feed.key_column), F.lit("")).alias("key"),
+        )
+        for feed in FEEDS
+    ]
+    return (
+        reduce(DataFrame.union, keys)
+        .groupBy("raw_prefix", "load_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("key").isNull()).alias("null_keys"),
+            F.count_distinct("key").alias("distinct_keys"),
+        )
+    )

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlake.sources.schemas import FEEDS, Table, conform
+from shiftlake.sources.catalog import qualified
+from shiftlake.sources.schemas import FEEDS, RAW_REGISTER, Table, conform
 from shiftlake.sources.storage import join_path
 
 
@@ -35,6 +36,19 @@ class RawTables:
             *(conform(spark.read.parquet(input_path(data_dir, feed)), feed) for feed in FEEDS)
         )
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> RawTables:
+        """The tables named like the feeds in a database, such as those that discovery registers.
+
+        The fact keeps undeclared columns, so one that both its sides have gets a prefix in one.
+        """
+        staffing, register, quality = (
+            conform(spark.table(qualified(database, feed.name)), feed) for feed in FEEDS
+        )
+        shared = (set(staffing.columns) & set(register.columns)) - set(RAW_REGISTER.schema.names)
+        prefixed = register.withColumnsRenamed({name: f"register {name}" for name in shared})
+        return cls(staffing, prefixed, quality)
+
     def __iter__(self) -> Iterator[DataFrame]:
         """The tables in the order of ``FEEDS``."""
         return iter((self.staffing, self.register, self.quality))

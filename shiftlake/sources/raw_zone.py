@@ -29,6 +29,10 @@ def checked_load_date(load_date: str | dt.date | None) -> str:
     return dt.date.fromisoformat(str(load_date)).isoformat()
 
 
+def load_folder(root: str, feed: Feed, load_date: str) -> str:
+    return join_path(root, feed.prefix, _LOAD_FOLDER + load_date)
+
+
 def landed_key(load_date: Column) -> Column:
     """Where a row's file lands, from its ``raw_prefix`` and ``file_name``."""
     return F.concat("raw_prefix", F.lit(_LOAD_FOLDER), load_date, F.lit("/"), "file_name")

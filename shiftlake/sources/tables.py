@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced as a whole.
+"""Plain Parquet tables, changed in place.
 
 Each table gets a schema file after its data. The file tells a finished table from a half-written
 one, and keeps the types and the column order of tables that are partitioned or empty.
@@ -30,6 +30,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_parquet(spark, rows.schema, path)
 
 
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows with the table's own columns. After a stop, some of them may have been added."""
+    with tuned_for_writing(rows.sparkSession):
+        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def write_partitions(rows: DataFrame, path: str, column: str, values: Collection[str]) -> None:
     """Replace the table's folders of those values by their rows; the others are not touched.
 

@@ -146,4 +146,16 @@ delivered_register AS (
            fields[list_position(header, 'provider address')] AS provider_address,
            fields[list_position(header, 'provider state')] AS facility_state,
            fields[list_position(header, 'number of certified beds')] AS certified_beds
-    FROM good_records WHERE raw_prefix = 'raw/provider/')
+    FROM good_records WHERE raw_prefix = 'raw/provider/'),
+delivered_records AS (
+    SELECT file_name, lpad(provnum, 6, '0') AS ccn,
+           CASE WHEN regexp_full_match(workdate, '\d\d/\d\d/\d{4}') AND workdate NOT LIKE '%0000'
+                THEN strftime(try_strptime(workdate, '%m/%d/%Y'), '%Y-%m') END AS year_month,
+           coalesce(hrs_rn, 0) + coalesce(hrs_lpn, 0) + coalesce(hrs_cna, 0) AS hours,
+           coalesce(mdscensus, 0) AS census
+    FROM delivered_staffing),
+delivered_beds AS (
+    SELECT file_name, ccn,
+           CASE WHEN regexp_full_match(certified_beds, ' *[+-]?(\d+\.?\d*|\.\d+) *')
+                THEN certified_beds::DOUBLE END AS beds
+    FROM delivered_register)

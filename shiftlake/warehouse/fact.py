@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import join_lookup
 from shiftlake.sources.schemas import SchemaError
+from shiftlake.sources.scratch import materialize
 from shiftlake.warehouse.register import (
     attributes_of,
     current_register,
@@ -66,21 +67,19 @@ def build_latest_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
 
 def _latest_records(staffing: DataFrame) -> DataFrame:
     # An aggregate and a join rather than a window: one facility-day may hold very many records.
-    # Only days that came in several loads, a small share, have to be looked up.
+    # Most days have a single record, which needs neither a lookup row nor deduplication.
     records = dated_records(staffing)
     load = F.col("load_date").cast("date")
-    redelivered = (
+    repeated_days = (
         records.groupBy("ccn", "work_date")
-        .agg(F.min(load).alias("first_load"), F.max(load).alias("last_load"))
-        .where(F.col("first_load") < F.col("last_load"))
-        .drop("first_load")
-    )
-    return (
-        join_lookup(records, redelivered, ["ccn", "work_date"])
-        .where(F.col("last_load").isNull() | (F.col("last_load") == load))
-        .drop("last_load")
-        .distinct()
+        .agg(F.count("*").alias("records"), F.max(load).alias("last_load"))
+        .where(F.col("records") > 1)
+        .drop("records")
     )
+    marked = join_lookup(records, materialize(repeated_days, "repeated-days"), ["ccn", "work_date"])
+    single = marked.where(F.col("last_load").isNull())
+    latest = marked.where(F.col("last_load").eqNullSafe(load)).distinct()
+    return single.unionByName(latest).drop("last_load")
 
 
 def build_as_of_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:

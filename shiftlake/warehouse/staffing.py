@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.arithmetic import or_zero, per
 from shiftlake.functions.dates import week_start_of
-from shiftlake.functions.parsing import facility_number, us_date, us_month
+from shiftlake.functions.parsing import computed_once, facility_number, us_date, us_month
 from shiftlake.sources.inputs import read_input
 from shiftlake.sources.schemas import RAW_STAFFING, conform, literal_column, require_columns
 
@@ -48,7 +48,8 @@ def read_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_records(staffing: DataFrame) -> DataFrame:
     """The records that can be put on a facility's calendar."""
-    return staffing.where(F.col("ccn").isNotNull() & F.col("work_date").isNotNull())
+    dated = staffing.withColumn("work_date", computed_once(F.col("work_date")))
+    return dated.where(F.col("ccn").isNotNull() & F.col("work_date").isNotNull())
 
 
 def occupied_records(staffing: DataFrame) -> DataFrame:

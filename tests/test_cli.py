@@ -74,6 +74,32 @@ def test_adopted_stamps_spare_files_that_were_landed_before(run, places, tmp_pat
     assert "mdscensus" in run("discover", lake=places["lake"])
 
 
+def test_a_refresh_from_the_catalog_keeps_undeclared_columns(run, tmp_path):
+    put_files(
+        tmp_path / "raw",
+        {
+            "pbj/load_date=2024-11-05/a.csv": "PROVNUM,WorkDate,MDScensus,Hrs_RN,Hrs_LPN,Hrs_CNA,"
+            "County\n1,10/01/2024,10,35,0,0,Hill",
+            "provider/load_date=2024-11-05/b.csv": "CMS Certification Number (CCN),County\n"
+            "000001,Vale",
+        },
+    )
+    run("discover", lake=tmp_path, database="delivered")
+    run("refresh", "--from-catalog", input="delivered", processed=tmp_path / "processed")
+    (row,) = pq.read_table(tmp_path / "processed/fact_staffing_daily").to_pylist()
+    assert (row["county"], row["register county"], row["mds_census"]) == ("Hill", "Vale", 10)
+
+
+def test_an_appending_run_leaves_the_stored_fact_files(run, places, tmp_path):
+    fact = tmp_path / "lake/processed/fact_staffing_daily"
+    run("run", "--append", **places)
+    stored = files_in(fact)
+    put_files(tmp_path / "source/north", {"hours & days.csv": HOURS.replace("10/01", "10/02")})
+    run("run", "--append", **{**places, "load-date": "2024-11-06"})
+    assert files_in(fact).items() > stored.items()
+    assert sorted(pq.read_table(fact)["workdate"].to_pylist()) == ["10/01/2024", "10/02/2024"]
+
+
 def test_a_folder_that_cannot_be_landed_shows_in_the_exit_status(run, awkward_dir, tmp_path):
     output = run("ingest", source=awkward_dir, lake=tmp_path, status=SOME_FOLDERS_FAILED)
     assert json.loads(output)["failed"] > 0

@@ -100,6 +100,10 @@ def test_whatever_the_csv_module_writes_is_read_back(apply):
     assert apply(parsed, texts) == tables
 
 
+def test_a_quote_inside_a_bare_field_does_not_swallow_later_records(apply):
+    assert apply(parsed, ['1,6" ramp\n2,8" ramp']) == [[["1", '6" ramp'], ["2", '8" ramp']]]
+
+
 def test_a_very_long_quoted_field_is_read_whole(apply):
     field = 'say ""hi"",\n' * 100_000
     assert apply(parsed, [f'1,"{field}"\n2,x']) == [[["1", field.replace('""', '"')], ["2", "x"]]]

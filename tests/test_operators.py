@@ -14,7 +14,7 @@ from shiftlake.operators import similarity
 from shiftlake.operators.clustering import fit_centres
 from shiftlake.operators.components import connected_components
 from shiftlake.operators.joins import join_lookup
-from shiftlake.operators.running import with_descending_rank, with_preceding_sum
+from shiftlake.operators.running import with_descending_rank, with_group_total, with_preceding_sum
 from tests.support import frame, plan_of, rows_of
 
 
@@ -48,6 +48,15 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(spark, configure):
     assert "Broadcast" not in plan_of(join_lookup(rows, lookup, ["id"]))
 
 
+def test_group_totals_give_no_task_a_whole_hot_group(spark, as_if_large):
+    group = F.when(F.col("id") < 2000, -1).otherwise(F.col("id") % 500)
+    rows = spark.range(3000).withColumn("g", group)
+    sized = with_group_total(rows, "g", "id", F.sum, F.lit(1), "size")
+    found = rows_of(sized.select("id", "size", F.spark_partition_id()))
+    assert [size for _, size, _ in found] == [2000] * 2000 + [2] * 1000
+    assert max(Counter(task for *_, task in found).values()) < 750
+
+
 def test_preceding_sums_carry_across_slices(spark, as_if_large):
     draw = random.Random(2)
     rows = [(draw.choice(["hot"] * 6 + ["a", None]), n, draw.randint(-3, 9)) for n in range(400)]

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from shiftlake.plans import incremental
-from shiftlake.plans.refresh import refresh, reprocess_month
+from shiftlake.plans.refresh import add_loads, refresh, reprocess_month
 from shiftlake.plans.releases import ReleasedZone, open_processed
 from shiftlake.sources.commits import CommitLog
 from shiftlake.sources.schemas import RAW_QUALITY, SchemaError
@@ -82,6 +82,23 @@ def test_reprocessing_a_month_leaves_the_files_of_the_others(spark, zone):
         reprocess_month(later.staffing, later.register, zone, "../2024-04")
 
 
+def test_a_new_load_is_appended_and_counts_once_if_added_again(spark, zone):
+    refresh(one_facility(spark, "000001"), zone)
+    stored = files_in(Path(zone.path(FACT)))
+    later = raw_tables(spark, [record(), record("OPENED", load=JULY)], [entry()])
+    with stopped_at(ProcessedZone, "write"):
+        add_loads(later, zone, [JULY])
+    assert files_in(Path(zone.path(FACT))).items() > stored.items()
+    add_loads(later, zone, [JULY])
+    assert sorted(facilities_in(zone)) == ["000001"] * 2 + ["OPENED"] * 2
+
+
+def test_a_load_with_a_register_snapshot_reaches_the_older_records_too(spark, zone):
+    refresh(one_facility(spark, "000001"), zone)
+    add_loads(raw_tables(spark, [record()], [entry(), entry(name="Elm", load=JULY)]), zone, [JULY])
+    assert rows_of(zone.read(FACT), "provider_name") == [("Elm",), ("Oak",)]
+
+
 def test_readers_of_releases_never_see_a_mix(spark, tmp_path):
     releases = ReleasedZone(spark, str(tmp_path))
     first = releases.publish(one_facility(spark, "000001"))

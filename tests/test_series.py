@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from itertools import pairwise
 
 import pytest
 
@@ -74,3 +76,14 @@ def test_a_correction_counts_from_its_load_on(spark):
         (JULY, 2.0),
     ]
     assert rows_of(records.restatements(staffing), "previous_hours", "new_hours") == [(1.0, 2.0)]
+
+
+def test_gaps_are_found_across_the_edges_of_day_masks_and_before_1970(spark):
+    draw = random.Random(9)
+    offsets = sorted({*range(130), *draw.sample(range(130, 900), 500), *range(-19_850, -19_700, 2)})
+    gaps = records.unreported_stretches(series(spark, dict.fromkeys(offsets, 3)))
+    assert rows_of(gaps.drop("ccn")) == [
+        (date(last + 1), date(first - 1), first - last - 1)
+        for last, first in pairwise(offsets)
+        if first > last + 1
+    ]

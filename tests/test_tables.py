@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shiftlake.session import WRITE_SETTINGS
+from shiftlake.session import WRITE_SETTINGS, write_side_by_side
 from shiftlake.sources.catalog import register_table
 from shiftlake.sources.commits import CommitLog
 from shiftlake.sources.csv_loads import read_csv_loads, write_csv_loads
@@ -47,10 +48,20 @@ def test_partitions_are_replaced_or_emptied_but_not_lost_to_a_failure(spark, tmp
 
 def test_writing_leaves_the_settings_of_a_foreign_session_as_they_were(spark, tmp_path):
     foreign = spark.newSession()
-    own, lent = WRITE_SETTINGS
+    own, *lent = WRITE_SETTINGS
     foreign.conf.set(own, "1m")
     write_table(foreign.range(1), str(tmp_path))
-    assert (foreign.conf.get(own), foreign.conf.get(lent, None)) == ("1m", None)
+    assert foreign.conf.get(own) == "1m"
+    assert {foreign.conf.get(key, None) for key in lent} == {None}
+
+
+def test_a_failed_write_is_raised_once_those_beside_it_have_ended(spark, tmp_path):
+    def fail() -> None:
+        raise OSError("no space left")
+
+    with pytest.raises(OSError, match="no space left"):
+        write_side_by_side(spark, [fail, partial(write_table, spark.range(3), str(tmp_path))])
+    assert read_table(spark, str(tmp_path)).count() == 3
 
 
 def test_an_unfinished_table_cannot_be_read(spark, tmp_path):
