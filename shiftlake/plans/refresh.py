@@ -18,7 +18,7 @@ from shiftlake.sources.schemas import (
     literal_column,
     require_columns,
 )
-from shiftlake.sources.tables import append_rows, write_partitions
+from shiftlake.sources.tables import append_rows, can_append, write_partitions
 from shiftlake.warehouse.fact import build_dimension, build_fact, build_latest_fact
 from shiftlake.warehouse.processed import DIMENSION, FACT, PARTITIONING, QUALITY, ProcessedZone
 from shiftlake.warehouse.register import standardize_register
@@ -59,13 +59,12 @@ def add_loads(raw: RawTables, zone: ProcessedZone, load_dates: Collection[str])
     """
     is_new = F.col("load_date").isin(*load_dates)
     new_rows = _fact_of(standardize_staffing(raw.staffing).where(is_new), raw.register)
-    can_append = (
-        zone.is_complete()
-        and zone.read(FACT).dtypes == new_rows.dtypes
+    is_enough = (
+        can_append(new_rows, zone.path(FACT))
         and raw.register.where(is_new).isEmpty()
         and zone.read(FACT).where(is_new).isEmpty()
     )
-    if not can_append:
+    if not is_enough:
         refresh(raw, zone)
         return
     append_rows(new_rows, zone.path(FACT), PARTITIONING[FACT])

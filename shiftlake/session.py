@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
 }
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One scheduled run generates more classes than the default of 100, and recompiling is slow.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind every expression takes most of the time of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

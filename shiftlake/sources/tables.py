@@ -18,6 +18,7 @@ from shiftlake.sources.schemas import literal_column
 from shiftlake.sources.storage import Storage, join_path
 
 _SCHEMA_FILE = "_schema.json"
+_UNCOMMITTED = "_temporary"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -30,8 +31,21 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_parquet(spark, rows.schema, path)
 
 
+def can_append(rows: DataFrame, path: str) -> bool:
+    """Whether the table is finished, has the rows' columns, and holds no killed write's files.
+
+    Hadoop would commit such files along with those of the next append.
+    """
+    spark = rows.sparkSession
+    return (
+        table_exists(spark, path)
+        and read_table(spark, path).dtypes == rows.dtypes
+        and not Storage(spark).exists(join_path(path, _UNCOMMITTED))
+    )
+
+
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows with the table's own columns. After a stop, some of them may have been added."""
+    """Add rows that ``can_append`` accepts. After a stop, some of them may have been added."""
     with tuned_for_writing(rows.sparkSession):
         rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 

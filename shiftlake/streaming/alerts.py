@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.ingestion.monitoring import FAILURE_STATES
 from shiftlake.sources.schemas import JOB_EVENTS
-from shiftlake.sources.storage import Storage
+from shiftlake.sources.storage import Storage, join_path, unique_name
 from shiftlake.sources.tables import read_parquet
 from shiftlake.streaming.arrivals import catch_up_by_batch
 
@@ -38,6 +38,8 @@ def append_new_alerts(failures: DataFrame, path: str) -> None:
         # Copies of an event have the same time, so alerts from other times are not even read.
         period = F.col("event_time").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
         raised = read_alerts(failures.sparkSession, path).where(period)
-        fresh.join(raised, "event_id", "left_anti").write.mode("append").parquet(path)
+        # In a folder shared with a killed attempt, Hadoop would commit that one's files as well.
+        folder = join_path(path, f"batch={unique_name('b')}")
+        fresh.join(raised, "event_id", "left_anti").write.parquet(folder)
     finally:
         fresh.unpersist()

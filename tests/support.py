@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -29,6 +29,10 @@ class Stop(Exception):
     """Stands for a job's process being ended."""
 
 
+def stop_expected() -> AbstractContextManager:
+    return pytest.raises((Stop, StreamingQueryException), match="stopped by the test")
+
+
 @contextmanager
 def stopped_at(owner: object, name: str, call: int = 1, *, after: bool = False) -> Iterator[None]:
     """Expect the block to be stopped before, or just after, that call of a function."""
@@ -41,8 +45,7 @@ def stopped_at(owner: object, name: str, call: int = 1, *, after: bool = False)
             original(*args, **kwargs)
         raise Stop("stopped by the test")
 
-    stop = pytest.raises((Stop, StreamingQueryException), match="stopped by the test")
-    with mock.patch.object(owner, name, stopping), stop:
+    with mock.patch.object(owner, name, stopping), stop_expected():
         yield
 
 
@@ -91,6 +94,13 @@ def put_files(root: Path, texts: Mapping[str, str]) -> None:
         (root / path).write_bytes(text.encode("utf-8"))
 
 
+def leave_uncommitted(rows: DataFrame, folder: str, partition: str = "") -> None:
+    """Put rows where a write leaves them if its process is killed after a task has finished."""
+    task = Path(folder, "_temporary/0/task_20241105_0001_m_000000", partition)
+    task.mkdir(parents=True)
+    pq.write_table(rows.toArrow(), task / "part-killed.parquet")
+
+
 def files_in(root: Path) -> dict[str, bytes]:
     """The content of every file under a folder, by relative path."""
     files = (path for path in root.rglob("*") if path.is_file())

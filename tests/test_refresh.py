@@ -14,7 +14,7 @@ from shiftlake.sources.commits import CommitLog
 from shiftlake.sources.schemas import RAW_QUALITY, SchemaError
 from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY, ProcessedZone
 from tests.records import APRIL, JANUARY, JULY, entry, raw_tables, record, score, staffing_of
-from tests.support import files_in, make_rows, rows_of, stopped_at
+from tests.support import files_in, leave_uncommitted, make_rows, rows_of, stopped_at
 
 
 @pytest.fixture
@@ -93,6 +93,13 @@ def test_a_new_load_is_appended_and_counts_once_if_added_again(spark, zone):
     assert sorted(facilities_in(zone)) == ["000001"] * 2 + ["OPENED"] * 2
 
 
+def test_the_files_of_a_killed_append_never_become_rows(spark, zone):
+    refresh(one_facility(spark, "000001"), zone)
+    leave_uncommitted(zone.read(FACT).drop("year_month"), zone.path(FACT), "year_month=2024-03")
+    add_loads(raw_tables(spark, [record(), record(load=JULY)], [entry()]), zone, [JULY])
+    assert rows_of(zone.read(FACT), "load_date") == [(APRIL,), (JULY,)]
+
+
 def test_a_load_with_a_register_snapshot_reaches_the_older_records_too(spark, zone):
     refresh(one_facility(spark, "000001"), zone)
     add_loads(raw_tables(spark, [record()], [entry(), entry(name="Elm", load=JULY)]), zone, [JULY])

@@ -5,16 +5,29 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shiftlake.named_queries import defining_sql
 from shiftlake.sources.schemas import JOB_EVENTS, LISTING_POLLS, RAW_REGISTER, RAW_STAFFING
 from shiftlake.sources.versioned import VersionedTable
 from shiftlake.streaming import alerts, queries
 from tests.records import record
-from tests.support import assert_same_rows, rows_of, run_sql, stopped_at, write_input
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    leave_uncommitted,
+    make_rows,
+    rows_of,
+    run_sql,
+    stop_expected,
+    stopped_at,
+    write_input,
+)
 
 
 def arrivals(awkward_dir: str, folder: Path, table):
@@ -61,6 +74,20 @@ def test_the_appended_fact_ignores_the_files_of_an_unfinished_batch(spark, awkwa
     assert_same_rows(fact.toArrow(), run_sql(defining_sql(queries.stream_fact_append), awkward_dir))
 
 
+def test_the_files_of_a_killed_batch_repeat_no_alert(spark, tmp_path):
+    def killed(writer: DataFrameWriter, path: str) -> None:
+        leave_uncommitted(make_rows(spark, JOB_EVENTS, [failure]), path)
+        raise Stop("stopped by the test")
+
+    noon = dt.datetime(2024, 11, 5, 12, tzinfo=dt.UTC)
+    failure = {"event_id": 1, "event_time": noon, "run_state": "FAILED"}
+    write_input(tmp_path, JOB_EVENTS, [failure])
+    raised = partial(queries.stream_failure_alerts, spark, str(tmp_path), str(tmp_path / "alerts"))
+    with mock.patch.object(DataFrameWriter, "parquet", killed), stop_expected():
+        raised()
+    assert rows_of(raised(), "event_id") == [(1,)]
+
+
 def test_late_hours_withdraw_a_low_week(spark, tmp_path):
     def after(*records: dict) -> list[tuple]:
         write_input(tmp_path, RAW_STAFFING, records)
