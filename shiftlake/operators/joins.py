@@ -31,6 +31,7 @@ def join_lookup(
     *,
     where: Column | None = None,
     match_nulls: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left join ``rows`` to the ``lookup`` rows with equal keys for which ``where`` holds.
 
@@ -38,12 +39,16 @@ def join_lookup(
     are salted and their lookup rows copied to every salt. Adaptive execution alone is not
     enough: it splits no join whose lookup comes straight out of an aggregate on the same key.
 
-    Sampling evaluates ``rows`` once more, so pass a scan or a materialized table.
+    Sampling evaluates ``rows`` once more, so pass a scan or a materialized table, or else
+    ``counts``: the frequent keys with their ``row_count``. A stream cannot be sampled, and is left
+    to adaptive execution.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return _left_join(rows, F.broadcast(lookup), keys, where, match_nulls)
-    hot = None if rows.isStreaming else _hot_keys(rows, keys)
+    if counts is None and not rows.isStreaming:
+        counts = _estimated_counts(rows, keys)
+    hot = None if counts is None else _hot_keys(counts, keys)
     if hot is None:
         return _left_join(rows, lookup, keys, where, match_nulls)
 
@@ -61,21 +66,23 @@ def join_lookup(
     ).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys that need several slices, as a fixed local table; None if there are none."""
+def _estimated_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE)
-    slices = F.least(F.ceil(F.count("*") / (fraction * ROWS_PER_SLICE)), F.lit(_MAX_SLICES))
+    sample = rows.select(keys).sample(fraction, seed=0)
+    return sample.groupBy(keys).agg((F.count("*") / fraction).alias("row_count"))
+
+
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that need several slices, as a fixed local table; None if there are none."""
+    slices = F.least(F.ceil(F.col("row_count") / ROWS_PER_SLICE), F.lit(_MAX_SLICES))
     hot = (
-        rows.select(keys)
-        .sample(fraction, seed=0)
-        .groupBy(keys)
-        .agg(slices.cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
+        counts.where(F.col("row_count") > ROWS_PER_SLICE)
+        .select(*keys, slices.cast("int").alias("_slices"))
         .orderBy(F.desc("_slices"))
         .limit(_MAX_HOT_KEYS)
     )
     found = hot.toArrow()
-    return rows.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+    return counts.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def _left_join(

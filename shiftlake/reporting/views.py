@@ -80,9 +80,11 @@ def _enriched_sql(database: str, dimension_columns: Sequence[str]) -> str:
         return f"facility.{column}" if column in dimension_columns else "CAST(NULL AS STRING)"
 
     columns = ", ".join(f"{source(column)} AS {column}" for column in VIEW_COLUMNS[ENRICHED_VIEW])
+    # The null number has null attributes, so <=> gives the rows of =. But after =, Spark would
+    # keep a hot facility in one task to spare a grouping by facility its shuffle.
     return (
         f"SELECT {columns} FROM {qualified(database, FACT)} AS fact "
-        f"LEFT JOIN {qualified(database, DIMENSION)} AS facility USING (ccn)"
+        f"LEFT JOIN {qualified(database, DIMENSION)} AS facility ON fact.ccn <=> facility.ccn"
     )
 
 

@@ -70,13 +70,14 @@ def _latest_records(staffing: DataFrame) -> DataFrame:
     # Most days have a single record, which needs neither a lookup row nor deduplication.
     records = dated_records(staffing)
     load = F.col("load_date").cast("date")
-    repeated_days = (
-        records.groupBy("ccn", "work_date")
-        .agg(F.count("*").alias("records"), F.max(load).alias("last_load"))
-        .where(F.col("records") > 1)
-        .drop("records")
+    day = ["ccn", "work_date"]
+    repeated = materialize(
+        records.groupBy(day)
+        .agg(F.count("*").alias("row_count"), F.max(load).alias("last_load"))
+        .where(F.col("row_count") > 1),
+        "repeated-days",
     )
-    marked = join_lookup(records, materialize(repeated_days, "repeated-days"), ["ccn", "work_date"])
+    marked = join_lookup(records, repeated.drop("row_count"), day, counts=repeated)
     single = marked.where(F.col("last_load").isNull())
     latest = marked.where(F.col("last_load").eqNullSafe(load)).distinct()
     return single.unionByName(latest).drop("last_load")

@@ -87,6 +87,21 @@ def test_a_month_filter_on_a_view_reaches_the_partitions(spark, published):
     assert re.search(r"PartitionFilters: .*year_month#\d+ = 2024-04", plan_of(april))
 
 
+@pytest.mark.parametrize("view", [ENRICHED_VIEW, MONTHLY_VIEW, FACILITY_VIEW])
+def test_a_view_lets_spark_split_a_hot_facility(spark, published, configure, view):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        }
+    )
+    rows = spark.table(f"{published}.{view}")
+    rows.toArrow()
+    assert "skew=true" in plan_of(rows)
+
+
 def test_publishing_again_follows_changed_months_and_columns(spark, tmp_path):
     zone = ProcessedZone(spark, str(tmp_path))
     refresh(raw_tables(spark, [record()], [entry()]), zone)
