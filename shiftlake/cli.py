@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import logging
 from argparse import Namespace
@@ -15,6 +16,7 @@ from shiftlake.ingestion.state import read_stamps
 from shiftlake.named_queries import all_queries
 from shiftlake.plans import incremental
 from shiftlake.plans.ingest import Ingestion, ingest
+from shiftlake.plans.job_events import record_timeouts
 from shiftlake.plans.lake import Lake
 from shiftlake.plans.refresh import refresh_dimension, reprocess_month, summarize
 from shiftlake.plans.releases import ReleasedZone, open_processed, refresh_folder
@@ -54,6 +56,7 @@ _OPTIONS = {
     "--again": {"nargs": "+", "default": [], "help": "load dates to merge once more"},
     "--stamps": {"help": "a JSON object from file names to the stamps they were landed with"},
     "--loads": {"nargs": "+", "default": [], "type": checked_load_date, "help": "load dates"},
+    "--timeout": {"type": float, "default": 12, "help": "hours that a refresh may take"},
     "--output": {"help": "write the result as Parquet to this new folder; default: show it"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "query parameters"},
@@ -182,8 +185,9 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
-    """Raise an alert for each refresh that has failed since the last call; show the latest."""
+    """Raise an alert for each refresh that has failed or is overdue, and show the latest."""
     lake = Lake(spark, args.lake)
+    record_timeouts(spark, lake.events_folder, dt.timedelta(hours=args.timeout))
     raise_alerts(read_arrivals(spark, lake.events_folder, JOB_EVENTS, "json"), lake.alerts_folder)
     _deliver(read_alerts(spark, lake.alerts_folder).orderBy("event_time", ascending=False), args)
 
@@ -210,7 +214,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], Sequ
     "preview": (_preview, ("--processed",)),
     "publish": (_publish, ("statement", "--processed", "--database", *_RESULT)),
     "dashboard": (_dashboard, ("--processed", *_RESULT)),
-    "alerts": (_alerts, ("--lake", *_RESULT)),
+    "alerts": (_alerts, ("--lake", "--timeout", *_RESULT)),
     "query": (_query, ("name", "--input", "--set", *_RESULT)),
 }
 

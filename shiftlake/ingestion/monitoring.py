@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,9 +12,9 @@ from shiftlake.functions.dates import utc_date_of
 from shiftlake.operators.running import with_preceding_sum
 from shiftlake.sources.raw_zone import landed_key
 
-RUNNING, SUCCEEDED, STOPPED = "RUNNING", "SUCCEEDED", "STOPPED"
+RUNNING, SUCCEEDED, STOPPED, TIMEOUT = "RUNNING", "SUCCEEDED", "STOPPED", "TIMEOUT"
 # The states in which a refresh run has failed and somebody must be told.
-FAILURE_STATES = ("FAILED", "TIMEOUT")
+FAILURE_STATES = ("FAILED", TIMEOUT)
 
 
 def _by_run() -> WindowSpec:
@@ -100,7 +102,7 @@ def find_outages(events: DataFrame) -> DataFrame:
         .agg(
             F.min("event_time").alias("began_at"),
             F.count_if(failed).alias("failures"),
-            F.count_if(F.col("run_state") == "TIMEOUT").alias("timeouts"),
+            F.count_if(F.col("run_state") == TIMEOUT).alias("timeouts"),
             F.max(F.when(succeeded, F.col("event_time"))).alias("recovered_at"),
         )
         .where(F.col("failures") > 0)
@@ -135,3 +137,24 @@ def run_durations(events: DataFrame) -> DataFrame:
         F.coalesce("end.run_state", F.lit("UNFINISHED")).alias("outcome"),
         (elapsed / 1e6).alias("seconds"),
     )
+
+
+def timeout_events(events: DataFrame, limit: dt.timedelta) -> DataFrame:
+    """A timeout event for each run that started more than ``limit`` ago and has not ended.
+
+    The event follows from the run and the limit alone, so finding it twice gives a mere copy.
+    """
+    deadline = F.timestamp_micros(F.unix_micros("started_at") + limit // dt.timedelta.resolution)
+    overdue = F.col("ended_at").isNull() & (deadline < F.current_timestamp())
+    return (
+        run_durations(events)
+        .where(overdue)
+        .select(
+            F.xxhash64("job_name", "job_run_id", deadline).alias("event_id"),
+            deadline.alias("event_time"),
+            "job_name",
+            "job_run_id",
+            F.lit(TIMEOUT).alias("run_state"),
+            F.lit(f"not ended after {limit}").alias("message"),
+        )
+    )

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from shiftlake.ingestion.monitoring import timeout_events
+from shiftlake.sources.schemas import JOB_EVENTS
 from shiftlake.sources.storage import Storage, join_path, unique_name
 
 log = logging.getLogger(__name__)
@@ -44,3 +46,10 @@ def recorded_run(spark: SparkSession, folder: str, job_name: str) -> Iterator[st
         record("FAILED", f"{type(error).__name__}: {error}")
         raise
     record("SUCCEEDED")
+
+
+def record_timeouts(spark: SparkSession, folder: str, limit: dt.timedelta) -> None:
+    """Add a timeout event for each overdue run, as one that hangs or is killed reports nothing."""
+    overdue = timeout_events(spark.read.schema(JOB_EVENTS.schema).json(folder), limit)
+    if not overdue.isEmpty():
+        overdue.write.mode("append").json(folder)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.arithmetic import or_zero, per
 from shiftlake.warehouse.register import (
+    ATTRIBUTES,
     attributes_of,
     numbered_rows,
     preferred_row,
@@ -35,12 +36,14 @@ def _summed(rows: DataFrame, by_month: bool, sums: dict[str, Column]) -> DataFra
 
 
 def rollup_of_fact(fact: DataFrame, dimension: DataFrame, *, by_month: bool) -> DataFrame:
+    """An attribute that the register came without is null, as it is in the views."""
+    absent = {a: F.lit(None).cast("string") for a in ATTRIBUTES if a not in dimension.columns}
     sums = {
         **_staffing_sums(),
         "utilization_sum": F.sum("bed_utilization_rate"),
         "utilization_rows": F.count("bed_utilization_rate"),
     }
-    return _summed(fact, by_month, sums).join(dimension, "ccn", "left")
+    return _summed(fact, by_month, sums).join(dimension.withColumns(absent), "ccn", "left")
 
 
 def rollup_of_inputs(staffing: DataFrame, register: DataFrame, *, by_month: bool) -> DataFrame:

@@ -15,7 +15,7 @@ WRITE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # A task meets about a dozen months, so it can write them all without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # The JVM compiles no longer method. Parsing a wide CSV record in one would be far slower.
+    # The JVM only interprets methods above this size, which parsing a wide CSV record can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 SESSION_SETTINGS = {

@@ -11,22 +11,28 @@ from shiftlake.session import tuned_for_writing
 from shiftlake.sources.schemas import Table
 from shiftlake.sources.storage import Storage, join_path
 
+# A backlog is worked off in batches of about this size, so that a stop repeats only one of them.
+BATCH_BYTES = 256 * 1024**3
+
 
 def read_arrivals(
-    spark: SparkSession, path: str, table: Table, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    file_format: str = "parquet",
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The files at a path as a stream with the table's declared schema.
 
-    ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` among the options bound a batch. A file is
-    read once, so it must appear whole and not be rewritten.
+    A file is read once, so it must appear whole and not be rewritten.
     """
     if Storage(spark).is_file(path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         folder, _, name = str(path).rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
     # By default, files that are a week older than the newest one seen would be passed over.
-    reader = spark.readStream.schema(table.schema).options(maxFileAge="36500d", **options)
-    return reader.format(file_format).load(str(path))
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes).format(file_format).load(str(path))
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:

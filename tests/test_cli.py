@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shiftlake.cli import SOME_FOLDERS_FAILED, main
 from shiftlake.named_queries import all_queries
+from shiftlake.plans.job_events import recorded_run
+from shiftlake.plans.lake import Lake
 from shiftlake.sources.schemas import FEEDS, RAW_STAFFING
 from shiftlake.warehouse.processed import ProcessedZone
 from tests.records import APRIL, JANUARY, entry, record, score
@@ -63,6 +67,14 @@ def test_from_source_folders_to_alerts_views_and_dashboard(run, places, tmp_path
     assert pq.read_table(tmp_path / "panels")["metric"].to_pylist() == [3.5, 3.5, None, 35.0]
 
 
+def test_a_refresh_that_was_killed_raises_one_alert_once_it_is_overdue(spark, run, tmp_path):
+    events = Lake(spark, str(tmp_path)).events_folder
+    with pytest.raises(KeyboardInterrupt), recorded_run(spark, events, "refresh"):
+        raise KeyboardInterrupt
+    alerts = [run("alerts", lake=tmp_path, timeout=hours).count("TIMEOUT") for hours in (1, 0, 0)]
+    assert alerts == [0, 1, 1]
+
+
 def test_adopted_stamps_spare_files_that_were_landed_before(run, places, tmp_path):
     os.utime(tmp_path / "source/north/homes.csv", ns=(0, 1_730_602_073_794_000_000))
     stamps = tmp_path / "stamps.json"
@@ -138,3 +150,8 @@ def test_a_folder_of_releases_keeps_getting_releases(run, tmp_path):
 def test_list_describes_every_query(run):
     described = dict(line.split(maxsplit=1) for line in run("list").splitlines())
     assert described == {name: query.__doc__ for name, query in all_queries().items()}
+
+
+def test_the_guide_names_every_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(all_queries())

@@ -111,3 +111,4 @@ def test_publishing_again_follows_changed_months_and_columns(spark, tmp_path):
     publish_views(zone, "again")
     view = spark.table(f"again.{ENRICHED_VIEW}")
     assert rows_of(view, "year_month", "facility_state") == [("2024-05", None)]
+    assert ("dash_state_staffing", 1, None, 3.0) in rows_of(dashboard.all_panels(zone))

@@ -13,9 +13,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shiftlake.named_queries import defining_sql
+from shiftlake.sources.inputs import input_path
 from shiftlake.sources.schemas import JOB_EVENTS, LISTING_POLLS, RAW_REGISTER, RAW_STAFFING
 from shiftlake.sources.versioned import VersionedTable
 from shiftlake.streaming import alerts, queries
+from shiftlake.streaming.arrivals import read_arrivals
 from tests.records import record
 from tests.support import (
     Stop,
@@ -64,6 +66,15 @@ def test_a_batch_replayed_after_it_was_stored_counts_once(
     assert_same_rows(result.toArrow(), run_sql(defining_sql(query), awkward_dir))
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, awkward_dir, tmp_path):
+    backlog = Path(input_path(awkward_dir, JOB_EVENTS))
+    events = read_arrivals(spark, str(backlog), JOB_EVENTS, batch_bytes=1)
+    alerts.raise_alerts(events, str(tmp_path))
+    assert len(list(tmp_path.glob("batch=*"))) == len(list(backlog.iterdir()))
+    expected = run_sql(defining_sql(queries.stream_failure_alerts), awkward_dir)
+    assert_same_rows(alerts.read_alerts(spark, str(tmp_path)).toArrow(), expected)
+
+
 def test_the_appended_fact_ignores_the_files_of_an_unfinished_batch(spark, awkward_dir, tmp_path):
     inputs, target = tmp_path / "inputs", tmp_path / "fact"
     for step in arrivals(awkward_dir, inputs, RAW_STAFFING):
