@@ -2,95 +2,130 @@
 
 Each facility-month's ratio is fitted as a month level plus a facility effect. Given the levels,
 an effect is the facility's mean residual. Putting that into the normal equations leaves one
-equation per month, whose coefficients Spark sums up; only that small system is solved locally.
+equation per month, and conjugate gradients solve those with one Spark aggregate per step. Mistyped
+years can add thousands of months, so the equations are never written out as a matrix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.sources.scratch import materialize
 from shiftlake.warehouse.staffing import occupied_records
 
+# The fit is done when no month's mean residual is above this share of the greatest plain ratio.
+_TOLERANCE = 1e-12
+
 
 def mix_adjusted_trend(staffing: DataFrame) -> DataFrame:
     """Per month: its facilities, their plain mean ratio, and the month's fitted level."""
+    first_day = F.col("year_month").cast("date")
+    month = (F.year(first_day) * 12 + F.month(first_day)).alias("month")
     facilities = materialize(
         occupied_records(staffing)
         .groupBy("ccn", "year_month")
         .agg(F.avg("nurse_to_patient_ratio").alias("value"))
         .groupBy("ccn")
         .agg(
-            F.array_sort(F.collect_list(F.struct("year_month", "value"))).alias("cells"),
+            F.array_sort(F.collect_list(F.struct(month, "year_month", "value"))).alias("cells"),
             F.avg("value").alias("facility_mean"),
         ),
         "facility-months",
     )
-    months = _month_sums(facilities).toArrow().sort_by("year_month")
-    overlaps = _overlap_matrix(facilities, months["year_month"].to_pylist())
-    counts, residuals, shares = (
-        months[name].to_numpy() for name in ("facilities", "residual_sum", "share_sum")
-    )
-    levels = np.zeros(len(counts))
-    for linked in _linked_months(overlaps):
-        block = overlaps[np.ix_(linked, linked)]
-        # Levels and effects can trade a constant. One equation gives way to the rule that the
-        # effects add up to 0, in which a month's level weighs its diagonal entry.
-        system, target = np.diag(counts[linked]) - block, residuals[linked]
-        system[0], target[0] = np.diag(block), shares[linked].sum()
-        levels[linked] = np.linalg.solve(system, target)
-    trend = months.select(["year_month", "facilities", "plain_ratio"])
-    return staffing.sparkSession.createDataFrame(
-        trend.append_column("adjusted_ratio", pa.array(levels))
-    )
+    sums = _month_sums(facilities).toArrow().sort_by("month")
+    levels = pa.array(_fit_levels(facilities, sums) if sums.num_rows else [], pa.float64())
+    trend = sums.select(["year_month", "facilities", "plain_ratio"])
+    return staffing.sparkSession.createDataFrame(trend.append_column("adjusted_ratio", levels))
 
 
 def _month_sums(facilities: DataFrame) -> DataFrame:
+    """In the ``shared`` sums, each facility is divided evenly among its months."""
+    share = 1 / F.size("cells")
     return (
-        facilities.select("facility_mean", F.size("cells").alias("months"), F.inline("cells"))
-        .groupBy("year_month")
+        facilities.select("facility_mean", share.alias("share"), F.inline("cells"))
+        .groupBy("month", "year_month")
         .agg(
             F.count("*").alias("facilities"),
             F.avg("value").alias("plain_ratio"),
-            F.sum(F.col("value") - F.col("facility_mean")).alias("residual_sum"),
-            F.sum(F.col("value") / F.col("months")).alias("share_sum"),
+            F.sum(F.col("value") - F.col("facility_mean")).alias("residual"),
+            F.sum("share").alias("shared_facilities"),
+            F.sum(F.col("share") * F.col("value")).alias("shared_values"),
         )
     )
 
 
-def _overlap_matrix(facilities: DataFrame, months: list[str]) -> np.ndarray:
-    """For two months, the sum of 1 / (its number of months) over each facility that has both.
+@dataclass(frozen=True)
+class _Coverage:
+    """Which facilities have which months. Its methods take and return one number per month.
 
-    Its size is set by the calendar. Facilities with the same months are counted together first,
-    and most have the same.
+    ``patterns`` has each set of ``months`` once, with the ``count`` of facilities that have it.
     """
-    patterns = facilities.groupBy(F.col("cells.year_month").alias("months")).count()
-    has_month = [F.array_contains("months", month).cast("int") for month in months]
-    entries = (
-        patterns.select(
-            (F.col("count") / F.size("months")).alias("weight"),
-            "months",
-            F.explode("months").alias("row"),
+
+    patterns: DataFrame
+    months: np.ndarray
+
+    def sum_of_facility_means(self, values: np.ndarray) -> np.ndarray:
+        def means(own: Column) -> Column:
+            return F.col("count") * F.aggregate(own, F.lit(0.0), lambda a, b: a + b) / F.size(own)
+
+        return self._through_facilities(values, means, F.sum)
+
+    def linked_sets(self) -> np.ndarray:
+        """Equal numbers for the months that are connected by facilities, directly or not."""
+        labels, previous = np.arange(len(self.months)), None
+        while labels.any() and not np.array_equal(labels, previous):
+            labels, previous = self._through_facilities(labels, F.array_min, F.min), labels
+        return labels.astype(int)
+
+    def _through_facilities(
+        self,
+        values: np.ndarray,
+        per_pattern: Callable[[Column], Column],
+        per_month: Callable[[str], Column],
+    ) -> np.ndarray:
+        first = int(self.months[0])
+        calendar = np.bincount(self.months - first, values)
+        # As one text, because a list would be handed to the JVM number by number.
+        by_month = F.split(F.lit(",".join(map(str, calendar))), ",").cast("array<double>")
+        own = F.transform("months", lambda month: by_month[month - first])
+        totals = (
+            self.patterns.withColumn("value", per_pattern(own))
+            .select(F.explode("months").alias("month"), "value")
+            .groupBy("month")
+            .agg(per_month("value").alias("value"))
         )
-        .groupBy("row")
-        .agg(F.array(*(F.sum(F.col("weight") * has) for has in has_month)).alias("entries"))
-    )
-    rows = dict(entries.collect())
-    return np.array([rows[month] for month in months]).reshape(len(months), len(months))
-
-
-def _linked_months(overlaps: np.ndarray) -> Iterator[np.ndarray]:
-    """The sets of months that facilities connect; each has its own constant to fix."""
-    unseen = np.ones(len(overlaps), dtype=bool)
-    while unseen.any():
-        linked = frontier = np.arange(len(overlaps)) == unseen.argmax()
-        while frontier.any():
-            frontier = overlaps[frontier].any(axis=0) & ~linked
-            linked = linked | frontier
-        unseen &= ~linked
-        yield np.flatnonzero(linked)
+        return totals.toArrow().sort_by("month")["value"].to_numpy()
+
+
+def _fit_levels(facilities: DataFrame, sums: pa.Table) -> np.ndarray:
+    column = {name: sums[name].to_numpy() for name in sums.column_names}
+    patterns = facilities.groupBy(F.col("cells.month").alias("months")).count()
+    coverage = _Coverage(materialize(patterns, "month-patterns"), column["month"])
+    counts, sets = column["facilities"], coverage.linked_sets()
+
+    def per_set(amounts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(sets, amounts)[sets] / np.bincount(sets, weights)[sets]
+
+    def balanced(residual: np.ndarray) -> np.ndarray:
+        """A set's residuals add up to 0. What rounding leaves of that sum, no step could remove."""
+        return residual - counts * per_set(residual, counts)
+
+    levels, residual = np.zeros(len(counts)), balanced(column["residual"])
+    direction = residual / counts
+    negligible = _TOLERANCE * np.abs(column["plain_ratio"]).max(initial=1)
+    while np.abs(residual / counts).max() > negligible:
+        response = counts * direction - coverage.sum_of_facility_means(direction)
+        error = residual @ (residual / counts)
+        step = error / (direction @ response)
+        levels, residual = levels + step * direction, balanced(residual - step * response)
+        direction = residual / counts + direction * (residual @ (residual / counts)) / error
+
+    # Within a set, levels and effects can trade a constant. The mean effect goes to the levels.
+    shares = column["shared_facilities"]
+    return levels + per_set(column["shared_values"] - shares * levels, shares)

@@ -3,21 +3,27 @@
 Two exact filters propose the candidates. The first is cheap: cut a text into one more segment
 than there may be edits, and a near text must contain one of them unchanged at about the same
 place (Li et al., "Pass-Join", 2011). It fails on segments that many texts share, such as
-"care center". Texts that meet there go to the second filter, which costs more per text but stays
-selective: near texts become equal once a few characters are deleted from each (Bocek et al.,
-"Fast Similarity Search in Large Dictionaries", 2007).
+"care center". Near texts that meet there are still near without that segment, so the filter is
+tried again on what is left of them. Texts that stay crowded go to the second filter, which costs
+more per text but stays selective: near texts become equal once a few characters are deleted from
+each (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import join_lookup
 from shiftlake.sources.scratch import materialize, materialize_observing
 
-# A segment shared by more texts than this is left to the second filter.
+# A segment shared by more texts than this proposes no pairs itself.
 CROWDED_SEGMENT = 32
+# For up to this many crowded texts, the second filter is cheaper than another pass of the first.
+FEW_CROWDED = 2000
+_SEGMENT_PASSES = 3
 
 
 def near_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -25,57 +31,74 @@ def near_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
 
     ``texts`` has the non-null columns ``block`` and ``text``, and is read more than once.
     """
-    segments = _segments(texts.select("block", "text").distinct(), max_edits)
-    shared = (
+    start = [F.xxhash64("block").alias("signature"), F.col("text").alias("rest")]
+    crowded, signatures = texts.select("block", "text", *start), []
+    for _ in range(_SEGMENT_PASSES):
+        meeting, found = materialize_observing(
+            _shared_segments(crowded, max_edits), "segments", crowded=F.count_if("is_crowded")
+        )
+        signatures.append(meeting.where(~F.col("is_crowded")).select("block", "text", "signature"))
+        crowded = meeting.where("is_crowded").drop("is_crowded")
+        if found["crowded"] <= FEW_CROWDED:
+            break
+    if found["crowded"]:
+        signatures.append(_shared_deletions(crowded, max_edits))
+    return _verified_pairs(reduce(DataFrame.unionByName, signatures), max_edits)
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """The distinct rows, spread by count and not by size, as each is about to turn into many."""
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, len(texts.inputFiles()))
+    return texts.repartition(tasks, "block", "text").distinct()
+
+
+def _shared_segments(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The segments at which texts meet, and whether each ``is_crowded``."""
+    segments = _segments(_spread(texts), max_edits)
+    counts = materialize(
         segments.groupBy("signature")
-        .agg(F.count("*").alias("sharers"), F.bool_or("is_own").alias("is_owned"))
-        .where(F.col("is_owned") & (F.col("sharers") > 1))
-        .select("signature", (F.col("sharers") > CROWDED_SEGMENT).alias("crowded"))
-    )
-    meeting, found = materialize_observing(
-        join_lookup(segments, shared, ["signature"]).where(F.col("crowded").isNotNull()),
-        "segments",
-        crowded=F.count_if("crowded"),
+        .agg(F.count("*").alias("row_count"), F.bool_or("is_own").alias("is_owned"))
+        .where(F.col("row_count") > 1),
+        "segment-counts",
     )
-    signatures = meeting.where(~F.col("crowded")).select("block", "text", "signature")
-    if found["crowded"]:
-        signatures = signatures.unionByName(_shared_deletions(meeting.where("crowded"), max_edits))
-    return _verified_pairs(signatures, max_edits)
+    is_crowded = (F.col("row_count") > CROWDED_SEGMENT).alias("is_crowded")
+    shared = counts.where("is_owned").select("signature", is_crowded)
+    marked = join_lookup(segments.drop("is_own"), shared, ["signature"], counts=counts)
+    return marked.where(F.col("is_crowded").isNotNull())
 
 
 def _segments(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Each text's own segments, and its pieces that could be a segment of a shorter text."""
-    count = max_edits + 1
-
-    def piece(longer_by: int, index: int, shift: int) -> Column:
-        length = F.length("text") - longer_by
-        start, end = (F.floor(length * edge / count).cast("int") for edge in (index, index + 1))
-        content = F.substr("text", start + shift + 1, end - start)
-        return F.struct(
-            F.xxhash64("block", length, F.lit(index), content).alias("signature"),
-            F.lit(longer_by == 0 and shift == 0).alias("is_own"),
-        )
+    """The own segments of each ``rest``, and its pieces that could be a shorter one's segment.
 
+    Each comes with a ``signature`` that continues the row's, and with the new ``rest`` around it.
+    """
+    count = max_edits + 1
     # Some unchanged segment has at most `index` edits before it and the rest after it.
-    pieces = [
-        piece(longer_by, index, shift)
+    choices = [
+        F.struct(*map(F.lit, (longer_by, index, shift)))
         for longer_by in range(count)
         for index in range(count)
         for shift in range(-index, index + 1)
         if abs(longer_by - shift) <= max_edits - index
     ]
-    return texts.select("block", "text", F.inline(F.array(*pieces)))
+    longer_by, index, shift = F.col("longer_by"), F.col("index"), F.col("shift")
+    length = F.length("rest") - longer_by
+    start, end = (F.floor(length * edge / count).cast("int") for edge in (index, index + 1))
+    place = (start + shift + 1, end - start)
+    pieces = texts.select("*", F.inline(F.array(*choices)).alias("longer_by", "index", "shift"))
+    return pieces.select(
+        "block",
+        "text",
+        F.xxhash64("signature", length, index, F.substr("rest", *place)).alias("signature"),
+        F.overlay("rest", F.lit(""), *place).alias("rest"),
+        ((longer_by == 0) & (shift == 0)).alias("is_own"),
+    )
 
 
 def _shared_deletions(texts: DataFrame, max_edits: int) -> DataFrame:
     """Signatures of what is left after up to ``max_edits`` deletions, where two texts have one."""
-    # Few bytes turn into hundreds of rows here, so the work is spread by count and not by size.
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
-    variants = (
-        texts.select("block", "text")
-        .repartition(tasks, "block", "text")
-        .distinct()
-        .withColumns({"rest": F.col("text"), "cut": F.lit(1)})
+    variants = _spread(texts.select("block", "text")).withColumns(
+        {"rest": F.col("text"), "cut": F.lit(1)}
     )
     for _ in range(max_edits):
         # Cuts go from left to right; a cut past the end deletes nothing.

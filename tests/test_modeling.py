@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -81,6 +82,18 @@ def test_an_opening_is_no_trend_and_unconnected_months_keep_their_own_level(spar
     np.testing.assert_allclose(trend, [(2, 4), (4, 4), (9, 9)])
 
 
+def test_levels_are_recovered_from_a_chain_of_months_with_mistyped_years(spark):
+    levels = dict(zip([1, 224, 1900, 2024, 2204, 9999], [2.0, 5.0, 3.0, 4.0, 1.5, 6.0]))
+    links = zip(pairwise(levels), [-1.0, 0.5, 0.0, 1.5, -1.0])
+    records = [
+        record(str(number), day=f"03/01/{year:04d}", hrs_rn=10 * (levels[year] + effect))
+        for number, (years, effect) in enumerate(links)
+        for year in years
+    ]
+    trend = mix_adjusted_trend(staffing_of(spark, *records)).toPandas().sort_values("year_month")
+    np.testing.assert_allclose(trend.adjusted_ratio, list(levels.values()))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_peer_groups_are_tight_and_settled(spark, scale):
     ours = queries.facility_peer_clusters(spark, sample_tables(scale)).toPandas().sort_values("ccn")

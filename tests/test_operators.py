@@ -92,9 +92,12 @@ def edit_distance(one: str, other: str) -> int:
     return above[-1]
 
 
-@pytest.mark.parametrize("crowded", [1, 8, 10_000])
-def test_near_pairs_miss_nothing_whichever_filter_proposes_them(spark, monkeypatch, crowded):
+@pytest.mark.parametrize(
+    ("crowded", "few"), [(1, 10_000), (8, 10_000), (8, 0), (30, 0), (10_000, 0)]
+)
+def test_near_pairs_miss_nothing_whichever_filter_proposes_them(spark, monkeypatch, crowded, few):
     monkeypatch.setattr(similarity, "CROWDED_SEGMENT", crowded)
+    monkeypatch.setattr(similarity, "FEW_CROWDED", few)
     draw = random.Random(5)
     words = ("".join(draw.choices("ab😀", k=draw.randint(1, 7))) for _ in range(250))
     texts = sorted({(draw.choice("xxy"), word + draw.choice(["", " care"])) for word in words})
