@@ -67,7 +67,7 @@ def land_current_files(
     """Land the feeds' current files, changed or not, to fill a new raw zone. No stamp is saved."""
     files = delivered_files(store).where(F.col("raw_prefix").isin([feed.prefix for feed in feeds]))
     key = landed_key(F.lit(checked_load_date(load_date)))
-    land_files(files.withColumn("landed_key", key), root)
+    land_files(files.withColumn("landed_key", key), root, store.root)
 
 
 def explain_missing(expected: DataFrame, listing: DataFrame) -> DataFrame:

@@ -25,20 +25,18 @@ _TOLERANCE = 1e-12
 
 def mix_adjusted_trend(staffing: DataFrame) -> DataFrame:
     """Per month: its facilities, their plain mean ratio, and the month's fitted level."""
-    first_day = F.col("year_month").cast("date")
-    month = (F.year(first_day) * 12 + F.month(first_day)).alias("month")
     facilities = materialize(
         occupied_records(staffing)
         .groupBy("ccn", "year_month")
         .agg(F.avg("nurse_to_patient_ratio").alias("value"))
         .groupBy("ccn")
         .agg(
-            F.array_sort(F.collect_list(F.struct(month, "year_month", "value"))).alias("cells"),
+            F.array_sort(F.collect_list(F.struct("year_month", "value"))).alias("cells"),
             F.avg("value").alias("facility_mean"),
         ),
         "facility-months",
     )
-    sums = _month_sums(facilities).toArrow().sort_by("month")
+    sums = _month_sums(facilities).toArrow().sort_by("year_month")
     levels = pa.array(_fit_levels(facilities, sums) if sums.num_rows else [], pa.float64())
     trend = sums.select(["year_month", "facilities", "plain_ratio"])
     return staffing.sparkSession.createDataFrame(trend.append_column("adjusted_ratio", levels))
@@ -49,7 +47,7 @@ def _month_sums(facilities: DataFrame) -> DataFrame:
     share = 1 / F.size("cells")
     return (
         facilities.select("facility_mean", share.alias("share"), F.inline("cells"))
-        .groupBy("month", "year_month")
+        .groupBy("year_month")
         .agg(
             F.count("*").alias("facilities"),
             F.avg("value").alias("plain_ratio"),
@@ -60,15 +58,28 @@ def _month_sums(facilities: DataFrame) -> DataFrame:
     )
 
 
+def _text_array(values: np.ndarray) -> Column:
+    """A constant array out of one text, as a list would be handed to the JVM value by value."""
+    return F.split(F.lit(",".join(map(str, values))), ",")
+
+
 @dataclass(frozen=True)
 class _Coverage:
     """Which facilities have which months. Its methods take and return one number per month.
 
     ``patterns`` has each set of ``months`` once, with the ``count`` of facilities that have it.
+    The months are numbered from 0.
     """
 
     patterns: DataFrame
-    months: np.ndarray
+    month_count: int
+
+    @classmethod
+    def of(cls, facilities: DataFrame, months: np.ndarray) -> _Coverage:
+        names = _text_array(months)
+        numbers = F.transform("months", lambda name: F.array_position(names, name).cast("int") - 1)
+        patterns = facilities.groupBy(F.col("cells.year_month").alias("months")).count()
+        return cls(materialize(patterns.withColumn("months", numbers), "patterns"), len(months))
 
     def sum_of_facility_means(self, values: np.ndarray) -> np.ndarray:
         def means(own: Column) -> Column:
@@ -78,7 +89,7 @@ class _Coverage:
 
     def linked_sets(self) -> np.ndarray:
         """Equal numbers for the months that are connected by facilities, directly or not."""
-        labels, previous = np.arange(len(self.months)), None
+        labels, previous = np.arange(self.month_count), None
         while labels.any() and not np.array_equal(labels, previous):
             labels, previous = self._through_facilities(labels, F.array_min, F.min), labels
         return labels.astype(int)
@@ -89,11 +100,8 @@ class _Coverage:
         per_pattern: Callable[[Column], Column],
         per_month: Callable[[str], Column],
     ) -> np.ndarray:
-        first = int(self.months[0])
-        calendar = np.bincount(self.months - first, values)
-        # As one text, because a list would be handed to the JVM number by number.
-        by_month = F.split(F.lit(",".join(map(str, calendar))), ",").cast("array<double>")
-        own = F.transform("months", lambda month: by_month[month - first])
+        by_month = _text_array(values).cast("array<double>")
+        own = F.transform("months", lambda month: by_month[month])
         totals = (
             self.patterns.withColumn("value", per_pattern(own))
             .select(F.explode("months").alias("month"), "value")
@@ -105,8 +113,7 @@ class _Coverage:
 
 def _fit_levels(facilities: DataFrame, sums: pa.Table) -> np.ndarray:
     column = {name: sums[name].to_numpy() for name in sums.column_names}
-    patterns = facilities.groupBy(F.col("cells.month").alias("months")).count()
-    coverage = _Coverage(materialize(patterns, "month-patterns"), column["month"])
+    coverage = _Coverage.of(facilities, column["year_month"])
     counts, sets = column["facilities"], coverage.linked_sets()
 
     def per_set(amounts: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -52,7 +52,7 @@ def _fitted_risk(training: DataFrame) -> Column:
     labelled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         training.withColumn("label", F.col("was_low").cast("double"))
     )
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-8).fit(labelled)
+    model = LogisticRegression(regParam=_PENALTY).fit(labelled)
     log_odds = round(model.intercept, _DECIMALS) + sum(
         round(float(weight), _DECIMALS) * F.col(name)
         for name, weight in zip(FEATURES, model.coefficients)

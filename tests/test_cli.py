@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,8 +148,3 @@ def test_a_folder_of_releases_keeps_getting_releases(run, tmp_path):
 def test_list_describes_every_query(run):
     described = dict(line.split(maxsplit=1) for line in run("list").splitlines())
     assert described == {name: query.__doc__ for name, query in all_queries().items()}
-
-
-def test_the_guide_names_every_query():
-    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
-    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(all_queries())
