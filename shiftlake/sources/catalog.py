@@ -18,14 +18,14 @@ def qualified(database: str, name: str) -> str:
     return f"{quoted(database)}.{quoted(name)}"
 
 
-def _string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    """The LOCATION clause. Spark would look for a relative path in its warehouse folder."""
+    escaped = Storage(spark).absolute(path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_string_literal(location)}"
-    )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {_location(spark, location)}")
 
 
 def register_table(
@@ -46,8 +46,6 @@ def register_table(
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_string_literal(path)}"
-    )
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} {_location(spark, path)}")
     if partition_by:
         spark.catalog.recoverPartitions(name)

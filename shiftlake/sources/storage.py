@@ -37,9 +37,14 @@ class Storage:
         files, location = self._locate(path)
         return files.isFile(location)
 
-    def uri(self, path: str) -> str:
+    def absolute(self, path: str) -> str:
         """The path with its scheme and host, which means the same on every machine."""
         files, location = self._locate(path)
+        return files.makeQualified(location).toString()
+
+    def uri(self, path: str) -> str:
+        """The absolute path with spaces and the like escaped."""
+        files, location = self._locate(path)
         return files.makeQualified(location).toUri().toASCIIString()
 
     def names_in(self, folder: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 from pathlib import Path
 
@@ -117,6 +118,13 @@ def test_a_managed_table_is_never_replaced_by_a_registration(spark, tmp_path):
     assert spark.table("somebody_elses").count() == 2
 
 
+def test_a_table_can_be_registered_by_a_relative_path(spark, tmp_path):
+    path = os.path.relpath(tmp_path / "nurses' lake")
+    write_table(frame(spark, "month value", [("2024-01", 1)]), path, ["month"])
+    register_table(spark, "relative", path, MONTHLY, ["month"])
+    assert rows_of(spark.table("relative"), "month", "value") == [("2024-01", 1)]
+
+
 def test_csv_loads_come_back_exactly(spark, awkward_dir, tmp_path):
     register = read_input(spark, awkward_dir, RAW_REGISTER)
     write_csv_loads(register, str(tmp_path), RAW_REGISTER)
