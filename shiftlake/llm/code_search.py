@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ BITS = 64
 _MIN_SEGMENTS, _MAX_SEGMENTS = 3, 16
 _ROWS_PER_SHARD = 4096
 _QUERIES_AT_ONCE = 128
+# Verifying so many candidates per query costs less than a further pass over the index.
+_FIRST_PASS_CANDIDATES = 1500
 _CELL = ["segment", "shard"]
 
 
@@ -102,6 +104,14 @@ class _Layout:
         width = BITS // segments
         return cls(segments, width, min(max((rows // _ROWS_PER_SHARD).bit_length(), 1), width))
 
+    def passes(self, rows: int) -> Iterator[range]:
+        """The radii of each pass: first all that would find few random codes, then one by one."""
+        per_lookup = self.segments * rows / 2**self.width
+        lookups = accumulate(math.comb(self.width, radius) for radius in range(self.width + 1))
+        first = max(1, sum(total * per_lookup <= _FIRST_PASS_CANDIDATES for total in lookups))
+        yield range(first)
+        yield from (range(radius, radius + 1) for radius in count(first))
+
     def by_segment(self, rows: DataFrame) -> DataFrame:
         """A row per segment, with its number as ``segment`` and its bits as ``value``."""
         values = [
@@ -124,15 +134,15 @@ def _search(codes: DataFrame, indexed: DataFrame, size: int, k: int) -> DataFram
     kth = F.coalesce(F.get("nearest", min(k, size) - 1)["distance"], F.lit(BITS if size else 0))
     pending = codes.withColumn("nearest", F.array().cast("array<struct<distance:int,id:long>>"))
     closed = []
-    for radius in count():
-        shell = Variants(layout.width, [radius], layout.shard_bits)
+    for radii in layout.passes(size):
+        shell = Variants(layout.width, radii, layout.shard_bits)
         probes = layout.by_segment(pending.select("code", kth.cast("long").alias("bound")))
         probes = probes.withColumn("shard", shell.shards(F.col("value")))
         task = partial(_probe, layout=layout, shell=share(codes.sparkSession, shell), k=k)
         met = index.join(_in_blocks(probes, queries="code", bounds="bound"), _CELL)
         found = met.mapInArrow(task, "code long, distance int, id long")
 
-        covered = kth < layout.segments * (radius + 1)
+        covered = kth < layout.segments * radii.stop
         state, seen = materialize_observing(
             _merge(pending, found, k), "nearest", open=F.count_if(~covered)
         )
