@@ -27,7 +27,9 @@ from shiftlake.llm.merges import Memo, MergeTable
 from shiftlake.llm.tasks import add_columns, share
 
 # What a byte-level pre-tokenizer splits by when the file names no pattern of its own.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_LEVEL_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 # The normalizer of lower-case vocabularies that mark the ends of words.
 _FOLDING = [
     {"type": "NFC"},
@@ -46,9 +48,11 @@ def default_vocabulary() -> str:
 def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Add ``token_ids``. A null or empty text has none; a special token's text gives its id."""
     encoder = share(docs.sparkSession, Encoder(_definition(vocabulary_file)))
-    return add_columns(
-        docs, whole_text(), lambda texts: {"token_ids": encoder.value(texts)}, "token_ids array<int>"
-    )
+
+    def encode(texts: pa.Array) -> dict[str, pa.Array]:
+        return {"token_ids": encoder.value(texts)}
+
+    return add_columns(docs, whole_text(), encode, "token_ids array<int>")
 
 
 def decode_ids(rows: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -63,7 +67,7 @@ def decode_ids(rows: DataFrame, vocabulary_file: str) -> DataFrame:
 
 
 def checksums() -> list[Column]:
-    """``n_tokens``, and the SHA-256 of ``token_ids`` as decimals between spaces and of ``decoded``."""
+    """``n_tokens``, and the SHA-256 of ``token_ids`` joined by spaces and of ``decoded``."""
     decimals = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),

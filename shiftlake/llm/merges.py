@@ -16,7 +16,7 @@ _UNMERGED = -1
 
 
 class Memo(dict):
-    """Results of a function by its argument. It starts afresh when full, which bounds its memory."""
+    """Results of a function by its argument. It starts afresh when full, to bound its memory."""
 
     def __init__(self, function: Callable, capacity: int):
         super().__init__()

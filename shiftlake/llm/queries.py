@@ -57,9 +57,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability in the training mixture, and whether it was drawn."""
-    profiles = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", "lang", vocabulary_topic().alias("topic"), word_count().alias("n_tokens")
-    )
+    derived = vocabulary_topic().alias("topic"), word_count().alias("n_tokens")
+    profiles = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", *derived)
     return training_mixture("topic").calibrate(materialize(profiles, "profiles"), "n_tokens")
 
 

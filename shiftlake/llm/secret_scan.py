@@ -11,14 +11,14 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftlake.llm.corpus import packed, unpacked, whole_text
 from shiftlake.operators.joins import fits_broadcast, join_lookup
 from shiftlake.sources.commits import Commit, CommitLog
-from shiftlake.sources.scratch import materialize
+from shiftlake.sources.scratch import materialize, materialize_observing
 from shiftlake.sources.storage import join_path, unique_name
 
 MASK = "[SECRET]"
@@ -122,20 +122,21 @@ class SecretLedger:
         located = versions.select(
             _blob_id().alias("blob_id"), F.xxhash64(*keys).alias("place"), "text"
         )
-        batch, seen = unique_name("batch"), Observation()
-        unseen = self._unseen(located, previous).observe(seen, F.sum(F.size("rules")).alias("pairs"))
-        unseen = materialize(unseen, "unseen")
-        if not seen.get["pairs"]:
+        unseen, found = materialize_observing(
+            self._unseen(located, previous), "unseen", pairs=F.sum(F.size("rules"))
+        )
+        if not found["pairs"]:
             return 0
 
         # Each content is fetched from one of its places. Texts are shuffled only if the unseen
         # contents are too many to broadcast, and even then they are not sorted.
         wanted = unseen.hint("broadcast" if fits_broadcast(unseen) else "shuffle_hash")
         blobs = located.join(wanted, ["blob_id", "place"]).withColumn("text", whole_text())
+        batch = unique_name("batch")
         self._apply_rules(blobs).write.parquet(join_path(self._folder, batch, "findings"))
         unseen.drop("place").write.parquet(join_path(self._folder, batch, "scanned"))
         self._log.append(previous, batches=[*previous.details.get("batches", []), batch])
-        return seen.get["pairs"]
+        return found["pairs"]
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self._rules])
@@ -231,7 +232,8 @@ def _masked(mask: str) -> Column:
     def advance(so_far: Column, span: Column) -> Column:
         output, done = so_far["output"], so_far["done"]
         longer = F.concat(output, F.substr(text, done + 1, span[0] - done), F.lit(mask))
-        return progress(F.when(span[0] >= done, longer).otherwise(output), F.greatest(done, span[1]))
+        output = F.when(span[0] >= done, longer).otherwise(output)
+        return progress(output, F.greatest(done, span[1]))
 
     return F.aggregate(
         F.sort_array(spans),

@@ -95,8 +95,8 @@ def read_archives(spark: SparkSession, folder: str, keep_payloads: bool = True)
     """A row per record of the archives in the folder's manifest, or else of its ``*.warc.gz``.
 
     It has the ``archive``, the ``offset`` of its gzip member, its ``headers`` by lower-case name,
-    and its own ``payload`` with ``payload_bytes`` and ``payload_digest`` (SHA-256 in hex). Checksum,
-    framing and declared digests are verified; a damaged record has an ``error`` and no payload.
+    and its own ``payload`` with ``payload_bytes`` and ``payload_digest`` (SHA-256 in hex). The
+    checksum, framing and declared digests are verified; a damaged record has an ``error`` instead.
     """
     storage, manifest = Storage(spark), join_path(folder, MANIFEST)
     if storage.exists(manifest):

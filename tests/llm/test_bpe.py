@@ -5,6 +5,7 @@ import os
 import random
 import sys
 from hashlib import sha256
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -56,7 +57,7 @@ def test_ids_and_texts_equal_the_library(name):
     points = points[:0x20000] + points[0x20000::97]
     texts = [text or "" for text in ODD_TEXTS] + [prose(1, 2_000, "fr"), "<|startoftext|>a"]
     texts += ["".join(draw.choices(parts, k=12)) for _ in range(2_000)]
-    texts += ["".join(f"A{c}̣{c} 1{c}" for c in points[n : n + 2]) for n in range(0, len(points), 2)]
+    texts += ["".join(f"A{c}\u0323{c} 1{c}" for c in pair) for pair in batched(points, 2)]
 
     library, definition = Tokenizer.from_file(vocabulary(name)), json.load(open(vocabulary(name)))
     expected = [done.ids for done in library.encode_batch(texts, add_special_tokens=False)]

@@ -80,7 +80,8 @@ def test_too_many_languages_are_an_error(odd_docs):
 
 def test_held_out_accuracy_on_the_sample_tables(spark):
     folder = sample_tables("sf0.01")
-    found, docs = by_id(queries.document_languages(spark, folder)), read_table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents")
+    found = by_id(queries.document_languages(spark, folder))
     assert all(row.held_out == (crc32(b"%d" % n) % 4 == 2) for n, row in found.items())
     right = [found[n].lang_pred == doc.lang for n, doc in by_id(docs).items() if found[n].held_out]
     assert np.mean(right) > 0.98

@@ -35,7 +35,7 @@ def docs(spark):
 def test_probabilities_equal_a_plain_raking_and_the_sample_meets_the_targets(docs):
     rows = MIXTURE.calibrate(docs, "tokens").toPandas().fillna({"lang": "none"})
     budget, raked = 0.2 * rows.tokens.sum(), rows.tokens.astype(float)
-    shares = {name: {k if k is not None else "none": v for k, v in TARGETS[name].items()} for name in TARGETS}
+    shares = TARGETS | {"lang": {lang or "none": share for lang, share in TARGETS["lang"].items()}}
     for name in list(TARGETS) * 50:
         wanted = rows[name].map(shares[name]).fillna(0) * budget
         raked *= (wanted / raked.groupby(rows[name]).transform("sum")).fillna(0)
@@ -58,7 +58,8 @@ def test_a_source_with_too_few_tokens_gives_all_it_has(spark):
     rows = [(1, "small", 10), (2, "large", 990), (3, "void", None), (4, "void", -5)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, tokens int")
     found = Mixture((Marginal("source", exponent=0),), 0.5).calibrate(docs, "tokens")
-    assert [p for _, p in rows_of(found, "doc_id", "probability")] == pytest.approx([1, 250 / 990, 0, 0])
+    probabilities = [probability for _, probability in rows_of(found, "doc_id", "probability")]
+    assert probabilities == pytest.approx([1, 250 / 990, 0, 0])
 
 
 def test_an_unsettled_fit_is_an_error(docs):

@@ -87,7 +87,7 @@ def test_redaction_masks_the_secrets_and_nothing_else(spark, tmp_path):
     docs = with_clashes(table(spark, masked), "findings", "masked", "place")
     result = SecretLedger(spark, str(tmp_path)).redact(docs, length="n_chars")
     assert result.dtypes == docs.dtypes
-    assert rows_of(result, "doc_id", "text", "lang", "source", "n_chars") == documents(masked.values())
+    assert rows_of(result, *docs.columns[:5]) == documents(masked.values())
 
 
 def test_no_documents(spark, no_docs, tmp_path):
