@@ -31,7 +31,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its secrets masked; ``n_chars`` follows where a text has changed."""
-    return SecretLedger(spark, scratch_folder(spark, "secret-ledger")).redact(docs, length="n_chars")
+    ledger = SecretLedger(spark, scratch_folder(spark, "secret-ledger"))
+    return ledger.redact(docs, length="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
