@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # All repeats are possessive, so matching neither backtracks nor recurses on long fields.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+QUOTED = f'"{WITHIN_QUOTES}"'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = f"(?:{_QUOTED})?+{_BARE}"
+_FIELD = f"(?:{QUOTED})?+{_BARE}"
 # A quote opens a field only at its start. Up to the next quote, commas need no attention.
-_RECORD = rf'(?!\r?\n|\z)(?:{_QUOTED})?+(?:[^"\r\n]++|(?<=,){_QUOTED}|"|\r(?!\n))*+'
+_RECORD = rf'(?!\r?\n|\z)(?:{QUOTED})?+(?:[^"\r\n]++|(?<=,){QUOTED}|"|\r(?!\n))*+'
 
 
 def _without_mark(text: Column) -> Column:

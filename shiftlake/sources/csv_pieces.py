@@ -1,22 +1,28 @@
 """Read CSV files of any size as pieces, each a header followed by whole records.
 
 A line break ends a record only outside quotes, and whether a place is inside quotes depends on
-all the text before it. So a large file is read twice, in blocks and in parallel. The first pass
-counts each block's quotes, and finds its first record end both for a start outside and for a
-start inside quotes. A running count then tells which applies, and the second pass reads from one
-such end to the next. After a quote that is never closed, cuts may be missed or fall into a record.
+all the text before it. So a large file is read twice, in blocks and in parallel. For each state
+that the parser could enter a block in, the first pass finds the block's first record end and the
+state in which it would leave. Chaining the states tells which applies, and the second pass reads
+from one such end to the next. The pieces thus give exactly the records of the whole file.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftlake.functions.csv_text import QUOTED, WITHIN_QUOTES
 from shiftlake.sources.files import read_ranges
 from shiftlake.sources.scratch import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PIECE_BYTES = 8 * 1024**2
 
 _MIN_BYTES_PER_TASK = 1024**2
@@ -24,11 +30,18 @@ _MAX_BYTES_PER_TASK = 128 * 1024**2
 # Opening a file takes about as long as parsing this many bytes.
 _OPEN_COST = 8 * 1024
 
-# These patterns see one character per byte.
-_REST_OF_RECORD = r'(?:[^"\n]++|"[^"]*+")*+\n'
-_FROM_OUTSIDE = rf"\A{_REST_OF_RECORD}"
-_FROM_INSIDE = rf'\A[^"]*+"{_REST_OF_RECORD}'
-_HEADER = rf"\A(?:\xEF\xBB\xBF)?+(?:\r?\n)*+{_REST_OF_RECORD}"
+# The parser's states, each written as text that leads into it. After a quote within quotes it is
+# as at a field's start: another quote leads inside, and anything else is outside.
+_FIELD_START, _UNQUOTED, _INSIDE = _STATES = ("", "x", '"')
+
+# These patterns see one character per byte. A quote opens a field only at its start.
+_QUOTE_OR_FIELD = rf'(?<![^,\n]){QUOTED}|(?<=[^,\n])"'
+_RECORD = rf'(?:[^"\n]++|{_QUOTE_OR_FIELD})*+\n'
+_HEADER = rf"\A(?:\r?\n)*+{_RECORD}"
+_ENDS_INSIDE = rf'\A(?:[^"]++|{_QUOTE_OR_FIELD})*+"'
+_STAYS_INSIDE = rf'\A"{WITHIN_QUOTES}"?\z'
+_BYTE_ORDER_MARK = "\xef\xbb\xbf"
+_PIECES = "path string, size long, start long, end long, header binary"
 
 
 def reading_cost() -> Column:
@@ -56,7 +69,8 @@ def cut_pieces(files: DataFrame, root: str, cost: int) -> DataFrame:
         .select("path", "size", F.explode(starts).alias("start"))
         .withColumn("end", F.least(F.col("start") + PIECE_BYTES, "size"))
     )
-    cut = _pieces_between_records(_scan(read_ranges(_spread(blocks, cost), root)))
+    scanned = _scan(read_ranges(_spread(blocks, cost), root))
+    cut = scanned.groupBy("path").applyInArrow(_pieces_between_records, _PIECES)
     return whole_pieces(files.where(~is_large)).unionByName(materialize(cut, "pieces"))
 
 
@@ -75,30 +89,66 @@ def _spread(ranges: DataFrame, cost: int) -> DataFrame:
 
 
 def _scan(blocks: DataFrame) -> DataFrame:
-    def matched(pattern: str) -> Column:
-        return F.regexp_substr("text", F.lit(pattern))
-
-    return blocks.withColumn("text", F.decode("content", "ISO-8859-1")).select(
-        "path",
-        "size",
-        F.col("start").alias("block"),
-        F.regexp_count("text", F.lit('"')).alias("quotes"),
-        F.length(matched(_FROM_OUTSIDE)).alias("from_outside"),
-        F.length(matched(_FROM_INSIDE)).alias("from_inside"),
-        F.when(F.col("start") == 0, F.encode(matched(_HEADER), "ISO-8859-1")).alias("header"),
+    """A few numbers per block: the ``outcomes`` by start state, and where its first line ends."""
+
+    def matched_length(text: Column, pattern: str) -> Column:
+        return F.length(F.regexp_substr(text, F.lit(pattern)))
+
+    def outcome(text: Column) -> Column:
+        starts_field = text.endswith(",") | text.endswith("\n")
+        follows_quote = text.endswith('"') & F.concat(text, F.lit('"')).rlike(_ENDS_INSIDE)
+        state = (
+            F.when(text.rlike(_ENDS_INSIDE), _INSIDE)
+            .when(starts_field | follows_quote, _FIELD_START)
+            .otherwise(_UNQUOTED)
+        )
+        return F.struct(
+            state.alias("state"),
+            matched_length(text, rf"\A{_RECORD}").alias("record_end"),
+            text.rlike(_STAYS_INSIDE).alias("stays_inside"),
+        )
+
+    text, is_first = F.col("text"), F.col("start") == 0
+    # Empty lines in place of the mark keep the offsets, and let a quote open the first field.
+    unmarked = F.overlay(text, F.lit("\n" * len(_BYTE_ORDER_MARK)), 1)
+    has_mark = is_first & text.startswith(_BYTE_ORDER_MARK)
+    header = F.when(is_first, F.substring("content", 1, matched_length(text, _HEADER)))
+    entered = F.array(*(F.concat(F.lit(state), text) for state in _STATES))
+    return (
+        blocks.withColumn("text", F.decode("content", "ISO-8859-1"))
+        .withColumn("text", F.when(has_mark, unmarked).otherwise(text))
+        .select(
+            "path",
+            "size",
+            "start",
+            header.alias("header"),
+            F.instr(text, "\n").alias("line_end"),
+            F.transform(entered, outcome).alias("outcomes"),
+        )
     )
 
 
-def _pieces_between_records(scanned: DataFrame) -> DataFrame:
-    in_file = Window.partitionBy("path").orderBy("block")
-    is_inside = (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
-    skipped = F.when(is_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
-    header, is_first = F.first("header").over(in_file), F.col("block") == 0
+def _pieces_between_records(scanned: pa.Table) -> pa.Table:
+    """Chain the states through one file's blocks, and cut at each block's first record end."""
+    blocks = scanned.sort_by("start").to_pylist()
+    state, skips, inside_since = _FIELD_START, [], 0
+    for number, block in enumerate(blocks):
+        outcome = block["outcomes"][_STATES.index(state)]
+        skips.append(outcome["record_end"] and outcome["record_end"] - len(state))
+        state = outcome["state"]
+        if not outcome["stays_inside"]:
+            inside_since = number + 1
+    if state == _INSIDE:
+        # A quote that is never closed is plain text, so every line after it is a record.
+        skips[inside_since:] = [block["line_end"] for block in blocks[inside_since:]]
+
+    path, size, header = (blocks[0][name] for name in ("path", "size", "header"))
     # A file whose header does not end within the first block stays whole.
-    start = F.when(is_first, 0).when(header.isNotNull(), F.col("block") + skipped)
-    return (
-        scanned.withColumns({"start": start, "header": F.when(is_first, b"").otherwise(header)})
-        .where(F.col("start") < F.col("size"))
-        .withColumn("end", F.coalesce(F.lead("start").over(in_file), "size"))
-        .select("path", "size", "start", "end", "header")
+    ends = [block["start"] + skip for block, skip in zip(blocks[1:], skips[1:]) if skip and header]
+    cuts = [end for end in ends if end < size]
+    return pa.Table.from_pylist(
+        [
+            dict(path=path, size=size, start=start, end=end, header=header if start else b"")
+            for start, end in zip([0, *cuts], [*cuts, size])
+        ]
     )

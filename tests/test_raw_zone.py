@@ -9,7 +9,9 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from shiftlake.functions import csv_text
 from shiftlake.ingestion.csv_files import read_feed
 from shiftlake.plans.lake import Lake
 from shiftlake.sources import csv_pieces
@@ -102,6 +104,35 @@ def test_pieces_give_the_records_of_the_whole_file(spark, tmp_path, monkeypatch,
     assert pieces.count() > 20 if header_fits else pieces.count() == 1
 
 
+@pytest.mark.parametrize("piece_bytes", [9, 16, 53])
+def test_any_quoting_gives_the_same_records_cut_or_whole(spark, tmp_path, monkeypatch, piece_bytes):
+    draw = random.Random(piece_bytes)
+    parts = ['6" ramp', '"', '""', ',"two\nlines"', ',"a ""b"""', ",", ",", "\n", "\r\n", "\r", "é"]
+    starts = ["a,b\n", '\N{BYTE ORDER MARK}"a\n"\n', '"a,b\n']
+    texts = [draw.choice(starts) + "".join(draw.choices(parts, k=n % 60)) for n in range(400)]
+    put_files(tmp_path / STAFFING_LOAD, {f"{n}.csv": text for n, text in enumerate(texts)})
+
+    def records() -> list[tuple]:
+        pieces = LandedFiles(spark, str(tmp_path)).read(RAW_STAFFING)
+        split = csv_text.records(F.col("content").cast("string"))
+        found = rows_of(pieces.select("file_name", "offset", split))
+        return [(name, lines[0], line) for name, _, lines in found for line in lines[1:]]
+
+    whole = records()
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", piece_bytes)
+    assert records() == whole
+
+
+@pytest.mark.parametrize("stray", ['6" ramp', '"never closed'])
+def test_a_stray_quote_still_leaves_even_pieces(spark, tmp_path, monkeypatch, stray):
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 101)
+    text = f"provnum,note\n000001,{stray}\n" + '000002,""\n' * 300
+    put_files(tmp_path / STAFFING_LOAD, {"large.csv": text})
+    pieces = LandedFiles(spark, str(tmp_path)).read(RAW_STAFFING)
+    assert max(len(piece.content) for piece in pieces.collect()) < 130
+    assert read_feed(pieces, RAW_STAFFING).count() == 301
+
+
 def test_validation_counts_a_cut_file_once_and_quarantines_the_rest(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 64)
     put_files(
