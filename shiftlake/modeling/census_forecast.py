@@ -21,8 +21,6 @@ from shiftlake.warehouse.staffing import occupied_records
 
 _HALF_LIVES_IN_DAYS = (0.5, 2.0, 7.0)
 _DAILY_PERSISTENCES = (1.0, 0.995, 0.99, 0.98, 0.95, 0.8)
-# The usual level is the mean over this many days.
-_HISTORY_DAYS = 365
 # Errors and forecasts are rounded, as their last digits depend on the order of summing.
 _DECIMALS = 6
 
@@ -56,7 +54,7 @@ def _levels(days: DataFrame, start: dt.date) -> DataFrame:
     weights = [F.exp(age * (-math.log(2) / half_life)) for half_life in _HALF_LIVES_IN_DAYS]
     smoothed = [F.try_divide(F.sum(weight * F.col("census")), F.sum(weight)) for weight in weights]
     return (
-        _between(days, start - dt.timedelta(days=_HISTORY_DAYS), start)
+        days.where(F.col("work_date") < start)
         .groupBy("ccn")
         .agg(
             F.max("work_date").alias("last_day"),

@@ -21,6 +21,8 @@ from shiftlake.warehouse.staffing import occupied_records
 
 # The fit is done when no month's mean residual is above this share of the greatest plain ratio.
 _TOLERANCE = 1e-12
+# Exact arithmetic needs at most a step per month. So many more without progress are a stall.
+_SPARE_STEPS = 10
 
 
 def mix_adjusted_trend(staffing: DataFrame) -> DataFrame:
@@ -126,7 +128,11 @@ def _fit_levels(facilities: DataFrame, sums: pa.Table) -> np.ndarray:
     levels, residual = np.zeros(len(counts)), balanced(column["residual"])
     direction = residual / counts
     negligible = _TOLERANCE * np.abs(column["plain_ratio"]).max(initial=1)
-    while np.abs(residual / counts).max() > negligible:
+    best, idle_steps = np.inf, 0
+    while not (worst := np.abs(residual / counts).max()) <= negligible:
+        best, idle_steps = (worst, 0) if worst < best / 2 else (best, idle_steps + 1)
+        if idle_steps > len(counts) + _SPARE_STEPS or not np.isfinite(worst):
+            raise ArithmeticError(f"the month levels do not settle; a residual of {worst} remains")
         response = counts * direction - coverage.sum_of_facility_means(direction)
         error = residual @ (residual / counts)
         step = error / (direction @ response)

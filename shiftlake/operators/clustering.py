@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Starting centres are chosen on a histogram of at most this many cells. The cells widen away
-# from 0, so that standardized points need only a few thousand however many they are.
-_MAX_CELLS = 20_000
-_CELL_WIDTH = 0.125
+# Starting centres are chosen on a histogram of all points, over a grid of about this many cells.
+# The cells widen away from 0 up to asinh of this reach, and the outermost have no end.
+_GRID_CELLS = 2**15
+_GRID_REACH = 4.0
 _STARTS = 16
 _STEPS_PER_START = 50
 # The passes over all points end when no more than this share of them would change cluster.
@@ -77,12 +77,16 @@ def _measure_clusters(
 
 def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
     """The best of several k-means++ runs on a histogram, which spares most passes over the data."""
-    cell = [F.floor(F.asinh(name) / _CELL_WIDTH).alias(f"cell_{name}") for name in features]
+    side = max(1, round(_GRID_CELLS ** (1 / len(features)) - 0.25))
+
+    def cell(name: str) -> Column:
+        place = F.floor((F.asinh(name) / _GRID_REACH + 1) * side / 2)
+        return F.greatest(F.lit(0), F.least(place, F.lit(side - 1))).alias(f"cell_{name}")
+
     histogram = (
-        points.groupBy(*cell)
+        points.groupBy(*map(cell, features))
         .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in features))
         .orderBy(F.desc("weight"), *(f"cell_{name}" for name in features))
-        .limit(_MAX_CELLS)
         .select("weight", *features)
     )
     cells = np.round(histogram.collect(), _DECIMALS).reshape(-1, 1 + len(features))

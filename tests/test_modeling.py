@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shiftlake.modeling import queries
+from shiftlake.modeling import census_forecast, mix_adjustment, queries
 from shiftlake.modeling.census_forecast import forecast_census
 from shiftlake.modeling.expected_hours import expected_hours
 from shiftlake.modeling.mix_adjustment import mix_adjusted_trend
@@ -19,7 +19,7 @@ from shiftlake.modeling.staffing_risk import predict_low_weeks
 from shiftlake.named_queries import all_queries
 from shiftlake.warehouse.staffing import read_staffing
 from tests.records import record, register_of, staffing_of
-from tests.support import rows_of, sample_tables, sql_frame
+from tests.support import frame, rows_of, sample_tables, sql_frame
 
 
 @pytest.fixture(params=["awkward", "sample"])
@@ -176,3 +176,19 @@ def test_risk_without_training_weeks_is_the_facilitys_own_record(spark):
 )
 def test_no_records_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_the_usual_census_counts_days_of_any_age(spark):
+    days = [("1", dt.date(2021, 1, 1), 10.0), ("1", dt.date(2024, 8, 31), 30.0)]
+    days = frame(spark, "ccn work_date census", days)
+    assert census_forecast._levels(days, dt.date(2024, 9, 1)).first().usual == 20.0
+
+
+def test_a_month_fit_that_stalls_is_an_error(spark, monkeypatch):
+    noise = np.random.default_rng(0)
+    monkeypatch.setattr(
+        mix_adjustment._Coverage, "sum_of_facility_means", lambda _, x: noise.normal(size=len(x))
+    )
+    records = [record(day=f"0{month}/01/2024", hrs_rn=month**2.0) for month in range(1, 8)]
+    with pytest.raises(ArithmeticError, match="do not settle"):
+        mix_adjusted_trend(staffing_of(spark, *records))
