@@ -12,6 +12,9 @@ from shiftlake.operators.similarity import near_pairs
 from shiftlake.sources.scratch import materialize
 from shiftlake.warehouse.register import current_register, numbered_rows
 
+# The numbers that bear one name in one town are paired in slices of about this many.
+_BEARERS_PER_SLICE = 24
+
 
 def name_collisions(register: DataFrame) -> DataFrame:
     """The facilities whose current name equals another's but for case and spacing."""
@@ -40,25 +43,46 @@ def near_duplicates(register: DataFrame, max_edits: int = 2) -> DataFrame:
         .distinct(),
         "names",
     )
-    shared_names = (
-        names.groupBy("block", "text")
-        .count()
-        .where(F.col("count") > 1)
-        .select("block", F.col("text").alias("text_a"), F.col("text").alias("text_b"))
-        .withColumn("edits", F.lit(0))
-    )
-    # Names are compared once, however many numbers bear them. Every pair from here on is reported.
-    pairs = near_pairs(names, max_edits).unionByName(shared_names)
-    for side in "ab":
-        bearers = names.withColumnsRenamed({"ccn": side, "text": f"text_{side}"})
-        pairs = pairs.join(bearers, ["block", f"text_{side}"])
     return (
-        pairs.where(F.col("a") != F.col("b"))
+        number_pairs(names, max_edits)
         .groupBy(F.least("a", "b").alias("ccn_a"), F.greatest("a", "b").alias("ccn_b"))
         .agg(F.min("edits").alias("edits"))
     )
 
 
+def number_pairs(names: DataFrame, max_edits: int) -> DataFrame:
+    """``(a, b, edits)`` for each two distinct rows of ``(ccn, block, text)`` with near texts.
+
+    Names are compared once, however many numbers bear them. A crowded name's bearers are sliced
+    over a fixed number of tasks: its pairs are many but its rows few, so Spark would see no skew.
+    """
+    name = ["block", "text"]
+    slices = F.ceil(F.col("row_count") / _BEARERS_PER_SLICE)
+    counted = names.groupBy(name).agg(F.count("*").alias("row_count"))
+    shared = materialize(counted.where(F.col("row_count") > 1), "shared-names")
+    crowded = shared.where(slices > 1).select(*name, slices.alias("slices"))
+    own_slices = F.coalesce("slices", F.lit(1))
+    bearers = join_lookup(names, crowded, name, counts=shared).select(
+        "ccn", *name, F.pmod(F.xxhash64("ccn"), own_slices).alias("slice")
+    )
+
+    same = shared.select("block", F.col("text").alias("text_a"), F.col("text").alias("text_b"))
+    pairs = near_pairs(names, max_edits).unionByName(same.withColumn("edits", F.lit(0)))
+    for side in "ab":
+        sized = crowded.withColumnRenamed("text", f"text_{side}")
+        pairs = pairs.join(sized, ["block", f"text_{side}"], "left")
+        pairs = pairs.withColumn(f"slices_{side}", own_slices).drop("slices")
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for side in "ab":
+        keys = ["block", f"text_{side}", "slice"]
+        every_slice = F.sequence(F.lit(0), F.col(f"slices_{side}") - 1)
+        sliced = pairs.withColumn("slice", F.explode(every_slice))
+        numbers = bearers.withColumnsRenamed({"ccn": side, "text": f"text_{side}"})
+        pairs = sliced.repartition(tasks, *keys).join(numbers.hint("merge"), keys).drop("slice")
+    is_second_order = (F.col("text_a") == F.col("text_b")) & (F.col("a") > F.col("b"))
+    return pairs.where((F.col("a") != F.col("b")) & ~is_second_order).select("a", "b", "edits")
+
+
 def site_groups(register: DataFrame) -> DataFrame:
     """Group facility numbers that are chained by an equal address or name within a town."""
     rows = numbered_rows(register)

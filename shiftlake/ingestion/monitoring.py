@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.arithmetic import or_zero
 from shiftlake.functions.dates import utc_date_of
+from shiftlake.operators.joins import join_lookup
 from shiftlake.operators.running import with_preceding_sum
 from shiftlake.sources.raw_zone import landed_key
+from shiftlake.sources.scratch import materialize_observing
 
 RUNNING, SUCCEEDED, STOPPED, TIMEOUT = "RUNNING", "SUCCEEDED", "STOPPED", "TIMEOUT"
 # The states in which a refresh run has failed and somebody must be told.
@@ -54,12 +56,14 @@ def replay_uploads(expected: DataFrame, polls: DataFrame, saved: DataFrame) -> D
 
 def file_freshness(expected: DataFrame, polls: DataFrame) -> DataFrame:
     """How often, and for how many runs on end, each expected file was missing."""
-    runs = polls.agg(F.array_sort(F.collect_set("polled_at"))).scalar()
-    run_no = F.array_position(runs, F.col("polled_at"))
+    # The schedule bounds the runs, so one task can number them.
+    run_no = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("polled_at")).cast("long")
+    runs = polls.groupBy("polled_at").agg(F.count("*").alias("row_count"), run_no.alias("run_no"))
+    runs, seen = materialize_observing(runs, "runs", total=F.count("*"))
+    listed = polls.select("file_name", "polled_at")
     presence = (
-        polls.select("file_name", "polled_at")
+        join_lookup(listed, runs.drop("row_count"), ["polled_at"], counts=runs)
         .distinct()
-        .withColumn("run_no", run_no)
         .withColumn("gap", F.col("run_no") - F.lag("run_no", 1, 0).over(_by_run()) - 1)
         .groupBy("file_name")
         .agg(
@@ -70,7 +74,7 @@ def file_freshness(expected: DataFrame, polls: DataFrame) -> DataFrame:
         )
     )
     stamps = polls.groupBy("file_name").agg(F.count_distinct("modified_time").alias("stamps_seen"))
-    total = F.size(runs)
+    total = F.lit(seen["total"])
     return (
         expected.join(presence, "file_name", "left")
         .join(stamps, "file_name", "left")

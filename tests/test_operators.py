@@ -10,11 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shiftlake.operators import similarity
+from shiftlake.audits.identity import number_pairs
+from shiftlake.operators import clustering, similarity
 from shiftlake.operators.clustering import fit_centres
 from shiftlake.operators.components import connected_components
 from shiftlake.operators.joins import join_lookup
 from shiftlake.operators.running import with_descending_rank, with_group_total, with_preceding_sum
+from shiftlake.sources.scratch import materialize
 from tests.support import frame, plan_of, rows_of
 
 
@@ -121,3 +123,18 @@ def test_centres_do_not_depend_on_partitioning(spark):
 def test_points_that_share_a_histogram_cell_still_fill_all_clusters(spark):
     points = frame(spark, "x", [(0.01,), (0.02,), (0.03,), (0.03,), (0.04,)])
     assert fit_centres(points, ["x"], 4).ravel().tolist() == [0.01, 0.02, 0.03, 0.04]
+
+
+def test_every_point_counts_towards_the_starting_centres(spark):
+    spread = {name: F.randn(seed) * 8 + 2 for seed, name in zip((100, 200, 300), "xyz")}
+    points = spark.range(0, 100_000, numPartitions=2).withColumns(spread)
+    (centre,) = clustering._starting_centres(points, list(spread), 1)
+    np.testing.assert_allclose(centre, points.agg(*map(F.avg, spread)).first(), atol=1e-6)
+
+
+def test_no_task_builds_much_of_the_pairs_of_a_crowded_name(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    names = spark.range(2_000).selectExpr("string(id) AS ccn", "'hill' AS block", "'oak' AS text")
+    by_task = number_pairs(materialize(names, "names"), 2).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == 1_999_000 and max(sizes) < sum(sizes) / 4
