@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import shutil
+from contextlib import redirect_stdout
 from functools import partial
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from shiftlake.named_queries import defining_sql
 from shiftlake.sources.inputs import input_path
@@ -107,3 +110,19 @@ def test_late_hours_withdraw_a_low_week(spark, tmp_path):
 
     assert after(record(day="03/03/2024", hrs_rn=20.0)) == [(dt.date(2024, 2, 26), 2.0)]
     assert after(record(day="02/26/2024", hrs_rn=40.0)) == []
+
+
+def test_spark_splits_a_hot_facility_of_the_fact_stream(spark, awkward_dir, configure, tmp_path):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        }
+    )
+    with mock.patch.object(StreamingQuery, "stop", autospec=True) as stop:
+        queries.stream_fact_append(spark, awkward_dir, str(tmp_path))
+    with redirect_stdout(io.StringIO()) as plan:
+        stop.call_args.args[0].explain()
+    assert "skew=true" in plan.getvalue()
