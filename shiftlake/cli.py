@@ -8,6 +8,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +16,14 @@ from shiftlake.ingestion.manifest import FAILED
 from shiftlake.ingestion.state import read_stamps
 from shiftlake.named_queries import all_queries
 from shiftlake.plans import incremental
-from shiftlake.plans.ingest import Ingestion, ingest
+from shiftlake.plans.compaction import TARGET_FILE_BYTES, compact_fact
+from shiftlake.plans.ingest import Ingestion, ingest_and_report
 from shiftlake.plans.job_events import record_timeouts
 from shiftlake.plans.lake import Lake
 from shiftlake.plans.refresh import refresh_dimension, reprocess_month, summarize
-from shiftlake.plans.releases import ReleasedZone, open_processed, refresh_folder
+from shiftlake.plans.releases import ReleasedZone, open_processed, publish_folder, refresh_folder
 from shiftlake.plans.scheduled import run_scheduled
 from shiftlake.reporting.dashboard import all_panels
-from shiftlake.reporting.views import publish_views
 from shiftlake.session import build_session
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.inputs import RawTables
@@ -32,10 +33,11 @@ from shiftlake.sources.scratch import scratch_scope
 from shiftlake.sources.storage import join_path
 from shiftlake.streaming.alerts import raise_alerts, read_alerts
 from shiftlake.streaming.arrivals import read_arrivals
-from shiftlake.warehouse.processed import PARTITIONING, ProcessedZone
+from shiftlake.warehouse.processed import FACT, PARTITIONING, ProcessedZone
 from shiftlake.warehouse.staffing import standardize_staffing
 
-# The exit status of a run that finished, but could not land some folder's files.
+# The exit statuses of a run whose ingestion failed as a whole, or for some folders.
+INGESTION_FAILED = 1
 SOME_FOLDERS_FAILED = 3
 
 _OPTIONS = {
@@ -51,6 +53,8 @@ _OPTIONS = {
     "--latest-only": {"action": "store_true", "help": "count no redelivery or snapshot twice"},
     "--atomic": {"action": "store_true", "help": "switch all three tables at once, as a release"},
     "--append": {"action": "store_true", "help": "add new loads to the fact where that is enough"},
+    "--keep": {"required": True, "type": int, "help": "how many of the newest releases stay"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the size to merge to"},
     "--month": {"required": True, "help": "yyyy-MM"},
     "--tables": {"required": True, "help": "the folder of the incrementally kept tables"},
     "--again": {"nargs": "+", "default": [], "help": "load dates to merge once more"},
@@ -80,7 +84,9 @@ def _raw_tables(spark: SparkSession, args: Namespace) -> RawTables:
 
 def _report(run: Ingestion, **details: object) -> int:
     outcome = {"load_date": run.load_date, **run.files_by_status, **details}
-    print(json.dumps(outcome))
+    print(json.dumps({**outcome, "error": run.error, "results": run.results_path}))
+    if run.error:
+        return INGESTION_FAILED
     return SOME_FOLDERS_FAILED if run.files_by_status[FAILED] else 0
 
 
@@ -94,7 +100,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> int:
     """The scheduled run: ingest, refresh if that is due, and publish the views."""
     run = run_scheduled(
-        _store(spark, args),
+        partial(_store, spark, args),
         Lake(spark, args.lake),
         args.database,
         RawTables.read(spark, args.history) if args.history else None,
@@ -103,12 +109,17 @@ def _run(spark: SparkSession, args: Namespace) -> int:
         latest_only=args.latest_only,
         append=args.append,
     )
-    return _report(run.ingestion, refresh_run_id=run.refresh_run_id, results=run.results_path)
+    return _report(
+        run.ingestion,
+        refresh_run_id=run.refresh_run_id,
+        rejected_files=sum(intake.rejected_files for intake in run.intakes),
+        bad_records=sum(intake.bad_records for intake in run.intakes),
+    )
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Land new and changed files, and leave the refresh to the next scheduled run."""
-    run = ingest(_store(spark, args), Lake(spark, args.lake), args.load_date)
+    run = ingest_and_report(partial(_store, spark, args), Lake(spark, args.lake), args.load_date)
     return _report(run, refresh_requested=run.refresh_requested)
 
 
@@ -140,27 +151,49 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _roll_back(spark: SparkSession, args: Namespace) -> None:
-    """Make the release before the current one current again."""
-    print(ReleasedZone(spark, args.processed).roll_back().zone.root)
+    """Make the release before the current one current again, for the views too."""
+    print(ReleasedZone(spark, args.processed, args.database).roll_back().zone.root)
 
 
-def _reprocess(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one month of the stored fact, and bring the dimension in line with it."""
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Give up old releases, and list their folders, which nothing will read any more."""
+    for folder in ReleasedZone(spark, args.processed, args.database).expire(args.keep):
+        print(folder)
+
+
+def _in_place(spark: SparkSession, args: Namespace) -> ProcessedZone:
     if ReleasedZone(spark, args.processed).exists():
         raise SystemExit("releases never change; publish a new one with the refresh command")
-    raw, zone = _raw_tables(spark, args), ProcessedZone(spark, args.processed)
+    return ProcessedZone(spark, args.processed)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files in the fact's months, and list the months that were rewritten."""
+    print(json.dumps(compact_fact(spark, _in_place(spark, args).path(FACT), args.file_bytes)))
+
+
+def _reprocess(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild one month of the stored fact, and bring the dimension in line with it."""
+    zone, raw = _in_place(spark, args), _raw_tables(spark, args)
     reprocess_month(raw.staffing, raw.register, zone, args.month, latest_only=args.latest_only)
     refresh_dimension(raw.register, zone)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge new loads into the stored facility-days and current quality scores."""
+    """Merge new and changed loads into the stored facility-days and current quality scores."""
     raw = _raw_tables(spark, args)
     days = incremental.facility_day_table(spark, join_path(args.tables, "facility_days"))
     scores = incremental.score_table(spark, join_path(args.tables, "current_scores"))
     incremental.merge_staffing_loads(standardize_staffing(raw.staffing), days, args.again)
     incremental.merge_quality_loads(raw.quality, scores, args.again)
-    print(json.dumps({"facility_days": days.notes(), "current_scores": scores.notes()}))
+    report = {
+        name: {
+            "merged_loads": table.notes().get("merged_loads", []),
+            "replaced_folders": table.replaced_folders(),
+        }
+        for name, table in {"facility_days": days, "current_scores": scores}.items()
+    }
+    print(json.dumps(report))
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
@@ -173,7 +206,7 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Register the processed tables and the views, and run a statement on them if one is given."""
-    publish_views(open_processed(spark, args.processed), args.database)
+    publish_folder(spark, args.processed, args.database)
     if args.statement:
         spark.catalog.setCurrentDatabase(args.database)
         _deliver(spark.sql(args.statement), args)
@@ -185,7 +218,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
-    """Raise an alert for each refresh that has failed or is overdue, and show the latest."""
+    """Raise an alert for each run that has failed or is overdue, and show the latest."""
     lake = Lake(spark, args.lake)
     record_timeouts(spark, lake.events_folder, dt.timedelta(hours=args.timeout))
     raise_alerts(read_arrivals(spark, lake.events_folder, JOB_EVENTS, "json"), lake.alerts_folder)
@@ -208,7 +241,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], Sequ
     "validate": (_validate, ("--lake", "--load-date", *_RESULT)),
     "discover": (_discover, ("--lake", "--database", *_RESULT)),
     "refresh": (_refresh, (*_RAW, "--processed", "--atomic", "--latest-only", *_RESULT)),
-    "roll-back": (_roll_back, ("--processed",)),
+    "roll-back": (_roll_back, ("--processed", "--database")),
+    "expire": (_expire, ("--processed", "--database", "--keep")),
+    "compact": (_compact, ("--processed", "--file-bytes")),
     "reprocess": (_reprocess, (*_RAW, "--processed", "--month", "--latest-only")),
     "merge": (_merge, (*_RAW, "--tables", "--again")),
     "preview": (_preview, ("--processed",)),

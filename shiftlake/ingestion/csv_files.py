@@ -6,7 +6,7 @@ or its header and the records from the byte ``offset`` on.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -103,20 +103,35 @@ def read_columns(
     )
 
 
-def read_feed(landed: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's raw table out of its landed files, with each record's ``file_name``."""
-    columns = {
+def _declared_columns(feed: Feed) -> dict[str, CsvColumn]:
+    return {
         field.name: CsvColumn(feed.header_of(field.name), field.dataType.simpleString())
         for field in feed.delivered_fields
     }
-    records = read_columns(landed, columns, keep=["file_name", "load_date"])
+
+
+def read_feed(landed: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's declared columns out of its landed files, with each record's ``file_name``."""
+    records = read_columns(landed, _declared_columns(feed), keep=["file_name", "load_date"])
     return records.select("file_name", *feed.schema.names)
 
 
+def read_load(landed: DataFrame, feed: Feed, headers: Iterable[str]) -> DataFrame:
+    """The feed's declared columns, and the other ``headers`` as the text that was delivered."""
+    return read_columns(landed, load_columns(feed, headers), keep=["load_date"])
+
+
+def load_columns(feed: Feed, headers: Iterable[str]) -> dict[str, CsvColumn]:
+    """The columns of a load whose files have these headers, by their stored names."""
+    declared = _declared_columns(feed)
+    others = sorted(set(headers) - {column.header for column in declared.values()})
+    return declared | {feed.added_column(header): CsvColumn(header, "string") for header in others}
+
+
 def header_drift(files: DataFrame) -> DataFrame:
     """How accepted files' headers differ from their feed's declared ones; no row if they do not.
 
-    Such files load without an error, but absent hours then count as 0 and unknown ones are lost.
+    Such files load without an error, but hours that are absent or misnamed then count as 0.
     """
     declared = _of_feed(lambda feed: [feed.header_of(f.name) for f in feed.delivered_fields])
     repeats = F.filter("header", lambda name, index: F.array_position("header", name) <= index)
@@ -146,8 +161,10 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .withColumn("records", records)
         .withColumn("bad", F.array_compact(F.transform("records", if_bad)))
         .select(
+            "raw_prefix",
             "file_name",
             "offset",
+            "header",
             "verdict",
             (F.array_size("records") - 1 - F.array_size("bad")).cast("long").alias("good_records"),
             "bad",
@@ -162,8 +179,6 @@ def validate_files(expected: DataFrame, files: DataFrame, quarantine: str) -> Da
     record's ``record_no`` counts from its ``offset``. Each file is read once.
     """
     inspected = materialize(inspect_files(files), "inspected-files")
-    bad_records = inspected.select("file_name", "offset", F.inline("bad"))
-    write_table(bad_records, join_path(quarantine, "bad_records"))
     counts = inspected.groupBy("file_name", "verdict").agg(
         F.sum("good_records").alias("good_records"), F.sum(F.array_size("bad")).alias("bad_records")
     )
@@ -172,6 +187,16 @@ def validate_files(expected: DataFrame, files: DataFrame, quarantine: str) -> Da
         .join(counts, "file_name", "left")
         .fillna({"verdict": ABSENT})
     )
-    rejected = verdicts.where(F.col("verdict") != ACCEPTED).drop("good_records", "bad_records")
-    write_table(rejected, join_path(quarantine, "rejected_files"))
+    write_quarantine(inspected, verdicts, quarantine)
     return verdicts
+
+
+def write_quarantine(inspected: DataFrame, verdicts: DataFrame, quarantine: str) -> None:
+    """Store the bad records of ``inspect_files``, and the files whose verdict rejects them."""
+    bad_records = inspected.select("file_name", "offset", F.inline("bad"))
+    rejected = verdicts.where(F.col("verdict") != ACCEPTED)
+    write_table(bad_records, join_path(quarantine, "bad_records"))
+    write_table(
+        rejected.select("file_name", "raw_prefix", "verdict"),
+        join_path(quarantine, "rejected_files"),
+    )

@@ -41,29 +41,46 @@ def flag_folders(files: DataFrame, condition: Column, name: str) -> DataFrame:
     return with_group_total(files, "folder_id", "file_name", F.bool_or, condition, name)
 
 
-def plan_run(store: FileStore, saved: DataFrame, load_date: str) -> DataFrame:
+def plan_run(
+    store: FileStore, saved: DataFrame, load_date: str, begun: DataFrame | None = None
+) -> DataFrame:
     """The manifest of a real run, with a ``landed_key`` for each file to upload.
 
-    A folder lands whole or not at all: if one of its changed files is ``unfetchable``, all its
-    files have failed. Other folders go on.
+    A changed file that cannot be fetched has an ``error``, which fails its folder. ``begun`` has
+    the landings that earlier runs began. If a file's saved stamp is still the one from before, it
+    may be lying under that ``load_date`` already, and so lands there again rather than twice.
     """
     fetchable = store.contents.select("file_id", F.lit(True).alias("fetchable"))
+    is_lost = has_status(UPLOADED) & F.col("fetchable").isNull()
     manifest = (
         build_manifest(store.expected, store.listing, saved)
         # An unlisted file is joined under its own name, so that nulls do not pile up in one task.
         .withColumn("_sought", F.coalesce("file_id", "file_name"))
         .join(fetchable.withColumnRenamed("file_id", "_sought"), "_sought", "left")
-        .withColumn("unfetchable", has_status(UPLOADED) & F.col("fetchable").isNull())
+        .withColumn("error", F.when(is_lost, F.concat(F.lit("cannot fetch "), "file_name")))
         .drop("_sought", "fetchable")
     )
+    begun_on = F.lit(None).cast("string")
+    if begun is not None:
+        earlier = begun.select("file_name", F.struct("previous_time", "load_date").alias("begun"))
+        manifest = manifest.join(earlier, "file_name", "left")
+        is_unsaved = F.col("begun.previous_time").eqNullSafe(F.col("previous_time"))
+        begun_on = F.when(is_unsaved, F.col("begun.load_date"))
     return (
-        flag_folders(manifest, F.col("unfetchable"), "folder_failed")
-        .withColumn("status", F.when(F.col("folder_failed"), FAILED).otherwise(F.col("status")))
-        .withColumn("landed_key", F.when(has_status(UPLOADED), landed_key(F.lit(load_date))))
-        .drop("folder_failed")
+        fail_folders(manifest)
+        .withColumn("load_date", F.coalesce(begun_on, F.when(has_status(UPLOADED), load_date)))
+        .withColumn("landed_key", F.when(has_status(UPLOADED), landed_key(F.col("load_date"))))
+        .drop("begun")
     )
 
 
+def fail_folders(files: DataFrame) -> DataFrame:
+    """A folder counts whole or not at all: one file's ``error`` fails all of its files."""
+    status = F.when(F.col("folder_failed"), FAILED).otherwise(F.col("status"))
+    flagged = flag_folders(files, F.col("error").isNotNull(), "folder_failed")
+    return flagged.withColumn("status", status).drop("folder_failed")
+
+
 def summarize_run(plan: DataFrame) -> DataFrame:
     """One result per folder: its files by status in handling order, or an ``error``."""
 
@@ -72,7 +89,7 @@ def summarize_run(plan: DataFrame) -> DataFrame:
         return F.array_sort(F.collect_list(F.when(condition, entry)))["value"]
 
     failed = F.bool_or(has_status(FAILED))
-    unfetchable = F.array_join(listed(F.col("unfetchable"), "file_name"), ", ")
+    errors = F.array_join(F.array_sort(F.collect_set("error")), "; ")
     return plan.groupBy("folder_id").agg(
         F.when(failed, FAILED).otherwise("success").alias("status"),
         F.when(failed, _FAILURE_CODE).otherwise(_SUCCESS_CODE).alias("status_code"),
@@ -80,7 +97,7 @@ def summarize_run(plan: DataFrame) -> DataFrame:
         F.when(~failed, listed(has_status(SKIPPED), "file_name")).alias("skipped_files"),
         F.when(~failed, listed(has_status(MISSING), "file_name")).alias("missing_files"),
         F.bool_or(has_status(UPLOADED)).alias("refresh_triggered"),
-        F.when(failed, F.concat(F.lit("cannot fetch "), unfetchable)).alias("error"),
+        F.when(failed, errors).alias("error"),
     )
 
 

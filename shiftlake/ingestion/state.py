@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.sources.commits import Commit, CommitLog
-from shiftlake.sources.schemas import INGEST_CONTROL
+from shiftlake.sources.schemas import INGEST_CONTROL, TEXT, schema_of
 from shiftlake.sources.storage import join_path, unique_name
-from shiftlake.sources.tables import empty_table
+from shiftlake.sources.tables import empty_table, read_parquet
+
+_LANDINGS = schema_of(file_name=TEXT, previous_time=TEXT, load_date=TEXT)
 
 
 def read_stamps(spark: SparkSession, path: str, *, whole_files: bool = False) -> DataFrame:
@@ -53,15 +55,16 @@ class IngestionState:
         self._folder = folder
         self._saves = CommitLog(spark, join_path(folder, "_commits"))
         self._refreshes = CommitLog(spark, join_path(folder, "_refreshes"))
+        self._landings = CommitLog(spark, join_path(folder, "_landings"))
 
     def read(self) -> DataFrame:
         """``(file_name, modified_time)``; empty if nothing was ever saved."""
         return self._read(self._saves.latest())
 
-    def upsert(self, stamps: DataFrame, landed_on: str | None = None) -> bool:
+    def upsert(self, stamps: DataFrame, landed_on: Iterable[str] = ()) -> bool:
         """Merge stamps in, keeping all other names; save only if one changed, and say whether.
 
-        With ``landed_on``, saving also requests a refresh for that load date.
+        With ``landed_on``, saving also requests a refresh for those load dates.
         """
         previous = self._saves.latest()
         saved, stamps = self._read(previous), stamps.select(INGEST_CONTROL.schema.names)
@@ -71,9 +74,25 @@ class IngestionState:
         version = unique_name("stamps")
         documents = merged.select(F.to_json(F.create_map("file_name", "modified_time")))
         documents.write.text(join_path(self._folder, version))
-        self._commit(previous, version, [landed_on] if landed_on else [])
+        self._commit(previous, version, landed_on)
         return True
 
+    def begun_landings(self) -> DataFrame | None:
+        """What ``begin_landings`` last recorded; None if all landings are known to be finished."""
+        version = self._landings.latest().details.get("files")
+        if version is None:
+            return None
+        return read_parquet(self._spark, _LANDINGS, join_path(self._folder, version))
+
+    def begin_landings(self, files: DataFrame) -> None:
+        """Record under which ``load_date`` the files are to land, and their ``previous_time``."""
+        previous, version = self._landings.latest(), unique_name("landings")
+        files.select(_LANDINGS.names).write.parquet(join_path(self._folder, version))
+        self._landings.append(previous, files=version)
+
+    def finish_landings(self) -> None:
+        self._landings.append(self._landings.latest())
+
     def request_refresh(self, load_dates: Iterable[str]) -> None:
         """Have the next refresh take in loads that reached the raw zone some other way."""
         previous = self._saves.latest()

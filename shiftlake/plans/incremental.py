@@ -6,7 +6,8 @@ from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftlake.functions.dates import month_of
@@ -45,20 +46,32 @@ def score_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, CURRENT_SCORES)
 
 
-def _unmerged(table: VersionedTable, again: Collection[str]) -> Column:
-    """A condition for the scan, so that loads already merged are not even read."""
-    merged = set(table.notes().get("merged_loads", [])) - set(again)
-    return ~F.col("load_date").isin(sorted(merged))
+def _fingerprints(rows: DataFrame) -> dict[str, str]:
+    """For each load, a text that changes when the load does, as when a day's second run adds to it.
+
+    Stored rows are known by their files' names, sizes and times, so only ``load_date`` is read.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        marks = [file[name] for name in ("file_name", "file_size", "file_modification_time")]
+    except AnalysisException:
+        marks = ["*"]
+    parts = rows.select("load_date", F.xxhash64(*marks).alias("mark")).groupBy("load_date", "mark")
+    combined = F.hex(F.bit_xor(F.xxhash64("mark", "count")))
+    return dict(parts.count().groupBy("load_date").agg(combined).collect())
 
 
 def _commits(
-    table: VersionedTable, loads: Collection[str], size: int
-) -> Iterator[tuple[tuple[str, ...], list[str]]]:
-    """The loads of each commit in date order, with all loads that are merged once it is made."""
-    merged = set(table.notes().get("merged_loads", []))
-    for batch in batched(sorted(loads), size):
-        merged.update(batch)
-        yield batch, sorted(merged)
+    rows: DataFrame, table: VersionedTable, again: Collection[str], size: int
+) -> Iterator[tuple[DataFrame, dict]]:
+    """The new or changed loads' rows for each commit, in date order, and the notes to record."""
+    merged = table.notes().get("fingerprints", {})
+    found = _fingerprints(rows)
+    due = sorted(load for load in found if load in again or found[load] != merged.get(load))
+    for loads in batched(due, size):
+        merged = merged | {load: found[load] for load in loads}
+        notes = {"merged_loads": sorted(merged), "fingerprints": merged}
+        yield rows.where(F.col("load_date").isin(*loads)), notes
 
 
 def merge_staffing_loads(
@@ -67,20 +80,14 @@ def merge_staffing_loads(
     again: Collection[str] = (),
     loads_per_commit: int = LOADS_PER_COMMIT,
 ) -> None:
-    """Merge the new loads, and those named in ``again``, rewriting only the months they touch.
+    """Merge new and changed loads, and those in ``again``, rewriting only the months they touch.
 
     A facility-day shows its latest load, whatever order the loads are merged in.
     """
-    pending = staffing.where(_unmerged(table, again))
-    touched = F.when(F.col("ccn").isNotNull(), F.col("year_month"))
-    months = dict(pending.groupBy("load_date").agg(F.collect_set(touched)).collect())
-    for loads, merged in _commits(table, months, loads_per_commit):
-        arriving = deliveries(pending.where(F.col("load_date").isin(*loads)))
-        table.update(
-            partial(_merge_days, arriving),
-            partitions={month for load in loads for month in months[load]},
-            merged_loads=merged,
-        )
+    touched = F.collect_set(F.when(F.col("ccn").isNotNull(), F.col("year_month")))
+    for rows, notes in _commits(staffing, table, again, loads_per_commit):
+        months = rows.agg(touched).first()[0]
+        table.update(partial(_merge_days, deliveries(rows)), partitions=months, **notes)
 
 
 def _merge_days(arriving: DataFrame, stored: DataFrame) -> DataFrame:
@@ -119,13 +126,15 @@ def merge_quality_loads(
     again: Collection[str] = (),
     loads_per_commit: int = LOADS_PER_COMMIT,
 ) -> None:
-    """Upsert the new loads, and those named in ``again``; scores absent from a load stay."""
-    pending = raw.where(_unmerged(table, again))
-    load_dates = [row.load_date for row in pending.select("load_date").distinct().collect()]
-    for loads, merged in _commits(table, load_dates, loads_per_commit):
-        arriving = score_rows(pending.where(F.col("load_date").isin(*loads)))
-        table.update(partial(_merge_scores, arriving), merged_loads=merged)
+    """Upsert new and changed loads, and those in ``again``; scores absent from a load stay."""
+    for rows, notes in _commits(raw, table, again, loads_per_commit):
+        table.update(partial(_merge_scores, score_rows(rows)), **notes)
 
 
 def _merge_scores(arriving: DataFrame, stored: DataFrame) -> DataFrame:
-    return current_scores(stored.unionByName(arriving))
+    # A load that is merged again replaces its earlier self: null scores lose every tie.
+    same = ["ccn", "measure_code", "load_date"]
+    redelivered = arriving.select(*same, F.lit(True).alias("again")).distinct()
+    blanked = {name: F.when(F.col("again").isNull(), F.col(name)) for name in SCORES}
+    earlier = stored.join(redelivered, same, "left").withColumns(blanked).drop("again")
+    return current_scores(earlier.unionByName(arriving))

@@ -4,30 +4,52 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftlake.functions.arithmetic import or_zero
 from shiftlake.ingestion.listing import fetch
-from shiftlake.ingestion.manifest import STATUSES, UPLOADED, has_status, plan_run
+from shiftlake.ingestion.manifest import (
+    FAILED,
+    STATUSES,
+    UPLOADED,
+    fail_folders,
+    has_status,
+    plan_run,
+    summarize_run,
+    write_run_results,
+)
+from shiftlake.plans.job_events import describe, record_failures, recorded_run
 from shiftlake.plans.lake import Lake
 from shiftlake.sources.file_store import FileStore
-from shiftlake.sources.raw_zone import RECEIPTS, checked_load_date, land_files
-from shiftlake.sources.scratch import materialize_observing
+from shiftlake.sources.raw_zone import RECEIPTS, LandedFiles, checked_load_date, try_landing
+from shiftlake.sources.schemas import EXPECTED_FILES
+from shiftlake.sources.scratch import materialize, materialize_observing
+from shiftlake.sources.storage import join_path, unique_name
 from shiftlake.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+JOB_NAME = "ingest"
+
 
 @dataclass(frozen=True)
 class Ingestion:
-    """A finished run: a ``plan`` row per expected file, and a receipt per landed file."""
+    """A finished run: a ``plan`` row per expected file, and a receipt per file it tried to land.
+
+    ``error`` is set if the run failed as a whole, and ``results_path`` once it has been reported.
+    """
 
     load_date: str
     plan: DataFrame
     receipts: DataFrame
     files_by_status: dict[str, int]
+    error: str | None = None
+    results_path: str | None = None
 
     @property
     def refresh_requested(self) -> bool:
@@ -37,28 +59,90 @@ class Ingestion:
 def ingest(store: FileStore, lake: Lake, load_date: str | dt.date | None = None) -> Ingestion:
     """Land the store's new and changed files under the load date, by default today in UTC.
 
-    The state is saved last. A run that stops earlier is simply repeated: it finds the same files
-    changed and writes them to the same keys. A run with nothing new writes nothing to the lake.
+    Where they are to land is recorded first, and the stamps are saved last. A run that stops is
+    simply repeated, on any day: it finds the same files changed and writes them to the same keys.
+    So it is with a folder of which a file cannot be copied; the other folders go on. A run with
+    nothing new writes nothing to the lake.
     """
     load_date = checked_load_date(load_date)
     state = lake.state
-    plan, counts = materialize_observing(
-        plan_run(store, state.read(), load_date),
-        "plan",
-        **{status: F.count_if(has_status(status)) for status in STATUSES},
-    )
-    log.info("load %s: %s", load_date, counts)
+    plan, counts, seen = _stored(plan_run(store, state.read(), load_date, state.begun_landings()))
     if not counts[UPLOADED]:
         return Ingestion(load_date, plan, empty_table(lake.spark, RECEIPTS), counts)
 
-    uploads = plan.where(has_status(UPLOADED))
-    fetched = fetch(store, uploads.select("file_id", "landed_key"))
-    receipts = land_files(fetched, lake.root, store.root)
+    state.begin_landings(plan.where(F.col("load_date").isNotNull()))
+    fetched = fetch(store, plan.where(has_status(UPLOADED)).select("file_id", "landed_key"))
+    receipts, error = try_landing(fetched, lake.root, store.root)
+    if error:
+        plan, counts, seen = _stored(_with_landing_errors(plan, receipts))
     # Only files with a receipt are stamped; one that vanished meanwhile is sought again next time.
-    state.upsert(uploads.join(receipts, "landed_key", "left_semi"), landed_on=load_date)
+    landed = plan.where(has_status(UPLOADED)).join(receipts, "landed_key", "left_semi")
+    state.upsert(landed, landed_on=seen["load_dates"])
+    if not seen["unfinished"]:
+        state.finish_landings()
     return Ingestion(load_date, plan, receipts, counts)
 
 
+def ingest_and_report(
+    store: FileStore | Callable[[], FileStore], lake: Lake, load_date: str | dt.date | None = None
+) -> Ingestion:
+    """``ingest``, answering every outcome with a JSON result per folder instead of an exception.
+
+    A failure of the whole run, such as unreadable state, and each failure of a single folder are
+    also job events that raise an alert. Pass a function if opening the store can itself fail.
+    """
+    load_date, opened = checked_load_date(load_date), None
+    try:
+        with recorded_run(lake.spark, lake.events_folder, JOB_NAME) as run_id:
+            opened = store() if callable(store) else store
+            run = ingest(opened, lake, load_date)
+    except Exception as error:
+        run = _failed_run(opened, lake, load_date, describe(error))
+    log.info("load %s: %s", load_date, run.files_by_status)
+
+    path = join_path(lake.results_folder, unique_name(load_date))
+    results = write_run_results(run.plan, path)
+    if run.files_by_status[FAILED] and not run.error:
+        job = F.concat(F.lit(f"{JOB_NAME}/"), "folder_id").alias("job_name")
+        failures = results.where(has_status(FAILED)).select(job, F.col("error").alias("message"))
+        record_failures(failures, lake.events_folder, run_id)
+    return replace(run, results_path=path)
+
+
+def _stored(plan: DataFrame) -> tuple[DataFrame, dict[str, int], dict]:
+    """The plan, its files by status, its uploads' dates, and the begun landings that it leaves."""
+    plan, seen = materialize_observing(
+        plan,
+        "plan",
+        **{status: F.count_if(has_status(status)) for status in STATUSES},
+        load_dates=F.collect_set(F.when(has_status(UPLOADED), F.col("load_date"))),
+        unfinished=F.count_if(F.col("load_date").isNotNull() & ~has_status(UPLOADED)),
+    )
+    return plan, {status: seen[status] for status in STATUSES}, seen
+
+
+def _with_landing_errors(plan: DataFrame, receipts: DataFrame) -> DataFrame:
+    name = F.substring_index("landed_key", "/", -1).alias("file_name")
+    errors = receipts.where(F.col("landing_error").isNotNull()).select(name, "landing_error")
+    message = F.concat(F.lit("cannot land "), "file_name", F.lit(": "), "landing_error")
+    marked = plan.join(errors, "file_name", "left")
+    marked = marked.withColumn("error", F.coalesce(message, "error"))
+    key = F.when(has_status(UPLOADED), F.col("landed_key"))
+    return fail_folders(marked.drop("landing_error")).withColumn("landed_key", key)
+
+
+def _failed_run(store: FileStore | None, lake: Lake, load_date: str, error: str) -> Ingestion:
+    """Every expected file as failed; one without a name if not even those can be read."""
+    expected = lake.spark.range(1).select().to(EXPECTED_FILES.schema)
+    if store is not None:
+        with suppress(Exception):
+            expected = materialize(store.expected, "expected")
+    failure = {"status": FAILED, "error": error, "load_date": None, "landed_key": None}
+    columns = {name: F.lit(value).cast("string") for name, value in failure.items()}
+    plan, counts, _ = _stored(expected.withColumns(columns))
+    return Ingestion(load_date, plan, empty_table(lake.spark, RECEIPTS), counts, error)
+
+
 def file_outcomes(run: Ingestion, lake: Lake) -> DataFrame:
     """Each expected file's status, where it landed and how large it is, and its saved stamp."""
     saved = lake.state.read().withColumnRenamed("modified_time", "saved_time")
@@ -67,6 +151,25 @@ def file_outcomes(run: Ingestion, lake: Lake) -> DataFrame:
     )
     return (
         run.plan.join(sizes, "file_name", "left")
+        .withColumn("landed_bytes", F.when(has_status(UPLOADED), F.col("landed_bytes")))
         .join(saved, "file_name", "left")
         .select("file_name", "folder_id", "status", "landed_key", "landed_bytes", "saved_time")
     )
+
+
+def folder_outcomes(run: Ingestion, lake: Lake) -> DataFrame:
+    """Each folder's result, with its uploads and its files in the raw zone under any date."""
+    copies = LandedFiles(lake.spark, lake.root).listing().groupBy("file_name").count()
+    counts = (
+        run.plan.join(copies, "file_name", "left")
+        .where(~has_status(FAILED))
+        .groupBy("folder_id")
+        .agg(
+            F.count_if(has_status(UPLOADED)).alias("uploaded"),
+            or_zero(F.sum("count")).alias("raw_files"),
+        )
+    )
+    results = summarize_run(run.plan).join(counts, "folder_id", "left")
+    return results.select(
+        "folder_id", "status", "status_code", "error", "uploaded", "raw_files", "refresh_triggered"
+    )

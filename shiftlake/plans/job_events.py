@@ -9,7 +9,8 @@ import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftlake.ingestion.monitoring import timeout_events
 from shiftlake.sources.schemas import JOB_EVENTS
@@ -18,6 +19,12 @@ from shiftlake.sources.storage import Storage, join_path, unique_name
 log = logging.getLogger(__name__)
 
 
+def describe(error: Exception) -> str:
+    """The kind of error and its text, without the stack frames that the JVM adds to that."""
+    lines = f"{type(error).__name__}: {error}".splitlines()
+    return "\n".join(dict.fromkeys(line for line in lines if not line.startswith("\t")))
+
+
 @contextmanager
 def recorded_run(spark: SparkSession, folder: str, job_name: str) -> Iterator[str]:
     """Write a JSON event when the block starts and when it succeeds or fails; yield the run's id.
@@ -42,12 +49,28 @@ def recorded_run(spark: SparkSession, folder: str, job_name: str) -> Iterator[st
     try:
         yield run_id
     except Exception as error:
-        log.error("%s %s failed: %s", job_name, run_id, error)
-        record("FAILED", f"{type(error).__name__}: {error}")
+        log.error("%s %s failed: %s", job_name, run_id, describe(error))
+        record("FAILED", describe(error))
         raise
     record("SUCCEEDED")
 
 
+def record_failures(failures: DataFrame, folder: str, run_id: str) -> None:
+    """Add a failure event for each ``job_name`` and ``message``: the parts of a run that failed.
+
+    An event's id follows from the run and the name, so writing it twice raises one alert.
+    """
+    events = failures.withColumns(
+        {
+            "event_id": F.shiftrightunsigned(F.xxhash64(F.lit(run_id), "job_name"), 1),
+            "event_time": F.current_timestamp(),
+            "job_run_id": F.lit(run_id),
+            "run_state": F.lit("FAILED"),
+        }
+    )
+    events.select(JOB_EVENTS.schema.names).write.mode("append").json(folder)
+
+
 def record_timeouts(spark: SparkSession, folder: str, limit: dt.timedelta) -> None:
     """Add a timeout event for each overdue run, as one that hangs or is killed reports nothing."""
     overdue = timeout_events(spark.read.schema(JOB_EVENTS.schema).json(folder), limit)

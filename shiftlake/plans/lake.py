@@ -6,28 +6,41 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftlake.ingestion.csv_files import read_feed, validate_files
+from shiftlake.ingestion import csv_files
 from shiftlake.ingestion.discovery import register_raw_tables
 from shiftlake.ingestion.state import IngestionState
 from shiftlake.plans.releases import open_processed
 from shiftlake.session import write_side_by_side
-from shiftlake.sources.inputs import RawTables
+from shiftlake.sources.catalog import qualified, register_table, unregister
+from shiftlake.sources.inputs import RawTables, loads_table
 from shiftlake.sources.raw_zone import LandedFiles, load_folder
-from shiftlake.sources.schemas import FEEDS, Feed
+from shiftlake.sources.schemas import FEEDS, Feed, conform, literal_column
+from shiftlake.sources.scratch import materialize_observing
 from shiftlake.sources.storage import Storage, join_path
-from shiftlake.sources.tables import read_parquet, write_partitions
+from shiftlake.sources.tables import empty_table, write_partitions
 from shiftlake.warehouse.processed import ProcessedZone
 
 
+@dataclass(frozen=True)
+class Intake:
+    """What taking in a load found: what it quarantined, and the headers by each feed's prefix."""
+
+    load_date: str
+    rejected_files: int
+    bad_records: int
+    headers: dict[str, set[str]]
+
+
 @dataclass(frozen=True)
 class Lake:
     """One root folder with these parts.
 
     ``raw/``         delivered files, unchanged, by feed and load date
-    ``loads/``       their good records as typed Parquet, so that CSV is parsed only once
-    ``quarantine/``  the rejected files and bad records of each validated load
-    ``discovered/``  the good records with every column that was delivered, declared or not
+    ``loads/``       their good records with all columns as Parquet, so that CSV is parsed once
+    ``quarantine/``  the rejected files and bad records of each load
+    ``discovered/``  the good records with the types that their values suggest
     ``processed/``   fact, dimension and quality table
     ``control/``     ingestion state, run results, job events and alerts
     """
@@ -69,37 +82,81 @@ class Lake:
     def has_landed(self, feed: Feed, load_date: str) -> bool:
         return Storage(self.spark).exists(load_folder(self.root, feed, load_date))
 
-    def take_in(self, load_date: str) -> None:
-        """Make the files landed on a date a load of the raw tables, replacing that load only."""
+    def _quarantine_folder(self, load_date: str) -> str:
+        return join_path(self.root, "quarantine", load_date)
+
+    def take_in(self, load_date: str) -> Intake:
+        """Make the files landed on a date a load of the raw tables, replacing that load only.
+
+        Every delivered column is kept. Rejected files and bad records go to the quarantine.
+        """
         landed = LandedFiles(self.spark, self.root, load_date)
+        is_accepted, is_first = F.col("verdict") == csv_files.ACCEPTED, F.col("offset") == 0
+        layout = F.array_prepend("header", F.col("raw_prefix"))
+        inspected, seen = materialize_observing(
+            csv_files.inspect_files(landed.read(*FEEDS)),
+            "inspected-files",
+            rejected=F.count_if(is_first & ~is_accepted),
+            bad=F.sum(F.array_size("bad")),
+            layouts=F.collect_set(F.when(is_accepted, layout)),
+        )
+        headers = {feed.prefix: set() for feed in FEEDS}
+        for prefix, *names in seen["layouts"]:
+            headers[prefix].update(names)
 
         def store(feed: Feed) -> None:
-            load = read_feed(landed.read(feed), feed).drop("file_name")
+            load = csv_files.read_load(landed.read(feed), feed, headers[feed.prefix])
             write_partitions(load, self._loads_folder(feed), "load_date", [load_date])
 
-        write_side_by_side(self.spark, [partial(store, feed) for feed in FEEDS])
+        def set_aside() -> None:
+            folder = self._quarantine_folder(load_date)
+            csv_files.write_quarantine(inspected, inspected.where(is_first), folder)
+
+        write_side_by_side(self.spark, [*(partial(store, feed) for feed in FEEDS), set_aside])
+        return Intake(load_date, seen["rejected"], seen["bad"] or 0, headers)
 
     def validate(self, load_date: str) -> DataFrame:
         """Give each file landed on a date a verdict, and quarantine what ``take_in`` leaves out."""
         landed = LandedFiles(self.spark, self.root, load_date)
-        quarantine = join_path(self.root, "quarantine", load_date)
-        return validate_files(landed.listing(), landed.read(*FEEDS), quarantine)
+        folder = self._quarantine_folder(load_date)
+        return csv_files.validate_files(landed.listing(), landed.read(*FEEDS), folder)
 
     def discover(self, database: str) -> DataFrame:
-        """Register a table per feed with all columns found in the raw zone, and return those."""
+        """Register all columns found in the raw zone, and return them with their types.
+
+        Each feed gets a table with those types for exploring, and its ``loads_table`` for the
+        refresh, in which no value depends on what other files hold.
+        """
         landed = LandedFiles(self.spark, self.root)
-        return register_raw_tables(landed, join_path(self.root, "discovered"), database)
+        columns = register_raw_tables(landed, join_path(self.root, "discovered"), database)
+        for (load_date,) in landed.listing().select("load_date").distinct().collect():
+            self.take_in(load_date)
+        for feed, loads in zip(FEEDS, self.raw_tables()):
+            name, folder = qualified(database, loads_table(feed)), self._loads_folder(feed)
+            if Storage(self.spark).exists(folder):
+                register_table(self.spark, name, folder, loads.schema, ["load_date"])
+            else:
+                unregister(self.spark, name)
+        return columns
 
     def raw_tables(self, history: RawTables | None = None) -> RawTables:
         """All loads taken in, after those of ``history``, which is read where it lies."""
         tables = map(self._read_loads, FEEDS)
-        if history is None:
-            return RawTables(*tables)
-        return RawTables(
-            *(old.unionByName(new, allowMissingColumns=True) for old, new in zip(history, tables))
-        )
+        return RawTables(*(tables if history is None else map(_with_all_columns, history, tables)))
 
     def _read_loads(self, feed: Feed) -> DataFrame:
+        """The declared columns, then those that any load has added, by name."""
         folder = self._loads_folder(feed)
-        paths = [folder] if Storage(self.spark).exists(folder) else []
-        return read_parquet(self.spark, feed.schema, *paths)
+        if not Storage(self.spark).matching(join_path(folder, "load_date=*")):
+            return empty_table(self.spark, feed.schema)
+        loads = conform(self.spark.read.parquet(folder, mergeSchema=True), feed)
+        added = sorted(set(loads.columns) - set(feed.schema.names))
+        return loads.select(*feed.schema.names, *map(literal_column, added))
+
+
+def _with_all_columns(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of both. A column that is text in ``new`` becomes text, so that no value is lost."""
+    texts = {name.lower() for name, kind in new.dtypes if kind == "string"}
+    retyped = [name for name, kind in old.dtypes if kind != "string" and name.lower() in texts]
+    old = old.withColumns({name: literal_column(name).cast("string") for name in retyped})
+    return old.unionByName(new, allowMissingColumns=True)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from shiftlake.ingestion.listing import land_current_files
 from shiftlake.ingestion.queries import LISTING_DATE
 from shiftlake.plans import incremental
+from shiftlake.plans.column_fill import column_fill
 from shiftlake.plans.ingest import file_outcomes, ingest
 from shiftlake.plans.lake import Lake
 from shiftlake.plans.refresh import refresh_staffing, run_refresh, summarize
 from shiftlake.plans.releases import ReleasedZone, refresh_folder
-from shiftlake.plans.scheduled import run_scheduled
+from shiftlake.plans.scheduled import ScheduledRun, run_scheduled
 from shiftlake.reporting.dashboard import all_panels
-from shiftlake.reporting.views import MONTHLY_VIEW, describe_views, publish_views
+from shiftlake.reporting.views import describe_views, publish_views
 from shiftlake.sources.catalog import qualified
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.inputs import RawTables, read_input
@@ -30,6 +31,17 @@ def _lake_with_saved_state(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _run_on_history(
+    spark: SparkSession, data_dir: str, load_date: str, database: str
+) -> tuple[ScheduledRun, Lake, RawTables]:
+    lake = _lake_with_saved_state(spark, data_dir)
+    store, history = FileStore.from_tables(spark, data_dir), RawTables.read(spark, data_dir)
+    run = run_scheduled(store, lake, database, history, load_date)
+    if run.ingestion.error:
+        raise RuntimeError(f"ingestion failed: {run.ingestion.error}")
+    return run, lake, history
+
+
 def ingest_changed_files(
     spark: SparkSession, data_dir: str, load_date: str = LISTING_DATE
 ) -> DataFrame:
@@ -53,11 +65,12 @@ def etl_from_deliveries(
     return summarize(refresh_folder(RawTables.from_catalog(spark, database), lake.processed_folder))
 
 
-def processed_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def processed_atomic_publish(
+    spark: SparkSession, data_dir: str, database: str = "released"
+) -> DataFrame:
     """Publish the three tables as one release, and count what a reader of it then finds."""
-    releases = ReleasedZone(spark, scratch_folder(spark, "releases"))
-    releases.publish(RawTables.read(spark, data_dir))
-    current = releases.current()
+    releases = ReleasedZone(spark, scratch_folder(spark, "releases"), database)
+    current = releases.publish(RawTables.read(spark, data_dir))
     return summarize(current.zone).select(F.lit(current.number).alias("release_no"), "*")
 
 
@@ -82,18 +95,26 @@ def scheduled_run_end_to_end(
     spark: SparkSession, data_dir: str, load_date: str = LISTING_DATE, database: str = "staffing"
 ) -> DataFrame:
     """Ingest, refresh on top of the raw history, publish, and return the monthly KPIs."""
-    lake = _lake_with_saved_state(spark, data_dir)
-    store, history = FileStore.from_tables(spark, data_dir), RawTables.read(spark, data_dir)
-    run_scheduled(store, lake, database, history, load_date)
-    kpis = spark.table(qualified(database, MONTHLY_VIEW)).alias("kpis")
-    sizes = spark.table(qualified(database, FACT)).groupBy("year_month").count().alias("sizes")
-    same_month = F.col("kpis.year_month").eqNullSafe(F.col("sizes.year_month"))
-    month, *measures = kpis.columns
-    return kpis.join(sizes, same_month).select(
-        f"kpis.{month}", F.col("count").alias("fact_rows"), *measures
+    _run_on_history(spark, data_dir, load_date, database)
+    by_month = spark.table(qualified(database, FACT)).groupBy("year_month")
+    return by_month.agg(
+        F.count("*").alias("fact_rows"),
+        F.avg("nurse_to_patient_ratio").alias("avg_nurse_to_patient_ratio"),
+        F.avg("bed_utilization_rate").alias("avg_bed_utilization_rate"),
+        F.sum("total_nurse_hours").alias("total_nurse_hours"),
+        F.avg("mds_census").alias("avg_mds_census"),
     )
 
 
+def processed_schema_evolution(
+    spark: SparkSession, data_dir: str, load_date: str = LISTING_DATE, database: str = "staffing"
+) -> DataFrame:
+    """Let a scheduled run widen the tables by new columns, and show how far each one is filled."""
+    run, lake, history = _run_on_history(spark, data_dir, load_date, database)
+    headers = run.intakes[0].headers if run.intakes else {}
+    return column_fill(lake.processed, lake.raw_tables(history), headers)
+
+
 def staffing_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staffing loads into a stored table of facility-days, and return that table."""
     table = incremental.facility_day_table(spark, scratch_folder(spark, "facility-days"))

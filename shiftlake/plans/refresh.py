@@ -7,9 +7,11 @@ import logging
 from collections.abc import Collection
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlake.plans.compaction import finish_compaction
+from shiftlake.session import write_side_by_side
 from shiftlake.sources.inputs import RawTables
 from shiftlake.sources.schemas import (
     RAW_QUALITY,
@@ -19,7 +21,13 @@ from shiftlake.sources.schemas import (
     require_columns,
 )
 from shiftlake.sources.tables import append_rows, can_append, write_partitions
-from shiftlake.warehouse.fact import build_dimension, build_fact, build_latest_fact
+from shiftlake.warehouse.fact import (
+    build_dimension,
+    build_fact,
+    build_latest_fact,
+    month_figures,
+    register_renames,
+)
 from shiftlake.warehouse.processed import DIMENSION, FACT, PARTITIONING, QUALITY, ProcessedZone
 from shiftlake.warehouse.register import standardize_register
 from shiftlake.warehouse.staffing import standardize_staffing
@@ -45,34 +53,69 @@ def refresh(raw: RawTables, zone: ProcessedZone, *, latest_only: bool = False) -
     With ``latest_only`` the fact counts no redelivered record and no register snapshot twice.
     """
     require_columns(conform(raw.quality, RAW_QUALITY), [RAW_QUALITY.key_column], RAW_QUALITY.name)
-    refresh_staffing(raw.staffing, raw.register, zone, latest_only=latest_only)
-    zone.write(QUALITY, raw.quality)
+    fact = _fact_of(standardize_staffing(raw.staffing), raw.register, latest_only)
+    loads = set()
+
+    def write_staffing() -> None:
+        zone.write(FACT, fact)
+        refresh_dimension(raw.register, zone)
+
+    def write_quality() -> None:
+        zone.write(QUALITY, raw.quality)
+        loads.update(_load_dates(raw))
+
+    zone.record_loads(None)
+    write_side_by_side(zone.spark, [write_staffing, write_quality])
+    zone.record_loads(loads)
     log.info("refreshed %s", zone.root)
 
 
 def add_loads(raw: RawTables, zone: ProcessedZone, load_dates: Collection[str]) -> None:
     """Give the result of ``refresh`` to a zone that was refreshed from all loads but these.
 
-    Their fact rows are appended, so the work grows with the new loads and not with the history.
-    A full refresh is run where that would be wrong: a new register snapshot changes every month,
-    and a load that the fact already has rows of was landed again or stopped while being added.
+    Their fact rows, new facilities and quality rows are appended. No stored fact or quality file is
+    read or changed, so the work grows with the new loads and not with the history. A full refresh
+    is run where appending would be wrong: for a new register snapshot, which changes every month,
+    for new columns, for a load that was added before, and after a stop.
     """
     is_new = F.col("load_date").isin(*load_dates)
-    new_rows = _fact_of(standardize_staffing(raw.staffing).where(is_new), raw.register)
+    staffing = standardize_staffing(raw.staffing).where(is_new)
+    new_rows = {
+        FACT: _fact_of(staffing, raw.register),
+        DIMENSION: build_dimension(staffing, standardize_register(raw.register)),
+        QUALITY: raw.quality.where(is_new),
+    }
+    stored_loads = zone.loads()
     is_enough = (
-        can_append(new_rows, zone.path(FACT))
+        stored_loads is not None
+        and stored_loads.isdisjoint(load_dates)
+        and all(can_append(rows, zone.path(table)) for table, rows in new_rows.items())
         and raw.register.where(is_new).isEmpty()
-        and zone.read(FACT).where(is_new).isEmpty()
     )
     if not is_enough:
         refresh(raw, zone)
         return
-    append_rows(new_rows, zone.path(FACT), PARTITIONING[FACT])
-    refresh_dimension(raw.register, zone)
-    zone.write(QUALITY, raw.quality)
+
+    known = zone.read(DIMENSION).select(F.col("ccn").alias("known"))
+    is_known = F.col("ccn").eqNullSafe(F.col("known"))
+    new_rows[DIMENSION] = new_rows[DIMENSION].join(known, is_known, "left_anti")
+    appends = [
+        partial(append_rows, rows, zone.path(table), PARTITIONING[table])
+        for table, rows in new_rows.items()
+    ]
+    finish_compaction(zone.spark, zone.path(FACT))
+    zone.record_loads(None)
+    write_side_by_side(zone.spark, appends)
+    zone.record_loads(stored_loads.union(load_dates))
     log.info("added %s to %s", sorted(load_dates), zone.root)
 
 
+def _load_dates(raw: RawTables) -> set[str]:
+    as_text = F.col("load_date").cast("string")
+    dated = [table.select(as_text) for table in raw if "load_date" in table.columns]
+    return {date for (date,) in reduce(DataFrame.union, dated).dropna().distinct().collect()}
+
+
 def refresh_staffing(
     raw_staffing: DataFrame,
     raw_register: DataFrame,
@@ -108,36 +151,29 @@ def reprocess_month(
     staffing = standardize_staffing(raw_staffing).where(may_belong)
     stored_columns = map(literal_column, zone.read(FACT).columns)
     fact = _fact_of(staffing, raw_register, latest_only).select(*stored_columns)
+    finish_compaction(zone.spark, zone.path(FACT))
+    # The month may now hold rows of loads that the others lack, so nothing can be appended.
+    zone.record_loads(None)
     write_partitions(fact, zone.path(FACT), "year_month", [year_month])
 
 
 def _fact_of(staffing: DataFrame, raw_register: DataFrame, latest_only: bool = False) -> DataFrame:
     register = standardize_register(raw_register)
     require_columns(register, ["load_date"], RAW_REGISTER.name)
+    register = register.withColumnsRenamed(register_renames(staffing, register))
     return (build_latest_fact if latest_only else build_fact)(staffing, register)
 
 
 def summarize(zone: ProcessedZone) -> DataFrame:
     """Count what is stored: a row per month of the fact, and one for each other table."""
 
-    def counts(table: str, key: str) -> list[Column]:
-        return [
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("facilities"),
-        ]
-
-    kpis = {
-        "total_nurse_hours": F.sum("total_nurse_hours"),
-        "avg_ratio": F.avg("nurse_to_patient_ratio"),
-        "avg_utilization": F.avg("bed_utilization_rate"),
+    def counts(rows: DataFrame, key: str) -> DataFrame:
+        return rows.agg(F.count("*").alias("row_count"), F.count_distinct(key).alias("facilities"))
+
+    parts = {
+        FACT: month_figures(zone.read(FACT)),
+        DIMENSION: counts(zone.read(DIMENSION), "ccn"),
+        QUALITY: counts(conform(zone.read(QUALITY), RAW_QUALITY), RAW_QUALITY.key_column),
     }
-    parts = [
-        zone.read(FACT)
-        .groupBy("year_month")
-        .agg(*counts(FACT, "ccn"), *(kpi.alias(name) for name, kpi in kpis.items())),
-        zone.read(DIMENSION).agg(*counts(DIMENSION, "ccn")),
-        conform(zone.read(QUALITY), RAW_QUALITY).agg(*counts(QUALITY, RAW_QUALITY.key_column)),
-    ]
-    summary = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return summary.select("table_name", "year_month", "row_count", "facilities", *kpis)
+    named = (rows.select(F.lit(table).alias("table_name"), "*") for table, rows in parts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)

@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from shiftlake.plans.refresh import add_loads, refresh
+from shiftlake.reporting import views
+from shiftlake.sources.catalog import ensure_database, qualified
 from shiftlake.sources.commits import Commit, CommitLog
 from shiftlake.sources.inputs import RawTables
-from shiftlake.sources.storage import join_path, unique_name
-from shiftlake.warehouse.processed import ProcessedZone
+from shiftlake.sources.schemas import DECIMAL, TEXT, WHOLE, schema_of
+from shiftlake.sources.storage import Storage, join_path
+from shiftlake.sources.tables import empty_table
+from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY, ProcessedZone
+
+CURRENT, REPLACED, WITHDRAWN, EXPIRED = "current", "replaced", "withdrawn", "expired"
+
+_COUNTED = {"fact_rows": FACT, "dim_rows": DIMENSION, "quality_rows": QUALITY}
+_DESCRIPTION = schema_of(
+    release_no=IntegerType(),
+    state=TEXT,
+    **dict.fromkeys([*_COUNTED, "view_rows", "view_providers"], WHOLE),
+    view_hours=DECIMAL,
+)
 
 
 @dataclass(frozen=True)
@@ -19,47 +36,130 @@ class Release:
     """Three tables of one refresh. They never change, so a reader may keep them for long."""
 
     number: int
+    state: str
     zone: ProcessedZone
 
 
 class ReleasedZone:
-    """A folder of processed zones, one of which is current."""
+    """A folder of processed zones, one of which is current.
+
+    Given a ``database``, its tables and views follow the current release. They are switched right
+    after the folder's log, so a stop in between leaves SQL readers with the whole release before.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self._spark = spark
         self._root = root
+        self._database = database
         self._log = CommitLog(spark, join_path(root, "_commits"))
+        self._removers: dict[int, Callable[[], object]] = {}
 
     def exists(self) -> bool:
         return self._log.latest().number > 0
 
+    def releases(self) -> list[Release]:
+        """All that were ever published, numbered from 1."""
+        states = enumerate(_states(self._log.latest()).items(), 1)
+        return [Release(number, state, self._zone(folder)) for number, (folder, state) in states]
+
     def current(self) -> Release:
-        commit = self._log.latest()
-        if commit.number == 0:
-            raise FileNotFoundError(f"nothing has been published in {self._root}")
-        return self._release(commit)
+        for release in self.releases():
+            if release.state == CURRENT:
+                return release
+        raise FileNotFoundError(f"nothing has been published in {self._root}")
 
     def publish(self, raw: RawTables, *, latest_only: bool = False) -> Release:
         """Refresh into a new folder and make it current. A stop before that changes nothing."""
         previous = self._log.latest()
-        folder = unique_name("release")
+        folder, remove = Storage(self._spark).new_folder(self._root, "release")
         refresh(raw, self._zone(folder), latest_only=latest_only)
-        replaced = previous.details.get("folder")
-        return self._release(self._log.append(previous, folder=folder, replaced=replaced))
+        states = _with_current_as(REPLACED, previous) | {folder: CURRENT}
+        self._log.append(previous, releases=states)
+        self._removers[len(states)] = remove
+        return self.serve()
 
     def roll_back(self) -> Release:
-        """Go back to the release that the current one replaced."""
-        current = self._log.latest()
-        replaced = current.details.get("replaced")
-        if replaced is None:
-            raise FileNotFoundError(f"no earlier release to go back to in {self._root}")
-        return self._release(self._log.append(current, folder=replaced, replaced=None))
+        """Withdraw the current release for the one it replaced; nothing is built or removed."""
+        previous = self._log.latest()
+        earlier = [folder for folder, state in _states(previous).items() if state == REPLACED]
+        if not earlier:
+            raise FileNotFoundError(f"no unexpired release to go back to in {self._root}")
+        states = _with_current_as(WITHDRAWN, previous) | {earlier[-1]: CURRENT}
+        self._log.append(previous, releases=states)
+        return self.serve()
+
+    def expire(self, keep: int) -> list[str]:
+        """Give up all but the newest ``keep`` releases and the current one, for good.
+
+        The files of those that this object published are removed. Nothing that another run made is
+        ever deleted, so the folders of the other expired releases are returned for their owner.
+        """
+        if keep < 1:
+            raise ValueError("at least one release must be kept")
+        self.serve()
+        previous = self._log.latest()
+        states = _states(previous)
+        due = [folder for folder in list(states)[:-keep] if states[folder] in (REPLACED, WITHDRAWN)]
+        if due:
+            self._log.append(previous, releases=states | dict.fromkeys(due, EXPIRED))
+        expired = [release for release in self.releases() if release.state == EXPIRED]
+        left = [release for release in expired if Storage(self._spark).exists(release.zone.root)]
+        for release in left:
+            if self._database:
+                views.unregister_release(release.zone, self._database)
+            if release.number in self._removers:
+                self._removers[release.number]()
+        return [release.zone.root for release in left if release.number not in self._removers]
+
+    def serve(self) -> Release:
+        """Point the database, if there is one, at the current release, and return that."""
+        current = self.current()
+        if self._database:
+            ensure_database(self._spark, self._database, self._root)
+            views.serve_release(current.zone, self._database)
+        return current
+
+    def describe(self) -> DataFrame:
+        """A row per release: its state, the rows still stored, and what the views serve of it."""
+        rows = map(self._describe, self.releases())
+        return reduce(DataFrame.union, rows, empty_table(self._spark, _DESCRIPTION))
+
+    def _describe(self, release: Release) -> DataFrame:
+        figures = {"release_no": F.lit(release.number), "state": F.lit(release.state)}
+        if release.state != EXPIRED:
+            for name, table in _COUNTED.items():
+                figures[name] = release.zone.read(table).agg(F.count("*")).scalar()
+        row = self._spark.range(1).select()
+        if release.state == CURRENT and self._database:
+            row = self._spark.table(qualified(self._database, views.ENRICHED_VIEW)).agg(
+                F.count("*").alias("view_rows"),
+                F.count_distinct("provider_name").alias("view_providers"),
+                F.sum("total_nurse_hours").alias("view_hours"),
+            )
+        return row.withColumns(figures).to(_DESCRIPTION)
 
     def _zone(self, folder: str) -> ProcessedZone:
         return ProcessedZone(self._spark, join_path(self._root, folder))
 
-    def _release(self, commit: Commit) -> Release:
-        return Release(commit.number, self._zone(commit.details["folder"]))
+
+def _states(commit: Commit) -> dict[str, str]:
+    """Each release's state by its folder, oldest first. Early logs name only the last two."""
+    details = commit.details
+    last_two = {details.get("replaced"): REPLACED, details.get("folder"): CURRENT}
+    return details.get("releases", {folder: state for folder, state in last_two.items() if folder})
+
+
+def _with_current_as(new_state: str, commit: Commit) -> dict[str, str]:
+    return {folder: new_state if s == CURRENT else s for folder, s in _states(commit).items()}
+
+
+def publish_folder(spark: SparkSession, root: str, database: str) -> None:
+    """Make what ``open_processed`` reads the tables and views of a database."""
+    releases = ReleasedZone(spark, root, database)
+    if releases.exists():
+        releases.serve()
+    else:
+        views.publish_views(ProcessedZone(spark, root), database)
 
 
 def open_processed(spark: SparkSession, root: str) -> ProcessedZone:

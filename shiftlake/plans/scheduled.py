@@ -3,31 +3,29 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from shiftlake.ingestion.manifest import write_run_results
-from shiftlake.plans.ingest import Ingestion, ingest
+from shiftlake.plans.ingest import Ingestion, ingest_and_report
 from shiftlake.plans.job_events import recorded_run
-from shiftlake.plans.lake import Lake
-from shiftlake.plans.releases import refresh_folder
-from shiftlake.reporting.views import publish_views
+from shiftlake.plans.lake import Intake, Lake
+from shiftlake.plans.releases import publish_folder, refresh_folder
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.inputs import RawTables
 from shiftlake.sources.schemas import RAW_REGISTER
-from shiftlake.sources.storage import join_path, unique_name
 
 
 @dataclass(frozen=True)
 class ScheduledRun:
-    """``refresh_run_id`` names the refresh in the job events; it is None if none was needed."""
+    """``refresh_run_id`` names the refresh in the job events; it is None if there was none."""
 
     ingestion: Ingestion
-    results_path: str
-    refresh_run_id: str | None
+    refresh_run_id: str | None = None
+    intakes: tuple[Intake, ...] = ()
 
 
 def run_scheduled(
-    store: FileStore,
+    store: FileStore | Callable[[], FileStore],
     lake: Lake,
     database: str,
     history: RawTables | None = None,
@@ -41,16 +39,15 @@ def run_scheduled(
 
     ``history`` holds loads from before the lake, to be refreshed along with the lake's own. With
     ``append``, new loads are added to the stored fact where that equals rebuilding it, provided
-    that the history and the options are those of the run before.
+    that the history and the options are those of the run before. If ingestion fails as a whole,
+    the run ends with that result.
     """
-    ingestion = ingest(store, lake, load_date)
-    results_path = join_path(lake.results_folder, unique_name(ingestion.load_date))
-    write_run_results(ingestion.plan, results_path)
-    refresh_run_id = refresh_if_due(
-        lake, history, atomic=atomic, latest_only=latest_only, append=append
-    )
-    publish_views(lake.processed, database)
-    return ScheduledRun(ingestion, results_path, refresh_run_id)
+    ingestion = ingest_and_report(store, lake, load_date)
+    if ingestion.error:
+        return ScheduledRun(ingestion)
+    refreshed = refresh_if_due(lake, history, atomic=atomic, latest_only=latest_only, append=append)
+    publish_folder(lake.spark, lake.processed_folder, database)
+    return ScheduledRun(ingestion, *refreshed)
 
 
 def refresh_if_due(
@@ -60,22 +57,22 @@ def refresh_if_due(
     atomic: bool = False,
     latest_only: bool = False,
     append: bool = False,
-) -> str | None:
+) -> tuple[str | None, tuple[Intake, ...]]:
     """Refresh if files have landed since the last refresh, or if a processed table is absent.
 
-    A failure is recorded as a job event and raised. The request stays pending, so the next run
-    repeats the refresh without landing anything again.
+    Returns the refresh's run id and the loads that it took in. A failure is recorded as a job event
+    and raised. The request stays pending, so the next run repeats the refresh without landing
+    anything again.
     """
     state = lake.state
     request = state.pending_refresh()
     if request is None and lake.processed.is_complete():
-        return None
+        return None, ()
     load_dates = request.load_dates if request else ()
     # A register file may have replaced one of the same day, even if it has no good record itself.
     append = append and not any(lake.has_landed(RAW_REGISTER, date) for date in load_dates)
     with recorded_run(lake.spark, lake.events_folder, "refresh") as run_id:
-        for load_date in load_dates:
-            lake.take_in(load_date)
+        intakes = tuple(map(lake.take_in, load_dates))
         refresh_folder(
             lake.raw_tables(history),
             lake.processed_folder,
@@ -85,4 +82,4 @@ def refresh_if_due(
         )
         if request:
             state.mark_refreshed(request)
-    return run_id
+    return run_id, intakes

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.operators.joins import join_lookup
-from shiftlake.sources.catalog import ensure_database, qualified, register_table
+from shiftlake.sources import catalog
+from shiftlake.sources.catalog import qualified
 from shiftlake.sources.scratch import materialize
+from shiftlake.sources.storage import Storage
 from shiftlake.warehouse.fact import build_fact
 from shiftlake.warehouse.processed import DIMENSION, FACT, PARTITIONING, ProcessedZone
 from shiftlake.warehouse.register import ATTRIBUTES, current_register, numbered_rows
@@ -19,6 +22,8 @@ from shiftlake.warehouse.register import ATTRIBUTES, current_register, numbered_
 ENRICHED_VIEW = "v_fact_staffing_enriched"
 MONTHLY_VIEW = "v_monthly_staffing_kpis"
 FACILITY_VIEW = "v_top_facilities_utilization"
+# The one view that says which release is served. All public names read through it.
+_SWITCH_VIEW = "served_release"
 VIEW_COLUMNS = {
     ENRICHED_VIEW: (
         "ccn",
@@ -71,7 +76,7 @@ def enriched_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     return fact.select(*VIEW_COLUMNS[ENRICHED_VIEW])
 
 
-def _enriched_sql(database: str, dimension_columns: Sequence[str]) -> str:
+def _enriched_sql(fact: str, dimension: str, dimension_columns: Sequence[str]) -> str:
     """An attribute that the register came without is null, so the view keeps its columns."""
 
     def source(column: str) -> str:
@@ -83,8 +88,8 @@ def _enriched_sql(database: str, dimension_columns: Sequence[str]) -> str:
     # The null number has null attributes, so <=> gives the rows of =. But after =, Spark would
     # keep a hot facility in one task to spare a grouping by facility its shuffle.
     return (
-        f"SELECT {columns} FROM {qualified(database, FACT)} AS fact "
-        f"LEFT JOIN {qualified(database, DIMENSION)} AS facility ON fact.ccn <=> facility.ccn"
+        f"SELECT {columns} FROM {fact} AS fact "
+        f"LEFT JOIN {dimension} AS facility ON fact.ccn <=> facility.ccn"
     )
 
 
@@ -99,18 +104,69 @@ def publish_views(zone: ProcessedZone, database: str) -> None:
     Publish again after each refresh, so that the catalog learns of new and removed months.
     """
     spark = zone.spark
+    if spark.catalog.tableExists(qualified(database, _SWITCH_VIEW)):
+        for view in (*PARTITIONING, _SWITCH_VIEW):
+            if catalog.kind_of(spark, qualified(database, view)) == "VIEW":
+                spark.sql(f"DROP VIEW {qualified(database, view)}")
+    names = {table: qualified(database, table) for table in PARTITIONING}
+    enriched = _register_tables(zone, database, names, names)
+    catalog.define_view(spark, qualified(database, ENRICHED_VIEW), enriched)
+    _define_kpi_views(spark, database)
+
+
+def serve_release(zone: ProcessedZone, database: str) -> None:
+    """Switch the three tables' names and the three views to a zone that never changes, at once.
+
+    Its tables are registered under names of their own. One view then holds the rows of all of them
+    side by side, and each public name selects its part of that, so altering this single view is the
+    whole switch. The optimizer drops the other parts, and still prunes columns and months.
+    """
+    spark, names = zone.spark, _release_names(zone, database)
+    # Tables that are there may be in use. A stop can only have left their months unrecovered.
+    absent = [table for table, name in names.items() if not spark.catalog.tableExists(name)]
+    parts = {ENRICHED_VIEW: f"({_register_tables(zone, database, names, absent)})", **names}
+    if FACT not in absent:
+        spark.catalog.recoverPartitions(names[FACT])
+
+    def rows_of(part: str) -> str:
+        slots = (f"{'struct(*)' if other == part else 'NULL'} AS {other}" for other in parts)
+        return f"SELECT '{part}' AS part, {', '.join(slots)} FROM {parts[part]}"
+
+    switch = qualified(database, _SWITCH_VIEW)
+    catalog.define_view(spark, switch, " UNION ALL ".join(map(rows_of, parts)))
+    for part in parts:
+        query = f"SELECT {part}.* FROM {switch} WHERE part = '{part}'"
+        catalog.define_view(spark, qualified(database, part), query, evolving=True)
+    _define_kpi_views(spark, database)
+
+
+def unregister_release(zone: ProcessedZone, database: str) -> None:
+    """Remove from the catalog the tables of a release that is no longer served."""
+    for name in _release_names(zone, database).values():
+        catalog.unregister(zone.spark, name)
+
+
+def _release_names(zone: ProcessedZone, database: str) -> dict[str, str]:
+    """Names that follow from the zone's location, so that a moved lake is registered anew."""
+    tail = hashlib.sha256(Storage(zone.spark).absolute(zone.root).encode()).hexdigest()[:12]
+    return {table: qualified(database, f"{table}_{tail}") for table in PARTITIONING}
+
+
+def _register_tables(
+    zone: ProcessedZone, database: str, names: Mapping[str, str], tables: Iterable[str]
+) -> str:
+    """Register those tables under their ``names``, and return the enriched view's query."""
     schemas = {table: zone.read(table).schema for table in PARTITIONING}
-    ensure_database(spark, database, zone.root)
-    for table, partition_by in PARTITIONING.items():
-        name = qualified(database, table)
-        register_table(spark, name, zone.path(table), schemas[table], partition_by)
-    definitions = {
-        ENRICHED_VIEW: _enriched_sql(database, schemas[DIMENSION].names),
-        MONTHLY_VIEW: _kpi_sql(database, MONTHLY_VIEW),
-        FACILITY_VIEW: _kpi_sql(database, FACILITY_VIEW),
-    }
-    for view, query in definitions.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, view)} AS {query}")
+    catalog.ensure_database(zone.spark, database, zone.root)
+    for table in tables:
+        path, partition_by = zone.path(table), PARTITIONING[table]
+        catalog.register_table(zone.spark, names[table], path, schemas[table], partition_by)
+    return _enriched_sql(names[FACT], names[DIMENSION], schemas[DIMENSION].names)
+
+
+def _define_kpi_views(spark: SparkSession, database: str) -> None:
+    for view in (MONTHLY_VIEW, FACILITY_VIEW):
+        catalog.define_view(spark, qualified(database, view), _kpi_sql(database, view))
 
 
 def describe_views(spark: SparkSession, database: str) -> DataFrame:

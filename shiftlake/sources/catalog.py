@@ -35,17 +35,38 @@ def register_table(
     schema: StructType,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Make ``name`` an external table over a Parquet folder, replacing an earlier registration.
-
-    A managed table of that name is refused, because dropping it would delete its files.
-    """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table")
+    """Make ``name`` an external table over a Parquet folder, replacing an earlier registration."""
     if not Storage(spark).exists(path):
         raise FileNotFoundError(path)
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    unregister(spark, name)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} {_location(spark, path)}")
     if partition_by:
         spark.catalog.recoverPartitions(name)
+
+
+def kind_of(spark: SparkSession, name: str) -> str | None:
+    """``EXTERNAL``, ``MANAGED`` or ``VIEW``; None if nothing has the name."""
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def unregister(spark: SparkSession, name: str) -> None:
+    """Forget an external table. A managed one is refused, as dropping it would delete its files."""
+    kind = kind_of(spark, name)
+    if kind not in (None, "EXTERNAL"):
+        raise ValueError(f"{name} exists and is not an external table")
+    if kind:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def define_view(spark: SparkSession, name: str, query: str, *, evolving: bool = False) -> None:
+    """Create the view, or alter it in one step; CREATE OR REPLACE would drop it first.
+
+    An ``evolving`` view takes on whatever columns its query comes to have.
+    """
+    if kind_of(spark, name) == "VIEW":
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        unregister(spark, name)
+        spark.sql(f"CREATE VIEW {name} {'WITH SCHEMA EVOLUTION' if evolving else ''} AS {query}")

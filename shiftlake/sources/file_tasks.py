@@ -1,4 +1,4 @@
-"""The only Python that runs inside tasks: list, put and get files under exact names.
+"""List, put and get files under exact names, inside tasks.
 
 Spark's writers choose their own file names, and its readers skip some names and gather the whole
 listing in one process. This module imports nothing from the library and is shipped with the
@@ -13,7 +13,7 @@ import shutil
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, groupby
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 # An object store answers one request slowly but many at once.
 _PARALLEL_REQUESTS = 8
 _BYTES_PER_BATCH = 16 * 1024**2
+_FILES_PER_BATCH = 10_000
 _RENAMING_FILE_SYSTEMS = ("local", "hdfs")
 # Files are drafted here, beside their folders, so that a lost task leaves nothing inside those.
 _DRAFTS = "_drafts"
@@ -44,20 +45,21 @@ def list_folders(batches: Batches, root_uri: str) -> Batches:
     """Yield the files that lie directly in each ``folder``; an absent folder has none."""
     files, root = open_location(root_uri)
     for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-        found = files.get_file_info(fs.FileSelector(_inside(root, folder), allow_not_found=True))
-        found = [f for f in found if f.is_file and not _HADOOP_CHECKSUM.fullmatch(f.base_name)]
-        yield pa.record_batch(
-            {
-                "folder": pa.array([folder] * len(found), pa.string()),
-                "file_name": pa.array([file.base_name for file in found], pa.string()),
-                "size": pa.array([file.size for file in found], pa.int64()),
-                "modified_ms": pa.array([file.mtime_ns // 10**6 for file in found], pa.int64()),
-            }
-        )
+        listed = files.get_file_info(fs.FileSelector(_inside(root, folder), allow_not_found=True))
+        plain = (f for f in listed if f.is_file and not _HADOOP_CHECKSUM.fullmatch(f.base_name))
+        for found in batched(plain, _FILES_PER_BATCH):
+            yield pa.record_batch(
+                {
+                    "folder": [folder] * len(found),
+                    "file_name": [file.base_name for file in found],
+                    "size": [file.size for file in found],
+                    "modified_ms": [file.mtime_ns // 10**6 for file in found],
+                }
+            )
 
 
 def put_files(batches: Batches, root_uri: str, source_uri: str | None) -> Batches:
-    """Write each ``source`` to its ``path``, and yield the paths with the stored sizes.
+    """Write each ``source`` to its ``path``, and yield the path with its size or its error.
 
     A source is the content itself or, given ``source_uri``, the path of a file to stream from.
     A file appears whole or not at all, and writing it again gives the same file, so a task may
@@ -67,7 +69,7 @@ def put_files(batches: Batches, root_uri: str, source_uri: str | None) -> Batche
     files, root = open_location(root_uri)
     source_files, source_root = open_location(source_uri) if source_uri else (None, None)
     renames = files.type_name in _RENAMING_FILE_SYSTEMS
-    drafts = posixpath.join(root, _DRAFTS)
+    drafts, made = posixpath.join(root, _DRAFTS), set()
 
     def opened(source: pa.Scalar) -> pa.NativeFile:
         if source_files is None:
@@ -76,20 +78,29 @@ def put_files(batches: Batches, root_uri: str, source_uri: str | None) -> Batche
 
     def put(target: str, source: pa.Scalar) -> int:
         first = posixpath.join(drafts, uuid.uuid4().hex) if renames else target
+        if renames:
+            for folder in {drafts, posixpath.dirname(target)} - made:
+                files.create_dir(folder)
+                made.add(folder)
         with opened(source) as reader, files.open_output_stream(first, compression=None) as writer:
             shutil.copyfileobj(reader, writer, min(reader.size() + 1, _BYTES_PER_BATCH))
         if renames:
             files.move(first, target)
         return files.get_file_info(target).size
 
+    def attempt(target: str, source: pa.Scalar) -> tuple[int | None, str | None]:
+        try:
+            return put(target, source), None
+        except OSError as error:
+            return None, f"{type(error).__name__}: {error}"
+
     with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
         for batch in batches:
             targets = [_inside(root, path) for path in batch["path"].to_pylist()]
-            if renames:
-                for folder in {drafts, *map(posixpath.dirname, targets)}:
-                    files.create_dir(folder)
-            sizes = pa.array(pool.map(put, targets, batch["source"]), pa.int64())
-            yield pa.record_batch({"path": batch["path"], "size": sizes})
+            outcomes = list(pool.map(attempt, targets, batch["source"]))
+            sizes = pa.array([size for size, _ in outcomes], pa.int64())
+            errors = pa.array([error for _, error in outcomes], pa.string())
+            yield pa.record_batch({"path": batch["path"], "size": sizes, "error": errors})
 
 
 def get_ranges(batches: Batches, root_uri: str) -> Batches:

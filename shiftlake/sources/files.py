@@ -16,7 +16,7 @@ from shiftlake.sources.storage import Storage
 cloudpickle.register_pickle_by_value(file_tasks)
 
 _LISTED = schema_of(folder=TEXT, file_name=TEXT, size=WHOLE, modified_ms=WHOLE)
-_WRITTEN = schema_of(path=TEXT, size=WHOLE)
+_WRITTEN = schema_of(path=TEXT, size=WHOLE, error=TEXT)
 
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
@@ -27,7 +27,7 @@ def list_files(folders: DataFrame, root: str) -> DataFrame:
 
 
 def write_files(files: DataFrame, root: str, source_root: str | None = None) -> DataFrame:
-    """Write each ``source`` to its ``path`` once the result, ``(path, size)``, is computed.
+    """Write each ``source`` to its ``path`` once the result, ``(path, size, error)``, is computed.
 
     A source is the content itself or, given ``source_root``, the path of a file under that.
     """

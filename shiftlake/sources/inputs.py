@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftlake.sources.catalog import qualified
-from shiftlake.sources.schemas import FEEDS, RAW_REGISTER, Table, conform
+from shiftlake.sources.schemas import FEEDS, Feed, Table, conform, require_columns
 from shiftlake.sources.storage import join_path
 
 
@@ -16,9 +17,31 @@ def input_path(data_dir: str, table: Table) -> str:
     return join_path(data_dir, f"{table.name}.parquet")
 
 
+def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A raw table with every column that any of its files has, the declared ones conformed.
+
+    Raises ``SchemaError`` if the facility number or another required column is absent.
+    """
+    rows = conform(spark.read.parquet(input_path(data_dir, feed), mergeSchema=True), feed)
+    require_columns(rows, [feed.key_column, *feed.required_values], feed.name)
+    return rows
+
+
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The table with its declared schema, which spares a pass over the file footers."""
-    return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
+    """Exactly the table's declared columns; optional ones that are not stored are null."""
+    if not isinstance(table, Feed):
+        return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
+    rows = read_raw(spark, data_dir, table)
+    if rows.columns == table.schema.names:
+        return rows
+    absent = [field for field in table.schema if field.name not in rows.columns]
+    filled = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+    return filled.select(table.schema.names)
+
+
+def loads_table(feed: Feed) -> str:
+    """The catalog name of the feed's records with declared types, beside its discovered table."""
+    return f"{feed.name}_loads"
 
 
 @dataclass(frozen=True)
@@ -32,22 +55,20 @@ class RawTables:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
         """Read the columns that are really stored, so that a refresh can tell which are absent."""
-        return cls(
-            *(conform(spark.read.parquet(input_path(data_dir, feed)), feed) for feed in FEEDS)
-        )
+        return cls(*(read_raw(spark, data_dir, feed) for feed in FEEDS))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> RawTables:
-        """The tables named like the feeds in a database, such as those that discovery registers.
+        """Each feed's ``loads_table`` in a database, or else the table named like the feed.
 
-        The fact keeps undeclared columns, so one that both its sides have gets a prefix in one.
+        A discovered type would already have cost a code such as ``0521`` its leading zero.
         """
-        staffing, register, quality = (
-            conform(spark.table(qualified(database, feed.name)), feed) for feed in FEEDS
-        )
-        shared = (set(staffing.columns) & set(register.columns)) - set(RAW_REGISTER.schema.names)
-        prefixed = register.withColumnsRenamed({name: f"register {name}" for name in shared})
-        return cls(staffing, prefixed, quality)
+
+        def read(feed: Feed) -> DataFrame:
+            loads, plain = (qualified(database, name) for name in (loads_table(feed), feed.name))
+            return conform(spark.table(loads if spark.catalog.tableExists(loads) else plain), feed)
+
+        return cls(*map(read, FEEDS))
 
     def __iter__(self) -> Iterator[DataFrame]:
         """The tables in the order of ``FEEDS``."""

@@ -12,10 +12,10 @@ from shiftlake.functions.arithmetic import or_zero
 from shiftlake.sources import csv_pieces
 from shiftlake.sources.files import list_files, write_files
 from shiftlake.sources.schemas import FEEDS, TEXT, WHOLE, Feed, schema_of
-from shiftlake.sources.scratch import materialize, materialize_observing
+from shiftlake.sources.scratch import materialize_observing
 from shiftlake.sources.storage import Storage, join_path
 
-RECEIPTS = schema_of(landed_key=TEXT, landed_bytes=WHOLE)
+RECEIPTS = schema_of(landed_key=TEXT, landed_bytes=WHOLE, landing_error=TEXT)
 
 _LOAD_FOLDER = "load_date="
 _KEY_PATTERN = rf"(?s)\A(.*/){_LOAD_FOLDER}([^/]*)/([^/]*)\z"
@@ -43,14 +43,27 @@ def _parts_of_path() -> list[Column]:
     return [F.regexp_extract("path", _KEY_PATTERN, group).alias(name) for group, name in numbered]
 
 
-def land_files(files: DataFrame, root: str, source_root: str | None = None) -> DataFrame:
-    """Write each row's ``content`` at its ``landed_key`` under the root; return the receipts.
+def try_landing(
+    files: DataFrame, root: str, source_root: str | None = None
+) -> tuple[DataFrame, str | None]:
+    """Write each row's ``content`` at its ``landed_key`` under the root, as far as that works.
 
-    Given ``source_root``, the file at the row's ``file_id`` under that is copied instead.
+    Returns a receipt per file, and one of their errors if there are any. Given ``source_root``,
+    the file at the row's ``file_id`` under that is copied instead.
     """
     source = F.col("file_id" if source_root else "content").alias("source")
     wanted = files.select(F.col("landed_key").alias("path"), source)
-    return materialize(write_files(wanted, root, source_root).toDF(*RECEIPTS.names), "receipts")
+    written = write_files(wanted, root, source_root).toDF(*RECEIPTS.names)
+    receipts, seen = materialize_observing(written, "receipts", error=F.min("landing_error"))
+    return receipts, seen["error"]
+
+
+def land_files(files: DataFrame, root: str, source_root: str | None = None) -> DataFrame:
+    """``try_landing`` for when every file must land: ``OSError`` if one does not."""
+    receipts, error = try_landing(files, root, source_root)
+    if error:
+        raise OSError(error)
+    return receipts.drop("landing_error")
 
 
 class LandedFiles:

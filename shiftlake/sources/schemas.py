@@ -18,6 +18,21 @@ DECIMAL = T.DoubleType()
 DATE = T.DateType()
 INSTANT = T.TimestampType()
 
+# The columns that the refresh adds or renames to. A delivered column must not take their place.
+_DERIVED_COLUMNS = (
+    "ccn",
+    "work_date",
+    "year_month",
+    "total_nurse_hours",
+    "mds_census",
+    "nurse_to_patient_ratio",
+    "facility_state",
+    "certified_beds",
+    "bed_utilization_rate",
+    "first_load_date",
+)
+_CLASH_TAIL = "_in_file"
+
 
 def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
@@ -43,6 +58,7 @@ class Feed(Table):
     key_column: str
     key_header: str
     spaced_headers: bool
+    required_values: tuple[str, ...] = ()
 
     @property
     def delivered_fields(self) -> list[T.StructField]:
@@ -55,6 +71,12 @@ class Feed(Table):
             return self.key_header
         return column.replace("_", " ") if self.spaced_headers else column
 
+    def added_column(self, header: str) -> str:
+        """The stored name of an undeclared column: its header, with a tail if that would clash."""
+        is_taken = column_slug(header) in self.schema.names or header in _DERIVED_COLUMNS
+        is_odd = header[:1] in ("", "_") or header.endswith(_CLASH_TAIL)
+        return header + _CLASH_TAIL if is_taken or is_odd else header
+
 
 RAW_STAFFING = Feed(
     name="raw_pbj",
@@ -62,6 +84,7 @@ RAW_STAFFING = Feed(
     key_column="provnum",
     key_header="provnum",
     spaced_headers=False,
+    required_values=("workdate", "mdscensus", "hrs_rn", "hrs_lpn", "hrs_cna"),
     schema=schema_of(
         provnum=TEXT,
         workdate=TEXT,
@@ -178,16 +201,20 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Give the table's declared columns their declared names and types, in any spelling.
 
-    Absent columns stay absent, and undeclared ones pass through.
+    Absent columns stay absent, and undeclared ones pass through. Loads that spell a column
+    differently fill one column.
     """
     declared = {field.name: field.dataType for field in table.schema}
-    columns = []
+    if all(declared.get(field.name) == field.dataType for field in rows.schema):
+        return rows
+    spellings: dict[str, list[Column]] = {}
     for field in rows.schema:
         column, name = literal_column(field.name), column_slug(field.name)
         if name not in declared:
-            columns.append(column)
+            name = field.name
         elif field.dataType == TEXT:
-            columns.append(parse_as(column, declared[name].simpleString()).alias(name))
+            column = parse_as(column, declared[name].simpleString())
         else:
-            columns.append(column.try_cast(declared[name]).alias(name))
-    return rows.select(columns)
+            column = column.try_cast(declared[name])
+        spellings.setdefault(name, []).append(column)
+    return rows.select([F.coalesce(*columns).alias(name) for name, columns in spellings.items()])

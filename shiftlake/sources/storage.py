@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -59,16 +59,24 @@ class Storage:
         files, location = self._locate(pattern)
         return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
+    def new_folder(self, parent: str, label: str) -> tuple[str, Callable[[], object]]:
+        """Make a new folder inside ``parent``; return its name, and a function that removes it.
+
+        This is the only way to remove anything, so a run can never delete what it did not make.
+        """
+        name = unique_name(label)
+        files, made = self._locate(join_path(parent, name))
+        files.mkdirs(made)
+        return name, lambda: files.delete(made, True)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a new folder inside ``parent`` and yield its name; remove it again afterwards."""
-        name = unique_name("shiftlake")
-        files, made = self._locate(join_path(parent, name))
-        files.mkdirs(made)
+        name, remove = self.new_folder(parent, "shiftlake")
         try:
             yield name
         finally:
-            files.delete(made, True)
+            remove()
 
     def read_text(self, path: str) -> str:
         files, location = self._locate(path)

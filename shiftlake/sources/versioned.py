@@ -73,6 +73,13 @@ class VersionedTable:
             notes={**previous.details.get("notes", {}), **notes},
         )
 
+    def replaced_folders(self) -> list[str]:
+        """The version folders that the table no longer uses. Ask only while no update runs."""
+        used = {self._folder(*version) for version in self._versions(self._log.latest()).items()}
+        storage = Storage(self.spark)
+        stored = storage.matching(self._folder("*", "*"))
+        return sorted(set(stored) - set(map(storage.absolute, used)))
+
     @staticmethod
     def _versions(commit: Commit) -> dict[str, str]:
         return commit.details.get("versions", {})

@@ -29,6 +29,20 @@ MEASURE_COLUMNS = (
 )
 
 
+def register_renames(staffing: DataFrame, register: DataFrame) -> dict[str, str]:
+    """Other names for the register's columns that the staffing has too; the fact keeps both."""
+    shared = {name.lower() for name in staffing.columns} - {"ccn", "load_date"}
+    taken = {name.lower() for name in (*staffing.columns, *register.columns)}
+    renames = {}
+    for name in register.columns:
+        if name.lower() in shared:
+            renames[name] = name
+            while renames[name].lower() in taken:
+                renames[name] = f"register {renames[name]}"
+            taken.add(renames[name].lower())
+    return renames
+
+
 def _with_register(
     staffing: DataFrame, register: DataFrame, where: Column | None = None
 ) -> DataFrame:
@@ -98,3 +112,14 @@ def build_dimension(staffing: DataFrame, register: DataFrame) -> DataFrame:
     """
     current = current_register(register).select("ccn", *attributes_of(register))
     return staffing.select("ccn").distinct().join(current, "ccn", "left")
+
+
+def month_figures(fact: DataFrame) -> DataFrame:
+    """What a job reports of the fact that it stored: each month's rows, facilities and KPIs."""
+    return fact.groupBy("year_month").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("ccn").alias("facilities"),
+        F.sum("total_nurse_hours").alias("total_nurse_hours"),
+        F.avg("nurse_to_patient_ratio").alias("avg_ratio"),
+        F.avg("bed_utilization_rate").alias("avg_utilization"),
+    )

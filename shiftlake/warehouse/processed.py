@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftlake.sources.commits import CommitLog
 from shiftlake.sources.storage import join_path
 from shiftlake.sources.tables import read_table, table_exists, write_table
 
@@ -38,5 +40,21 @@ class ProcessedZone:
         """A few whole rows, to show that the table can be read; fails if it cannot."""
         return self.read(table).limit(PREVIEW_ROWS)
 
+    def loads(self) -> set[str] | None:
+        """The load dates that the tables hold, each wholly; None after an unfinished change."""
+        loads = self._load_log().latest().details.get("loads")
+        return None if loads is None else set(loads)
+
+    def record_loads(self, loads: Iterable[str] | None) -> None:
+        """Record None before a change to the tables, and their load dates once it is finished."""
+        log = self._load_log()
+        previous = log.latest()
+        if loads is not None or previous.number:
+            log.append(previous, loads=None if loads is None else sorted(loads))
+
+    def _load_log(self) -> CommitLog:
+        """It lies in the fact's folder, so that replacing the fact forgets it."""
+        return CommitLog(self.spark, join_path(self.path(FACT), "_loads"))
+
     def is_complete(self) -> bool:
         return all(table_exists(self.spark, self.path(table)) for table in PARTITIONING)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftlake.sources.inputs import read_input
-from shiftlake.sources.schemas import RAW_QUALITY
+from shiftlake.sources.inputs import read_raw
+from shiftlake.sources.schemas import RAW_QUALITY, RAW_REGISTER, RAW_STAFFING
 from shiftlake.sources.scratch import scratch_folder
 from shiftlake.sources.tables import write_table
 from shiftlake.warehouse.fact import (
@@ -14,6 +14,7 @@ from shiftlake.warehouse.fact import (
     build_dimension,
     build_fact,
     build_latest_fact,
+    register_renames,
 )
 from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY, ProcessedZone
 from shiftlake.warehouse.register import (
@@ -21,8 +22,9 @@ from shiftlake.warehouse.register import (
     read_register,
     register_history,
     snapshot_changes,
+    standardize_register,
 )
-from shiftlake.warehouse.staffing import read_staffing
+from shiftlake.warehouse.staffing import read_staffing, standardize_staffing
 
 
 def _new_zone(spark: SparkSession) -> ProcessedZone:
@@ -37,17 +39,19 @@ def _preview(table: str, rows: DataFrame) -> DataFrame:
 
 def staffing_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staffing record with its facility number, date, month, hours, census and ratio."""
-    return read_staffing(spark, data_dir)
+    return standardize_staffing(read_raw(spark, data_dir, RAW_STAFFING))
 
 
 def provider_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every register row under the standard column names."""
-    return read_register(spark, data_dir)
+    return standardize_register(read_raw(spark, data_dir, RAW_REGISTER))
 
 
 def fact_staffing_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staffing records with their facility's register rows and bed utilization."""
-    return build_fact(read_staffing(spark, data_dir), read_register(spark, data_dir))
+    staffing = staffing_standardize(spark, data_dir)
+    register = provider_standardize(spark, data_dir)
+    return build_fact(staffing, register.withColumnsRenamed(register_renames(staffing, register)))
 
 
 def dim_facility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +61,7 @@ def dim_facility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality scores, written to a processed zone unchanged and read back."""
-    return _new_zone(spark).write(QUALITY, read_input(spark, data_dir, RAW_QUALITY))
+    return _new_zone(spark).write(QUALITY, read_raw(spark, data_dir, RAW_QUALITY))
 
 
 def preview_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def preview_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quality table and show ten of its stored rows."""
-    return _preview(QUALITY, read_input(spark, data_dir, RAW_QUALITY))
+    return _preview(QUALITY, read_raw(spark, data_dir, RAW_QUALITY))
 
 
 def fact_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shiftlake.sources.schemas import RAW_STAFFING, conform, literal_column, req
 # The roles whose hours are nurse hours: registered nurses, practical nurses and nurse aides.
 NURSE_ROLES = ("rn", "lpn", "cna")
 NURSE_HOURS = tuple(f"hrs_{role}" for role in NURSE_ROLES)
-REQUIRED_COLUMNS = ("provnum", "workdate", "mdscensus", *NURSE_HOURS)
+REQUIRED_COLUMNS = (RAW_STAFFING.key_column, *RAW_STAFFING.required_values)
 
 # Fewer nurse hours per resident and day than this count as low staffing.
 LOW_STAFFING_HOURS = 3

@@ -100,6 +100,25 @@ def test_a_refresh_from_the_catalog_keeps_undeclared_columns(run, tmp_path):
     assert (row["county"], row["register county"], row["mds_census"]) == ("Hill", "Vale", 10)
 
 
+def test_a_refresh_from_the_catalog_changes_no_delivered_value(run, tmp_path):
+    key = "CMS Certification Number (CCN)"
+    put_files(
+        tmp_path / "raw",
+        {
+            "pbj/load_date=2024-11-05/a.csv": "PROVNUM,WorkDate,MDScensus\n1,10/01/2024,10.9",
+            "provider/load_date=2024-11-05/b.csv": f"{key},Number of Certified Beds\n"
+            "000001,90\n000002,90.5",
+            "quality/load_date=2024-11-05/c.csv": f"{key},Measure Code,Footnote\n000001,0521,09",
+        },
+    )
+    run("discover", lake=tmp_path, database="delivered")
+    run("refresh", "--from-catalog", input="delivered", processed=tmp_path / "processed")
+    (fact,) = pq.read_table(tmp_path / "processed/fact_staffing_daily").to_pylist()
+    (scores,) = pq.read_table(tmp_path / "processed/quality_measures").to_pylist()
+    assert (fact["certified_beds"], fact["mdscensus"]) == ("90", None)
+    assert (scores["measure_code"], scores["footnote"]) == ("0521", "09")
+
+
 def test_an_appending_run_leaves_the_stored_fact_files(run, places, tmp_path):
     fact = tmp_path / "lake/processed/fact_staffing_daily"
     run("run", "--append", **places)
@@ -108,6 +127,7 @@ def test_an_appending_run_leaves_the_stored_fact_files(run, places, tmp_path):
     run("run", "--append", **{**places, "load-date": "2024-11-06"})
     assert files_in(fact).items() > stored.items()
     assert sorted(pq.read_table(fact)["workdate"].to_pylist()) == ["10/01/2024", "10/02/2024"]
+    assert json.loads(run("compact", processed=fact.parent)) == ["2024-10"]
 
 
 def test_a_folder_that_cannot_be_landed_shows_in_the_exit_status(run, awkward_dir, tmp_path):
@@ -124,14 +144,14 @@ def test_jobs_on_raw_tables(run, tmp_path):
     run("reprocess", "--latest-only", month="2024-03", **places)
     assert "OPENED" in pq.read_table(tmp_path / "processed/dim_facility")["ccn"].to_pylist()
     assert json.loads(run("merge", input=tmp_path, tables=tmp_path / "tables")) == {
-        "facility_days": {"merged_loads": [APRIL]},
-        "current_scores": {"merged_loads": [JANUARY]},
+        "facility_days": {"merged_loads": [APRIL], "replaced_folders": []},
+        "current_scores": {"merged_loads": [JANUARY], "replaced_folders": []},
     }
     forecast = run("query", "census_forecast", input=tmp_path, set="year_month=2024-04")
     assert "2024-04-30" in forecast
 
 
-def test_a_folder_of_releases_keeps_getting_releases(run, tmp_path):
+def test_a_folder_of_releases_keeps_getting_releases(spark, run, tmp_path):
     for feed, row in zip(FEEDS, (record(), entry(), score())):
         write_input(tmp_path, feed, [row])
     processed = tmp_path / "processed"
@@ -141,6 +161,11 @@ def test_a_folder_of_releases_keeps_getting_releases(run, tmp_path):
     assert "OPENED" in run("preview", processed=processed)
     run("roll-back", processed=processed)
     assert "OPENED" not in run("preview", processed=processed)
+    assert spark.table("staffing.v_fact_staffing_enriched").count() == 1
+    run("refresh", input=tmp_path, processed=processed)
+    stored = files_in(processed)
+    assert len(run("expire", processed=processed, keep=1).splitlines()) == 2
+    assert files_in(processed).items() > stored.items()
     with pytest.raises(SystemExit, match="releases never change"):
         run("reprocess", input=tmp_path, processed=processed, month="2024-03")
 

@@ -10,13 +10,14 @@ from py4j.protocol import Py4JJavaError
 
 from shiftlake.ingestion.manifest import plan_run, write_run_results
 from shiftlake.ingestion.state import IngestionState
-from shiftlake.plans.ingest import ingest
+from shiftlake.plans.ingest import ingest, ingest_and_report
 from shiftlake.plans.lake import Lake
 from shiftlake.plans.scheduled import run_scheduled
-from shiftlake.reporting.views import MONTHLY_VIEW
+from shiftlake.reporting.views import ENRICHED_VIEW, MONTHLY_VIEW, VIEW_COLUMNS
 from shiftlake.sources.file_store import FileStore
 from shiftlake.sources.schemas import EXPECTED_FILES, SOURCE_LISTING
-from shiftlake.warehouse.processed import ProcessedZone
+from shiftlake.sources.tables import read_table
+from shiftlake.warehouse.processed import FACT, ProcessedZone
 from tests.records import entry, raw_tables, record
 from tests.support import files_in, frame, make_rows, rows_of, stopped_at
 
@@ -120,9 +121,9 @@ def test_a_stop_between_landing_and_saving_loses_and_doubles_nothing(spark, lake
 
 
 def test_files_that_land_during_a_refresh_are_owed_another(spark, lake):
-    lake.state.upsert(stamps(spark, {"a.csv": "1"}), landed_on=TODAY)
+    lake.state.upsert(stamps(spark, {"a.csv": "1"}), landed_on=[TODAY])
     request = lake.state.pending_refresh()
-    lake.state.upsert(stamps(spark, {"a.csv": "2"}), landed_on=TOMORROW)
+    lake.state.upsert(stamps(spark, {"a.csv": "2"}), landed_on=[TOMORROW])
     lake.state.mark_refreshed(request)
     assert lake.state.pending_refresh().load_dates == (TOMORROW,)
 
@@ -169,3 +170,74 @@ def test_scheduled_runs_refresh_when_due_and_repeat_a_failed_refresh(spark, lake
     assert run("2", 9) == (True, {"2024-03": 1.0, "2024-10": 9.0})
     failures = [event for event in json_lines(lake.events_folder) if event["run_state"] == "FAILED"]
     assert [event["message"] for event in failures] == ["Stop: stopped by the test"]
+
+
+def failure_messages(lake: Lake) -> list[str]:
+    events = json_lines(lake.events_folder)
+    return [event["message"] for event in events if event["run_state"] == "FAILED"]
+
+
+def test_a_retry_on_the_next_day_doubles_nothing(spark, lake, tmp_path):
+    with stopped_at(IngestionState, "upsert"):
+        ingest(store_of(spark, {"f/a.csv": ("1", "a")}), lake, TODAY)
+    ingest(store_of(spark, {"f/a.csv": ("1", "a"), "g/b.csv": ("1", "b")}), lake, TOMORROW)
+    landed = {f"load_date={TODAY}/a.csv": b"a", f"load_date={TOMORROW}/b.csv": b"b"}
+    assert files_in(tmp_path / "raw/pbj") == landed
+    assert lake.state.pending_refresh().load_dates == (TODAY, TOMORROW)
+
+
+def test_a_saved_file_is_not_overwritten_after_a_stop_just_past_saving(spark, lake, tmp_path):
+    with stopped_at(IngestionState, "finish_landings"):
+        ingest(store_of(spark, {"f/a.csv": ("1", "first")}), lake, TODAY)
+    ingest(store_of(spark, {"f/a.csv": ("2", "second")}), lake, TOMORROW)
+    assert sorted(files_in(tmp_path / "raw").values()) == [b"first", b"second"]
+
+
+def test_a_failed_copy_fails_only_its_folder_and_is_made_up_for(spark, lake, tmp_path):
+    store = store_of(spark, {"f/a.csv": ("1", "a"), "f/b.csv": ("1", "b"), "g/c.csv": ("1", "c")})
+    obstacle = tmp_path / f"raw/pbj/load_date={TODAY}/b.csv"
+    obstacle.mkdir(parents=True)
+    results = json_lines(ingest_and_report(store, lake, TODAY).results_path)
+    assert {found["folder_id"]: found["status_code"] for found in results} == {"f": 500, "g": 200}
+    assert rows_of(lake.state.read()) == [("c.csv", "1")]
+
+    obstacle.rmdir()
+    assert ingest_and_report(store, lake, TOMORROW).files_by_status["uploaded"] == 2
+    assert sorted(files_in(tmp_path / "raw").values()) == [b"a", b"b", b"c"]
+    (message,) = failure_messages(lake)
+    assert message.startswith("cannot land b.csv")
+
+
+def test_a_run_that_fails_as_a_whole_leaves_a_result_and_an_event(spark, lake):
+    def unreachable() -> FileStore:
+        raise OSError("the store is down")
+
+    lake.state.upsert(stamps(spark, {"a.csv": "1"}))
+    (version,) = Path(lake.state_folder).glob("stamps-*")
+    (version / "damaged.txt").write_text('{"b.csv": ')
+    state = files_in(Path(lake.state_folder))
+    reachable = store_of(spark, {"f/a.csv": ("2", "")})
+    for store, folder, cause in [(reachable, "f", "MALFORMED"), (unreachable, None, "down")]:
+        run = run_scheduled(store, lake, "failing", load_date=TODAY)
+        (result,) = json_lines(run.ingestion.results_path)
+        assert (result.get("folder_id"), result["status_code"]) == (folder, 500)
+        assert cause in result["error"] and result["error"] in failure_messages(lake)
+    assert files_in(Path(lake.state_folder)) == state and run.refresh_run_id is None
+
+
+def test_the_run_keeps_every_delivered_column_and_quarantines_the_rest(spark, lake, tmp_path):
+    history = raw_tables(spark, [record()], [entry()])
+    wide = "PROVNUM,WorkDate,Zip Code,CCN,Hrs RN,Remarks,\n1,10/01/2024,01234,a,b,c,d\nshort\n"
+    store = store_of(spark, {"f/wide.csv": ("1", wide), "f/letter.csv": ("1", "Dear all")})
+    (intake,) = run_scheduled(store, lake, "widened", history, TODAY).intakes
+    assert (intake.rejected_files, intake.bad_records) == (1, 1)
+    bad = read_table(spark, str(tmp_path / "quarantine" / TODAY / "bad_records"))
+    assert rows_of(bad, "file_name", "record") == [("wide.csv", "short")]
+
+    store = store_of(spark, {"f/wide.csv": ("2", october(8))})
+    run_scheduled(store, lake, "widened", history, TOMORROW, append=True)
+    added = ("zip code", "ccn_in_file", "hrs rn_in_file", "remarks", "_in_file")
+    fact = lake.processed.read(FACT)
+    assert rows_of(fact, *added) == [(None,) * 5, (None,) * 5, ("01234", "a", "b", "c", "d")]
+    assert "register remarks" in fact.columns
+    assert tuple(spark.table(f"widened.{ENRICHED_VIEW}").columns) == VIEW_COLUMNS[ENRICHED_VIEW]

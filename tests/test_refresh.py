@@ -8,13 +8,16 @@ from pathlib import Path
 import pytest
 
 from shiftlake.plans import incremental
+from shiftlake.plans import refresh as refresh_job
 from shiftlake.plans.refresh import add_loads, refresh, reprocess_month
 from shiftlake.plans.releases import ReleasedZone, open_processed
 from shiftlake.sources.commits import CommitLog
-from shiftlake.sources.schemas import RAW_QUALITY, SchemaError
+from shiftlake.sources.inputs import read_input
+from shiftlake.sources.schemas import RAW_QUALITY, RAW_STAFFING, SchemaError
 from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY, ProcessedZone
+from shiftlake.warehouse.staffing import read_staffing
 from tests.records import APRIL, JANUARY, JULY, entry, raw_tables, record, score, staffing_of
-from tests.support import files_in, leave_uncommitted, make_rows, rows_of, stopped_at
+from tests.support import files_in, leave_uncommitted, make_rows, rows_of, stopped_at, write_input
 
 
 @pytest.fixture
@@ -32,16 +35,16 @@ def facilities_in(zone: ProcessedZone) -> list[str]:
 
 
 def month_folders(zone: ProcessedZone) -> list[str]:
-    return sorted(path.name for path in Path(zone.path(FACT)).iterdir() if path.is_dir())
+    return sorted(path.name for path in Path(zone.path(FACT)).glob("[!_]*/"))
 
 
 def test_a_restarted_refresh_ends_like_a_clean_one(spark, zone):
     refresh(one_facility(spark, "000001"), zone)
     assert month_folders(zone) == ["year_month=2024-03"]
     newer = one_facility(spark, "000002", "04/01/2024")
-    with stopped_at(ProcessedZone, "write", call=2):
+    with stopped_at(refresh_job, "refresh_dimension"):
         refresh(newer, zone)
-    assert facilities_in(zone) == ["000002", "000001", "000001"]
+    assert facilities_in(zone) == ["000002", "000001", "000002"]
     refresh(newer, zone)
     assert facilities_in(zone) == ["000002"] * 3
     assert month_folders(zone) == ["year_month=2024-04"]
@@ -86,13 +89,31 @@ def test_a_new_load_is_appended_and_counts_once_if_added_again(spark, zone):
     refresh(one_facility(spark, "000001"), zone)
     stored = files_in(Path(zone.path(FACT)))
     later = raw_tables(spark, [record(), record("OPENED", load=JULY)], [entry()])
-    with stopped_at(ProcessedZone, "write"):
+    with stopped_at(ProcessedZone, "record_loads", call=2):
         add_loads(later, zone, [JULY])
     assert files_in(Path(zone.path(FACT))).items() > stored.items()
     add_loads(later, zone, [JULY])
     assert sorted(facilities_in(zone)) == ["000001"] * 2 + ["OPENED"] * 2
 
 
+def test_an_append_reads_no_stored_fact_or_quality_file_and_changes_none(spark, zone, tmp_path):
+    refresh(raw_tables(spark, [record(), record(None)], [entry()], [score()]), zone)
+    old = [path for table in (FACT, QUALITY) for path in Path(zone.path(table)).rglob("*.parquet")]
+    contents = [path.read_bytes() for path in old]
+    for path in old:
+        path.write_bytes(b"made unreadable by the test")
+    stored = files_in(tmp_path)
+
+    records = [record(number, load=JULY) for number in ("000001", "OPENED", None)]
+    add_loads(raw_tables(spark, records, [entry()], [score(), score(load=JULY)]), zone, [JULY])
+    assert files_in(tmp_path).items() > stored.items()
+    for path, content in zip(old, contents):
+        path.write_bytes(content)
+    assert rows_of(zone.read(DIMENSION), "ccn") == [(None,), ("000001",), ("OPENED",)]
+    assert (zone.read(FACT).count(), zone.read(QUALITY).count()) == (5, 2)
+    assert zone.loads() == {JANUARY, APRIL, JULY}
+
+
 def test_the_files_of_a_killed_append_never_become_rows(spark, zone):
     refresh(one_facility(spark, "000001"), zone)
     leave_uncommitted(zone.read(FACT).drop("year_month"), zone.path(FACT), "year_month=2024-03")
@@ -130,7 +151,7 @@ def test_merge_resumes_after_a_stop_and_rewrites_only_touched_months(spark, tmp_
     table = incremental.facility_day_table(spark, str(tmp_path))
     with stopped_at(CommitLog, "append", call=2):
         incremental.merge_staffing_loads(staffing, table, loads_per_commit=1)
-    assert table.notes() == {"merged_loads": [APRIL]}
+    assert table.notes()["merged_loads"] == [APRIL]
     assert rows_of(table.read(), "total_nurse_hours") == [(1.0,), (2.0,)]
 
     february = files_in(tmp_path / "year_month=2024-02")
@@ -157,3 +178,17 @@ def test_a_newer_null_score_replaces_a_value_and_absent_scores_stay(spark, tmp_p
             ("611", None, APRIL),
             ("612", 1.0, JANUARY),
         ]
+
+
+def test_a_load_that_grows_or_is_corrected_is_merged_again(spark, tmp_path):
+    days = incremental.facility_day_table(spark, str(tmp_path / "days"))
+    scores = incremental.score_table(spark, str(tmp_path / "scores"))
+    for run, (number, adjusted) in enumerate([("000001", 9.0), ("000002", 2.0)]):
+        write_input(tmp_path, RAW_STAFFING, [record(number)])
+        write_input(tmp_path / str(run), RAW_QUALITY, [score(adjusted=adjusted)])
+        incremental.merge_staffing_loads(read_staffing(spark, str(tmp_path)), days)
+        incremental.merge_quality_loads(read_input(spark, tmp_path / str(run), RAW_QUALITY), scores)
+    assert rows_of(days.read(), "ccn", "row_count") == [("000001", 1), ("000002", 1)]
+    assert rows_of(scores.read(), "adjusted_score") == [(2.0,)]
+    (replaced,) = days.replaced_folders()
+    assert not any(Path(replaced).name in file for file in days.read().inputFiles())
