@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftlake.llm.corpus import packed, unpacked, whole_text
-from shiftlake.operators.joins import fits_broadcast, join_lookup
+from shiftlake.llm.corpus import beside_texts, packed, unpacked, whole_text
+from shiftlake.operators.joins import join_lookup
 from shiftlake.sources.commits import Commit, CommitLog
 from shiftlake.sources.scratch import materialize, materialize_observing
 from shiftlake.sources.storage import join_path, unique_name
@@ -128,10 +128,9 @@ class SecretLedger:
         if not found["pairs"]:
             return 0
 
-        # Each content is fetched from one of its places. Texts are shuffled only if the unseen
-        # contents are too many to broadcast, and even then they are not sorted.
-        wanted = unseen.hint("broadcast" if fits_broadcast(unseen) else "shuffle_hash")
-        blobs = located.join(wanted, ["blob_id", "place"]).withColumn("text", whole_text())
+        # Each content is fetched from just one of its places.
+        blobs = located.join(beside_texts(unseen), ["blob_id", "place"])
+        blobs = blobs.withColumn("text", whole_text())
         batch = unique_name("batch")
         self._apply_rules(blobs).write.parquet(join_path(self._folder, batch, "findings"))
         unseen.drop("place").write.parquet(join_path(self._folder, batch, "scanned"))

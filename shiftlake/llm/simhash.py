@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.llm.arrays import owners_of, run_offsets
-from shiftlake.llm.corpus import packed, unpacked, whole_text
+from shiftlake.llm.corpus import beside_texts, packed, unpacked, whole_text
 from shiftlake.llm.hamming import Variants
 from shiftlake.llm.tasks import add_columns
 from shiftlake.llm.words import Characters, shingle_hashes
@@ -68,9 +68,18 @@ def drop_near_duplicates(
     rows = packed(docs, identity=identity, text=F.col("text"))
     prints = with_fingerprints(rows, shingle_words).select("identity", "fingerprint")
     grouped = _with_least(materialize(prints, "fingerprints"), "identity", max_distance)
-    others = grouped.where(F.col("identity") != F.col("least")).select("identity").distinct()
-    once = rows.drop("text").dropDuplicates(["identity"])
-    return unpacked(once.join(materialize(others, "duplicates"), "identity", "left_anti"))
+    stays = (F.col("identity") == F.col("least")).alias("stays")
+    exceptions, seen = materialize_observing(
+        grouped.groupBy("identity", stays).count().where(~F.col("stays") | (F.col("count") > 1)),
+        "duplicates",
+        repeated=F.count_if("stays"),
+    )
+    kept = rows.join(beside_texts(exceptions), "identity", "left_anti")
+    if seen["repeated"]:
+        # Wholly repeated rows are reduced before the shuffle, since they may be very many.
+        repeated = beside_texts(exceptions.where("stays"))
+        kept = kept.union(rows.dropDuplicates(["identity"]).join(repeated, "identity", "left_semi"))
+    return unpacked(kept)
 
 
 def link_fingerprints(fingerprints: DataFrame, count: int, max_distance: int) -> DataFrame:
