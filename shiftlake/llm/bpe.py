@@ -36,7 +36,7 @@ _FOLDING = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_BYTES = 80 * 1024**2
 _WORD_END = 256
 
 
@@ -45,14 +45,21 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encode_texts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """Add ``token_ids``. A null or empty text has none; a special token's text gives its id."""
-    encoder = share(docs.sparkSession, Encoder(_definition(vocabulary_file)))
+def encode_texts(docs: DataFrame, vocabulary_file: str, *, decode: bool = False) -> DataFrame:
+    """Add ``token_ids``. A null or empty text has none; a special token's text gives its id.
+
+    ``decode`` also adds what ``decode_ids`` would, without a second Python worker for each task.
+    """
+    definition = _definition(vocabulary_file)
+    shared = share(docs.sparkSession, (Encoder(definition), decode and Decoder(definition)))
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"token_ids": encoder.value(texts)}
+        encoder, decoder = shared.value
+        ids = encoder(texts)
+        return {"token_ids": ids, "decoded": decoder and decoder(ids)}
 
-    return add_columns(docs, whole_text(), encode, "token_ids array<int>")
+    schema = "token_ids array<int>, decoded string" if decode else "token_ids array<int>"
+    return add_columns(docs, whole_text(), encode, schema)
 
 
 def decode_ids(rows: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -88,7 +95,7 @@ class Encoder:
                 alphabet[chr(byte)] = ids[sign + self._suffix]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = MergeTable(alphabet, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
-        self._words = Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._words = Memo(self._encode_word, _REMEMBERED_BYTES, _bytes_to_remember)
         self._split = _WordSplitter(definition)
 
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
@@ -188,6 +195,11 @@ def _definition(vocabulary_file: str) -> dict:
     return definition
 
 
+def _bytes_to_remember(word: str) -> int:
+    """About what a word and its ids take up in a dictionary."""
+    return 130 + 8 * len(word)
+
+
 def _byte_signs() -> list[str]:
     """The character that stands for each byte: itself if printable, else the next from U+0100."""
     spare = map(chr, range(256, 512))

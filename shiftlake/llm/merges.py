@@ -18,13 +18,15 @@ _UNMERGED = -1
 class Memo(dict):
     """Results of a function by its argument. It starts afresh when full, to bound its memory."""
 
-    def __init__(self, function: Callable, capacity: int):
+    def __init__(self, function: Callable, capacity: int, cost: Callable = lambda key: 1):
         super().__init__()
-        self._function, self._capacity = function, capacity
+        self._function, self._capacity, self._cost, self._used = function, capacity, cost, 0
 
     def __missing__(self, key):
-        if len(self) >= self._capacity:
+        if self._used >= self._capacity:
             self.clear()
+            self._used = 0
+        self._used += self._cost(key)
         value = self[key] = self._function(key)
         return value
 

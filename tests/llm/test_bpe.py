@@ -69,8 +69,9 @@ def test_ids_and_texts_equal_the_library(name):
 
 def test_a_lossless_vocabulary_gives_every_text_back(spark):
     docs, file = with_clashes(table(spark, ODD_TEXTS), "token_ids", "decoded"), vocabulary(FILES[1])
-    for row in bpe.decode_ids(bpe.encode_texts(docs, file), file).collect():
-        assert (row.decoded, row["a.b"]) == (row.text or "", "extra")
+    rows = bpe.decode_ids(bpe.encode_texts(docs, file), file).collect()
+    assert all((row.decoded, row["a.b"]) == (row.text or "", "extra") for row in rows)
+    assert bpe.encode_texts(docs, file, decode=True).collect() == rows
 
 
 def test_null_and_unknown_ids_are_left_out(spark):
