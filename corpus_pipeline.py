@@ -42,9 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, with checksums for a loader to verify."""
-    vocabulary = bpe.default_vocabulary()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", *bpe.checksums(), "lang", "source", "token_ids")
+    encoded = bpe.encode_texts(docs, bpe.default_vocabulary(), decode=True)
+    return encoded.select("doc_id", *bpe.checksums(), "lang", "source", "token_ids")
 
 
 STAGES = [
