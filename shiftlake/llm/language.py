@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shiftlake.llm.arrays import numbered, owners_of, reduce_lists, run_offsets, struct_lists
 from shiftlake.llm.corpus import whole_text
 from shiftlake.llm.tasks import add_columns, in_slices, share
+from shiftlake.llm.viterbi import best_paths
 from shiftlake.llm.words import Characters, Pieces, character_table
 
 UNDETERMINED = "und"
@@ -100,37 +101,6 @@ def identify_languages(
     )
 
 
-def best_paths(
-    scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Viterbi: each word's state, where word i scores ``scores[codes[i], state]``.
-
-    All texts advance together, a word per step, with the longest first so that those still running
-    are a prefix. As every switch costs the same, the only one worth making is from the leader.
-    """
-    sizes = np.diff(offsets)
-    order = np.argsort(-sizes, kind="stable")
-    firsts = offsets[order]
-    running = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0))).tolist()
-    totals = np.zeros((len(sizes), scores.shape[1]))
-    texts = np.arange(len(sizes))
-    steps = []
-    for step, count in enumerate(running):
-        live = totals[:count]
-        leaders = live.argmax(axis=1)
-        by_switch = live[texts[:count], leaders][:, None] - penalty
-        steps.append((leaders, live < by_switch))
-        np.maximum(live, by_switch, out=live)
-        live += scores[codes[firsts[:count] + step]]
-
-    path, states = np.empty(len(codes), np.int64), totals.argmax(axis=1)
-    for step, count in reversed(list(enumerate(running))):
-        leaders, switched = steps.pop()
-        path[firsts[:count] + step] = live = states[:count]
-        np.copyto(live, leaders, where=switched[texts[:count], live])
-    return path
-
-
 def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 

@@ -9,7 +9,8 @@ import pytest
 from shiftlake.llm import queries
 from shiftlake.llm.arrays import offsets_of
 from shiftlake.llm.corpus import read_table
-from shiftlake.llm.language import best_paths, identify_languages, learn_languages
+from shiftlake.llm.language import identify_languages, learn_languages
+from shiftlake.llm.viterbi import best_paths
 from tests.llm.texts import SYLLABLES, by_id, prose, table, with_clashes
 from tests.support import rows_of, sample_tables
 
@@ -37,6 +38,15 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert total(paths[start:end]) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [0.5, 3.0, 40.0])
+def test_the_paths_do_not_depend_on_the_chunks(penalty):
+    draw, offsets = np.random.default_rng(1), offsets_of([0, 500, 1, 0, 77, 14])
+    scores, codes = draw.normal(size=(50, 4)), draw.integers(50, size=offsets[-1])
+    whole = best_paths(scores, codes, offsets, penalty).tolist()
+    for chunk in (1, 7, 64):
+        assert best_paths(scores, codes, offsets, penalty, chunk).tolist() == whole
+
+
 def test_spans_follow_the_languages_of_a_mixed_text(spark, model):
     parts = [("en", 40), ("fr", 90), ("ru", 1), ("en", 30), ("uk", 30), ("ru", 30)]
     texts = [prose(90 + n, words, lang).rstrip(".,") for n, (lang, words) in enumerate(parts)]
