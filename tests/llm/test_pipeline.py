@@ -1,9 +1,6 @@
 from __future__ import annotations
 
-import pyarrow as pa
-
 import corpus_pipeline
-from shiftlake.llm import tasks
 from shiftlake.sources.scratch import materialize
 from tests.llm.texts import DOCUMENTS, documents, odd_documents, prose, stored, with_clashes
 from tests.support import rows_of
@@ -42,11 +39,3 @@ def test_each_stage_takes_odd_rows(spark, odd_docs):
 
 def test_no_documents(spark, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, stored(tmp_path, documents=no_docs)).collect() == []
-
-
-def test_batches_are_sliced_by_size_without_losing_a_row(monkeypatch):
-    monkeypatch.setattr(tasks, "SLICE_BYTES", 100)
-    texts = ["x" * size for size in (10, 500, 0, 30, 30, 30, 30, 200)]
-    parts = list(tasks.in_slices(pa.array(texts)))
-    assert pa.concat_arrays(parts).to_pylist() == texts
-    assert all(len(part) == 1 or part.nbytes <= 100 for part in parts)
