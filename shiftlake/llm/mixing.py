@@ -65,8 +65,8 @@ class Mixture:
 
     No probability can exceed 1, so a value that has too few tokens gives all it has, and the sample
     is that much smaller. Where targets contradict each other, the last marginal is the one met.
-    Fitting ends when a sweep over all marginals changes no probability by over ``tolerance``, and
-    fails if ``max_sweeps`` do not get there.
+    Fitting ends when a sweep over all marginals moves at most the share ``tolerance`` of the tokens
+    to draw, and fails if ``max_sweeps`` do not get there.
     """
 
     marginals: tuple[Marginal, ...]
@@ -124,9 +124,9 @@ class Mixture:
             swept = cells.withColumn("before", F.col("probability"))
             for dimension, target in targets.items():
                 swept = _scaled_to(swept, dimension, target)
-            change = F.max(F.abs(F.col("probability") - F.col("before")))
-            cells, sweep = materialize_observing(swept, "cells", change=change)
-            if (sweep["change"] or 0.0) <= self.tolerance:
+            moved = F.sum(F.col("tokens") * F.abs(F.col("probability") - F.col("before")))
+            cells, sweep = materialize_observing(swept, "cells", moved=moved)
+            if (sweep["moved"] or 0.0) <= self.tolerance * budget:
                 return cells
         raise ArithmeticError(f"the probabilities have not settled in {self.max_sweeps} sweeps")
 
