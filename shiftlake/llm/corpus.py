@@ -36,8 +36,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_ids: int
     Null ids and labels other than 0 and 1 are ignored. Of conflicting labels, 1 counts. The bound
     is what allows the labels to be broadcast, so that no text is shuffled.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
-    known = usable.groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))
+    label = F.col(column).try_cast("double")
+    usable = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
+    known = usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     known, seen = materialize_observing(known, "labels", ids=F.count("*"))
     if seen["ids"] > max_ids:
         # Thinning first keeps what the tasks send to the final sort independent of their number.
