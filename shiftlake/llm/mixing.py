@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.llm.corpus import packed, uniform_draw, unpacked, whole_text
-from shiftlake.operators.joins import join_lookup
+from shiftlake.operators.joins import fits_broadcast, join_lookup
 from shiftlake.sources.scratch import materialize, materialize_observing
 
 
@@ -123,7 +123,7 @@ class Mixture:
         for _ in range(self.max_sweeps):
             swept = cells.withColumn("before", F.col("probability"))
             for dimension, target in targets.items():
-                swept = _scaled_to(swept, dimension, target)
+                swept = _scaled_to(swept, dimension, target, few_cells=fits_broadcast(cells))
             moved = F.sum(F.col("tokens") * F.abs(F.col("probability") - F.col("before")))
             cells, sweep = materialize_observing(swept, "cells", moved=moved)
             if (sweep["moved"] or 0.0) <= self.tolerance * budget:
@@ -153,10 +153,15 @@ def _target(cells: DataFrame, dimension: str, marginal: Marginal, budget: float)
     return weight * (budget / total if total else 0.0)
 
 
-def _scaled_to(cells: DataFrame, dimension: str, target: Column) -> DataFrame:
+def _scaled_to(cells: DataFrame, dimension: str, target: Column, few_cells: bool) -> DataFrame:
+    """Scale each value's cells to its target. If the cells could be broadcast, the values can."""
     expected = F.sum(F.col("tokens") * F.col("probability"))
     factor = F.coalesce(F.try_divide(target, expected), F.lit(0.0))
-    factors = materialize(cells.groupBy(dimension).agg(factor.alias("factor")), "factors")
+    factors = cells.groupBy(dimension).agg(factor.alias("factor"))
+    if few_cells:
+        factors = F.broadcast(factors.withColumnRenamed(dimension, "value"))
+        joined = cells.join(factors, F.col(dimension).eqNullSafe(F.col("value")), "left")
+    else:
+        joined = join_lookup(cells, materialize(factors, "factors"), [dimension], match_nulls=True)
     scaled = F.least(F.col("probability") * F.col("factor"), F.lit(1.0))
-    joined = join_lookup(cells, factors, [dimension], match_nulls=True)
-    return joined.withColumn("probability", scaled).drop("factor")
+    return joined.withColumn("probability", scaled).select(cells.columns)
