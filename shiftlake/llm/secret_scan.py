@@ -89,9 +89,7 @@ class SecretLedger:
         ``start``, ``secret_start`` and exclusive ``end`` in code points. Findings are ordered by
         start, then by the order of the rules. A null or empty text has none.
         """
-        self.update(versions, keys)
-        found = materialize(self._findings_by_blob(), "findings")
-        joined = join_lookup(packed(versions, blob_id=_blob_id()), found, ["blob_id"])
+        joined = self._packed_with_findings(versions, keys)
         findings = F.coalesce("findings", F.array())
         return unpacked(joined, blob_id=F.lower(F.hex("blob_id")), findings=findings)
 
@@ -107,10 +105,8 @@ class SecretLedger:
         The column named by ``length`` gets the new number of characters. Rows without findings are
         unchanged, so a null text stays null.
         """
-        rows = packed(versions, place=F.struct(*keys), text=F.col("text"))
-        masked = self.scan(rows, ["place"]).withColumn(
-            "masked", F.when(F.size("findings") > 0, _masked(mask))
-        )
+        joined = self._packed_with_findings(versions, keys).withColumn("text", F.col("row.text"))
+        masked = joined.withColumn("masked", F.when(F.col("findings").isNotNull(), _masked(mask)))
         changes = {"text": F.coalesce("masked", "text")}
         if length in versions.columns:
             changes[length] = F.coalesce(F.length("masked"), F.col("row")[length])
@@ -137,8 +133,10 @@ class SecretLedger:
         self._log.append(previous, batches=[*previous.details.get("batches", []), batch])
         return found["pairs"]
 
-    def _versions(self) -> Column:
-        return F.lit([rule.version for rule in self._rules])
+    def _packed_with_findings(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        self.update(versions, keys)
+        found = beside_texts(materialize(self._findings_by_blob(), "findings"))
+        return join_lookup(packed(versions, blob_id=_blob_id()), found, ["blob_id"])
 
     def _read(self, table: str, commit: Commit) -> DataFrame:
         batches = commit.details.get("batches", [])
@@ -182,7 +180,8 @@ class SecretLedger:
     def _findings_by_blob(self) -> DataFrame:
         """``(blob_id, findings)`` by the current rule versions, for contents that have any."""
         stored = self._read("findings", self._log.latest())
-        number = F.array_position(self._versions(), F.col("rule")).cast("int").alias("number")
+        in_force = [rule.version for rule in self._rules]
+        number = F.array_position(F.lit(in_force), F.col("rule")).cast("int").alias("number")
         ordered = F.sort_array(F.collect_list(F.struct("start", number, "secret_start", "end")))
         kinds = F.lit([rule.kind for rule in self._rules])
 
@@ -190,7 +189,7 @@ class SecretLedger:
             offsets = (found[name].alias(name) for name in ("start", "secret_start", "end"))
             return F.struct(F.element_at(kinds, found["number"]).alias("kind"), *offsets)
 
-        current = stored.where(F.col("rule").isin([rule.version for rule in self._rules]))
+        current = stored.where(F.col("rule").isin(in_force))
         return current.groupBy("blob_id").agg(F.transform(ordered, named).alias("findings"))
 
 
