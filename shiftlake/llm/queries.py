@@ -19,9 +19,9 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, vocabulary_file: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    vocabulary_file = vocabulary_file or bpe.default_vocabulary()
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary_file)
-    return bpe.decode_ids(encoded, vocabulary_file).select("doc_id", *bpe.checksums())
+    docs = read_table(spark, data_dir, "documents")
+    encoded = bpe.encode_texts(docs, vocabulary_file or bpe.default_vocabulary(), decode=True)
+    return encoded.select("doc_id", *bpe.checksums())
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
