@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -192,3 +193,11 @@ def test_a_load_that_grows_or_is_corrected_is_merged_again(spark, tmp_path):
     assert rows_of(scores.read(), "adjusted_score") == [(2.0,)]
     (replaced,) = days.replaced_folders()
     assert not any(Path(replaced).name in file for file in days.read().inputFiles())
+
+
+def test_a_stored_load_is_known_by_its_files_and_not_by_reading_it(spark, tmp_path):
+    write_input(tmp_path, RAW_STAFFING, [record(), record(load=JULY)], files=2)
+    before = incremental._fingerprints(read_staffing(spark, str(tmp_path)))
+    os.utime(tmp_path / "raw_pbj.parquet/1.parquet", (0, 1))
+    after = incremental._fingerprints(read_staffing(spark, str(tmp_path)))
+    assert [before[load] == after[load] for load in (APRIL, JULY)] == [True, False]
