@@ -49,6 +49,8 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, *, decode: bool = False)
     """Add ``token_ids``. A null or empty text has none; a special token's text gives its id.
 
     ``decode`` also adds what ``decode_ids`` would, without a second Python worker for each task.
+    No text is truncated. Each row gives one row, repeated or without an id too, so an empty table
+    gives none. Input columns with the added names are replaced.
     """
     definition = _definition(vocabulary_file)
     shared = share(docs.sparkSession, (Encoder(definition), decode and Decoder(definition)))

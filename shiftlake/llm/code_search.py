@@ -64,7 +64,7 @@ def nearest_codes(
     Both tables have an integer ``key`` and a long ``code``; other columns are ignored. Equal
     distances go by the smaller id, and a query that is among the rows finds itself too. Rows with a
     null key or code neither ask nor answer, and repeated rows count once. With fewer than ``k``
-    rows, each query gets them all.
+    rows, each query gets them all, so an empty table on either side gives no row.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -94,6 +94,9 @@ def identify_languages(
     the language whose spans have the most letters; ties go to the first by name. ``score`` is its
     share of the letters times its probability there. A text without letters is ``und`` with score
     0 and no spans, and a model that saw no labelled text calls everything ``und``.
+
+    Every word of a long text counts. Each row gives one row, repeated or without an id too, so an
+    empty table gives none. Input columns with the added names are replaced.
     """
     shared = share(docs.sparkSession, model)
     return add_columns(

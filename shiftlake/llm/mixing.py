@@ -83,7 +83,9 @@ class Mixture:
         """Add each row's ``probability``, and ``sampled``, which a hash of ``doc_id`` decides.
 
         So a rerun draws the same rows, and rows with one id, or with none, share their draw. Null
-        and negative ``tokens`` count as 0, and a cell without tokens has probability 0.
+        and negative ``tokens`` count as 0, and a cell without tokens has probability 0. A text is
+        drawn whole or not at all, however long. An empty table gives no row, and input columns with
+        the added names are replaced.
         """
         drawn = self._draw(docs, tokens)
         return unpacked(drawn, probability=F.col("probability"), sampled=F.col("sampled"))

@@ -44,7 +44,12 @@ def learn_quality(
 
 
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
-    """Add ``score``: the probability of label 1, from the text alone. Empty texts get one too."""
+    """Add ``score``: the probability of label 1, from the text alone.
+
+    A null text scores like an empty one, a long one is measured whole, and equal texts score alike.
+    Each row gives one row, repeated or without an id too, so an empty table gives none. An input
+    column named ``score`` is replaced.
+    """
     shared = share(docs.sparkSession, (model, character_table(*CHARACTER_KINDS.values())))
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -67,6 +67,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     many repeated ones. ``reason`` is the first rule broken, null for a text that is kept. A value
     exactly on a limit passes. A null or empty text has counts of 0 and a ratio of 1, and is
     rejected as too short.
+
+    A long text is measured whole. Each row gives one row, repeated or without an id too, so an
+    empty table gives none. Input columns with the added names are replaced.
     """
     measured = add_columns(docs, whole_text(), partial(_measure, rules=rules), _MEASURES)
     words, ratio = F.col("n_words"), F.col("compression_ratio")

@@ -87,7 +87,9 @@ class SecretLedger:
 
         ``keys`` tell the rows apart, such as a path and a commit. A finding has a ``kind``, and a
         ``start``, ``secret_start`` and exclusive ``end`` in code points. Findings are ordered by
-        start, then by the order of the rules. A null or empty text has none.
+        start, then by the order of the rules. A null or empty text has none, and a long one is
+        scanned whole. Repeated rows and null keys stay, an empty table gives no row, and input
+        columns with the added names are replaced.
         """
         joined = self._packed_with_findings(versions, keys)
         findings = F.coalesce("findings", F.array())

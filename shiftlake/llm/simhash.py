@@ -48,7 +48,8 @@ def near_duplicate_groups(
     """``(doc_id, fingerprint, component_id)`` for each row, repeated ones included.
 
     ``component_id`` is the least id that links of at most ``max_distance`` bits lead to; it is null
-    only if the whole group has no id. Null, empty and blank texts are all in one group.
+    only if the whole group has no id. Null, empty and blank texts are all in one group, and every
+    shingle of a long text counts. Other columns are ignored, and an empty table gives no row.
     """
     prints = with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint")
     grouped = _with_least(materialize(prints, "fingerprints"), "doc_id", max_distance)

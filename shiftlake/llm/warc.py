@@ -62,7 +62,8 @@ def write_archives(
 
     Of pages with one payload, that with the least id is the response and the others revisit it.
     Rows that tie for that id are all responses, and a null id comes last. A null ``html`` is an
-    empty payload and a null ``url`` is ``about:blank``. An empty table gives no archive.
+    empty payload and a null ``url`` is ``about:blank``. No payload is truncated, and an empty
+    table gives no archive.
 
     Every attempt of a task writes files of its own, and the folder's manifest names those of the
     attempts that Spark accepted, so a lost executor neither loses nor doubles a record. A folder
