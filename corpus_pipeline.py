@@ -3,6 +3,10 @@
 Every stage takes a session, the documents that its predecessor kept, and the folder of the input
 tables. All but the last return the columns that they were given. Each result is stored as Parquet
 before the next stage reads it, so losing an executor never repeats an earlier stage.
+
+Every stage takes texts of any length whole, and gives an empty table for an empty one. Nulls in
+other columns are carried along, and so are extra columns of any name, up to the last stage. Only
+deduplication tells repeated rows apart; the other stages treat them all alike.
 """
 
 from __future__ import annotations
