@@ -12,7 +12,6 @@ deduplication tells repeated rows apart; the other stages treat them all alike.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftlake.llm import bpe
 from shiftlake.llm.corpus import read_table
