@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from shiftlake.sources.commits import CommitLog
 from shiftlake.sources.schemas import literal_column
 from shiftlake.sources.storage import Storage, join_path
-from shiftlake.sources.tables import read_table, write_table
+from shiftlake.sources.tables import NULL_FOLDER, read_table, write_table
 from shiftlake.warehouse.fact import month_figures
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
 # Readers skip this folder for its name, and a refresh that replaces the fact discards it.
 _WORK_FOLDER = "_compaction"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ def month_files(spark: SparkSession, fact_path: str) -> dict[str | None, MonthFi
     """The data files of each month, None included. No file is opened."""
     files = spark.read.format("binaryFile").load(fact_path, recursiveFileLookup=True)
     folder = F.regexp_extract("path", r"/year_month=([^/]+)/[^/]+\z", 1)
-    months = files.groupBy(F.nullif(folder, F.lit(_NULL_FOLDER))).agg(F.count("*"), F.sum("length"))
+    months = files.groupBy(F.nullif(folder, F.lit(NULL_FOLDER))).agg(F.count("*"), F.sum("length"))
     return {month: MonthFiles(count, size) for month, count, size in months.collect()}
 
 
@@ -97,9 +96,9 @@ def _log(spark: SparkSession, fact_path: str) -> CommitLog:
 
 def _of_month(values: dict[str | None, int]) -> Column:
     """The value for a row's month; null for a month that has none."""
-    pairs = (F.lit(item) for month, n in values.items() for item in (month or _NULL_FOLDER, n))
+    pairs = (F.lit(item) for month, n in values.items() for item in (month or NULL_FOLDER, n))
     by_month = F.create_map(*pairs).cast("map<string,bigint>")
-    return by_month[F.coalesce("year_month", F.lit(_NULL_FOLDER))]
+    return by_month[F.coalesce("year_month", F.lit(NULL_FOLDER))]
 
 
 def _dealt_to_files(rows: DataFrame, files: dict[str | None, int]) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Collection
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.plans.compaction import finish_compaction
@@ -20,7 +20,8 @@ from shiftlake.sources.schemas import (
     literal_column,
     require_columns,
 )
-from shiftlake.sources.tables import append_rows, can_append, write_partitions
+from shiftlake.sources.scratch import materialize
+from shiftlake.sources.tables import append_rows, can_append, is_among, write_partitions
 from shiftlake.warehouse.fact import (
     build_dimension,
     build_fact,
@@ -71,12 +72,12 @@ def refresh(raw: RawTables, zone: ProcessedZone, *, latest_only: bool = False) -
 
 
 def add_loads(raw: RawTables, zone: ProcessedZone, load_dates: Collection[str]) -> None:
-    """Give the result of ``refresh`` to a zone that was refreshed from all loads but these.
+    """Give the result of ``refresh`` to a zone that lacks only these loads, or their latest state.
 
-    Their fact rows, new facilities and quality rows are appended. No stored fact or quality file is
-    read or changed, so the work grows with the new loads and not with the history. A full refresh
-    is run where appending would be wrong: for a new register snapshot, which changes every month,
-    for new columns, for a load that was added before, and after a stop.
+    A new load's fact rows, new facilities and quality rows are appended. No stored fact or quality
+    file is read or changed, so the work grows with that load and not with the history. A load that
+    has changed, as by a day's second run, has only its months of the fact rewritten. A full refresh
+    is run for a register snapshot, which changes every month, for new columns, and after a stop.
     """
     is_new = F.col("load_date").isin(*load_dates)
     staffing = standardize_staffing(raw.staffing).where(is_new)
@@ -88,7 +89,6 @@ def add_loads(raw: RawTables, zone: ProcessedZone, load_dates: Collection[str])
     stored_loads = zone.loads()
     is_enough = (
         stored_loads is not None
-        and stored_loads.isdisjoint(load_dates)
         and all(can_append(rows, zone.path(table)) for table, rows in new_rows.items())
         and raw.register.where(is_new).isEmpty()
     )
@@ -96,18 +96,36 @@ def add_loads(raw: RawTables, zone: ProcessedZone, load_dates: Collection[str])
         refresh(raw, zone)
         return
 
+    finish_compaction(zone.spark, zone.path(FACT))
+    zone.record_loads(None)
+    if stored_loads.isdisjoint(load_dates):
+        _append(new_rows, zone)
+    else:
+        _replace_fact_rows(is_new, new_rows[FACT], zone)
+        refresh_dimension(raw.register, zone)
+        zone.write(QUALITY, raw.quality)
+    zone.record_loads(stored_loads.union(load_dates))
+    log.info("added %s to %s", sorted(load_dates), zone.root)
+
+
+def _append(new_rows: dict[str, DataFrame], zone: ProcessedZone) -> None:
     known = zone.read(DIMENSION).select(F.col("ccn").alias("known"))
-    is_known = F.col("ccn").eqNullSafe(F.col("known"))
-    new_rows[DIMENSION] = new_rows[DIMENSION].join(known, is_known, "left_anti")
+    unknown = new_rows[DIMENSION].join(known, F.col("ccn").eqNullSafe(F.col("known")), "left_anti")
     appends = [
         partial(append_rows, rows, zone.path(table), PARTITIONING[table])
-        for table, rows in new_rows.items()
+        for table, rows in (new_rows | {DIMENSION: unknown}).items()
     ]
-    finish_compaction(zone.spark, zone.path(FACT))
-    zone.record_loads(None)
     write_side_by_side(zone.spark, appends)
-    zone.record_loads(stored_loads.union(load_dates))
-    log.info("added %s to %s", sorted(load_dates), zone.root)
+
+
+def _replace_fact_rows(is_replaced: Column, rows: DataFrame, zone: ProcessedZone) -> None:
+    """Rewrite the months that lose or gain a row."""
+    stored = zone.read(FACT)
+    touched = stored.where(is_replaced).unionByName(rows).select("year_month").distinct()
+    months = [month for (month,) in touched.collect()]
+    staying = stored.where(is_among("year_month", months) & ~is_replaced)
+    fact = materialize(staying, "staying-rows").unionByName(rows)
+    write_partitions(fact, zone.path(FACT), "year_month", months)
 
 
 def _load_dates(raw: RawTables) -> set[str]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,9 @@ from shiftlake.session import tuned_for_writing
 from shiftlake.sources.schemas import literal_column
 from shiftlake.sources.storage import Storage, join_path
 
+# What Spark calls the folder of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 _SCHEMA_FILE = "_schema.json"
 _UNCOMMITTED = "_temporary"
 
@@ -50,17 +53,25 @@ def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def write_partitions(rows: DataFrame, path: str, column: str, values: Collection[str]) -> None:
+def is_among(column: str, values: Collection[str | None]) -> Column:
+    """Whether the column has one of the values, None standing for null."""
+    among = F.col(column).isin([value for value in values if value is not None])
+    return among | F.col(column).isNull() if None in values else among
+
+
+def write_partitions(
+    rows: DataFrame, path: str, column: str, values: Collection[str | None]
+) -> None:
     """Replace the table's folders of those values by their rows; the others are not touched.
 
     The old files stay until the new ones are complete. A folder that gets no rows is emptied.
     """
-    written = Observation()
-    wanted = rows.where(F.col(column).isin(*values))
-    writer = wanted.observe(written, F.collect_set(column).alias("values")).write.mode("overwrite")
+    written, folder = Observation(), F.coalesce(column, F.lit(NULL_FOLDER))
+    wanted = rows.where(is_among(column, values))
+    writer = wanted.observe(written, F.collect_set(folder).alias("values")).write.mode("overwrite")
     with tuned_for_writing(rows.sparkSession):
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    for value in set(values) - set(written.get["values"]):
+    for value in {value or NULL_FOLDER for value in values} - set(written.get["values"]):
         emptied = rows.drop(column).limit(0).write.mode("overwrite")
         emptied.parquet(join_path(path, f"{column}={value}"))
 

@@ -115,6 +115,20 @@ def test_an_append_reads_no_stored_fact_or_quality_file_and_changes_none(spark,
     assert zone.loads() == {JANUARY, APRIL, JULY}
 
 
+def test_a_load_that_has_changed_rewrites_only_its_months(spark, zone):
+    refresh(one_facility(spark, "000001"), zone)
+    march = files_in(Path(zone.path(FACT), "year_month=2024-03"))
+    history = [record(), record(day="04/01/2024", load="2024-05-05")]
+    morning = [record("TYPO", day="never", load=JULY), record(day="04/02/2024", load=JULY)]
+    evening = [record(day="04/03/2024", load=JULY), record("2", day="05/01/2024", load=JULY)]
+    add_loads(raw_tables(spark, history + morning, [entry()]), zone, ["2024-05-05", JULY])
+    add_loads(raw_tables(spark, history + evening, [entry()]), zone, [JULY])
+
+    assert rows_of(zone.read(FACT), "workdate") == [(row["workdate"],) for row in history + evening]
+    assert rows_of(zone.read(DIMENSION), "ccn") == [("000001",), ("000002",)]
+    assert files_in(Path(zone.path(FACT), "year_month=2024-03")) == march
+
+
 def test_the_files_of_a_killed_append_never_become_rows(spark, zone):
     refresh(one_facility(spark, "000001"), zone)
     leave_uncommitted(zone.read(FACT).drop("year_month"), zone.path(FACT), "year_month=2024-03")
