@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftlake.operators.joins import fits_broadcast
 from shiftlake.sources.scratch import materialize, materialize_observing
 from shiftlake.sources.storage import join_path
 
@@ -49,15 +48,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_ids: int
     return joined.select("doc_id", "label", whole_text().alias("text"))
 
 
-def beside_texts(keys: DataFrame) -> DataFrame:
-    """Mark stored, distinct keys as the side to hash in a join with whole documents.
-
-    They are broadcast if they are within Spark's limit. Otherwise the texts are shuffled, but not
-    sorted; a partition's keys are a small fraction of its texts.
-    """
-    return keys.hint("broadcast" if fits_broadcast(keys) else "shuffle_hash")
-
-
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given columns, with each whole input row set aside in ``row``, where no name clashes."""
     named = [column.alias(name) for name, column in columns.items()]

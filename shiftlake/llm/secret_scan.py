@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftlake.llm.corpus import beside_texts, packed, unpacked, whole_text
+from shiftlake.llm.corpus import packed, unpacked, whole_text
+from shiftlake.llm.sparse_join import join_sparse
 from shiftlake.operators.joins import join_lookup
 from shiftlake.sources.commits import Commit, CommitLog
 from shiftlake.sources.scratch import materialize, materialize_observing
@@ -91,7 +92,9 @@ class SecretLedger:
         scanned whole. Repeated rows and null keys stay, an empty table gives no row, and input
         columns with the added names are replaced.
         """
-        joined = self._packed_with_findings(versions, keys)
+        self.update(versions, keys)
+        found = materialize(self._findings_by_blob(), "findings")
+        joined = join_lookup(packed(versions, blob_id=_blob_id()), found, ["blob_id"])
         findings = F.coalesce("findings", F.array())
         return unpacked(joined, blob_id=F.lower(F.hex("blob_id")), findings=findings)
 
@@ -107,7 +110,10 @@ class SecretLedger:
         The column named by ``length`` gets the new number of characters. Rows without findings are
         unchanged, so a null text stays null.
         """
-        joined = self._packed_with_findings(versions, keys).withColumn("text", F.col("row.text"))
+        self.update(versions, keys)
+        found, seen = materialize_observing(self._findings_by_blob(), "findings", size=F.count("*"))
+        joined = join_sparse(packed(versions, blob_id=_blob_id()), found, ["blob_id"], seen["size"])
+        joined = joined.withColumn("text", F.col("row.text"))
         masked = joined.withColumn("masked", F.when(F.col("findings").isNotNull(), _masked(mask)))
         changes = {"text": F.coalesce("masked", "text")}
         if length in versions.columns:
@@ -121,25 +127,23 @@ class SecretLedger:
             _blob_id().alias("blob_id"), F.xxhash64(*keys).alias("place"), "text"
         )
         unseen, found = materialize_observing(
-            self._unseen(located, previous), "unseen", pairs=F.sum(F.size("rules"))
+            self._unseen(located, previous),
+            "unseen",
+            blobs=F.count("*"),
+            pairs=F.sum(F.size("rules")),
         )
         if not found["pairs"]:
             return 0
 
         # Each content is fetched from just one of its places.
-        blobs = located.join(beside_texts(unseen), ["blob_id", "place"])
-        blobs = blobs.withColumn("text", whole_text())
+        blobs = join_sparse(located, unseen, ["blob_id", "place"], found["blobs"])
+        blobs = blobs.where(F.col("rules").isNotNull()).withColumn("text", whole_text())
         batch = unique_name("batch")
         self._apply_rules(blobs).write.parquet(join_path(self._folder, batch, "findings"))
         unseen.drop("place").write.parquet(join_path(self._folder, batch, "scanned"))
         self._log.append(previous, batches=[*previous.details.get("batches", []), batch])
         return found["pairs"]
 
-    def _packed_with_findings(self, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        self.update(versions, keys)
-        found = beside_texts(materialize(self._findings_by_blob(), "findings"))
-        return join_lookup(packed(versions, blob_id=_blob_id()), found, ["blob_id"])
-
     def _read(self, table: str, commit: Commit) -> DataFrame:
         batches = commit.details.get("batches", [])
         folders = [join_path(self._folder, batch, table) for batch in batches]

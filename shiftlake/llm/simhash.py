@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftlake.llm.arrays import owners_of, run_offsets
-from shiftlake.llm.corpus import beside_texts, packed, unpacked, whole_text
+from shiftlake.llm.corpus import packed, unpacked, whole_text
 from shiftlake.llm.hamming import Variants
+from shiftlake.llm.sparse_join import join_sparse
 from shiftlake.llm.tasks import add_columns
 from shiftlake.llm.words import Characters, shingle_hashes
 from shiftlake.operators.components import connected_components
@@ -73,13 +74,15 @@ def drop_near_duplicates(
     exceptions, seen = materialize_observing(
         grouped.groupBy("identity", stays).count().where(~F.col("stays") | (F.col("count") > 1)),
         "duplicates",
+        size=F.count("*"),
         repeated=F.count_if("stays"),
     )
-    kept = rows.join(beside_texts(exceptions), "identity", "left_anti")
+    marked = join_sparse(rows, exceptions, ["identity"], seen["size"])
+    kept = marked.where(F.col("stays").isNull()).select("row")
     if seen["repeated"]:
-        # Wholly repeated rows are reduced before the shuffle, since they may be very many.
-        repeated = beside_texts(exceptions.where("stays"))
-        kept = kept.union(rows.dropDuplicates(["identity"]).join(repeated, "identity", "left_semi"))
+        # Grouping by another expression than the join's key leaves Spark free to split that join.
+        repeats = marked.where("stays").groupBy(F.array("identity"))
+        kept = kept.union(repeats.agg(F.first("row").alias("row")).select("row"))
     return unpacked(kept)
 
 

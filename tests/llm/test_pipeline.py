@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from shiftlake.llm import sparse_join
 from shiftlake.sources.scratch import materialize
 from tests.llm.texts import DOCUMENTS, documents, odd_documents, prose, stored, with_clashes
 from tests.support import rows_of
@@ -8,7 +9,8 @@ from tests.support import rows_of
 CLASHES = ("kept", "fingerprint", "findings", "topic", "sampled", "token_ids", "n_tokens")
 
 
-def test_each_stage_acts_on_what_its_predecessor_kept(spark):
+def test_each_stage_acts_on_what_its_predecessor_kept(spark, monkeypatch):
+    monkeypatch.setattr(sparse_join, "fits_broadcast", lambda lookup: False)
     clean = [prose(seed, 150) for seed in range(60)]
     # The password is made up for the test.
     leaking = f"{prose(60, 150)} password=hunter2hunter2"

@@ -60,7 +60,7 @@ def test_the_query_equals_brute_force(spark, tmp_path, as_if_large):
     assert sorted(result, key=str) == sorted(expected, key=str)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
     first, second, third = (prose(seed, 80) for seed in range(3))
     rows = [(5, first), (2, first), (2, first), (None, first), (5, second), (None, third)]
     rows += [(None, third), (8, None), (9, "")]
