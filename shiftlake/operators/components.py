@@ -27,19 +27,23 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     return edges.withColumnRenamed("parent", "root")
 
 
-def _least_parents(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("least"))
+def _with_least_parent(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``least``: the least parent of the edge's ``node`` or ``parent``, if that has any."""
+    least = edges.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("least"))
+    # No end is null. But a null-safe join shuffles the aggregate anew, which lets adaptive
+    # execution split a hub that is too small to be salted.
+    return join_lookup(edges, least, [end], match_nulls=True)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its parent to that parent's own least parent."""
-    joined = join_lookup(edges, _least_parents(edges, "parent"), ["parent"])
+    joined = _with_least_parent(edges, "parent")
     return joined.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its least parent, and hang its other parents under that one."""
-    joined = join_lookup(edges, _least_parents(edges, "node"), ["node"])
+    joined = _with_least_parent(edges, "node")
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
