@@ -7,6 +7,7 @@ versions have seen it and what they found. Everything here is built-in Spark exp
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -226,22 +227,25 @@ def _matches(rule: Rule) -> Column:
 
 
 def _masked(mask: str) -> Column:
-    """``text`` with the secrets of ``findings`` masked."""
-    text = whole_text()
-    spans = F.transform("findings", lambda found: F.array(found["secret_start"], found["end"]))
-
-    def progress(output: Column, done: Column) -> Column:
-        return F.struct(output.alias("output"), done.alias("done"))
-
-    def advance(so_far: Column, span: Column) -> Column:
-        output, done = so_far["output"], so_far["done"]
-        longer = F.concat(output, F.substr(text, done + 1, span[0] - done), F.lit(mask))
-        output = F.when(span[0] >= done, longer).otherwise(output)
-        return progress(output, F.greatest(done, span[1]))
-
-    return F.aggregate(
-        F.sort_array(spans),
-        progress(F.lit(""), F.lit(0).cast("long")),
-        advance,
-        lambda so_far: F.concat(so_far["output"], F.substr(text, so_far["done"] + 1)),
+    """``text`` with the secrets of ``findings`` masked, at a cost that grows with their sum.
+
+    With starts and ends each sorted, text is kept wherever the n-th end precedes the next start.
+    It is cut as UTF-32, since UTF-8 would have to be walked from its beginning for every offset.
+    """
+    text, findings = whole_text(), F.col("findings")
+    between = F.arrays_zip(
+        F.array_prepend(F.sort_array(findings["end"]), 0).alias("start"),
+        F.array_append(F.sort_array(findings["secret_start"]), F.length(text)).alias("end"),
     )
+    gaps = F.filter(between, lambda gap: gap["start"] <= gap["end"])
+
+    def cut(wide: Column, gap: Column) -> Column:
+        piece = F.substr(wide, 4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
+        # The decoder swallows one leading byte-order mark, which must not be the text's own.
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+    def rejoined(wide: Column) -> Column:
+        return F.array_join(F.transform(gaps, lambda gap: cut(wide, gap)), mask)
+
+    # As the argument of a lambda, the text is encoded once and not for every gap.
+    return F.transform(F.array(F.encode(text, "UTF-32")), rejoined)[0]

@@ -90,5 +90,21 @@ def test_redaction_masks_the_secrets_and_nothing_else(spark, tmp_path):
     assert rows_of(result, *docs.columns[:5]) == documents(masked.values())
 
 
+def test_redaction_of_nested_and_adjacent_secrets_keeps_every_other_character(spark, tmp_path):
+    masked = {
+        f"token=x{HEX}y{HEX}z{ACCESS}w end": "token=[SECRET] end",
+        f"{HEX}{ACCESS}": "[SECRET][SECRET]",
+        f"\ufeff{HEX}\ufeff\x00{HEX}\ufffe😀": "\ufeff[SECRET]\ufeff\x00[SECRET]\ufffe😀",
+    }
+    result = SecretLedger(spark, str(tmp_path)).redact(table(spark, masked), length="n_chars")
+    assert rows_of(result) == documents(masked.values())
+
+
+def test_a_dump_of_a_hundred_thousand_secrets_is_masked_whole(spark, tmp_path):
+    dump = "".join(f"usér{n} password=made-up-{n}\n" for n in range(100_000))
+    result = SecretLedger(spark, str(tmp_path)).redact(table(spark, [dump]))
+    assert result.first().text == re.sub(r"made-up-\d+", "[SECRET]", dump)
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     assert SecretLedger(spark, str(tmp_path)).scan(no_docs).collect() == []
