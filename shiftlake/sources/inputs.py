@@ -22,21 +22,30 @@ def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
     Raises ``SchemaError`` if the facility number or another required column is absent.
     """
-    rows = conform(spark.read.parquet(input_path(data_dir, feed), mergeSchema=True), feed)
-    require_columns(rows, [feed.key_column, *feed.required_values], feed.name)
-    return rows
+    return _checked(spark.read.parquet(input_path(data_dir, feed), mergeSchema=True), feed)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Exactly the table's declared columns; optional ones that are not stored are null."""
-    if not isinstance(table, Feed):
-        return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
-    rows = read_raw(spark, data_dir, table)
-    if rows.columns == table.schema.names:
+    if isinstance(table, Feed):
+        return as_declared(read_raw(spark, data_dir, table), table)
+    return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
+
+
+def as_declared(stored: DataFrame, feed: Feed) -> DataFrame:
+    """A table or stream of the feed, in any spelling, with exactly the declared columns."""
+    rows = _checked(stored, feed)
+    if rows.columns == feed.schema.names:
         return rows
-    absent = [field for field in table.schema if field.name not in rows.columns]
+    absent = [field for field in feed.schema if field.name not in rows.columns]
     filled = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-    return filled.select(table.schema.names)
+    return filled.select(feed.schema.names)
+
+
+def _checked(stored: DataFrame, feed: Feed) -> DataFrame:
+    rows = conform(stored, feed)
+    require_columns(rows, [feed.key_column, *feed.required_values], feed.name)
+    return rows
 
 
 def loads_table(feed: Feed) -> str:

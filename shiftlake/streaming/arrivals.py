@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftlake.session import tuned_for_writing
-from shiftlake.sources.schemas import Table
+from shiftlake.sources.inputs import as_declared
+from shiftlake.sources.schemas import Feed, Table
 from shiftlake.sources.storage import Storage, join_path
 
 # A backlog is worked off in batches of about this size, so that a stop repeats only one of them.
@@ -35,6 +37,20 @@ def read_arrivals(
     return reader.option("maxBytesPerTrigger", batch_bytes).format(file_format).load(str(path))
 
 
+def read_feed_arrivals(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """A raw table's Parquet files as a stream, conformed and checked as the batch jobs read them.
+
+    The spellings are those of the files that have arrived so far, which ``catch_up`` works off.
+    """
+    try:
+        stored = Table(feed.name, spark.read.parquet(str(path), mergeSchema=True).schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = feed
+    return as_declared(read_arrivals(spark, path, stored), feed)
+
+
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
     """Process all that has arrived. The progress is kept with the target, which it belongs to."""
     checkpoint = join_path(target, "_checkpoint")

@@ -12,17 +12,19 @@ from shiftlake.sources.schemas import (
     LISTING_POLLS,
     RAW_REGISTER,
     RAW_STAFFING,
+    Feed,
     Table,
 )
 from shiftlake.sources.scratch import scratch_folder
 from shiftlake.streaming import alerts, staffing, upserts
-from shiftlake.streaming.arrivals import read_arrivals
+from shiftlake.streaming.arrivals import read_arrivals, read_feed_arrivals
 from shiftlake.warehouse.register import read_register, standardize_register
 from shiftlake.warehouse.staffing import standardize_staffing
 
 
 def _arrivals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_arrivals(spark, input_path(data_dir, table), table)
+    read = read_feed_arrivals if isinstance(table, Feed) else read_arrivals
+    return read(spark, input_path(data_dir, table), table)
 
 
 def _arriving_staffing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from shiftlake.plans.queries import etl_full_refresh
 from shiftlake.reporting.queries import view_monthly_kpis
 from shiftlake.sources.schemas import RAW_QUALITY, RAW_REGISTER, RAW_STAFFING, SchemaError
+from shiftlake.streaming.queries import stream_provider_upsert
 from shiftlake.warehouse.queries import provider_standardize
 from tests.records import APRIL, JANUARY, entry, record, score
 from tests.support import rows_of, write_input
@@ -39,10 +40,29 @@ def test_the_register_may_have_the_spellings_of_the_files_and_more_columns(spark
     ]
 
 
-def test_a_register_without_its_key_is_refused(spark, tmp_path):
+def test_a_stream_follows_a_load_that_spells_its_columns_otherwise(spark, tmp_path):
+    folder, target = store_register(tmp_path), str(tmp_path / "current")
+    assert stream_provider_upsert(spark, folder, target).collect() == []
+    delivered = {
+        "CMS Certification Number (CCN)": "000002",
+        "Provider Name": "Elm",
+        "load_date": APRIL,
+    }
+    for number, row in enumerate([entry(), delivered]):
+        file = tmp_path / "raw_provider.parquet" / f"{number}.parquet"
+        pq.write_table(pa.Table.from_pylist([row]), file)
+        current = stream_provider_upsert(spark, folder, target)
+    assert rows_of(current, "ccn", "provider_name", "certified_beds") == [
+        ("000001", "Oak", "100"),
+        ("000002", "Elm", None),
+    ]
+
+
+@pytest.mark.parametrize("query", [provider_standardize, stream_provider_upsert])
+def test_a_register_without_its_key_is_refused(spark, tmp_path, query):
     folder = store_register(tmp_path, {"provider_name": "Oak", "load_date": APRIL})
     with pytest.raises(SchemaError, match=RAW_REGISTER.key_column):
-        provider_standardize(spark, folder)
+        query(spark, folder)
 
 
 def test_one_load_without_beds_does_not_cost_the_others_theirs(spark, tmp_path):
