@@ -87,6 +87,16 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark, corpus)
     assert set(model.vocabulary.terms.to_pylist()) == {*INSULTS, "vuzz-"}
 
 
+def test_a_stem_is_as_long_as_it_takes_to_tell_insults_from_harmless_words(spark):
+    # Made up for the test: "blorfin" is harmless, and no form of the insult "blorfax" repeats.
+    texts = [f"{prose(n, 40)} blorfin {f'blorfax{n}' * (n % 4 == 0)}" for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    model = learn_toxicity(table(spark, texts), labels)
+    assert model.vocabulary.terms.to_pylist() == ["blorfa-"]
+    scored = by_id(score_toxicity(table(spark, ["you blorfaxing one", "a blorfinch"]), model))
+    assert scored[0].score > 0.9 > 0.1 > scored[1].score
+
+
 def test_without_labels_or_documents(spark, odd_docs, no_docs):
     model = learn_toxicity(no_docs, spark.createDataFrame([], LABELS))
     assert {row.score for row in score_toxicity(odd_docs, model).collect()} == {0.5}
