@@ -12,7 +12,7 @@ from shiftlake.ingestion import csv_files
 from shiftlake.ingestion.discovery import register_raw_tables
 from shiftlake.ingestion.state import IngestionState
 from shiftlake.plans.releases import open_processed
-from shiftlake.session import write_side_by_side
+from shiftlake.session import side_by_side, write_side_by_side
 from shiftlake.sources.catalog import qualified, register_table, unregister
 from shiftlake.sources.inputs import RawTables, loads_table
 from shiftlake.sources.raw_zone import LandedFiles, load_folder
@@ -141,7 +141,7 @@ class Lake:
 
     def raw_tables(self, history: RawTables | None = None) -> RawTables:
         """All loads taken in, after those of ``history``, which is read where it lies."""
-        tables = map(self._read_loads, FEEDS)
+        tables = side_by_side(self.spark, [partial(self._read_loads, feed) for feed in FEEDS])
         return RawTables(*(tables if history is None else map(_with_all_columns, history, tables)))
 
     def _read_loads(self, feed: Feed) -> DataFrame:

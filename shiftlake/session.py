@@ -58,15 +58,20 @@ def tuned_for_writing(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def write_side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
-    """Run independent writes at once, so that small ones use the cores that a large one leaves.
+def side_by_side[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs at once, so that small ones use the cores that a large one leaves.
 
-    A failure is raised only after all have ended, so a restart meets no write still under way.
+    A failure is raised only after all have ended, so a restart meets no job still under way.
     """
-    with tuned_for_writing(spark), ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
+def write_side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
+    """``side_by_side``, with the session tuned for writing until the last write has ended."""
+    with tuned_for_writing(spark):
+        side_by_side(spark, writes)
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

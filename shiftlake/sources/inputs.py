@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlake.session import side_by_side
 from shiftlake.sources.catalog import qualified
 from shiftlake.sources.schemas import FEEDS, Feed, Table, conform, require_columns
 from shiftlake.sources.storage import join_path
@@ -64,7 +66,8 @@ class RawTables:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
         """Read the columns that are really stored, so that a refresh can tell which are absent."""
-        return cls(*(read_raw(spark, data_dir, feed) for feed in FEEDS))
+        reads = [partial(read_raw, spark, data_dir, feed) for feed in FEEDS]
+        return cls(*side_by_side(spark, reads))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> RawTables:
