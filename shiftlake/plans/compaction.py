@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlake.sources.commits import CommitLog
-from shiftlake.sources.schemas import literal_column
 from shiftlake.sources.storage import Storage, join_path
 from shiftlake.sources.tables import NULL_FOLDER, read_table, write_table
 from shiftlake.warehouse.fact import month_figures
@@ -102,8 +101,11 @@ def _of_month(values: dict[str | None, int]) -> Column:
 
 
 def _dealt_to_files(rows: DataFrame, files: dict[str | None, int]) -> DataFrame:
-    """One partition for each file to write, with an even share of its month's rows."""
+    """One partition for each file to write, with an even share of its month's stored rows.
+
+    A row goes by where it is stored, which a retried task finds again and no copy of it shares.
+    """
     firsts = dict(zip(files, accumulate(files.values(), initial=0)))
-    content = F.xxhash64(*map(literal_column, rows.columns))
-    number = _of_month(firsts) + F.pmod(content, _of_month(files))
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    number = _of_month(firsts) + F.pmod(place, _of_month(files))
     return rows.repartitionById(sum(files.values()), number.cast("int"))

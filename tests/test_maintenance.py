@@ -105,6 +105,14 @@ def test_compaction_merges_only_crowded_months_to_their_allowance(spark, scatter
     assert files_in(tmp_path / "year_month=2024-04") == april
 
 
+def test_compaction_spreads_the_copies_of_one_row_over_the_files(spark, tmp_path):
+    copies = spark.range(0, 3_000, numPartitions=6).select(F.lit(1), F.lit("2024-03"))
+    write_table(copies.toDF("n", "year_month"), path := str(tmp_path), ["year_month"])
+    compaction.compact_fact(spark, path, compaction.month_files(spark, path)["2024-03"].size // 3)
+    sizes = read_table(spark, path).groupBy("_metadata.file_name").count().collect()
+    assert [round(file["count"], -3) for file in sizes] == [1_000] * 3
+
+
 def test_compaction_stopped_while_replacing_a_month_loses_nothing(spark, scattered):
     stored = read_table(spark, scattered)
     rows = rows_of(stored)
