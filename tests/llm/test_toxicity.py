@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from shiftlake.llm import queries
 from shiftlake.llm.arrays import offsets_of
@@ -24,6 +26,10 @@ def sparse(dense: np.ndarray) -> SparseVectors:
     return SparseVectors(offsets_of((dense > 0).sum(axis=1)), terms, dense[rows, terms])
 
 
+def words_of(text: str | None) -> list[str]:
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     draw = random.Random(0)
@@ -50,32 +56,66 @@ def test_the_index_is_exact_and_skips_blocks(monkeypatch):
     assert len(read) < 0.3 * 200 * 250
 
 
+def test_the_index_is_exact_with_frequent_terms_and_many_queries(monkeypatch):
+    draw = np.random.default_rng(1)
+    dense = draw.integers(1, 9, (2_000, 60)) * (draw.random((2_000, 60)) < 1 / np.arange(1, 61)) / 8
+    index, read = BlockMaxIndex(sparse(dense), 60, block_rows=8), []
+    score = index._score
+    monkeypatch.setattr(index, "_score", lambda *args: read.extend(args[0]) or score(*args))
+    found = index.nearest_of_each(sparse(dense[:200]), 5)
+    for products, (rows, scores) in zip(dense[:200] @ dense.T, found, strict=True):
+        best = np.argsort(-products, kind="stable")[:5]
+        assert (rows.tolist(), scores.tolist()) == (best.tolist(), products[best].tolist())
+    assert len(read) < 0.5 * 200 * 250
+
+
 def test_evidence_has_the_exact_cosines_with_frequencies_of_all_texts(spark, corpus):
     texts, model = corpus
     terms = model.vocabulary.terms.to_pylist()
     assert set(terms) == {*INSULTS, "vuzz-"}
 
-    def counts(text):
-        return [text.split().count(term.replace("vuzz-", "vuzzle")) for term in terms]
+    counts = [Counter(words_of(text) + ["vuzz-"] * text.count("vuzzle")) for text in texts]
+    texts_with, known = Counter(term for own in counts for term in own), set().union(*counts[:240])
+
+    def evidence(term):
+        cells = Counter((term in counts[n], n % 4 == 0) for n in range(240))
+        has, toxic = (Counter(cell[side] for cell in cells.elements()) for side in (0, 1))
+        return 2 * sum(n * math.log(240 * n / (has[h] * toxic[t])) for (h, t), n in cells.items())
 
-    idf = [1 + math.log(601 / (1 + 2 * n)) for n in np.count_nonzero(list(map(counts, texts)), 0)]
+    def idf(term):
+        plain = 1 + math.log(601 / (1 + (2 * texts_with[term] if term in known else 1)))
+        return plain * (1 + evidence(term)) if term in terms else plain
 
-    def vector(text):
-        weights = np.array([n and (1 + math.log(n)) * w for n, w in zip(counts(text), idf)])
-        return weights / (np.linalg.norm(weights) or 1)
+    def vector(own):
+        weights = {term: (1 + math.log(n)) * idf(term) for term, n in own.items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
+    vectors = list(map(vector, counts))
     for row in score_toxicity(table(spark, texts[240:]), model).collect():
-        cosines = [round(vector(row.text) @ vector(text), 12) for text in texts[:240]]
+        own = vectors[240 + row.doc_id]
+        cosines = [round(sum(w * v.get(t, 0) for t, w in own.items()), 12) for v in vectors[:240]]
         best = sorted((n for n in range(240) if cosines[n]), key=lambda n: -cosines[n])[:15]
-        assert [tuple(near) for near in row.evidence] == [(n, 1, cosines[n]) for n in best]
-        assert (row.score >= 0.5) == bool(best)
+        expected = [(n, int(n % 4 == 0), cosines[n]) for n in best]
+        assert [tuple(near) for near in row.evidence] == expected
+        assert (row.score >= 0.5) == (row.doc_id % 4 == 0)
+
+
+def test_a_text_without_a_telling_term_still_finds_its_copy(spark, corpus):
+    texts, model = corpus
+    evidence = score_toxicity(table(spark, [texts[7]]), model).first().evidence
+    assert len(evidence) == 15 and tuple(evidence[0]) == (7, 0, 1.0)
 
 
 def test_odd_rows_score_low_and_new_forms_of_an_insult_high(spark, corpus, odd_docs):
     docs = with_clashes(odd_docs, "score", "evidence")
     scored = score_toxicity(docs, corpus[1]).collect()
     assert len(scored) == docs.count()
-    assert all(0 < row.score < 0.1 and row.evidence == [] for row in scored)
+    examples = [set(words_of(text)) for text in corpus[0][:240]]
+    for row in scored:
+        words = set(words_of(row.text))
+        sharing = {n for n, example in enumerate(examples) if example & words}
+        assert 0 < row.score < 0.1 and len(row.evidence) == min(15, len(sharing))
+        assert {near.doc_id for near in row.evidence} <= sharing
     insulting = table(spark, [prose(1, 30_000) + " VUZZLES!"])
     assert score_toxicity(insulting, corpus[1]).first().score > 0.9
 
