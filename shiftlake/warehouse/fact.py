@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.operators.joins import join_lookup
-from shiftlake.sources.schemas import SchemaError
+from shiftlake.operators.joins import estimated_counts, join_lookup
+from shiftlake.operators.partitions import partition_count, reduce_groups
+from shiftlake.sources.schemas import SchemaError, literal_column
 from shiftlake.sources.scratch import materialize
 from shiftlake.warehouse.register import (
     attributes_of,
@@ -15,7 +16,7 @@ from shiftlake.warehouse.register import (
     snapshot_periods,
     usable_beds,
 )
-from shiftlake.warehouse.staffing import dated_records
+from shiftlake.warehouse.staffing import DERIVED_MEASURES, dated_records, with_measures
 
 # The staffing side of the fact without the raw columns.
 MEASURE_COLUMNS = (
@@ -44,7 +45,10 @@ def register_renames(staffing: DataFrame, register: DataFrame) -> dict[str, str]
 
 
 def _with_register(
-    staffing: DataFrame, register: DataFrame, where: Column | None = None
+    staffing: DataFrame,
+    register: DataFrame,
+    where: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left join on the facility number, adding ``bed_utilization_rate``."""
     taken = {name.lower() for name in staffing.columns} - {"ccn"}
@@ -54,7 +58,7 @@ def _with_register(
     # Beds are parsed once per register row, not once per fact row.
     lookup = numbered_rows(register).withColumn("_beds", usable_beds(register))
     return (
-        join_lookup(staffing, lookup, ["ccn"], where=where)
+        join_lookup(staffing, lookup, ["ccn"], where=where, counts=counts)
         .withColumn("bed_utilization_rate", F.col("mds_census") / F.col("_beds"))
         .drop("_beds")
     )
@@ -73,28 +77,30 @@ def build_latest_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     """The fact without double counting.
 
     Each facility-day keeps the distinct records of its latest load, and each record gets the
-    facility's current register row.
+    facility's current register row. ``staffing`` is as ``standardize_staffing`` gives it.
     """
     current = current_register(register).select("ccn", *attributes_of(register))
-    return _with_register(_latest_records(staffing), current)
+    # Sampling the latest records for hot facilities would find all of them a second time.
+    counts = estimated_counts(staffing, ["ccn"])
+    return _with_register(_latest_records(staffing), current, counts=counts)
 
 
 def _latest_records(staffing: DataFrame) -> DataFrame:
     # An aggregate and a join rather than a window: one facility-day may hold very many records.
-    # Most days have a single record, which needs neither a lookup row nor deduplication.
-    records = dated_records(staffing)
+    # Most days have a single record, which needs no lookup row.
+    records = dated_records(staffing).drop(*DERIVED_MEASURES)
     load = F.col("load_date").cast("date")
     day = ["ccn", "work_date"]
-    repeated = materialize(
-        records.groupBy(day)
-        .agg(F.count("*").alias("row_count"), F.max(load).alias("last_load"))
-        .where(F.col("row_count") > 1),
-        "repeated-days",
+    days = reduce_groups(records, day, row_count=(F.sum, F.lit(1)), last_load=(F.max, load))
+    repeated = materialize(days.where(F.col("row_count") > 1), "repeated-days")
+    last_loads, partitions = repeated.drop("row_count"), partition_count(records)
+    marked = join_lookup(
+        records, last_loads, day, counts=repeated, hashed=True, partitions=partitions
     )
-    marked = join_lookup(records, repeated.drop("row_count"), day, counts=repeated)
-    single = marked.where(F.col("last_load").isNull())
-    latest = marked.where(F.col("last_load").eqNullSafe(load)).distinct()
-    return single.unionByName(latest).drop("last_load")
+    latest = marked.where(F.col("last_load").isNull() | (F.col("last_load") == load))
+    # Unless a hot day was salted, copies already share a partition and are not shuffled again.
+    distinct = latest.drop("last_load").distinct()
+    return with_measures(distinct).select(*map(literal_column, staffing.columns))
 
 
 def build_as_of_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:

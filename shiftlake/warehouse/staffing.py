@@ -15,6 +15,8 @@ from shiftlake.sources.schemas import RAW_STAFFING, conform, literal_column, req
 NURSE_ROLES = ("rn", "lpn", "cna")
 NURSE_HOURS = tuple(f"hrs_{role}" for role in NURSE_ROLES)
 REQUIRED_COLUMNS = (RAW_STAFFING.key_column, *RAW_STAFFING.required_values)
+# These cost less to work out again than to shuffle beside the raw columns.
+DERIVED_MEASURES = ("total_nurse_hours", "mds_census", "nurse_to_patient_ratio", "year_month")
 
 # Fewer nurse hours per resident and day than this count as low staffing.
 LOW_STAFFING_HOURS = 3
@@ -27,13 +29,16 @@ def standardize_staffing(raw: DataFrame) -> DataFrame:
     """
     raw = conform(raw, RAW_STAFFING)
     require_columns(raw, REQUIRED_COLUMNS, RAW_STAFFING.name)
+    ccn = facility_number(F.col("provnum")).alias("ccn")
+    work_date = us_date(F.col("workdate")).alias("work_date")
+    return with_measures(raw.select(ccn, *map(literal_column, raw.columns), work_date))
+
+
+def with_measures(records: DataFrame) -> DataFrame:
+    """Add the ``DERIVED_MEASURES`` to rows that have the raw columns and ``work_date``."""
     rn, lpn, cna = map(or_zero, NURSE_HOURS)
-    return raw.select(
-        facility_number(F.col("provnum")).alias("ccn"),
-        *map(literal_column, raw.columns),
-        us_date(F.col("workdate")).alias("work_date"),
-        (rn + lpn + cna).alias("total_nurse_hours"),
-        or_zero("mdscensus").alias("mds_census"),
+    return records.select(
+        "*", (rn + lpn + cna).alias("total_nurse_hours"), or_zero("mdscensus").alias("mds_census")
     ).withColumns(
         {
             "nurse_to_patient_ratio": per(F.col("total_nurse_hours"), F.col("mds_census")),
