@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftlake.session import tuned_for_writing
 from shiftlake.sources.commits import CommitLog
 from shiftlake.sources.storage import Storage, join_path
-from shiftlake.sources.tables import NULL_FOLDER, read_table, write_table
+from shiftlake.sources.tables import NULL_FOLDER, is_among, read_table, write_table
 from shiftlake.warehouse.fact import month_figures
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
 # Readers skip this folder for its name, and a refresh that replaces the fact discards it.
 _WORK_FOLDER = "_compaction"
+# A file is put together from whole pieces of the scan, so several of them keep the sizes even.
+_PIECES_PER_FILE = 4
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,8 @@ def compact_fact(
         work, log = join_path(fact_path, _WORK_FOLDER), _log(spark, fact_path)
         copy, remove_copy = Storage(spark).new_folder(work, "months")
         rows = read_table(spark, fact_path).where(_of_month(crowded).isNotNull())
-        write_table(rows, join_path(work, copy))
+        with _in_pieces(spark, sum(crowded.values())):
+            write_table(rows, join_path(work, copy), ["year_month"])
         log.append(log.latest(), copy=copy, files=list(crowded.items()))
         finish_compaction(spark, fact_path)
         remove_copy()
@@ -83,9 +88,11 @@ def finish_compaction(spark: SparkSession, fact_path: str) -> None:
     begun = log.latest()
     if begun.details:
         rows = read_table(spark, join_path(fact_path, _WORK_FOLDER, begun.details["copy"]))
-        writer = _dealt_to_files(rows, dict(begun.details["files"])).write.partitionBy("year_month")
+        files = dict(begun.details["files"])
+        writer = _dealt_to_files(rows, files).write.partitionBy("year_month")
         writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        writer.parquet(fact_path, mode="overwrite")
+        with _in_pieces(spark, max(files.values())):
+            writer.parquet(fact_path, mode="overwrite")
         log.append(begun)
 
 
@@ -100,12 +107,21 @@ def _of_month(values: dict[str | None, int]) -> Column:
     return by_month[F.coalesce("year_month", F.lit(NULL_FOLDER))]
 
 
+def _in_pieces(spark: SparkSession, files: int) -> AbstractContextManager:
+    """Have each scan cut finely enough to fill so many files."""
+    pieces = max(_PIECES_PER_FILE * files, spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(pieces),
+        # Spark would otherwise leave a union of months with one file each to a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+    return tuned_for_writing(spark, settings)
+
+
 def _dealt_to_files(rows: DataFrame, files: dict[str | None, int]) -> DataFrame:
-    """One partition for each file to write, with an even share of its month's stored rows.
+    """One partition for each file to write, which reads a share of its month's stored files.
 
-    A row goes by where it is stored, which a retried task finds again and no copy of it shares.
+    No row is shuffled or sorted, and neighbours stay together, so they compress as they did.
     """
-    firsts = dict(zip(files, accumulate(files.values(), initial=0)))
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    number = _of_month(firsts) + F.pmod(place, _of_month(files))
-    return rows.repartitionById(sum(files.values()), number.cast("int"))
+    months = (rows.where(is_among("year_month", [m])).coalesce(n) for m, n in files.items())
+    return reduce(DataFrame.union, months)

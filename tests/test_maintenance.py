@@ -122,3 +122,11 @@ def test_compaction_stopped_while_replacing_a_month_loses_nothing(spark, scatter
     compaction.compact_fact(spark, scattered)
     assert rows_of(read_table(spark, scattered)) == rows
     assert set(file_counts(spark, scattered).values()) == {1}
+
+
+def test_compaction_shuffles_nothing_and_has_a_task_per_file(spark, scattered, tmp_path):
+    files = {None: 2, "2024-03": 1}
+    assert "Exchange" not in plan_of(compaction._dealt_to_files(read_table(spark, scattered), files))
+    compaction.compact_fact(spark, scattered)
+    written = [file for file in tmp_path.rglob("*.parquet") if "2024-04" not in file.parent.name]
+    assert len({file.name.split("-")[1] for file in written}) == len(written) == 2
