@@ -54,12 +54,13 @@ def read_feed_arrivals(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
     """Process all that has arrived. The progress is kept with the target, which it belongs to."""
     checkpoint = join_path(target, "_checkpoint")
+    # The file sink asks this session at every batch whether it has to sort its rows by folder.
     with tuned_for_writing(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def catch_up_by_batch(

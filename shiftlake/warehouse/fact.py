@@ -58,7 +58,7 @@ def _with_register(
     # Beds are parsed once per register row, not once per fact row.
     lookup = numbered_rows(register).withColumn("_beds", usable_beds(register))
     return (
-        join_lookup(staffing, lookup, ["ccn"], where=where, counts=counts)
+        join_lookup(staffing, lookup, ["ccn"], where=where, counts=counts, hashed=True)
         .withColumn("bed_utilization_rate", F.col("mds_census") / F.col("_beds"))
         .drop("_beds")
     )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import re
+from contextlib import redirect_stdout
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from shiftlake.named_queries import all_queries
 from shiftlake.operators import partitions
@@ -52,3 +56,11 @@ def test_the_latest_records_are_found_in_one_shuffle(spark, large_dir):
     fact = build_latest_fact(read_staffing(spark, large_dir), read_register(spark, large_dir))
     assert shuffles(fact.select("ccn", "provider_name"), "hrs_admin") == [PARTITIONS]
     assert_matches_sql(spark, QUERIES["fact_latest_only"], large_dir)
+
+
+def test_the_fact_stream_sorts_no_records(spark, large_dir):
+    with mock.patch.object(StreamingQuery, "stop", autospec=True) as stop:
+        assert_matches_sql(spark, QUERIES["stream_fact_append"], large_dir)
+    with redirect_stdout(io.StringIO()) as plan:
+        stop.call_args.args[0].explain()
+    assert "ShuffledHashJoin" in plan.getvalue() and "Sort" not in plan.getvalue()

@@ -126,3 +126,17 @@ def test_spark_splits_a_hot_facility_of_the_fact_stream(spark, awkward_dir, conf
     with redirect_stdout(io.StringIO()) as plan:
         stop.call_args.args[0].explain()
     assert "skew=true" in plan.getvalue()
+
+
+def test_the_fact_stream_writes_its_months_unsorted_in_any_session(spark, tmp_path):
+    foreign, wait, seen = spark.newSession(), StreamingQuery.awaitTermination, []
+
+    def waiting(query: StreamingQuery) -> None:
+        wait(query)
+        seen.append(foreign.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+
+    write_input(tmp_path, RAW_STAFFING, [record()])
+    write_input(tmp_path, RAW_REGISTER, [])
+    with mock.patch.object(StreamingQuery, "awaitTermination", waiting):
+        queries.stream_fact_append(foreign, str(tmp_path), str(tmp_path / "fact"))
+    assert seen == ["16"]
