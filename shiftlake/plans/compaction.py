@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftlake.session import tuned_for_writing
 from shiftlake.sources.commits import CommitLog
 from shiftlake.sources.storage import Storage, join_path
-from shiftlake.sources.tables import NULL_FOLDER, is_among, read_table, write_table
+from shiftlake.sources.tables import CODEC, NULL_FOLDER, is_among, read_table, write_table
 from shiftlake.warehouse.fact import month_figures
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -92,7 +92,7 @@ def finish_compaction(spark: SparkSession, fact_path: str) -> None:
         writer = _dealt_to_files(rows, files).write.partitionBy("year_month")
         writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         with _in_pieces(spark, max(files.values())):
-            writer.parquet(fact_path, mode="overwrite")
+            writer.parquet(fact_path, mode="overwrite", compression=CODEC)
         log.append(begun)
 
 

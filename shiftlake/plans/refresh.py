@@ -24,8 +24,8 @@ from shiftlake.sources.scratch import materialize
 from shiftlake.sources.tables import append_rows, can_append, is_among, write_partitions
 from shiftlake.warehouse.fact import (
     build_dimension,
-    build_fact,
     build_latest_fact,
+    build_whole_fact,
     month_figures,
     register_renames,
 )
@@ -179,7 +179,7 @@ def _fact_of(staffing: DataFrame, raw_register: DataFrame, latest_only: bool = F
     register = standardize_register(raw_register)
     require_columns(register, ["load_date"], RAW_REGISTER.name)
     register = register.withColumnsRenamed(register_renames(staffing, register))
-    return (build_latest_fact if latest_only else build_fact)(staffing, register)
+    return (build_latest_fact if latest_only else build_whole_fact)(staffing, register)
 
 
 def summarize(zone: ProcessedZone) -> DataFrame:

@@ -19,6 +19,8 @@ from shiftlake.sources.storage import Storage, join_path
 
 # What Spark calls the folder of a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Tables are kept and read often, so they get a denser codec than Spark's default.
+CODEC = "zstd"
 
 _SCHEMA_FILE = "_schema.json"
 _UNCOMMITTED = "_temporary"
@@ -29,7 +31,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     spark = rows.sparkSession
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     with tuned_for_writing(spark):
-        writer.partitionBy(*partition_by).parquet(path)
+        writer.partitionBy(*partition_by).parquet(path, compression=CODEC)
     Storage(spark).create_text(join_path(path, _SCHEMA_FILE), rows.schema.json())
     return read_parquet(spark, rows.schema, path)
 
@@ -50,7 +52,7 @@ def can_append(rows: DataFrame, path: str) -> bool:
 def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows that ``can_append`` accepts. After a stop, some of them may have been added."""
     with tuned_for_writing(rows.sparkSession):
-        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(path, compression=CODEC)
 
 
 def is_among(column: str, values: Collection[str | None]) -> Column:
@@ -69,8 +71,9 @@ def write_partitions(
     written, folder = Observation(), F.coalesce(column, F.lit(NULL_FOLDER))
     wanted = rows.where(is_among(column, values))
     writer = wanted.observe(written, F.collect_set(folder).alias("values")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic")
     with tuned_for_writing(rows.sparkSession):
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+        writer.partitionBy(column).parquet(path, compression=CODEC)
     for value in {value or NULL_FOLDER for value in values} - set(written.get["values"]):
         emptied = rows.drop(column).limit(0).write.mode("overwrite")
         emptied.parquet(join_path(path, f"{column}={value}"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftlake.operators.joins import estimated_counts, join_lookup
+from shiftlake.functions.parsing import us_date
+from shiftlake.operators.joins import estimated_counts, fits_broadcast, join_lookup
 from shiftlake.operators.partitions import partition_count, reduce_groups
 from shiftlake.sources.schemas import SchemaError, literal_column
 from shiftlake.sources.scratch import materialize
@@ -44,24 +45,25 @@ def register_renames(staffing: DataFrame, register: DataFrame) -> dict[str, str]
     return renames
 
 
-def _with_register(
+def _join_register(
     staffing: DataFrame,
     register: DataFrame,
     where: Column | None = None,
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join on the facility number, adding ``bed_utilization_rate``."""
+    """Left join on the facility number, adding the ``_beds`` for ``_with_utilization``."""
     taken = {name.lower() for name in staffing.columns} - {"ccn"}
     clashes = [name for name in register.columns if name.lower() in taken]
     if clashes:
         raise SchemaError(f"staffing and register both have the column(s) {clashes}")
     # Beds are parsed once per register row, not once per fact row.
     lookup = numbered_rows(register).withColumn("_beds", usable_beds(register))
-    return (
-        join_lookup(staffing, lookup, ["ccn"], where=where, counts=counts, hashed=True)
-        .withColumn("bed_utilization_rate", F.col("mds_census") / F.col("_beds"))
-        .drop("_beds")
-    )
+    return join_lookup(staffing, lookup, ["ccn"], where=where, counts=counts, hashed=True)
+
+
+def _with_utilization(joined: DataFrame) -> DataFrame:
+    rate = F.col("mds_census") / F.col("_beds")
+    return joined.withColumn("bed_utilization_rate", rate).drop("_beds")
 
 
 def build_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
@@ -70,7 +72,21 @@ def build_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     Every snapshot of the register counts, so three snapshots triple a record. Use
     ``build_latest_fact`` where that is not wanted. ``staffing`` may be a stream.
     """
-    return _with_register(staffing, register.drop("load_date"))
+    return _with_utilization(_join_register(staffing, register.drop("load_date")))
+
+
+def build_whole_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
+    """``build_fact`` of records with all the columns that ``standardize_staffing`` gave them.
+
+    If the records must be shuffled, what can be derived from their raw columns stays behind.
+    """
+    if fits_broadcast(register, decoded=True) or register_renames(staffing, register):
+        return build_fact(staffing, register)
+    raw = staffing.drop("work_date", *DERIVED_MEASURES)
+    joined = _join_register(raw, register.drop("load_date"))
+    derived = with_measures(joined.withColumn("work_date", us_date(F.col("workdate"))))
+    columns = [*staffing.columns, *joined.columns[len(raw.columns) :]]
+    return _with_utilization(derived.select(*map(literal_column, columns)))
 
 
 def build_latest_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
@@ -82,7 +98,7 @@ def build_latest_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     current = current_register(register).select("ccn", *attributes_of(register))
     # Sampling the latest records for hot facilities would find all of them a second time.
     counts = estimated_counts(staffing, ["ccn"])
-    return _with_register(_latest_records(staffing), current, counts=counts)
+    return _with_utilization(_join_register(_latest_records(staffing), current, counts=counts))
 
 
 def _latest_records(staffing: DataFrame) -> DataFrame:
@@ -108,7 +124,8 @@ def build_as_of_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     periods = snapshot_periods(register).withColumnRenamed("load_date", "provider_load_date")
     day = F.col("work_date")
     known = (F.col("known_from") <= day) & (F.col("known_to").isNull() | (day < F.col("known_to")))
-    return _with_register(staffing, periods, known).drop("known_from", "known_to")
+    joined = _join_register(staffing, periods, known)
+    return _with_utilization(joined).drop("known_from", "known_to")
 
 
 def build_dimension(staffing: DataFrame, register: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -13,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shiftlake.named_queries import all_queries
 from shiftlake.operators import partitions
+from shiftlake.plans.refresh import run_refresh
 from shiftlake.sources.schemas import RAW_QUALITY, RAW_REGISTER, RAW_STAFFING
 from shiftlake.warehouse.fact import build_latest_fact
+from shiftlake.warehouse.processed import FACT, ProcessedZone
 from shiftlake.warehouse.register import read_register
-from shiftlake.warehouse.staffing import read_staffing
+from shiftlake.warehouse.staffing import DERIVED_MEASURES, read_staffing
 from tests.records import APRIL, JULY, entry, record, score
-from tests.support import assert_matches_sql, plan_of, write_input
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, write_input
 
 QUERIES = all_queries()
 PARTITIONS = 37
@@ -64,3 +67,29 @@ def test_the_fact_stream_sorts_no_records(spark, large_dir):
     with redirect_stdout(io.StringIO()) as plan:
         stop.call_args.args[0].explain()
     assert "ShuffledHashJoin" in plan.getvalue() and "Sort" not in plan.getvalue()
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The rows last given to any zone for each table."""
+    given, write = {}, ProcessedZone.write
+
+    def noting(zone: ProcessedZone, table: str, rows: DataFrame) -> DataFrame:
+        given[table] = rows
+        return write(zone, table, rows)
+
+    monkeypatch.setattr(ProcessedZone, "write", noting)
+    return given
+
+
+def assert_only_raw_columns_move(fact: DataFrame) -> None:
+    assert len(shuffles(fact, "hrs_rn")) == 1 and "Sort" not in plan_of(fact)
+    assert not any(shuffles(fact, column) for column in ("work_date", *DERIVED_MEASURES))
+
+
+def test_a_refresh_shuffles_only_raw_columns_and_stores_densely(spark, large_dir, written):
+    zone = run_refresh(spark, large_dir, f"{large_dir}/processed")
+    assert_only_raw_columns_move(written[FACT])
+    assert {file.suffixes[-2] for file in Path(zone.root).rglob("*.parquet")} == {".zstd"}
+    plain = QUERIES["fact_staffing_daily"](spark, large_dir)
+    assert_same_rows(zone.read(FACT).toArrow(), plain.toArrow())
