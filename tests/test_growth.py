@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shiftlake.named_queries import all_queries
 from shiftlake.operators import partitions
 from shiftlake.plans.refresh import run_refresh
+from shiftlake.plans.releases import ReleasedZone
+from shiftlake.sources.inputs import RawTables
 from shiftlake.sources.schemas import RAW_QUALITY, RAW_REGISTER, RAW_STAFFING
 from shiftlake.warehouse.fact import build_latest_fact
 from shiftlake.warehouse.processed import FACT, ProcessedZone
@@ -93,3 +95,8 @@ def test_a_refresh_shuffles_only_raw_columns_and_stores_densely(spark, large_dir
     assert {file.suffixes[-2] for file in Path(zone.root).rglob("*.parquet")} == {".zstd"}
     plain = QUERIES["fact_staffing_daily"](spark, large_dir)
     assert_same_rows(zone.read(FACT).toArrow(), plain.toArrow())
+
+
+def test_a_release_shuffles_only_raw_columns(spark, large_dir, written):
+    ReleasedZone(spark, f"{large_dir}/releases").publish(RawTables.read(spark, large_dir))
+    assert_only_raw_columns_move(written[FACT])
