@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftlake.functions.arithmetic import per
 from shiftlake.functions.dates import is_weekend, trailing_days
+from shiftlake.operators.partitions import reduce_groups
 from shiftlake.warehouse.staffing import (
     dated_records,
     facility_days,
@@ -105,11 +106,12 @@ def weekend_gap(staffing: DataFrame) -> DataFrame:
 
 def filled_census(staffing: DataFrame, max_hole: int = 7) -> DataFrame:
     """The daily census, carried forward over holes of up to ``max_hole`` days."""
-    known = (
-        dated_records(staffing.where(F.col("mdscensus") >= 0))
-        .groupBy("ccn", "work_date")
-        .agg(F.avg("mdscensus").alias("census"))
-    )
+    known = reduce_groups(
+        dated_records(staffing.where(F.col("mdscensus") >= 0)),
+        ["ccn", "work_date"],
+        residents=(F.sum, F.col("mdscensus").cast("double")),
+        records=(F.sum, F.lit(1)),
+    ).withColumn("census", F.col("residents") / F.col("records"))
     hole = F.datediff(F.lead("work_date").over(_by_day()), "work_date") - 1
     return (
         known.withColumn("bridged", F.when(hole <= max_hole, hole).otherwise(0))

@@ -100,3 +100,16 @@ def test_a_refresh_shuffles_only_raw_columns_and_stores_densely(spark, large_dir
 def test_a_release_shuffles_only_raw_columns(spark, large_dir, written):
     ReleasedZone(spark, f"{large_dir}/releases").publish(RawTables.read(spark, large_dir))
     assert_only_raw_columns_move(written[FACT])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "census_gap_fill",
+    ],
+)
+def test_daily_series_get_more_tasks_as_the_records_grow(spark, large_dir, name):
+    result = QUERIES[name](spark, large_dir)
+    assert shuffles(result, "ccn") == [PARTITIONS] * 2
+    assert re.search(r"\(\d+\) (Exchange|HashAggregate)", plan_of(result))[1] == "Exchange"
+    assert_matches_sql(spark, QUERIES[name], large_dir)
