@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftlake.functions.arithmetic import or_zero, per
 from shiftlake.functions.dates import week_start_of
 from shiftlake.functions.parsing import computed_once, facility_number, us_date, us_month
+from shiftlake.operators.partitions import Reduction, reduce_groups
 from shiftlake.sources.inputs import read_input
 from shiftlake.sources.schemas import RAW_STAFFING, conform, literal_column, require_columns
 
@@ -70,13 +71,24 @@ def _totals() -> list[Column]:
     ]
 
 
+def _daily_totals(records: DataFrame, *keys: str, **more: Reduction) -> DataFrame:
+    return reduce_groups(
+        records,
+        ["ccn", "work_date", *keys],
+        row_count=(F.sum, F.lit(1)),
+        hours=(F.sum, F.col("total_nurse_hours")),
+        census=(F.sum, F.col("mds_census")),
+        **more,
+    )
+
+
 def facility_days(staffing: DataFrame) -> DataFrame:
     """``row_count``, ``hours`` and ``census`` per facility and day with residents.
 
     However many records a facility files, it has at most one row per calendar day here, so
     windows over a facility are safe from this grain on.
     """
-    return occupied_records(staffing).groupBy("ccn", "work_date").agg(*_totals())
+    return _daily_totals(occupied_records(staffing))
 
 
 def facility_weeks(staffing: DataFrame) -> DataFrame:

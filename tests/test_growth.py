@@ -106,6 +106,7 @@ def test_a_release_shuffles_only_raw_columns(spark, large_dir, written):
     "name",
     [
         "census_gap_fill",
+        "facility_rolling_staffing",
     ],
 )
 def test_daily_series_get_more_tasks_as_the_records_grow(spark, large_dir, name):
