@@ -107,6 +107,7 @@ def test_a_release_shuffles_only_raw_columns(spark, large_dir, written):
     [
         "census_gap_fill",
         "facility_rolling_staffing",
+        "staffing_level_shifts",
     ],
 )
 def test_daily_series_get_more_tasks_as_the_records_grow(spark, large_dir, name):
