@@ -102,14 +102,12 @@ def deliveries(staffing: DataFrame) -> DataFrame:
 
     ``ratio_sum`` and ``ratio_rows`` allow the mean of the records' ratios to be taken later.
     """
-    return (
-        dated_records(staffing)
-        .groupBy("ccn", "work_date", "load_date")
-        .agg(
-            *_totals(),
-            F.sum("nurse_to_patient_ratio").alias("ratio_sum"),
-            F.count("nurse_to_patient_ratio").alias("ratio_rows"),
-        )
+    ratio = F.col("nurse_to_patient_ratio")
+    return _daily_totals(
+        dated_records(staffing),
+        "load_date",
+        ratio_sum=(F.sum, ratio),
+        ratio_rows=(F.sum, ratio.isNotNull().cast("int")),
     )
 
 
