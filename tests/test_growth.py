@@ -119,7 +119,7 @@ def test_daily_series_get_more_tasks_as_the_records_grow(spark, large_dir, name)
     assert_matches_sql(spark, QUERIES[name], large_dir)
 
 
-@pytest.mark.parametrize("name", ["processed_schema_evolution"])
+@pytest.mark.parametrize("name", ["processed_schema_evolution", "scheduled_run_end_to_end"])
 def test_a_scheduled_run_shuffles_only_raw_columns(spark, awkward_dir, as_if_large, written, name):
     assert_matches_sql(spark, QUERIES[name], awkward_dir)
     assert_only_raw_columns_move(written[FACT])
