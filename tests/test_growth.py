@@ -123,3 +123,9 @@ def test_daily_series_get_more_tasks_as_the_records_grow(spark, large_dir, name)
 def test_a_scheduled_run_shuffles_only_raw_columns(spark, awkward_dir, as_if_large, written, name):
     assert_matches_sql(spark, QUERIES[name], awkward_dir)
     assert_only_raw_columns_move(written[FACT])
+
+
+def test_the_as_of_fact_sorts_no_records(spark, large_dir):
+    plan = plan_of(QUERIES["fact_as_of_provider"](spark, large_dir))
+    assert "ShuffledHashJoin LeftOuter BuildRight" in plan
+    assert not re.search(r"\) Sort\nInput .*work_date#", plan)
