@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 from shiftlake.functions.arithmetic import or_zero
 from shiftlake.functions.dates import month_of
 from shiftlake.functions.parsing import FACILITY_NUMBER_LENGTH, facility_number
+from shiftlake.operators.partitions import reduce_groups
 from shiftlake.sources.schemas import RAW_QUALITY, TEXT, literal_column
 from shiftlake.warehouse.register import numbered_rows
 from shiftlake.warehouse.staffing import dated_records
@@ -113,12 +114,10 @@ def first_deliveries(staffing: DataFrame) -> DataFrame:
     It tells how long to wait before treating a month's figures as final.
     """
     month = Window.partitionBy("year_month")
-    first_load = F.min(F.col("load_date").cast("date"))
+    first_load = (F.min, F.col("load_date").cast("date"))
     known = F.sum("new_days").over(month.orderBy("load_date"))
     return (
-        dated_records(staffing)
-        .groupBy("ccn", "work_date")
-        .agg(first_load.alias("first_load"))
+        reduce_groups(dated_records(staffing), ["ccn", "work_date"], first_load=first_load)
         .groupBy(
             month_of(F.col("work_date")).alias("year_month"),
             F.col("first_load").cast("string").alias("load_date"),

@@ -110,6 +110,7 @@ def test_a_release_shuffles_only_raw_columns(spark, large_dir, written):
         "staffing_level_shifts",
         "staffing_outlier_days",
         "staffing_restatements",
+        "staffing_delivery_lag",
     ],
 )
 def test_daily_series_get_more_tasks_as_the_records_grow(spark, large_dir, name):
