@@ -3,8 +3,11 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
@@ -13,6 +16,7 @@ from shiftlake.llm.arrays import offsets_of
 from shiftlake.llm.block_max import BlockMaxIndex, SparseVectors
 from shiftlake.llm.corpus import in_fold, read_table
 from shiftlake.llm.toxicity import learn_toxicity, score_toxicity
+from shiftlake.llm.words import WordList
 from tests.llm.texts import by_id, prose, stored, table, with_clashes
 from tests.support import rows_of, sample_tables
 
@@ -69,6 +73,44 @@ def test_the_index_is_exact_with_frequent_terms_and_many_queries(monkeypatch):
     assert len(read) < 0.5 * 200 * 250
 
 
+def test_a_query_skips_other_languages_that_share_its_most_frequent_word(monkeypatch):
+    draw = np.random.default_rng(2)
+    own_words = draw.integers(0, 3, (3_000, 1)) == np.arange(90) // 30
+    dense = draw.integers(1, 9, (3_000, 90)) * (draw.random((3_000, 90)) < 0.6) * own_words / 8
+    dense[:, 0] = 1 / 8
+    index, read = BlockMaxIndex(sparse(dense), 90, block_rows=30), []
+    score = index._score
+    monkeypatch.setattr(index, "_score", lambda *args: read.extend(args[0]) or score(*args))
+    found = index.nearest_of_each(sparse(dense[:200]), 5)
+    for products, (rows, scores) in zip(dense[:200] @ dense.T, found, strict=True):
+        best = np.argsort(-products, kind="stable")[:5]
+        assert (rows.tolist(), scores.tolist()) == (best.tolist(), products[best].tolist())
+    assert len(read) < 0.4 * 200 * 100
+
+
+@pytest.mark.parametrize("count", [3, 60_000, 70_000])
+@pytest.mark.parametrize("step", [2.0**-16, 2.0**-35])
+def test_the_index_tells_scores_apart_that_its_own_weights_cannot(count, step):
+    draw = np.random.default_rng(3)
+    weights = 1 + step * draw.integers(-500, 500, (count, 30))
+    dense = weights * (draw.random((count, 30)) < 1 / np.arange(2, 32))
+    asked = (draw.random((40, 30)) < 0.1) * 1.0
+    found = BlockMaxIndex(sparse(dense), 30).nearest_of_each(sparse(asked), 5)
+    for products, (rows, scores) in zip((asked @ dense.T).round(12), found, strict=True):
+        best = [row for row in np.argsort(-products, kind="stable")[:5] if products[row] > 0]
+        assert (rows.tolist(), scores.tolist()) == (best, products[best].tolist())
+
+
+def test_words_are_found_even_if_their_hashes_collide(monkeypatch):
+    def lengths(words):
+        return np.array([len(word) for word in words.to_pylist()], np.uint64)
+
+    listed, wanted = pa.array(["ab", "cd", "é", "fgh"]), pa.array(["cd", "x", "ab", "é", "long"])
+    assert WordList(listed).places(wanted).tolist() == [1, -1, 0, 2, -1]
+    monkeypatch.setattr("shiftlake.llm.words._word_hashes", lengths)
+    assert WordList(listed).places(wanted).tolist() == [1, -1, 0, 2, -1]
+
+
 def test_evidence_has_the_exact_cosines_with_frequencies_of_all_texts(spark, corpus):
     texts, model = corpus
     terms = model.vocabulary.terms.to_pylist()
@@ -106,6 +148,18 @@ def test_a_text_without_a_telling_term_still_finds_its_copy(spark, corpus):
     assert len(evidence) == 15 and tuple(evidence[0]) == (7, 0, 1.0)
 
 
+def test_an_example_is_not_searched_for_a_second_time(corpus):
+    texts, model = corpus
+    asked = pa.array([*texts[230:250], f"{texts[0]} unheard", ""])
+    expected = replace(model, answered={}).score(asked)
+    search = model.index.nearest_of_each
+    with mock.patch.object(model.index, "nearest_of_each", wraps=search) as spy:
+        scored = model.score(asked)
+    assert len(spy.call_args.args[0]) == 12
+    assert scored["evidence"] == expected["evidence"]
+    assert scored["score"].tolist() == expected["score"].tolist()
+
+
 def test_odd_rows_score_low_and_new_forms_of_an_insult_high(spark, corpus, odd_docs):
     docs = with_clashes(odd_docs, "score", "evidence")
     scored = score_toxicity(docs, corpus[1]).collect()
