fact_compaction: rewrite crowded months once, not twice

Symptom: Compaction decoded and encoded every row of a crowded month twice, and its report counted the same files twice.
Evidence: On 0.06 GB of input the query read 73,007,099 rows; the safety copy alone read and wrote 16,774,209 of them and took 78 task seconds.
Fix: Tasks set the months' files aside byte for byte, so only the merge decodes rows, and the report hands its file counts on. The copy is still committed before any file is replaced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3910 -> 2542 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.26 GB, longest task 72 -> 54 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 20485 -> 13123 s, shuffle 16.53 -> 16.53 GB, spill 0.00 -> 0.00 GB, read 40.39 -> 25.57 GB, longest task 129 -> 127 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 4020 -> 2935 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 4.46 GB, longest task 72 -> 77 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shiftlake.session import tuned_for_writing
 from shiftlake.sources.commits import CommitLog
 from shiftlake.sources.storage import Storage, join_path
-from shiftlake.sources.tables import CODEC, NULL_FOLDER, is_among, read_table, write_table
+from shiftlake.sources.tables import CODEC, NULL_FOLDER, copy_table_files, is_among, read_table
 from shiftlake.warehouse.fact import month_figures
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -32,34 +32,38 @@ class MonthFiles:
 
 def month_files(spark: SparkSession, fact_path: str) -> dict[str | None, MonthFiles]:
     """The data files of each month, None included. No file is opened."""
-    files = spark.read.format("binaryFile").load(fact_path, recursiveFileLookup=True)
-    folder = F.regexp_extract("path", r"/year_month=([^/]+)/[^/]+\z", 1)
-    months = files.groupBy(F.nullif(folder, F.lit(NULL_FOLDER))).agg(F.count("*"), F.sum("length"))
+    months = _data_files(spark, fact_path).groupBy("year_month").agg(F.count("*"), F.sum("length"))
     return {month: MonthFiles(count, size) for month, count, size in months.collect()}
 
 
 def compact_fact(
-    spark: SparkSession, fact_path: str, target_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    fact_path: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    *,
+    months: dict[str | None, MonthFiles] | None = None,
 ) -> list[str | None]:
     """Rewrite the months that have more files than their size calls for, and return them.
 
-    Their rows are copied aside, and the copy is committed before any file is replaced. After a stop
-    the months are restored from that copy, by this job or by the next that adds to the fact.
+    Their files are copied aside as they are, and the copy is committed before any is replaced.
+    After a stop the months are restored from that copy, by this job or by the next that adds to
+    the fact. A caller that has just taken the ``month_files`` can pass them as ``months``.
     """
     if target_bytes < 1:
         raise ValueError("the target size must be positive")
     finish_compaction(spark, fact_path)
+    if months is None:
+        months = month_files(spark, fact_path)
     crowded = {
         month: allowed
-        for month, files in month_files(spark, fact_path).items()
+        for month, files in months.items()
         if files.count > (allowed := math.ceil(files.size / target_bytes))
     }
     if crowded:
         work, log = join_path(fact_path, _WORK_FOLDER), _log(spark, fact_path)
         copy, remove_copy = Storage(spark).new_folder(work, "months")
-        rows = read_table(spark, fact_path).where(_of_month(crowded).isNotNull())
-        with _in_pieces(spark, sum(crowded.values())):
-            write_table(rows, join_path(work, copy), ["year_month"])
+        replaced = _data_files(spark, fact_path).where(_of_month(crowded).isNotNull())
+        copy_table_files(replaced, fact_path, join_path(work, copy))
         log.append(log.latest(), copy=copy, files=list(crowded.items()))
         finish_compaction(spark, fact_path)
         remove_copy()
@@ -72,7 +76,7 @@ def compact_and_report(
     """Compact, and give each month's figures as read back, with its files before and after."""
     finish_compaction(spark, fact_path)
     before = month_files(spark, fact_path)
-    compact_fact(spark, fact_path, target_bytes)
+    compact_fact(spark, fact_path, target_bytes, months=before)
     files = {
         "files_before": {month: found.count for month, found in before.items()},
         "bytes_before": {month: found.size for month, found in before.items()},
@@ -100,6 +104,17 @@ def _log(spark: SparkSession, fact_path: str) -> CommitLog:
     return CommitLog(spark, join_path(fact_path, _WORK_FOLDER, "_commits"))
 
 
+def _data_files(spark: SparkSession, fact_path: str) -> DataFrame:
+    """Each ``file``, relative to the fact's folder, with its ``year_month`` and ``length``."""
+    files = spark.read.format("binaryFile").load(fact_path, recursiveFileLookup=True)
+    in_month = r"/(year_month=([^/]+)/[^/]+)\z"
+    return files.select(
+        F.regexp_extract("path", in_month, 1).alias("file"),
+        F.nullif(F.regexp_extract("path", in_month, 2), F.lit(NULL_FOLDER)).alias("year_month"),
+        "length",
+    )
+
+
 def _of_month(values: dict[str | None, int]) -> Column:
     """The value for a row's month; null for a month that has none."""
     pairs = (F.lit(item) for month, n in values.items() for item in (month or NULL_FOLDER, n))

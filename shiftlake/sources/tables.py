@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftlake.session import tuned_for_writing
+from shiftlake.sources.files import write_files
 from shiftlake.sources.schemas import literal_column
 from shiftlake.sources.storage import Storage, join_path
 
@@ -79,6 +80,24 @@ def write_partitions(
         emptied.parquet(join_path(path, f"{column}={value}"))
 
 
+def copy_table_files(files: DataFrame, path: str, target: str) -> None:
+    """Make a new table of some of the table's data files, each a ``file`` relative to its path.
+
+    Tasks copy the bytes, so no row is decoded. If a file cannot be copied, ``OSError`` is raised
+    and the new table stays unfinished.
+    """
+    spark, storage = files.sparkSession, Storage(files.sparkSession)
+    if not table_exists(spark, path):
+        raise FileNotFoundError(f"no finished table at {path}")
+    wanted = files.select(F.col("file").alias("path"), F.col("file").alias("source"))
+    with tuned_for_writing(spark):
+        (error,) = write_files(wanted, target, path).agg(F.min("error")).first()
+    if error:
+        raise OSError(error)
+    schema = storage.read_text(join_path(path, _SCHEMA_FILE))
+    storage.create_text(join_path(target, _SCHEMA_FILE), schema)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     return Storage(spark).exists(join_path(path, _SCHEMA_FILE))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from shiftlake.plans import compaction
 from shiftlake.plans.releases import ReleasedZone
 from shiftlake.reporting import views
-from shiftlake.sources.tables import read_table, write_partitions, write_table
+from shiftlake.sources.tables import append_rows, read_table, write_partitions, write_table
+from shiftlake.warehouse.fact import build_fact
 from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY
-from tests.records import entry, raw_tables, record, score
+from tests.records import entry, raw_tables, record, register_of, score, staffing_of
 from tests.support import files_in, plan_of, rows_of, stopped_at
 
 
@@ -130,3 +132,57 @@ def test_compaction_shuffles_nothing_and_has_a_task_per_file(spark, scattered, t
     compaction.compact_fact(spark, scattered)
     written = [file for file in tmp_path.rglob("*.parquet") if "2024-04" not in file.parent.name]
     assert len({file.name.split("-")[1] for file in written}) == len(written) == 2
+
+
+def test_compaction_sets_crowded_months_aside_without_rewriting_them(spark, scattered, tmp_path):
+    def data_files(table: Path) -> dict[Path, bytes]:
+        files = table.glob("year_month=*/*.parquet")
+        return {file.relative_to(table): file.read_bytes() for file in files}
+
+    stored = data_files(tmp_path)
+    with stopped_at(compaction, "_dealt_to_files"):
+        compaction.compact_fact(spark, scattered)
+    (copy,) = tmp_path.glob("_compaction/months-*")
+    crowded = [file for file in stored if file.parent.name != "year_month=2024-04"]
+    assert data_files(copy) == {file: stored[file] for file in crowded}
+    assert data_files(tmp_path) == stored
+
+
+def test_compaction_replaces_nothing_if_a_file_cannot_be_set_aside(spark, scattered, monkeypatch):
+    rows, copy_files = rows_of(read_table(spark, scattered)), compaction.copy_table_files
+
+    def obstructed(files, path: str, target: str) -> None:
+        Path(target, "year_month=2024-03").touch()
+        copy_files(files, path, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="2024-03"):
+        patch.setattr(compaction, "copy_table_files", obstructed)
+        compaction.compact_fact(spark, scattered)
+    compaction.finish_compaction(spark, scattered)
+    assert file_counts(spark, scattered) == {None: 6, "2024-03": 6, "2024-04": 1}
+    compaction.compact_fact(spark, scattered)
+    assert rows_of(read_table(spark, scattered)) == rows
+
+
+def test_compaction_refuses_an_unfinished_fact(spark, tmp_path):
+    rows = spark.range(0, 4, numPartitions=2).withColumn("year_month", F.lit("2024-03"))
+    rows.write.partitionBy("year_month").parquet(path := str(tmp_path / "fact"))
+    with pytest.raises(FileNotFoundError, match="no finished table"):
+        compaction.compact_fact(spark, path)
+
+
+def test_a_compaction_report_counts_the_files_once_before_and_once_after(spark, tmp_path):
+    staffing = staffing_of(spark, record(), record(), record(None), record(day=None))
+    fact, path = build_fact(staffing, register_of(spark, entry())), str(tmp_path / "a 100% fact")
+    write_table(fact.limit(0), path, ["year_month"])
+    assert compaction.compact_and_report(spark, path).isEmpty()
+    for _ in range(2):
+        append_rows(fact.coalesce(1), path, ["year_month"])
+    with mock.patch.object(compaction, "month_files", wraps=compaction.month_files) as counted:
+        report = compaction.compact_and_report(spark, path)
+    assert counted.call_count == 2
+    assert rows_of(report, "year_month", "row_count", "files_before", "files_after") == [
+        (None, 2, 2, 1),
+        ("2024-03", 6, 2, 1),
+    ]
+    assert rows_of(read_table(spark, path)) == rows_of(fact.union(fact))
