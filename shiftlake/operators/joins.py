fact_latest_only: shuffle the records once, by facility

Symptom: The latest-only fact shuffled 499 MB for 0.06 GB of input.
Evidence: The records were shuffled by day (271 MB) and again by facility for the register (117 MB); most of the rest was two shuffles of all records to find each day's last load.
Fix: One shuffle by facility serves a window that keeps each day's latest distinct records, and then the register join. Frequent facilities are spread by day. Only hot facilities have their days counted, and days too large for a task keep the salted joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 1002 s, shuffle 5.73 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.12 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 201 -> 117 MB; at 6 GB of input CPU 5742 -> 3930 s, shuffle 35.62 -> 13.06 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 6.86 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1071 -> 851 s, shuffle 5.20 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.19 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # A key with more rows than this is split into slices of about this size.
@@ -18,6 +18,10 @@ _MAX_SLICES = 100_000
 _SAMPLED_ROWS_PER_SLICE = 200
 # Spark estimates a scan by its compressed files. In a hash table the rows take some ten times that.
 _DECODED_SIZE_FACTOR = 10
+# A ``Layout`` slices so many times finer, so that a partition holds many slices and all are even.
+_LAYOUT_FINENESS = 20
+# Subkeys are hashed to salts, and with few salts several large ones would often meet in one.
+_SALTS_PER_SLICE = 50
 
 
 def fits_broadcast(rows: DataFrame, decoded: bool = False) -> bool:
@@ -79,6 +83,66 @@ def join_lookup(
     return joined.drop("_salt")
 
 
+class Layout:
+    """One shuffle that serves a window over a ``key`` and a ``subkey``, and then a join on the key.
+
+    The rows of a key share a partition, but a frequent key is salted by its subkey. A pair of both
+    is never split, so take hot pairs out first, with ``split_hot``. ``counts`` are the frequent
+    keys with their ``row_count``.
+    """
+
+    def __init__(self, key: str, subkey: str, counts: DataFrame, partitions: int):
+        self._key, self._subkey = key, subkey
+        finer = counts.withColumn("row_count", F.col("row_count") * _LAYOUT_FINENESS)
+        self._frequent = _hot_keys(finer, [key])
+        # Frequent keys fill partitions less evenly, and a window buffers more of their rows.
+        self._partitions = partitions if self._frequent is None else _doubled(partitions, counts)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows. They get a ``_salt``, which ``join`` removes again."""
+        return self._salted(rows, F.pmod(F.hash(self._subkey), "_slices"))
+
+    def window(self) -> WindowSpec:
+        """The dealt rows with the same key and subkey."""
+        return Window.partitionBy(self._key, "_salt", self._subkey)
+
+    def join(self, dealt: DataFrame, lookup: DataFrame, keys: list[str], **options) -> DataFrame:
+        """``join_lookup`` for rows that were dealt; only the lookup is moved."""
+        copied = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+        keys = [*keys, "_salt"]
+        # Frequent keys are salted already, so there are none left to look for.
+        no_counts = copied.select(*keys, F.lit(0).alias("row_count")).limit(0)
+        return join_lookup(dealt, copied, keys, counts=no_counts, **options).drop("_salt")
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        slices = F.lit(1)
+        if self._frequent is not None:
+            rows = _left_join(rows, F.broadcast(self._frequent), [self._key], match_nulls=True)
+            slices = F.coalesce(F.col("_slices") * _SALTS_PER_SLICE, slices)
+        salted = rows.withColumn("_slices", slices).withColumn("_salt", salt).drop("_slices")
+        return salted.repartition(self._partitions, self._key, "_salt")
+
+
+def _doubled(partitions: int, rows: DataFrame) -> int:
+    """Twice as many, but not across the count beyond which a task buffers all that it shuffles."""
+    settings = rows.sparkSession.sparkContext.getConf()
+    limit = int(settings.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(2 * partitions, limit) if partitions <= limit else 2 * partitions
+
+
+def split_hot(rows: DataFrame, keys: list[str], counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key fits one slice by its ``row_count`` in ``counts``, and the others.
+
+    If there are no others, the optimizer removes all that is built on them from the plan.
+    """
+    hot = _hot_keys(counts, keys)
+    if hot is None:
+        return rows, rows.limit(0)
+    marked = _left_join(rows, F.broadcast(hot), keys, match_nulls=True)
+    is_hot = F.col("_slices").isNotNull()
+    return marked.where(~is_hot).drop("_slices"), marked.where(is_hot).drop("_slices")
+
+
 def estimated_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The frequent keys with their ``row_count``, from a sample."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / ROWS_PER_SLICE)

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlake.functions.parsing import us_date
-from shiftlake.operators.joins import estimated_counts, fits_broadcast, join_lookup
+from shiftlake.operators.joins import (
+    Layout,
+    estimated_counts,
+    fits_broadcast,
+    join_lookup,
+    split_hot,
+)
 from shiftlake.operators.partitions import partition_count, reduce_groups
 from shiftlake.sources.schemas import SchemaError, literal_column
 from shiftlake.sources.scratch import materialize
@@ -30,6 +39,8 @@ MEASURE_COLUMNS = (
     "year_month",
 )
 
+_DAY = ["ccn", "work_date"]
+
 
 def register_renames(staffing: DataFrame, register: DataFrame) -> dict[str, str]:
     """Other names for the register's columns that the staffing has too; the fact keeps both."""
@@ -49,7 +60,7 @@ def _join_register(
     staffing: DataFrame,
     register: DataFrame,
     where: Column | None = None,
-    counts: DataFrame | None = None,
+    join: Callable[..., DataFrame] = join_lookup,
 ) -> DataFrame:
     """Left join on the facility number, adding the ``_beds`` for ``_with_utilization``."""
     taken = {name.lower() for name in staffing.columns} - {"ccn"}
@@ -58,7 +69,7 @@ def _join_register(
         raise SchemaError(f"staffing and register both have the column(s) {clashes}")
     # Beds are parsed once per register row, not once per fact row.
     lookup = numbered_rows(register).withColumn("_beds", usable_beds(register))
-    return join_lookup(staffing, lookup, ["ccn"], where=where, counts=counts, hashed=True)
+    return join(staffing, lookup, ["ccn"], where=where, hashed=True)
 
 
 def _with_utilization(joined: DataFrame) -> DataFrame:
@@ -97,26 +108,56 @@ def build_latest_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     """
     current = current_register(register).select("ccn", *attributes_of(register))
     # Sampling the latest records for hot facilities would find all of them a second time.
-    counts = estimated_counts(staffing, ["ccn"])
-    return _with_utilization(_join_register(_latest_records(staffing), current, counts=counts))
+    counts = materialize(estimated_counts(staffing, ["ccn"]), "facility-counts")
+    records = dated_records(staffing).drop(*DERIVED_MEASURES)
+    # Only a hot facility can have a day with too many records for one task.
+    _, of_hot_facilities = split_hot(records, ["ccn"], counts)
+    repeated = _repeated_days(of_hot_facilities)
+    ordinary, of_hot_days = split_hot(records, _DAY, repeated)
+    # A valid date has only one spelling, so its text tells the days apart as well.
+    layout = Layout("ccn", "workdate", counts, partition_count(records))
+
+    def fact_of(latest: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+        joined = _join_register(with_measures(latest), current, join=join)
+        columns = [*staffing.columns, *attributes_of(register), "bed_utilization_rate"]
+        return _with_utilization(joined).select(*map(literal_column, columns))
+
+    fact = fact_of(_latest_by_window(ordinary, layout), layout.join)
+    salted_join = partial(join_lookup, counts=counts)
+    return fact.union(fact_of(_latest_records(of_hot_days, repeated), salted_join))
+
+
+def _latest_by_window(records: DataFrame, layout: Layout) -> DataFrame:
+    """``_latest_records`` for days that fit a task, in the shuffle that the register join needs."""
+    raw, load = records.drop("work_date"), F.col("load_date").cast("date")
+    values = [literal_column(name) for name in raw.columns if name not in ("ccn", "workdate")]
+    day = layout.window().orderBy(load.desc(), *values)
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    of_last_load = load.eqNullSafe(F.first(load).over(so_far))
+    # Copies share a rank, which is the row number of the first of them.
+    first_copy = F.rank().over(so_far) == F.row_number().over(so_far)
+    marked = layout.deal(raw).withColumn("_is_wanted", of_last_load & first_copy)
+    latest = marked.where("_is_wanted").drop("_is_wanted")
+    # -0.0 counts as a copy of 0.0. Adding 0 drops the sign, so it does not matter which is first.
+    unsigned = {name: literal_column(name) + 0 for name, kind in raw.dtypes if kind == "double"}
+    return latest.withColumns({**unsigned, "work_date": us_date(F.col("workdate"))})
+
+
+def _repeated_days(records: DataFrame) -> DataFrame:
+    load = F.col("load_date").cast("date")
+    days = reduce_groups(records, _DAY, row_count=(F.sum, F.lit(1)), last_load=(F.max, load))
+    return materialize(days.where(F.col("row_count") > 1), "repeated-days")
 
 
-def _latest_records(staffing: DataFrame) -> DataFrame:
+def _latest_records(records: DataFrame, repeated: DataFrame) -> DataFrame:
     # An aggregate and a join rather than a window: one facility-day may hold very many records.
-    # Most days have a single record, which needs no lookup row.
-    records = dated_records(staffing).drop(*DERIVED_MEASURES)
     load = F.col("load_date").cast("date")
-    day = ["ccn", "work_date"]
-    days = reduce_groups(records, day, row_count=(F.sum, F.lit(1)), last_load=(F.max, load))
-    repeated = materialize(days.where(F.col("row_count") > 1), "repeated-days")
     last_loads, partitions = repeated.drop("row_count"), partition_count(records)
     marked = join_lookup(
-        records, last_loads, day, counts=repeated, hashed=True, partitions=partitions
+        records, last_loads, _DAY, counts=repeated, hashed=True, partitions=partitions
     )
     latest = marked.where(F.col("last_load").isNull() | (F.col("last_load") == load))
-    # Unless a hot day was salted, copies already share a partition and are not shuffled again.
-    distinct = latest.drop("last_load").distinct()
-    return with_measures(distinct).select(*map(literal_column, staffing.columns))
+    return latest.drop("last_load").distinct()
 
 
 def build_as_of_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:

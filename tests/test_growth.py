@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftlake.named_queries import all_queries
@@ -21,8 +23,8 @@ from shiftlake.sources.schemas import RAW_QUALITY, RAW_REGISTER, RAW_STAFFING
 from shiftlake.warehouse.fact import build_latest_fact
 from shiftlake.warehouse.processed import FACT, ProcessedZone
 from shiftlake.warehouse.register import read_register
-from shiftlake.warehouse.staffing import DERIVED_MEASURES, read_staffing
-from tests.records import APRIL, JULY, entry, record, score
+from shiftlake.warehouse.staffing import DERIVED_MEASURES, read_staffing, standardize_staffing
+from tests.records import APRIL, JULY, entry, record, register_of, score
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, write_input
 
 QUERIES = all_queries()
@@ -63,6 +65,24 @@ def test_the_latest_records_are_found_in_one_shuffle(spark, large_dir):
     assert_matches_sql(spark, QUERIES["fact_latest_only"], large_dir)
 
 
+def test_the_latest_records_meet_the_register_without_another_shuffle(spark, large_dir):
+    fact = build_latest_fact(read_staffing(spark, large_dir), read_register(spark, large_dir))
+    assert shuffles(fact, "hrs_rn") == [PARTITIONS] and not shuffles(fact, "work_date")
+    assert "Broadcast" not in plan_of(fact)
+
+
+@pytest.mark.parametrize("days", [1, 250])
+def test_no_task_gets_a_whole_hot_facility_or_day_of_the_latest_fact(spark, as_if_large, days):
+    day = F.date_add(F.lit("2024-01-01"), (F.col("id") % days).cast("int"))
+    varied = {"workdate": F.date_format(day, "MM/dd/yyyy"), "hrs_rn": F.col("id").cast("double")}
+    alike = {name: F.lit(value) for name, value in record(hrs_lpn=0.0, hrs_cna=0.0).items()}
+    raw = spark.range(0, 2_000, numPartitions=32).withColumns(alike | varied).drop("id")
+    fact = build_latest_fact(standardize_staffing(raw), register_of(spark, entry()))
+    found = Counter(fact.select("provider_name", F.spark_partition_id()).collect())
+    assert {name for name, _ in found} == {"Oak"}
+    assert found.total() == 2_000 and max(found.values()) < 1_300
+
+
 def test_the_fact_stream_sorts_no_records(spark, large_dir):
     with mock.patch.object(StreamingQuery, "stop", autospec=True) as stop:
         assert_matches_sql(spark, QUERIES["stream_fact_append"], large_dir)

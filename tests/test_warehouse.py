@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from shiftlake.operators import joins
 from shiftlake.sources.schemas import SchemaError
 from shiftlake.warehouse import queries
 from shiftlake.warehouse.fact import (
@@ -133,6 +134,55 @@ def test_latest_fact_keeps_the_distinct_records_of_each_days_last_load(spark):
     assert rows_of(fact, "hrs_rn", "provider_name") == [(2.0, "New"), (3.0, "New"), (4.0, "New")]
 
 
+@pytest.mark.parametrize("rows_per_slice", [joins.ROWS_PER_SLICE, 3, 1])
+def test_latest_fact_treats_odd_records_alike_on_hot_days_and_others(
+    spark, as_if_large, monkeypatch, rows_per_slice
+):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", rows_per_slice)
+    staffing = staffing_of(
+        spark,
+        record(hrs_rn=1.0, load=None),
+        record(hrs_rn=2.0),
+        record(hrs_rn=2.0, hrs_admin=0.0),
+        record("1", hrs_rn=2.0),
+        *[record(hrs_rn=None, census=None, load=None, day="03/02/2024")] * 2,
+        *[record(hrs_rn=float("nan"), day="03/03/2024")] * 2,
+        *(record(hrs_rn=zero, day="03/04/2024") for zero in (-0.0, 0.0)),
+        *(record(hrs_rn=3.0, day="03/05/2024", load=load) for load in (APRIL, "2024-4-5", JANUARY)),
+        record("2", hrs_rn=4.0, load=None),
+        record(None),
+        record(day=None),
+    )
+    register = register_of(spark, entry(), entry(), entry(None))
+    fact = build_latest_fact(staffing, register)
+    assert rows_of(fact.selectExpr("string(hrs_rn)", "provider_name")) == [
+        *((hours, "Oak") for hours in (None, "0.0", "2.0", "2.0", "2.0", "3.0", "3.0")),
+        ("4.0", None),
+        ("NaN", "Oak"),
+    ]
+    assert fact.columns == [*staffing.columns, *ATTRIBUTES, "bed_utilization_rate"]
+
+
+def test_a_work_date_has_only_one_spelling(spark):
+    # Made up for the test: a date with any two of its characters damaged.
+    day, marks = "03/01/0202", "0123 +-T.:/\t\0"
+    texts = {
+        f"{day[:i]}{first}{day[i + 1 : j]}{second}{day[j + 1 :]}"
+        for i, j in combinations(range(len(day)), 2)
+        for first in marks
+        for second in marks
+    }
+    staffing = staffing_of(spark, *(record(day=text) for text in texts))
+    dates = rows_of(staffing.dropna(subset="work_date"), "work_date")
+    assert len(dates) == len(set(dates)) > 1
+
+
+def test_latest_fact_of_no_records_or_no_register(spark):
+    assert build_latest_fact(staffing_of(spark), register_of(spark, entry())).isEmpty()
+    fact = build_latest_fact(staffing_of(spark, record()), register_of(spark))
+    assert rows_of(fact, "ccn", "provider_name") == [("000001", None)]
+
+
 def test_as_of_fact_never_uses_a_later_snapshot(spark):
     days = ["never", "01/04/2024", "01/05/2024", "04/04/2024", "04/05/2024"]
     staffing = staffing_of(spark, *(record(day=day) for day in days))
