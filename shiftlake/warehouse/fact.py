preview_fact: keep derived columns out of the fact's shuffle

Symptom: Writing the fact for the preview shuffled 325 MB for 0.06 GB of input.
Evidence: 320 MB of that were staffing records on their way to the register join, with five columns that follow from their raw ones.
Fix: The daily fact now gets its work date, month, hours, census and ratio after the join, as in a refresh. The whole fact is still written, and the register is still broadcast only within the threshold.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1322 -> 1350 s, shuffle 3.26 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.82 GB, longest task 27 -> 37 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6668 -> 6801 s, shuffle 19.56 -> 13.21 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 5.05 GB, longest task 71 -> 82 s, peak JVM execution memory of a task 38 -> 42 MB; with hot keys, at 1 GB of input CPU 1411 -> 1278 s, shuffle 3.31 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.90 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -81,9 +81,13 @@ def build_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     """Each staffing record once per register row of its facility, or once if there is none.
 
     Every snapshot of the register counts, so three snapshots triple a record. Use
-    ``build_latest_fact`` where that is not wanted. ``staffing`` may be a stream.
+    ``build_latest_fact`` where that is not wanted. ``staffing`` may be a stream. Records that have
+    only ``ccn`` and their raw columns get their work date and measures after the join.
     """
-    return _with_utilization(_join_register(staffing, register.drop("load_date")))
+    joined = _join_register(staffing, register.drop("load_date"))
+    if "mds_census" not in staffing.columns:
+        joined = with_measures(joined.withColumn("work_date", us_date(F.col("workdate"))))
+    return _with_utilization(joined)
 
 
 def build_whole_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
@@ -93,11 +97,9 @@ def build_whole_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:
     """
     if fits_broadcast(register, decoded=True) or register_renames(staffing, register):
         return build_fact(staffing, register)
-    raw = staffing.drop("work_date", *DERIVED_MEASURES)
-    joined = _join_register(raw, register.drop("load_date"))
-    derived = with_measures(joined.withColumn("work_date", us_date(F.col("workdate"))))
-    columns = [*staffing.columns, *joined.columns[len(raw.columns) :]]
-    return _with_utilization(derived.select(*map(literal_column, columns)))
+    fact = build_fact(staffing.drop("work_date", *DERIVED_MEASURES), register)
+    added = [name for name in fact.columns if name not in staffing.columns]
+    return fact.select(*map(literal_column, [*staffing.columns, *added]))
 
 
 def build_latest_fact(staffing: DataFrame, register: DataFrame) -> DataFrame:

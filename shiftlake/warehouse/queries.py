@@ -12,8 +12,8 @@ from shiftlake.warehouse.fact import (
     MEASURE_COLUMNS,
     build_as_of_fact,
     build_dimension,
-    build_fact,
     build_latest_fact,
+    build_whole_fact,
     register_renames,
 )
 from shiftlake.warehouse.processed import DIMENSION, FACT, QUALITY, ProcessedZone
@@ -51,7 +51,9 @@ def fact_staffing_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staffing records with their facility's register rows and bed utilization."""
     staffing = staffing_standardize(spark, data_dir)
     register = provider_standardize(spark, data_dir)
-    return build_fact(staffing, register.withColumnsRenamed(register_renames(staffing, register)))
+    return build_whole_fact(
+        staffing, register.withColumnsRenamed(register_renames(staffing, register))
+    )
 
 
 def dim_facility(spark: SparkSession, data_dir: str) -> DataFrame:

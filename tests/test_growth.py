@@ -20,7 +20,7 @@ from shiftlake.plans.refresh import run_refresh
 from shiftlake.plans.releases import ReleasedZone
 from shiftlake.sources.inputs import RawTables
 from shiftlake.sources.schemas import RAW_QUALITY, RAW_REGISTER, RAW_STAFFING
-from shiftlake.warehouse.fact import build_latest_fact
+from shiftlake.warehouse.fact import build_fact, build_latest_fact
 from shiftlake.warehouse.processed import FACT, ProcessedZone
 from shiftlake.warehouse.register import read_register
 from shiftlake.warehouse.staffing import DERIVED_MEASURES, read_staffing, standardize_staffing
@@ -117,6 +117,23 @@ def test_a_refresh_shuffles_only_raw_columns_and_stores_densely(spark, large_dir
     assert_same_rows(zone.read(FACT).toArrow(), plain.toArrow())
 
 
+def test_a_preview_writes_the_whole_fact_and_shuffles_only_raw_columns(spark, large_dir, written):
+    assert QUERIES["preview_fact"](spark, large_dir).count() == 10
+    assert_only_raw_columns_move(written[FACT])
+    assert "Broadcast" not in plan_of(written[FACT])
+    plain = build_fact(read_staffing(spark, large_dir), read_register(spark, large_dir))
+    assert_same_rows(written[FACT].toArrow(), plain.toArrow())
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_deriving_measures_after_the_join_changes_no_odd_row(spark, as_if_large, request, tables):
+    folder = request.getfixturevalue(tables)
+    fact = QUERIES["fact_staffing_daily"](spark, folder)
+    plain = build_fact(read_staffing(spark, folder), read_register(spark, folder))
+    assert fact.schema == plain.schema
+    assert_same_rows(fact.toArrow(), plain.toArrow())
+
+
 def test_a_release_shuffles_only_raw_columns(spark, large_dir, written):
     ReleasedZone(spark, f"{large_dir}/releases").publish(RawTables.read(spark, large_dir))
     assert_only_raw_columns_move(written[FACT])
